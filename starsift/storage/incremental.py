@@ -1,0 +1,82 @@
+"""A Parquet table that a stream keeps up to date, exactly once, without rewriting it.
+
+Each micro-batch publishes only its own changes, under its own number, and readers merge the parts.
+A batch that is replayed after a failure publishes the same number again and so replaces itself.
+To keep the parts few, every 16th one absorbs the 15 before it, every 256th the 15 of those before
+it, and so on. A row is thus rewritten a logarithmic number of times, and the initial rows never.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starsift.storage.versions import find_latest, find_numbered, publish
+
+_FAN_IN = 16
+_INITIAL = 0
+
+
+def _keep_all(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+@dataclass(frozen=True)
+class IncrementalTable:
+    """`merge` reduces rows of `schema` to one per key; how they were grouped before mustn't matter."""
+
+    spark: SparkSession
+    folder: str
+    schema: str
+    merge: Callable[[DataFrame], DataFrame] = _keep_all
+
+    def exists(self) -> bool:
+        return find_latest(self.spark, self.folder) is not None
+
+    def initialise(self, rows: DataFrame) -> None:
+        """Store the rows that the table holds before the first batch."""
+        self._publish(_INITIAL, rows)
+
+    def apply(self, batch_id: int, changes: DataFrame) -> None:
+        """Store a micro-batch's changes."""
+        number = batch_id + 1
+        if _span(number) > 1:
+            absorbed = self._read_parts(_parts(number - 1, after=number - _span(number)))
+            changes = self.merge(absorbed.unionByName(changes))
+        self._publish(number, changes)
+
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+        return self.merge(self.unmerged())
+
+    def unmerged(self, before_batch: int | None = None) -> DataFrame:
+        """The rows of all parts, or of those before a batch, for filtering ahead of the merge."""
+        if before_batch is None:
+            newest = find_latest(self.spark, self.folder)
+            before_batch = newest.number if newest else _INITIAL
+        return self._read_parts([_INITIAL, *_parts(before_batch, after=_INITIAL)])
+
+    def _publish(self, number: int, rows: DataFrame) -> None:
+        with publish(self.spark, self.folder, number) as version:
+            version.write("rows", rows.to(self._read_parts([]).schema))
+
+    def _read_parts(self, numbers: list[int]) -> DataFrame:
+        paths = [f"{part.path}/rows" for part in find_numbered(self.spark, self.folder, numbers)]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+
+def _span(number: int) -> int:
+    """How many batches a part covers: the largest power of the fan-in that divides its number."""
+    span = 1
+    while number % (span * _FAN_IN) == 0:
+        span *= _FAN_IN
+    return span
+
+
+def _parts(last: int, after: int) -> list[int]:
+    """The parts that together cover the numbers above `after`, up to `last`."""
+    numbers = []
+    while last > after:
+        numbers.append(last)
+        last -= _span(last)
+    return numbers
