@@ -54,3 +54,8 @@ def rmse(prediction: Column, actual: str = "rating") -> Column:
 def shrunk_mean(value: Column, lam: float) -> Column:
     """Aggregate for a mean that is pulled towards zero as if by `lam` more rows of zeros."""
     return F.sum(value) / (F.count("*") + lam)
+
+
+def checksum(*columns: Column | str) -> Column:
+    """Aggregate that changes when any row does, but not with the order of the rows."""
+    return F.sum(F.hash(*columns).cast("decimal(10, 0)")).alias("checksum")

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.statistics import checksum, sums
 from starsift.jobs.checks import require
+from starsift.operators.features import with_release_year
 from starsift.operators.holdout import DEFAULT_SEED, DEFAULT_SHARE
-from starsift.operators.split import Split, check_coverage, split_ratings
+from starsift.operators.split import Split, split_ratings
 from starsift.session import concurrently
 from starsift.storage.scratch import scratch_scope
 from starsift.storage.versions import Version, latest, publish
@@ -24,8 +26,7 @@ def prepare_split(
     Pass no `movies` if the ratings already have their title and genres.
     """
     split = split_ratings(ratings, share, seed)
-    if movies is not None:
-        split = split.with_catalogue(movies)
+    split = split.map(with_release_year) if movies is None else split.with_catalogue(movies)
     with publish(ratings.sparkSession, output) as version:
         verify_split(ratings, Split(**version.write_all(split.feature_tables().tables())))
     return version
@@ -38,19 +39,16 @@ def load_split(spark: SparkSession, folder: str) -> Split:
 
 def verify_split(ratings: DataFrame, split: Split) -> None:
     """Fail unless the sets hold exactly the given ratings and training covers validation."""
-
-    def fingerprint(rows: DataFrame):
-        row_hash = F.hash("user_id", "movie_id", "rating").cast("bigint")
-        return rows.agg(F.count("*").alias("n"), F.sum(row_hash).alias("checksum")).first
-
-    uncovered = check_coverage(split.validation.select("user_id", "movie_id"), split.train)
-    found = concurrently(
-        ratings.sparkSession,
-        {
-            "given": fingerprint(ratings),
-            "stored": fingerprint(split.stacked()),
-            "uncovered": uncovered.dropna(subset="reason").count,
-        },
-    )
-    require(found["given"] == found["stored"], f"split {found['given']} into {found['stored']}")
-    require(not found["uncovered"], f"training can't cover {found['uncovered']} validation rows")
+    contents = [F.count("*").alias("n"), checksum("user_id", "movie_id", "rating")]
+    is_trained = F.bool_or(F.col("split") == "train").alias("is_trained")
+    totals = {"given": ratings.agg(*contents)}
+    for key in ("user_id", "movie_id"):
+        per_key = split.stacked().groupBy(key).agg(*contents, is_trained)
+        totals[key] = per_key.agg(*sums("n", "checksum"), F.count_if(~F.col("is_trained")))
+    found = concurrently(ratings.sparkSession, {name: row.first for name, row in totals.items()})
+
+    given = found.pop("given")
+    for key, (n, stored_checksum, untrained) in found.items():
+        require((n or 0) == given.n, f"{given.n} ratings were split into {n}")
+        require(stored_checksum == given.checksum, "the sets hold other ratings than the input")
+        require(not untrained, f"{untrained} values of {key} occur in validation only")

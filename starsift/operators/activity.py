@@ -56,6 +56,22 @@ def log_histograms(entities: DataFrame, bins: int = 20) -> DataFrame:
     )
 
 
+def density_grid(
+    entities: DataFrame, steps_per_doubling: int = 2, steps_per_star: int = 4
+) -> DataFrame:
+    """The scatter plot of mean rating over number of ratings, as counts in a grid.
+
+    A point per user or movie is too much to draw. Each cell of `activity` is named by its smallest
+    count, ``n_from``, and its smallest mean, ``mean_from``, and holds ``n_keys`` entities.
+    """
+    column = F.floor(F.round(F.log2("n") * steps_per_doubling, 12))
+    n_from = F.ceil(F.pow(2.0, column / steps_per_doubling)).alias("n_from")
+    mean_from = F.floor(F.col("total") * steps_per_star / F.col("n")) / steps_per_star
+    return entities.groupBy("dimension", n_from, mean_from.alias("mean_from")).agg(
+        F.count("*").alias("n_keys"), F.sum("n").alias("n_ratings")
+    )
+
+
 def concentration_deciles(entities: DataFrame) -> DataFrame:
     """Cut each ``dimension`` of `activity` into tenths, busiest first, and total their ratings."""
     dimension = Window.partitionBy("dimension")

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from starsift.functions.dates import utc_year
 from starsift.functions.statistics import moments
 from starsift.operators.features import movie_attributes
-from starsift.operators.joins import HotKeys, lookup
+from starsift.operators.joins import HotKeys, lookup, measured
 from starsift.operators.stacking import union_all
-from starsift.storage.scratch import materialize
 
 
 def table_flaws(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -67,7 +66,7 @@ def rater_verdicts(ratings: DataFrame, min_ratings: int = 20) -> DataFrame:
     pairs = ratings.groupBy("user_id", "movie_id").agg(*moments())
     n, total, consensus = F.col("n"), F.col("total"), F.col("consensus")
     compared = (
-        lookup(pairs, materialize(movies), "movie_id", hot=HotKeys(ratings))
+        lookup(pairs, measured(movies), "movie_id", hot=HotKeys(ratings))
         .withColumn("consensus", F.try_divide(F.col("movie_total") - total, F.col("movie_n") - n))
         .dropna(subset="consensus")
     )

@@ -20,27 +20,28 @@ FEATURE_COLUMNS = (
 
 
 def with_catalogue(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Add ``title`` and ``genres``. Ratings of unlisted movies stay, with nulls."""
-    return lookup(ratings, movies.select("movie_id", "title", "genres"), "movie_id")
+    """Add ``title``, ``genres`` and ``release_year``; null for ratings of unlisted movies."""
+    entries = with_release_year(movies.select("movie_id", "title", "genres"))
+    return lookup(ratings, entries, "movie_id")
 
 
-def with_features(rows: DataFrame) -> DataFrame:
-    """Add the date, year and month of ``ts`` and the release year in ``title``."""
+def with_release_year(rows: DataFrame) -> DataFrame:
+    """Add the ``release_year`` that ``title`` ends in."""
+    return rows.withColumn("release_year", release_year())
+
+
+def with_dates(rows: DataFrame) -> DataFrame:
+    """Add the UTC ``rating_date``, ``rating_year`` and ``rating_month`` of ``ts``."""
     return rows.withColumns(
-        {
-            "rating_date": utc_date(),
-            "rating_year": utc_year(),
-            "rating_month": utc_month(),
-            "release_year": release_year(),
-        }
+        {"rating_date": utc_date(), "rating_year": utc_year(), "rating_month": utc_month()}
     )
 
 
 def feature_table(rows: DataFrame, *leading: str) -> DataFrame:
-    """Ratings that have their title and genres, as `FEATURE_COLUMNS` after any `leading` ones."""
-    return with_features(rows).select(*leading, *FEATURE_COLUMNS)
+    """Ratings that have their catalogue entry, as `FEATURE_COLUMNS` after any `leading` ones."""
+    return with_dates(rows).select(*leading, *FEATURE_COLUMNS)
 
 
 def movie_attributes(movies: DataFrame) -> DataFrame:
     """What summaries and models need of the catalogue: ``movie_id, release_year, genres``."""
-    return movies.select("movie_id", release_year().alias("release_year"), "genres")
+    return with_release_year(movies).select("movie_id", "release_year", "genres")

@@ -1,54 +1,73 @@
 """Draw an exact, repeatable share of the ratings from each rating stratum.
 
 Rows are ordered by a seeded hash, and each stratum holds out its first rows. There are at most four
-strata, so ranking within them would sort the whole table in four tasks. Instead, counts per hash
-prefix narrow down where each stratum's sample ends, and only that sliver is ranked. Whether a row
-is held is then a comparison with the last held row, and the ratings are never shuffled.
+strata, so ranking within them would sort the whole table in four tasks. Instead, counts per range
+of hashes narrow down where each stratum's sample ends, and only that sliver is ranked. Whether a
+row is held is then a comparison with the last held row, and the ratings are never shuffled.
 """
 
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from itertools import accumulate
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.scale import is_on_scale
+from starsift.functions.vectors import sql_double
 from starsift.operators.stacking import union_all
+from starsift.storage.scratch import materialize
 
 DEFAULT_SHARE = 0.1
 DEFAULT_SEED = 1
 
 # The most distinct rows that one task should expect to rank.
 MAX_RANKED_ROWS = 1_000_000
-_FIRST_DIGITS = 2
-_FURTHER_DIGITS = 4
+
+# Hashing is the costly part, so the hash's leading bits are computed once and stored as ``_key``.
+_KEY_BITS = 60
+_FIRST_BITS = 8
+_FURTHER_BITS = 13
+
+
+@dataclass(frozen=True)
+class Holdout:
+    """A drawn sample.
+
+    `flagged` holds all rows with ``stratum`` and ``held``. The same rows also come in two parts:
+    `front`, flagged likewise, reaches to the last held row, and the plain `rest` is cheap to read.
+    """
+
+    flagged: DataFrame
+    front: DataFrame
+    rest: DataFrame
 
 
 @dataclass(frozen=True)
 class _Sliver:
-    """The hash prefix within which a stratum's sample ends, and how many of its rows are held."""
+    """The leading key bits within which a stratum's sample ends, and how many rows it takes there."""
 
-    prefix: str
+    bits: int
+    prefix: int
     quota: int
 
-    def narrow(self, rows_per_prefix: Mapping[str, int]) -> "_Sliver":
-        quota = self.quota
-        for prefix, n in sorted(rows_per_prefix.items()):
-            if n >= quota:
-                return _Sliver(prefix, quota)
-            quota -= n
-        raise RuntimeError("the ratings changed while they were being sampled")
+    def narrow(self, bits: int, rows_per_prefix: Mapping[int, int]) -> "_Sliver":
+        prefixes = sorted(rows_per_prefix)
+        before = [0, *accumulate(rows_per_prefix[prefix] for prefix in prefixes)]
+        last = bisect_left(before, self.quota) - 1
+        return _Sliver(bits, prefixes[last], self.quota - before[last])
 
 
-def stratified_holdout(
+def draw_holdout(
     ratings: DataFrame, share: float = DEFAULT_SHARE, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Add ``stratum`` and ``held``, which is true for ceil(share x n) of a stratum's n rows.
+) -> Holdout:
+    """Hold out ceil(share x n) of each stratum's n rows.
 
     Strata lie between the quartiles of the rating. Rows are taken in order of the MD5 of
     ``seed|user_id|movie_id|ts``, then of their rating and of any further columns, nulls last. The
@@ -57,22 +76,29 @@ def stratified_holdout(
     if not 0 < share < 1:
         raise ValueError(f"the hold-out share must lie between 0 and 1, not {share}")
     identity = ("user_id", "movie_id", "ts")
-    further = [name for name in ratings.columns if name not in (*identity, "rating")]
-    order = ["_hash", "rating", *further]
-    hashed = ratings.withColumn("_hash", F.md5(F.concat_ws("|", F.lit(seed), *identity)))
+    digest = F.md5(F.concat_ws("|", F.lit(seed), *identity))
+    key = F.conv(F.substring(digest, 1, _KEY_BITS // 4), 16, 10).cast("bigint")
+    keyed = materialize(ratings.withColumn("_key", key))
 
-    histogram = _rows_per_rating_and_prefix(hashed)
+    histogram = _rows_per_rating_and_prefix(keyed)
     cuts = stratum_cuts({rating: counts.total() for rating, counts in histogram.items()})
-    stratum = sum(((F.col("rating") > cut).cast("int") for cut in cuts), F.lit(0))
-    rows = hashed.withColumn("stratum", stratum)
+    stratum = " + ".join(["0", *(f"int(rating > {sql_double(cut)})" for cut in cuts)])
+    rows = keyed.withColumn("stratum", F.expr(stratum))
     if not histogram:
-        return rows.withColumn("held", F.lit(False)).drop("_hash")
+        nothing = rows.withColumn("held", F.lit(False)).drop("_key")
+        return Holdout(nothing, nothing, keyed.drop("_key"))
 
     strata = defaultdict(Counter)
     for rating, counts in histogram.items():
         strata[bisect_left(cuts, rating)] += counts
+    order = {"_key": F.col("_key"), "_digest": digest, "rating": F.col("rating")}
+    order |= {name: F.col(name) for name in ratings.columns if name not in identity}
     last_rows = _last_held_rows(rows, _find_slivers(rows, strata, share), order)
-    return _flag(rows, last_rows, order).drop("_hash")
+
+    flagged = _flag(rows, last_rows, order)
+    in_front = F.col("_key") <= max(last["_key"] for last in last_rows)
+    parts = (flagged, flagged.where(in_front), keyed.where(~in_front))
+    return Holdout(*(part.drop("_key") for part in parts))
 
 
 def stratum_cuts(rows_per_rating: Mapping[float, int]) -> list[float]:
@@ -90,83 +116,86 @@ def stratum_cuts(rows_per_rating: Mapping[float, int]) -> list[float]:
     return sorted({quartile(number) for number in (1, 2, 3, 4)} - {values[0]})
 
 
-def _rows_per_rating_and_prefix(hashed: DataFrame) -> dict[float, Counter]:
+def _prefix(bits: int) -> Column:
+    return F.shiftright("_key", _KEY_BITS - bits)
+
+
+def _rows_per_rating_and_prefix(keyed: DataFrame) -> dict[float, Counter]:
     """Ten ratings by 256 prefixes at most: all ratings off the scale are counted as one."""
-    rating = F.when(is_on_scale(), F.col("rating"))
-    counts = hashed.groupBy(rating, F.substring("_hash", 1, _FIRST_DIGITS)).count()
+    counts = keyed.groupBy(F.when(is_on_scale(), F.col("rating")), _prefix(_FIRST_BITS)).count()
     histogram = defaultdict(Counter)
-    for value, prefix, n in counts.collect():
-        histogram[value][prefix] = n
+    for rating, prefix, n in counts.collect():
+        histogram[rating][prefix] = n
     if None in histogram:
         raise ValueError(f"{histogram[None].total()} ratings are missing or off the scale")
     return histogram
 
 
 def _find_slivers(rows: DataFrame, strata: dict[int, Counter], share: float) -> dict[int, _Sliver]:
-    slivers = {
-        stratum: _Sliver("", math.ceil(Fraction(str(share)) * counts.total())).narrow(counts)
-        for stratum, counts in strata.items()
-    }
-    largest = max(counts.total() for counts in strata.values())
-    digits = _FIRST_DIGITS
-    while largest > MAX_RANKED_ROWS * 16**digits:
-        digits += _FURTHER_DIGITS
+    """Each further pass makes the slivers 8,192 times thinner; a trillion rows take one."""
+    bits, slivers = _FIRST_BITS, {}
+    for stratum, counts in strata.items():
+        quota = math.ceil(Fraction(str(share)) * counts.total())
+        slivers[stratum] = _Sliver(0, 0, quota).narrow(bits, counts)
+
+    while max(counts.total() for counts in strata.values()) > MAX_RANKED_ROWS * 2**bits:
+        bits += _FURTHER_BITS
         finer = defaultdict(dict)
-        counts = rows.where(_within(slivers)).groupBy("stratum", F.substring("_hash", 1, digits))
-        for stratum, prefix, n in counts.count().collect():
+        counts = rows.where(_within(slivers)).groupBy("stratum", _prefix(bits)).count()
+        for stratum, prefix, n in counts.collect():
             finer[stratum][prefix] = n
-        slivers = {stratum: sliver.narrow(finer[stratum]) for stratum, sliver in slivers.items()}
+        slivers = {no: sliver.narrow(bits, finer[no]) for no, sliver in slivers.items()}
     return slivers
 
 
 def _per_stratum(values: Mapping[int, object]) -> Column:
-    return F.coalesce(*(F.when(F.col("stratum") == key, value) for key, value in values.items()))
+    return F.coalesce(*(F.when(F.expr(f"stratum = {no}"), value) for no, value in values.items()))
 
 
 def _within(slivers: dict[int, _Sliver]) -> Column:
-    prefixes = {stratum: sliver.prefix for stratum, sliver in slivers.items()}
-    return F.col("_hash").startswith(_per_stratum(prefixes))
+    return _per_stratum({no: _prefix(sliver.bits) == sliver.prefix for no, sliver in slivers.items()})
 
 
-def _last_held_rows(rows: DataFrame, slivers: dict[int, _Sliver], order: list[str]) -> list[Row]:
+def _last_held_rows(
+    rows: DataFrame, slivers: dict[int, _Sliver], order: dict[str, Column]
+) -> list[Row]:
     """Each stratum's last held row, with its number of ``_copies`` and how many are ``_taken``."""
     quota = _per_stratum({stratum: sliver.quota for stratum, sliver in slivers.items()})
     in_order = Window.partitionBy("stratum").orderBy(*map(F.asc_nulls_last, order))
-    copies = F.col("_copies")
     return (
         rows.where(_within(slivers))
         .groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
-        .withColumn("_taken", quota - (F.sum(copies).over(in_order) - copies))
-        .where(F.col("_taken").between(1, copies))
+        .withColumns(order)
+        .withColumn("_taken", quota - F.sum("_copies").over(in_order) + F.col("_copies"))
+        .where("_taken BETWEEN 1 AND _copies")
         .collect()
     )
 
 
-def _flag(rows: DataFrame, last_rows: list[Row], order: list[str]) -> DataFrame:
-    side = _per_stratum({last["stratum"]: _compare(order, last) for last in last_rows})
-    flagged = rows.withColumn("held", side <= 0)
-
-    # No comparison can tell copies apart. If the sample ends among them they are laid out afresh,
-    # from a range, which any number of tasks can share.
+def _flag(rows: DataFrame, last_rows: list[Row], order: dict[str, Column]) -> DataFrame:
+    held = _per_stratum({last["stratum"]: _sorts_up_to(last, order) for last in last_rows})
+    flagged = rows.withColumn("held", held)
     divided = [last for last in last_rows if last["_taken"] < last["_copies"]]
-    parts = []
+    if not divided:
+        return flagged
+
+    # No comparison can tell copies apart. Where the sample ends among them they are laid out
+    # afresh from a range, which any number of tasks can share.
+    is_divided, laid_out = [], []
     for last in divided:
         values = {field.name: F.lit(last[field.name]).cast(field.dataType) for field in rows.schema}
-        is_copy = F.lit(True)
-        for name in values.keys() - {"_hash"}:
-            is_copy &= F.col(name).eqNullSafe(values[name])
-        flagged = flagged.where(~is_copy)
+        is_divided.append(reduce(and_, (F.equal_null(name, values[name]) for name in values)))
         copies = rows.sparkSession.range(last["_copies"])
-        parts.append(copies.select((F.col("id") < last["_taken"]).alias("held")).withColumns(values))
-    return union_all([flagged, *parts])
+        laid_out.append(copies.selectExpr(f"id < {last['_taken']} AS held").withColumns(values))
+    return union_all([flagged.where(~reduce(or_, is_divided)), *laid_out])
 
 
-def _compare(order: Sequence[str], other: Row) -> Column:
-    """-1, 0 or 1 as a row sorts before, with or after `other`, nulls last."""
-    result = F.lit(0)
-    for name in reversed(order):
-        column, value = F.col(name), other[name]
-        earlier = column.isNotNull() if value is None else column < value
-        result = F.when(earlier, -1).when(column.eqNullSafe(value), result).otherwise(1)
+def _sorts_up_to(last: Row, order: dict[str, Column]) -> Column:
+    """Whether a row comes no later than `last`, with nulls last."""
+    result = F.lit(True)
+    for name, column in reversed(order.items()):
+        value = last[name]
+        earlier = F.lit(True) if value is None else F.coalesce(column < value, F.lit(False))
+        result = F.when(column.eqNullSafe(value), result).otherwise(earlier)
     return result

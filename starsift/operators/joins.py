@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from starsift.session import shuffle_partitions
+from starsift.storage.scratch import materialize
 
 # A key beyond this many holds under 0.1% of the rows, which adaptive execution can even out.
 MAX_HOT_KEYS = 1000
@@ -22,6 +23,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """A computed table in a form whose size `fits_broadcast` can judge.
+
+    Spark takes an aggregate to be as large as its input. If that is too large, the table is stored
+    first, which is far cheaper than shuffling the other side of a join without need.
+    """
+    return table if fits_broadcast(table) else materialize(table)
+
+
 class HotKeys:
     """Finds the keys of `rows` that would fill half a shuffle partition or more on their own.
 
@@ -78,9 +88,7 @@ def lookup(
         return _join(rows, table, keys, how, match_nulls)
 
     same_types = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-    last_salt = F.when(
-        F.xxhash64(*same_types).isin(hashes), shuffle_partitions(rows.sparkSession) - 1
-    ).otherwise(0)
+    last_salt = F.when(F.xxhash64(*same_types).isin(hashes), _n_salts(rows) - 1).otherwise(0)
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     scattered = rows.withColumn(_SALT, _salt(rows, keys, hashes))
     return _join(scattered, copies, [*keys, _SALT], how, match_nulls).drop(_SALT)
@@ -95,11 +103,16 @@ def cluster_by(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     return rows.withColumn(_SALT, _salt(rows, [key], hot.hashes([key]))).repartition(key, _SALT)
 
 
+def _n_salts(rows: DataFrame) -> int:
+    """Salts are hashed to partitions, so it takes several for each to load them all evenly."""
+    return 8 * shuffle_partitions(rows.sparkSession)
+
+
 def _salt(rows: DataFrame, keys: list[str], hashes: list[int]) -> Column:
     # Values and the source partition decide, never the order of rows, so a retried task sends
     # each row where it went before. The partition is what scatters exact copies.
     numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *numbers), shuffle_partitions(rows.sparkSession))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *numbers), _n_salts(rows))
     return F.when(F.xxhash64(*keys).isin(hashes), salt).otherwise(0)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.operators.joins import measured
 from starsift.operators.stacking import stack
 from starsift.storage.scratch import materialize
 
@@ -66,7 +67,7 @@ def with_position(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     placed = (
-        sliced.join(slices, [*by, "_slice"])
+        sliced.join(measured(slices), [*by, "_slice"])
         .withColumn("before", F.col("_start") + F.sum(amount).over(so_far) - amount)
         .drop("_slice", "_size", "_start")
     )

@@ -1,13 +1,14 @@
 """Split ratings so that training knows every user and movie of the validation set."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.features import feature_table, with_catalogue
-from starsift.operators.holdout import DEFAULT_SEED, DEFAULT_SHARE, stratified_holdout
-from starsift.operators.joins import HotKeys, lookup
+from starsift.operators.holdout import DEFAULT_SEED, DEFAULT_SHARE, Holdout, draw_holdout
+from starsift.operators.joins import HotKeys, lookup, measured
 from starsift.operators.ranking import top_k
 from starsift.operators.stacking import stack
 from starsift.storage.scratch import materialize
@@ -21,23 +22,36 @@ class Split:
     validation: DataFrame
 
     def tables(self) -> dict[str, DataFrame]:
+        """The two sets by name."""
         return {"train": self.train, "validation": self.validation}
 
     def stacked(self) -> DataFrame:
         """All rows, with the name of their set in ``split``."""
         return stack("split", self.tables())
 
+    def map(self, transform: Callable[[DataFrame], DataFrame]) -> "Split":
+        """Both sets after the same transformation."""
+        return Split(transform(self.train), transform(self.validation))
+
     def with_catalogue(self, movies: DataFrame) -> "Split":
-        return Split(with_catalogue(self.train, movies), with_catalogue(self.validation, movies))
+        """Both sets with each rating's title, genres and release year."""
+        return self.map(lambda rows: with_catalogue(rows, movies))
 
     def feature_tables(self) -> "Split":
-        return Split(feature_table(self.train), feature_table(self.validation))
+        """Both sets, which must have their catalogue entries, as feature tables."""
+        return self.map(feature_table)
+
+    def balance(self) -> DataFrame:
+        """Per rating value, each set's rows and the ``validation_share`` of that value."""
+        counts = (F.count_if(F.col("split") == name).alias(f"n_{name}") for name in self.tables())
+        share = F.expr("n_validation / (n_train + n_validation)")
+        return self.stacked().groupBy("rating").agg(*counts).withColumn("validation_share", share)
 
     def preview(self, movies: DataFrame, n: int = 6) -> DataFrame:
         """The features of each set's first `n` rows by user, movie, time and rating."""
         order = ["user_id", "movie_id", F.asc_nulls_last("ts"), "rating"]
         heads = {name: top_k(rows, order, n, "row_no") for name, rows in self.tables().items()}
-        rows = stack("split", heads).join(movies, "movie_id", "left")
+        rows = with_catalogue(stack("split", heads), movies)
         return feature_table(rows, "split", "row_no")
 
 
@@ -49,12 +63,12 @@ def split_ratings(
     Every input row ends up in exactly one of the two sets, with all its columns. Both sets read
     from scratch tables, so they are cheap to use many times.
     """
-    kept, held = _hold_out(ratings, share, seed)
-    checked = materialize(check_coverage(held, kept))
-    covered = F.col("reason").isNull()
+    holdout = draw_holdout(ratings, share, seed)
+    front = materialize(_check_coverage(holdout))
+    stays_out = F.col("held") & F.isnull("reason")
     return Split(
-        train=kept.unionByName(checked.where(~covered).drop("reason")),
-        validation=checked.where(covered).drop("reason"),
+        train=holdout.rest.unionByName(front.where(~stays_out).select(ratings.columns)),
+        validation=front.where(stays_out).select(ratings.columns),
     )
 
 
@@ -62,19 +76,8 @@ def returned_rows(
     ratings: DataFrame, share: float = DEFAULT_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The held-out rows that `split_ratings` gives back to training, with the ``reason``."""
-    kept, held = _hold_out(ratings, share, seed)
-    return check_coverage(held, kept).where(F.col("reason").isNotNull())
-
-
-def check_coverage(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """Add a ``reason`` that is null if the row's user and its movie each occur in `known`."""
-    hot = HotKeys(rows)
-    checked = rows
-    for key in ("movie_id", "user_id"):
-        seen = known.select(key).distinct().withColumn(f"_seen_{key}", F.lit(True))
-        checked = lookup(checked, seen, key, hot=hot)
-    reason = unseen_reason(F.col("_seen_user_id").isNull(), F.col("_seen_movie_id").isNull())
-    return checked.select(*rows.columns, reason.alias("reason"))
+    checked = _check_coverage(draw_holdout(ratings, share, seed))
+    return checked.dropna(subset="reason").select(*ratings.columns, "reason")
 
 
 def unseen_reason(user_is_new: Column, movie_is_new: Column) -> Column:
@@ -86,7 +89,11 @@ def unseen_reason(user_is_new: Column, movie_is_new: Column) -> Column:
     )
 
 
-def _hold_out(ratings: DataFrame, share: float, seed: int) -> tuple[DataFrame, DataFrame]:
-    flagged = materialize(stratified_holdout(ratings, share, seed).drop("stratum"))
-    held = F.col("held")
-    return flagged.where(~held).drop("held"), flagged.where(held).drop("held")
+def _check_coverage(holdout: Holdout) -> DataFrame:
+    """The front rows, with a ``reason`` unless user and movie each occur in a row not held."""
+    rows, hot = holdout.front, HotKeys(holdout.front)
+    for key in ("movie_id", "user_id"):
+        seen = holdout.flagged.where("NOT held").select(key, F.lit(True).alias(f"seen_{key}"))
+        rows = lookup(rows, measured(seen.distinct()), key, hot=hot)
+    reason = unseen_reason(F.isnull("seen_user_id"), F.isnull("seen_movie_id"))
+    return rows.withColumn("reason", reason).drop("stratum", "seen_user_id", "seen_movie_id")

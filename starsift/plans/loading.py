@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs.ingest import quarantine_lines
 from starsift.operators.audit import rater_verdicts, table_flaws
-from starsift.operators.features import with_catalogue, with_features
+from starsift.operators.features import with_catalogue, with_dates
 from starsift.sources.archives import unpack
 from starsift.sources.tables import read_movies, read_ratings, read_table
 from starsift.storage.scratch import scratch_folder
@@ -24,7 +24,10 @@ def quarantine_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with its movie's title, genres and release year, and its own UTC date."""
     rows = with_catalogue(read_ratings(spark, data_dir), read_movies(spark, data_dir))
-    return with_features(rows).drop("ts")
+    return with_dates(rows).select(
+        *("user_id", "movie_id", "rating", "title", "genres"),
+        *("rating_date", "rating_year", "rating_month", "release_year"),
+    )
 
 
 def audit_rating_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,12 @@ from starsift.jobs.prepare import prepare_split
 from starsift.jobs.profile import describe_summaries, profile_training, read_summaries
 from starsift.jobs.report import publish_report
 from starsift.operators import sketches, summaries, trends
-from starsift.operators.activity import activity, concentration_deciles, log_histograms
+from starsift.operators.activity import (
+    activity,
+    concentration_deciles,
+    density_grid,
+    log_histograms,
+)
 from starsift.sources.tables import read_movies, read_ratings
 from starsift.storage.scratch import scratch_folder
 
@@ -73,6 +78,11 @@ def activity_log_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_histograms(activity(read_ratings(spark, data_dir)))
 
 
+def activity_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and movies counted in a grid of their number of ratings and their mean rating."""
+    return density_grid(activity(read_ratings(spark, data_dir)))
+
+
 def popularity_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly ratings concentrate on the most active users and the most popular movies."""
     return concentration_deciles(activity(read_ratings(spark, data_dir)))

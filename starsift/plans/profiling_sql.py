@@ -90,6 +90,13 @@ SELECT dimension, bin,
        (SELECT count(*) FROM binned b WHERE b.dimension = bins.dimension AND b.bin = bins.bin) AS n
 FROM bins JOIN widths USING (dimension)"""
 
+ACTIVITY_DENSITY_GRID = f"""
+WITH {_ENTITIES}
+SELECT dimension, CAST(ceil(sqrt(pow(2, length(bin(n * n)) - 1))) AS BIGINT) AS n_from,
+       floor(4 * total / n) / 4 AS mean_from, count(*) AS n_keys,
+       CAST(sum(n) AS BIGINT) AS n_ratings
+FROM entities GROUP BY ALL"""
+
 POPULARITY_DECILES = f"""
 WITH {_ENTITIES},
 placed AS (

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs.prepare import load_split, prepare_split
-from starsift.operators import holdout
 from starsift.operators.describe import describe
+from starsift.operators.holdout import draw_holdout
 from starsift.operators.split import returned_rows, split_ratings
 from starsift.sources.tables import read_movies, read_ratings
 from starsift.storage.scratch import scratch_folder
@@ -12,7 +12,7 @@ from starsift.storage.scratch import scratch_folder
 
 def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with its stratum, and whether it is in the repeatable 10% sample."""
-    return holdout.stratified_holdout(read_ratings(spark, data_dir))
+    return draw_holdout(read_ratings(spark, data_dir)).flagged
 
 
 def cold_start_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,11 @@ def prepare_train_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_split(spark, folder).stacked()
 
 
+def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How near each rating value comes to a 10% share of validation, after the returns."""
+    return split_ratings(read_ratings(spark, data_dir)).balance()
+
+
 def preview_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first six rows of each set."""
     return split_ratings(read_ratings(spark, data_dir)).preview(read_movies(spark, data_dir))

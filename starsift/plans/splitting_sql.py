@@ -18,6 +18,13 @@ FROM checked WHERE new_user OR new_movie"""
 
 PREPARE_TRAIN_VALIDATION = f"WITH {SPLIT} SELECT * EXCLUDE (ts) FROM labelled"
 
+SPLIT_BALANCE = f"""
+WITH {SPLIT}
+SELECT rating, count(*) FILTER (split = 'train') AS n_train,
+       count(*) FILTER (split = 'validation') AS n_validation,
+       n_validation / count(*) AS validation_share
+FROM labelled GROUP BY rating"""
+
 PREVIEW_SPLITS = f"""
 WITH {SPLIT}
 SELECT split,

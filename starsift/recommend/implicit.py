@@ -39,7 +39,8 @@ def fit_audiences(
     `smoothing` gives every movie that many imaginary raters, spread like all the others, so a movie
     with few raters is about as likely in each audience as it is overall.
     """
-    matrix = RatingMatrix(ratings.select("user_id", "movie_id").distinct().withColumn("value", F.lit(1)))
+    pairs = ratings.select("user_id", "movie_id").distinct()
+    matrix = RatingMatrix(pairs.withColumn("value", F.lit(1)))
     drawn = f"pmod(xxhash64(user_id, {seed}), {segments})"
     memberships = array_of(f"double({drawn} = {segment})" for segment in range(segments))
     users = materialize(matrix.cells.select("user_id").distinct().withColumn("vector", memberships))

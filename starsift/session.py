@@ -4,6 +4,7 @@ import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -20,6 +21,9 @@ LARGE_INPUT_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 6
 
+K = TypeVar("K")
+V = TypeVar("V")
+
 
 def build_session(app_name: str = "starsift") -> SparkSession:
     """Return a session for the jobs. Master, memory and partition counts come from spark-submit."""
@@ -31,7 +35,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def concurrently[K, V](spark: SparkSession, actions: Mapping[K, Callable[[], V]]) -> dict[K, V]:
+def concurrently(spark: SparkSession, actions: Mapping[K, Callable[[], V]]) -> dict[K, V]:
     """Run independent Spark actions side by side, so that small ones don't leave cores idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = {

@@ -42,7 +42,7 @@ def read_archives(
     """
     files = _zip_files(spark, folder)
     small = files.where(F.col("length") <= max_bytes_in_memory).select(
-        _plain_path("path").alias("file_name"), F.col("content").alias("zip_bytes")
+        _plain_path("_metadata.file_path").alias("file_name"), F.col("content").alias("zip_bytes")
     )
     # The listing also names empty files, for which the binary reader returns no row.
     listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
@@ -61,7 +61,8 @@ def read_archives(
 
 
 def _plain_path(uri: str) -> Column:
-    return F.regexp_replace(uri, r"\Afile:/+", "/")
+    path = F.regexp_replace(uri, r"\Afile:/+", "/")
+    return F.url_decode(F.regexp_replace(path, r"\+", "%2B"))
 
 
 @dataclass(frozen=True)

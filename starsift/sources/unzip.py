@@ -6,7 +6,7 @@ import zipfile
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from itertools import batched
+from itertools import islice
 from typing import IO
 
 import pyarrow as pa
@@ -50,8 +50,8 @@ def unzip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Turn ``archive_id, file_name, zip_bytes, uri`` rows into rows of `CHUNK_SCHEMA`."""
     archives = (row for batch in batches for row in batch.to_pylist())
     chunks = (chunk for archive in archives for chunk in _archive_rows(**archive))
-    for rows in batched(chunks, CHUNKS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(rows), CHUNK_SCHEMA)
+    while rows := list(islice(chunks, CHUNKS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(rows, CHUNK_SCHEMA)
 
 
 def _archive_rows(

@@ -12,8 +12,8 @@ from starsift.functions.statistics import mean_rating, moments, summary_columns,
 from starsift.models.bias import DEFAULT_LAM
 from starsift.operators.ranking import top_k_per_group
 from starsift.sources.feed import valid_events
-from starsift.storage.incremental import IncrementalTable
-from starsift.streaming.base import FeedJob, keep_fullest
+from starsift.streaming.base import FeedJob
+from starsift.streaming.table import IncrementalTable, keep_fullest
 
 WINDOW_DAYS = 3
 CHART_LENGTH = 10
@@ -28,7 +28,9 @@ class _RunningTotals(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = IncrementalTable(spark, f"{folder}/totals", self.schema, keep_fullest(*self.keys))
+        self.table = IncrementalTable(
+            spark, f"{folder}/totals", self.schema, self.keys, keep_fullest
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.apply(batch_id, batch)

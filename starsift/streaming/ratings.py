@@ -1,15 +1,18 @@
 """Keep tables of the ratings themselves."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.features import feature_table, with_catalogue
 from starsift.operators.ranking import top_k_per_group
 from starsift.sources.feed import EVENT_COLUMNS, distinct_events, rejection_reason
-from starsift.storage.incremental import IncrementalTable
 from starsift.storage.scratch import materialize
 from starsift.streaming.base import FeedJob
+from starsift.streaming.table import IncrementalTable
 
+_PAIR = ("user_id", "movie_id")
 _RATING = "user_id bigint, movie_id bigint, rating double"
 
 
@@ -51,24 +54,23 @@ class CurrentRatings(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, ratings: DataFrame):
         super().__init__(spark, folder)
-        self.table = IncrementalTable(
-            spark, f"{folder}/ratings", f"{_RATING}, ts bigint, event_id bigint", _newest_per_pair
-        )
+        schema = f"{_RATING}, ts bigint, event_id bigint"
+        self.table = IncrementalTable(spark, f"{folder}/ratings", schema, _PAIR, _keep_newest)
         if not self.table.exists():
             stored = ratings.withColumn("event_id", F.lit(None).cast("bigint"))
-            self.table.initialise(_newest_per_pair(stored))
+            self.table.initialise(_keep_newest(stored, _PAIR))
 
     def updates(self, feed: DataFrame) -> DataFrame:
         return feed.where(rejection_reason().isNull()).select(*EVENT_COLUMNS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.apply(batch_id, _newest_per_pair(batch))
+        self.table.apply(batch_id, _keep_newest(batch, _PAIR))
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
-def _newest_per_pair(rows: DataFrame) -> DataFrame:
+def _keep_newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The latest time wins, then the later event, then the higher rating; nulls lose."""
     precedence = [F.desc_nulls_last(name) for name in ("ts", "event_id", "rating")]
-    return top_k_per_group(rows, ["user_id", "movie_id"], precedence, 1).drop("rank")
+    return top_k_per_group(rows, keys, precedence, 1).drop("rank")
