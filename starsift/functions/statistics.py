@@ -59,3 +59,8 @@ def shrunk_mean(value: Column, lam: float) -> Column:
 def checksum(*columns: Column | str) -> Column:
     """Aggregate that changes when any row does, but not with the order of the rows."""
     return F.sum(F.hash(*columns).cast("decimal(10, 0)")).alias("checksum")
+
+
+def in_billionths(score: str) -> Column:
+    """A sort key for a score that counts to nine decimals, so rounding noise breaks no ties."""
+    return F.rint(F.col(score) * 1e9)

@@ -120,8 +120,7 @@ def _join(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str, match_nulls: bool
 ) -> DataFrame:
     renamed = {key: f"_other_{key}" for key in keys}
-    conditions = [
-        F.col(key).eqNullSafe(F.col(other)) if match_nulls else F.col(key) == F.col(other)
-        for key, other in renamed.items()
-    ]
-    return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
+    equals = "<=>" if match_nulls else "="
+    condition = " AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items())
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how)
+    return joined.drop(*renamed.values())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.catalogue import single_genres
+from starsift.functions.statistics import in_billionths
 from starsift.models.bias import BiasModel
 from starsift.operators.ranking import top_k_per_group
 from starsift.recommend.unseen import LIST_LENGTH, top_unseen
@@ -40,5 +41,5 @@ def genre_charts(model: BiasModel, movies: DataFrame, k: int = LIST_LENGTH) -> D
         .join(movies, "movie_id")
         .select(F.explode(single_genres()).alias("genre"), "movie_id", "title", "n", "score")
     )
-    charts = top_k_per_group(entries, ["genre"], [F.round("score", 9).desc(), "movie_id"], k)
+    charts = top_k_per_group(entries, ["genre"], [in_billionths("score").desc(), "movie_id"], k)
     return charts.select("genre", "rank", "movie_id", "title", "n", "score")

@@ -39,26 +39,23 @@ def fit_audiences(
     `smoothing` gives every movie that many imaginary raters, spread like all the others, so a movie
     with few raters is about as likely in each audience as it is overall.
     """
-    pairs = ratings.select("user_id", "movie_id").distinct()
-    matrix = RatingMatrix(pairs.withColumn("value", F.lit(1)))
-    drawn = f"pmod(xxhash64(user_id, {seed}), {segments})"
-    memberships = array_of(f"double({drawn} = {segment})" for segment in range(segments))
-    users = materialize(matrix.cells.select("user_id").distinct().withColumn("vector", memberships))
-
-    stale = []
-    for _ in range(iterations):
-        raters = materialize(matrix.multiply(users, "user_id", segments))
-        release(users, *stale)
-        totals = raters.agg(array_of(f"sum(vector[{i}])" for i in range(segments))).first()[0]
-        sizes = [max(total or 0.0, 1e-9) for total in totals]
-        movies = _movie_odds(raters, sizes, smoothing)
-        users, stale = materialize(_memberships(matrix, movies, sizes)), [raters]
-
+    slots = range(segments)
+    drawn = array_of(f"double(pmod(xxhash64(user_id, {seed}), {segments}) = {i})" for i in slots)
     likeliest = (F.array_position("vector", F.array_max("vector")) - 1).cast("int")
-    return AudienceModel(
-        users=users.select("user_id", likeliest.alias("segment")),
-        charts=movies.select("movie_id", F.posexplode("odds").alias("segment", "score")),
-    )
+    pairs = ratings.select("user_id", "movie_id").distinct().withColumn("value", F.lit(1))
+
+    with RatingMatrix(pairs) as matrix:
+        users, stale = matrix.cells.select("user_id").distinct().withColumn("vector", drawn), []
+        for _ in range(iterations):
+            raters = materialize(matrix.multiply(users, "user_id", segments))
+            release(*stale)
+            totals = raters.agg(array_of(f"sum(vector[{i}])" for i in slots)).first()[0]
+            sizes = [max(total or 0.0, 1e-9) for total in totals]
+            movies = _movie_odds(raters, sizes, smoothing)
+            users, stale = _memberships(matrix, movies, sizes), [raters]
+        members = materialize(users.select("user_id", likeliest.alias("segment")))
+    charts = movies.select("movie_id", F.posexplode("odds").alias("segment", "score"))
+    return AudienceModel(members, charts)
 
 
 def _movie_odds(raters: DataFrame, sizes: list[float], smoothing: float) -> DataFrame:

@@ -8,6 +8,7 @@ The few who have rated almost all of the head get an exact search through the wh
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.statistics import in_billionths
 from starsift.operators.joins import lookup
 from starsift.operators.ranking import top_k_per_group, with_position
 from starsift.storage.scratch import materialize
@@ -17,7 +18,7 @@ HEAD_LENGTH = 250
 
 
 def _chart_order() -> list[Column]:
-    return [F.round("score", 9).desc(), F.asc("movie_id")]
+    return [in_billionths("score").desc(), F.asc("movie_id")]
 
 
 def top_unseen(

@@ -1,13 +1,37 @@
-"""The split and the additive models in the plainest Python, to check the Spark versions against."""
+"""Parsing, the split and the additive models in plain Python, to check the Spark versions."""
 
 import hashlib
 import math
+import re
 from collections import defaultdict
 from fractions import Fraction
 
 import numpy as np
 
 
+def rating_line(line: str) -> tuple | str:
+    """A rating line's values, or the reason for rejecting it, field by field."""
+    fields = [field.strip(" ") for field in line.split("::")]
+    if not line.strip(" "):
+        return "blank"
+    if len(fields) != 4:
+        return "field_count"
+    patterns = {"user_id": "[0-9]{1,18}", "movie_id": "[0-9]{1,18}", "rating": r"[0-9]+(\.[0-9]+)?"}
+    for field, (name, pattern) in zip(fields, patterns.items()):
+        if not re.fullmatch(pattern, field):
+            return f"bad_{name}"
+    if 2 * Fraction(fields[2]) not in range(1, 11):
+        return "off_scale"
+    ts = int(fields[3]) if re.fullmatch("-?[0-9]{1,10}", fields[3]) else None
+    return int(fields[0]), int(fields[1]), float(fields[2]), ts
+
+
+def movie_line(line: str) -> tuple | None:
+    """A movie line's values, if it has a readable id."""
+    number, title, genres = [*line.split("::", 2), "", ""][:3]
+    return (int(number), title, genres) if re.fullmatch(" *[0-9]{1,18} *", number) else None
+
+
 def holdout(rows: list[tuple], share: str = "0.1", seed: int = 1) -> list[tuple]:
     """Rows of user, movie, rating, time and any texts, each followed by its stratum and flag."""
     ratings = [row[2] for row in rows]

@@ -2,9 +2,10 @@
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests import samples
 from tests.support import session_settings, write_tables
@@ -49,6 +50,33 @@ def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), samples.odd_tables())
 
 
+@pytest.fixture(scope="session")
+def taste_dir(tmp_path_factory) -> str:
+    """Made-up tables in which users have planted tastes."""
+    tables = {"ratings": samples.ratings_with_tastes(), "movies": samples.movies_with_tastes()}
+    return write_tables(tmp_path_factory.mktemp("tastes"), tables)
+
+
+@pytest.fixture(scope="session")
+def query_runs(request, spark) -> dict[tuple, Future]:
+    """The queries of all selected tests, run side by side because each leaves most cores idle."""
+    markers = (item.get_closest_marker("runs") for item in request.session.items)
+    wanted = dict.fromkeys(marker.args for marker in markers if marker)
+    folders = {data: request.getfixturevalue(data) for _, data in wanted}
+
+    def run(query, data: str) -> DataFrame:
+        return spark.createDataFrame(query(spark, folders[data]).toArrow())
+
+    with ThreadPoolExecutor(5) as pool:
+        return {arguments: pool.submit(run, *arguments) for arguments in wanted}
+
+
+@pytest.fixture
+def result(request, query_runs) -> DataFrame:
+    """What the test's ``runs(query, data fixture)`` marker asks for."""
+    return query_runs[request.node.get_closest_marker("runs").args].result()
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     """A place for a job's output."""

@@ -24,8 +24,9 @@ def archive_folder(tmp_path) -> str:
     return write_files(tmp_path / "new exports 100%", {**files, "notes.txt": "not an archive"})
 
 
-def test_audit_of_stored_downloads(spark, odd_dir):
-    assert_same_rows(audit_archives(spark, odd_dir), AUDIT)
+@pytest.mark.runs(audit_archives, "odd_dir")
+def test_audit_of_stored_downloads(result):
+    assert_same_rows(result, AUDIT)
 
 
 @pytest.mark.parametrize("max_bytes_in_memory", [10**6, 0], ids=["in_memory", "streamed"])

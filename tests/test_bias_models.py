@@ -83,7 +83,8 @@ def test_leaderboard_when_nothing_can_be_broadcast(spark, small_dir, no_broadcas
     assert_matches_sql(leaderboard, evaluation_sql.MODEL_LEADERBOARD, small_dir)
 
 
-def test_joint_fit_solves_the_ridge_problem(spark, odd_dir):
+@pytest.mark.runs(effects.converged_bias_model, "odd_dir")
+def test_joint_fit_solves_the_ridge_problem(result, odd_dir):
     rows = read_rows(odd_dir, "ratings")
     keys = [[("user_id", row[0]), ("movie_id", row[1])] for row in rows]
     columns = sorted({key for pair in keys for key in pair})
@@ -92,7 +93,7 @@ def test_joint_fit_solves_the_ridge_problem(spark, odd_dir):
     normal = design.T @ design + 5 * np.eye(len(columns))
     means = ratings.mean() + np.linalg.solve(normal, design.T @ (ratings - ratings.mean()))
     expected = [(*key, int(n), mean) for key, n, mean in zip(columns, design.sum(axis=0), means)]
-    assert_same_rows(effects.converged_bias_model(spark, odd_dir), expected, tolerance=1e-6)
+    assert_same_rows(result, expected, tolerance=1e-6)
 
 
 def test_joint_fit_says_whether_it_converged(spark):
@@ -101,13 +102,14 @@ def test_joint_fit_says_whether_it_converged(spark):
     assert (stopped.iterations, stopped.converged, flat.converged) == (1, False, True)
 
 
-def test_bootstrap_matches_plain_resampling(spark, odd_dir):
+@pytest.mark.runs(evaluation.bootstrap_rmse_intervals, "odd_dir")
+def test_bootstrap_matches_plain_resampling(result, odd_dir):
     scored = np.array(as_tuples(run_sql(evaluation_sql.VALIDATION_PREDICTIONS, odd_dir)), dtype=float)
     squared = (scored[:, 3:] - scored[:, [2]]) ** 2
     picks = np.random.default_rng(1).integers(len(squared), size=(10_000, len(squared)))
     resampled, errors = np.sqrt(squared[picks].mean(axis=1)), np.sqrt(squared.mean(axis=0))
 
-    rows = evaluation.bootstrap_rmse_intervals(spark, odd_dir).orderBy("model_no").collect()
+    rows = result.orderBy("model_no").collect()
     found = np.array(rows, dtype=float)
     assert rows[0][4:] == (None, None, None)
     for figures, value, samples in [

@@ -12,30 +12,30 @@ from starsift.plans import recommending, structure
 from starsift.recommend.neighbours import nearest_by_factors
 from tests import brute_force
 from tests.samples import movies_with_tastes, ratings_with_tastes
-from tests.support import as_tuples, assert_same_rows, table, write_tables
+from tests.support import as_tuples, assert_same_rows, table
 
 RATINGS, MOVIES = ratings_with_tastes(), movies_with_tastes()
 CATALOGUE = {movie: entry for movie, *entry in MOVIES}
 TRAIN, VALIDATION = brute_force.split([(*row, *CATALOGUE.get(row[1], [None] * 2)) for row in RATINGS])
 
 
-@pytest.fixture(scope="module")
-def taste_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("tastes"), {"ratings": RATINGS, "movies": MOVIES})
-
-
 @pytest.fixture(scope="module")
 def factor_model(spark):
     return fit_factor_model(table(spark, RATINGS, "ratings"), FactorSettings(rank=3, iterations=2))
 
 
 @pytest.mark.parametrize(
-    ("query", "allowed"),
-    [(recommending.factor_model_predictions, 0.9), (recommending.feature_model_predictions, 1.02)],
-    ids=["factors", "features"],
+    "allowed",
+    [
+        pytest.param(allowed, id=query.__name__, marks=pytest.mark.runs(query, "taste_dir"))
+        for query, allowed in [
+            (recommending.factor_model_predictions, 0.9),
+            (recommending.feature_model_predictions, 1.02),
+        ]
+    ],
 )
-def test_error_against_the_best_additive_model(spark, taste_dir, query, allowed):
-    scored = as_tuples(query(spark, taste_dir))
+def test_error_against_the_best_additive_model(result, allowed):
+    scored = as_tuples(result)
     assert_same_rows([row[:3] for row in scored], [row[:3] for row in VALIDATION])
     error = np.sqrt(np.mean([(rating - prediction) ** 2 for *_, rating, prediction in scored]))
     assert error <= allowed * brute_force.leaderboard(TRAIN, VALIDATION)[0][-1]
@@ -72,15 +72,17 @@ def test_factor_neighbours_are_the_most_similar(factor_model):
     assert_same_rows(nearest_by_factors(factor_model, k=4), expected, tolerance=1e-8)
 
 
-def test_similar_movies_belong_to_the_same_camp(spark, taste_dir):
-    rows = recommending.factor_similar_movies(spark, taste_dir).collect()
+@pytest.mark.runs(recommending.factor_similar_movies, "taste_dir")
+def test_similar_movies_belong_to_the_same_camp(result):
+    rows = result.collect()
     assert len(rows) == 600
     assert np.mean([row.movie_id % 3 == row.neighbour_id % 3 for row in rows]) > 0.95
 
 
-def test_implicit_lists_are_well_formed_and_beat_popularity(spark, taste_dir):
+@pytest.mark.runs(recommending.implicit_recommendations, "taste_dir")
+def test_implicit_lists_are_well_formed_and_beat_popularity(result):
     lists, seen, wanted = defaultdict(list), defaultdict(set), defaultdict(set)
-    for row in recommending.implicit_recommendations(spark, taste_dir).orderBy("rank").collect():
+    for row in result.orderBy("rank").collect():
         lists[row.user_id].append(row)
     for rows, movies in ((TRAIN, seen), (VALIDATION, wanted)):
         for user, movie, *_ in rows:
@@ -98,9 +100,10 @@ def test_implicit_lists_are_well_formed_and_beat_popularity(spark, taste_dir):
     assert hits > 1.5 * sum(bool(wanted[user].intersection(popular[user])) for user in wanted)
 
 
-def test_active_users_lie_nearest_to_their_own_centre(spark, taste_dir):
+@pytest.mark.runs(structure.user_taste_clusters, "taste_dir")
+def test_active_users_lie_nearest_to_their_own_centre(result):
     counts = Counter(row[0] for row in RATINGS)
-    members = structure.user_taste_clusters(spark, taste_dir).collect()
+    members = result.collect()
     assert {row.user_id: row.n for row in members} == {u: n for u, n in counts.items() if n >= 20}
 
     rated = Counter((u, g) for u, m, *_ in RATINGS if m in CATALOGUE for g in CATALOGUE[m][1].split("|"))

@@ -15,10 +15,11 @@ def _queries_with_sql() -> list:
         module = f"{query.__module__}_sql"
         if importlib.util.find_spec(module):
             sql = getattr(importlib.import_module(module), name.upper(), None)
-            cases += [pytest.param(query, sql, id=name)] if sql else []
+            if sql:
+                cases.append(pytest.param(sql, id=name, marks=pytest.mark.runs(query, "odd_dir")))
     return cases
 
 
-@pytest.mark.parametrize(("query", "sql"), _queries_with_sql())
-def test_query_matches_its_sql_on_odd_tables(spark, odd_dir, query, sql):
-    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+@pytest.mark.parametrize("sql", _queries_with_sql())
+def test_query_matches_its_sql_on_odd_tables(result, sql, odd_dir):
+    assert_matches_sql(result, sql, odd_dir)

@@ -1,6 +1,8 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
+import pytest
+
 from starsift.operators.sketches import audience_sizes, heavy_movies
 from starsift.plans import profiling
 from starsift.plans.common_sql import FEATURED
@@ -13,8 +15,9 @@ SELECT ['genres_year', 'genres', 'year', 'all'][1 + grouping(genres, rating_year
 FROM featured GROUP BY CUBE (genres, rating_year)"""
 
 
-def test_small_audiences_are_exact(spark, odd_dir):
-    assert_same_rows(profiling.approx_distinct_raters(spark, odd_dir), run_sql(EXACT_AUDIENCES, odd_dir))
+@pytest.mark.runs(profiling.approx_distinct_raters, "odd_dir")
+def test_small_audiences_are_exact(result, odd_dir):
+    assert_same_rows(result, run_sql(EXACT_AUDIENCES, odd_dir))
 
 
 def test_large_audiences_are_close_and_ignore_repeats(spark):
@@ -26,7 +29,8 @@ def test_large_audiences_are_close_and_ignore_repeats(spark):
     assert_same_rows(twice, [(*row[:3], row.approx_users) for row in once])
 
 
-def test_percentiles_are_values_near_their_position(spark, odd_dir):
+@pytest.mark.runs(profiling.approx_summary_quantiles, "odd_dir")
+def test_percentiles_are_values_near_their_position(result, odd_dir):
     rows = read_rows(odd_dir, "ratings")
     measures = {"ts": [row[3] for row in rows if row[3] is not None]}
     for side, entity in enumerate(("user", "movie")):
@@ -36,7 +40,7 @@ def test_percentiles_are_values_near_their_position(spark, odd_dir):
         measures[f"{entity}_n"] = [len(values) for values in groups.values()]
         measures[f"{entity}_mean"] = [sum(values) / len(values) for values in groups.values()]
 
-    found = profiling.approx_summary_quantiles(spark, odd_dir).collect()
+    found = result.collect()
     assert len(found) == 30
     for measure, pct, n_values, estimate in found:
         values, slack = sorted(measures[measure]), 0.001 * n_values + 1
@@ -53,9 +57,10 @@ def check_heavy_movies(found: list, counts: Counter) -> None:
         assert abs(estimate - counts[movie]) <= 0.0005 * total
 
 
-def test_heavy_movies_of_odd_tables(spark, odd_dir):
+@pytest.mark.runs(profiling.approx_most_rated_movies, "odd_dir")
+def test_heavy_movies_of_odd_tables(result, odd_dir):
     counts = Counter(row[1] for row in read_rows(odd_dir, "ratings"))
-    check_heavy_movies(profiling.approx_most_rated_movies(spark, odd_dir).collect(), counts)
+    check_heavy_movies(result.collect(), counts)
 
 
 def test_heavy_movies_among_more_than_the_sketch_holds(spark):

@@ -46,9 +46,10 @@ def spectrum_of(dense: np.ndarray) -> list[tuple]:
     return list(zip(range(1, 11), values, np.cumsum(values**2) / np.sum(dense**2)))
 
 
-def test_components_of_odd_tables(spark, odd_dir):
+@pytest.mark.runs(structure.rating_graph_components, "odd_dir")
+def test_components_of_odd_tables(result, odd_dir):
     expected = components_by_search(read_rows(odd_dir, "ratings"))
-    assert_same_rows(structure.rating_graph_components(spark, odd_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def test_a_long_chain_is_one_component(spark):
@@ -58,10 +59,11 @@ def test_a_long_chain_is_one_component(spark):
     assert_same_rows(found, [(0, 300, 301, 600), (999, 1, 1, 2)])
 
 
-def test_core_of_odd_tables(spark, odd_dir):
+@pytest.mark.runs(structure.dense_rating_core, "odd_dir")
+def test_core_of_odd_tables(result, odd_dir):
     expected = core_by_peeling(read_rows(odd_dir, "ratings"), 10)
     assert expected
-    assert_same_rows(structure.dense_rating_core(spark, odd_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def test_peeling_goes_on_until_nothing_changes(spark):
@@ -72,10 +74,11 @@ def test_peeling_goes_on_until_nothing_changes(spark):
     assert dense_core(table(spark, square, "ratings"), min_degree=3).isEmpty()
 
 
-def test_singular_values_of_odd_tables(spark, odd_dir):
+@pytest.mark.runs(structure.residual_singular_values, "odd_dir")
+def test_singular_values_of_odd_tables(result, odd_dir):
     cells = run_sql(RESIDUALS, odd_dir).to_pandas()
     dense = cells.pivot(index="user_id", columns="movie_id", values="value").fillna(0).to_numpy()
-    assert_same_rows(structure.residual_singular_values(spark, odd_dir), spectrum_of(dense), 1e-6)
+    assert_same_rows(result, spectrum_of(dense), 1e-6)
 
 
 @pytest.mark.parametrize(
@@ -84,8 +87,9 @@ def test_singular_values_of_odd_tables(spark, odd_dir):
     ids=["rank_one", "all_equal", "one_dominant"],
 )
 def test_singular_values_of_degenerate_matrices(spark, dense):
-    matrix = RatingMatrix(table(spark, [(*at, value) for at, value in np.ndenumerate(dense)], CELLS))
-    assert_same_rows(singular_spectrum(matrix), spectrum_of(dense), 1e-6)
+    cells = [(*at, value) for at, value in np.ndenumerate(dense)]
+    with RatingMatrix(table(spark, cells, CELLS)) as matrix:
+        assert_same_rows(singular_spectrum(matrix), spectrum_of(dense), 1e-6)
 
 
 def test_a_matrix_of_zeros_has_no_energy_to_share(spark):

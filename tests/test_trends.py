@@ -79,10 +79,11 @@ def test_loess_reproduces_a_parabola(spark):
     np.testing.assert_allclose(se, 0, atol=1e-9)
 
 
-def test_release_year_trend_leaves_out_implausible_years(spark, odd_dir):
+@pytest.mark.runs(profiling.loess_trend_release_year, "odd_dir")
+def test_release_year_trend_leaves_out_implausible_years(result, odd_dir):
     years = run_sql(f"FROM ({profiling_sql.RELEASE_YEAR_SUMMARY}) WHERE release_year >= 1000", odd_dir)
     expected = direct_loess(years["release_year"].to_numpy() * 1.0, years["mean_rating"].to_numpy())
-    np.testing.assert_allclose(curve_of(profiling.loess_trend_release_year(spark, odd_dir)), expected)
+    np.testing.assert_allclose(curve_of(result), expected)
 
 
 @pytest.mark.parametrize("bend", [0.0, 1.0], ids=["line", "wave"])
@@ -95,17 +96,19 @@ def test_spline_matches_a_direct_fit(spark, bend):
 
 
 @pytest.mark.parametrize(
-    ("query", "summary"),
+    "summary",
     [
-        (profiling.spline_trend_user, profiling_sql.USER_SUMMARY),
-        (profiling.spline_trend_movie, profiling_sql.MOVIE_SUMMARY),
+        pytest.param(summary, id=query.__name__, marks=pytest.mark.runs(query, "small_dir"))
+        for query, summary in [
+            (profiling.spline_trend_user, profiling_sql.USER_SUMMARY),
+            (profiling.spline_trend_movie, profiling_sql.MOVIE_SUMMARY),
+        ]
     ],
-    ids=["users", "movies"],
 )
-def test_activity_trends_match_a_direct_fit(spark, small_dir, query, summary):
+def test_activity_trends_match_a_direct_fit(result, small_dir, summary):
     groups = run_sql(summary, small_dir)
     expected = direct_spline(groups["n"].to_numpy() * 1.0, groups["mean_rating"].to_numpy())
-    np.testing.assert_allclose(curve_of(query(spark, small_dir)), expected, atol=2e-3)
+    np.testing.assert_allclose(curve_of(result), expected, atol=2e-3)
 
 
 def test_spline_through_equal_values_is_flat(spark):
