@@ -243,7 +243,7 @@ def build_parser() -> argparse.ArgumentParser:
             )
         if signature.return_annotation is FeedJob:
             options.add_argument("--feed", required=True, help="folder in which event files arrive")
-            options.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+            options.add_argument("--every", help="keep running at an interval such as '1 minute'")
     return parser
 
 

@@ -35,9 +35,8 @@ def analyse_archives(
     all those after a change of archives, share or seed.
     """
     stage = partial(_run_unless_done, spark, output)
-    ingested = stage(
-        "ingest", folder_fingerprint(spark, archive_folder), partial(load_archives, spark, archive_folder)
-    )
+    archives = folder_fingerprint(spark, archive_folder)
+    ingested = stage("ingest", archives, partial(load_archives, spark, archive_folder))
     ratings = ingested.read("ratings").drop("archive_id")
     split = stage(
         "split",

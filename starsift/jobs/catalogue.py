@@ -8,7 +8,7 @@ from starsift.storage.versions import Version, latest, publish
 
 
 def load_movie_files(spark: SparkSession, movie_folder: str, output: str) -> Version:
-    """Publish a delivery's ``movies`` as they come, repeats included, and its ``rejected_lines``."""
+    """Publish a delivery's ``movies``, repeats included, and its ``rejected_lines``."""
     lines = read_lines(spark, movie_folder).drop("line_id")
     with publish(spark, output) as version:
         version.write_all({"movies": parse_movies(lines), "rejected_lines": rejected_movies(lines)})
@@ -27,8 +27,9 @@ def merge_delivery(spark: SparkSession, movie_folder: str, catalogue_folder: str
     lines = read_lines(spark, movie_folder)
     stored = latest(spark, catalogue_folder).read("movies")
     merged = upsert_movies(stored, parse_movies(lines, keep=["line_id"]))
+    rejected = rejected_movies(lines.drop("line_id"))
     with publish(spark, catalogue_folder) as version:
-        version.write_all({"movies": merged, "rejected_lines": rejected_movies(lines.drop("line_id"))})
+        version.write_all({"movies": merged, "rejected_lines": rejected})
     return version
 
 

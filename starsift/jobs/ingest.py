@@ -70,7 +70,8 @@ def quarantine_lines(rating_lines: DataFrame, output: str) -> Version:
     """Publish the ``rejected_lines`` of a delivery, and their ``counts`` per file and reason."""
     with publish(rating_lines.sparkSession, output) as version:
         rejected = version.write("rejected_lines", rejected_ratings(rating_lines))
-        version.write("counts", rejected.groupBy("file_name", "reason").agg(F.count("*").alias("n")))
+        counts = rejected.groupBy("file_name", "reason").agg(F.count("*").alias("n"))
+        version.write("counts", counts)
     return version
 
 

@@ -45,9 +45,9 @@ def read_summaries(profile: Version) -> DataFrame:
     return stack_summaries(dict(zip(names, profile.read_all(names.values()).values())))
 
 
-def summary_tables(train: DataFrame) -> dict[str, DataFrame]:
-    """The tables that take a pass over a feature table."""
-    tables = {name: group_summary(train, key) for key, name in SUMMARY_TABLES.items()}
+def summary_tables(train: DataFrame, movies: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The tables that take a pass over the ratings. A feature table needs no `movies`."""
+    tables = {name: group_summary(train, key, movies) for key, name in SUMMARY_TABLES.items()}
     tables["release_year_summary"] = year_series(tables["release_year_summary"])
     return tables | {"rating_overview": overview(train), "rating_frequency": value_frequency(train)}
 
@@ -55,7 +55,8 @@ def summary_tables(train: DataFrame) -> dict[str, DataFrame]:
 def summary_digests(stored: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
     """Quartiles, top and bottom lists and histograms, which need only the stored summaries."""
     summaries = {key: stored[name].drop("series_no") for key, name in SUMMARY_TABLES.items()}
-    counts = stack("dimension", {key: summaries[key].select("n") for key in ("user_id", "movie_id")})
+    entities = {key: summaries[key].select("n") for key in ("user_id", "movie_id")}
+    counts = stack("dimension", entities)
     return {
         "describe_group_summaries": partial(describe_summaries, summaries),
         "activity_log_histograms": partial(log_histograms, counts),

@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.statistics import checksum
 from starsift.jobs.checks import require
 from starsift.jobs.profile import summary_digests, summary_tables
 from starsift.models.comparison import compare_models
 from starsift.operators.describe import describe
 from starsift.operators.split import Split, split_ratings
-from starsift.operators.stacking import stack
+from starsift.operators.stacking import one_row, stack
 from starsift.operators.trends import activity_trend, release_year_trend
 from starsift.session import concurrently
 from starsift.storage.scratch import materialize, scratch_scope
@@ -20,16 +21,15 @@ from starsift.storage.versions import Version, publish
 
 @scratch_scope()
 def publish_report(ratings: DataFrame, movies: DataFrame, output: str) -> Version:
-    """Publish the report's 18 tables, and a ``manifest`` once each has been read back and checked."""
+    """Publish the report's 18 tables, and a ``manifest`` once each is read back and checked."""
     spark = ratings.sparkSession
     split = split_ratings(ratings)
-    features = split.with_catalogue(movies).feature_tables()
     sections = concurrently(
         spark,
         {
             "models": partial(_model_section, split, movies),
-            "profile": partial(_profile_section, features.train),
-            "data": partial(_data_section, split, features, movies),
+            "profile": partial(_profile_section, split.train, movies),
+            "data": partial(_data_section, split, movies),
         },
     )
     computed = {name: table for section in sections.values() for name, table in section.items()}
@@ -39,7 +39,7 @@ def publish_report(ratings: DataFrame, movies: DataFrame, output: str) -> Versio
 
 
 def verified_manifest(computed: dict[str, DataFrame], stored: dict[str, DataFrame]) -> DataFrame:
-    """``table_name, n_rows, total_n`` of the stored tables; fails if any differs from its source."""
+    """``table_name, n_rows, total_n`` of the stored tables, which must equal their sources."""
     expected, found = _fingerprints(computed), _fingerprints(stored)
     spark = found.sparkSession
     rows = concurrently(spark, {"expected": expected.toArrow, "found": found.toArrow})
@@ -50,38 +50,33 @@ def verified_manifest(computed: dict[str, DataFrame], stored: dict[str, DataFram
 
 
 def _fingerprints(tables: dict[str, DataFrame]) -> DataFrame:
-    """Row count, sum of ``n`` and an order-free checksum of each table, empty ones included."""
-    cells = {
-        name: table.select(
-            F.hash(F.to_json(F.struct("*"))).cast("bigint").alias("row_hash"),
-            (F.col("n") if "n" in table.columns else F.lit(None)).cast("bigint").alias("n"),
-        )
-        for name, table in tables.items()
-    }
-    rows = stack("table_name", cells)
-    names = rows.sparkSession.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
+    """One row per table, empty ones included: its row count, its sum of ``n`` and a checksum."""
+
+    def as_text(table: DataFrame) -> DataFrame:
+        n = "n" if "n" in table.columns else "NULL"
+        return table.selectExpr("to_json(struct(*)) AS row", f"bigint({n}) AS n")
+
+    rows = stack("table_name", {name: as_text(table) for name, table in tables.items()})
+    names = one_row(rows.sparkSession, table_name=F.explode(F.lit(list(tables))))
     return (
         rows.unionByName(names, allowMissingColumns=True)
         .groupBy("table_name")
-        .agg(
-            F.count("row_hash").alias("n_rows"),
-            F.sum("n").alias("total_n"),
-            F.sum("row_hash").alias("checksum"),
-        )
+        .agg(F.count("row").alias("n_rows"), F.sum("n").alias("total_n"), checksum("row"))
     )
 
 
-def _data_section(split: Split, features: Split, movies: DataFrame) -> dict[str, DataFrame]:
+def _data_section(split: Split, movies: DataFrame) -> dict[str, DataFrame]:
+    features = split.with_catalogue(movies).feature_tables()
     return {
         "preview_splits": materialize(split.preview(movies)),
         "describe_splits": materialize(describe(features.tables(), "split")),
     }
 
 
-def _profile_section(train: DataFrame) -> dict[str, DataFrame]:
+def _profile_section(train: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
     spark = train.sparkSession
-    passes = {name: partial(materialize, table) for name, table in summary_tables(train).items()}
-    summaries = concurrently(spark, passes)
+    passes = summary_tables(train, movies)
+    summaries = concurrently(spark, {name: partial(materialize, passes[name]) for name in passes})
     builders = {
         "spline_trend_user": partial(activity_trend, summaries["user_summary"]),
         "spline_trend_movie": partial(activity_trend, summaries["movie_summary"]),

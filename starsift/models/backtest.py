@@ -23,9 +23,8 @@ def backtest_by_year(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
     dated = ratings.dropna(subset="ts").select(
         "user_id", "movie_id", "rating", utc_year().alias("year")
     )
-    movie_years = materialize(
-        dated.groupBy("movie_id", "year").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    )
+    totals = (F.count("*").alias("n"), F.sum("rating").alias("total"))
+    movie_years = materialize(dated.groupBy("movie_id", "year").agg(*totals))
     years = materialize(_years(movie_years))
     errors = _squared_errors(dated, materialize(_movie_levels(movie_years, years, lam)), lam)
 
@@ -56,7 +55,7 @@ def _years(movie_years: DataFrame) -> DataFrame:
 
 
 def _movie_levels(movie_years: DataFrame, years: DataFrame, lam: float) -> DataFrame:
-    """Per movie, a map from each year to mean plus movie effect at its start; null while unknown."""
+    """Per movie, a map from each year to mean plus movie effect at its start; null if unknown."""
     means = years.dropna(subset="mean").collect()
     mean_by_year = F.map_from_arrays(
         F.lit([row.test_year for row in means]).cast("array<int>"),

@@ -90,7 +90,7 @@ class BiasModel:
 
     def parameter_table(self) -> DataFrame:
         """The `effect_table`, with the mean as the factor ``mu`` and ``lam`` on every row."""
-        mean = self._header().select(F.lit("mu").alias("factor"), "n", F.col("mean").alias("effect"))
+        mean = self._header().selectExpr("'mu' AS factor", "n", "mean AS effect")
         parameters = self.effect_table().unionByName(mean, allowMissingColumns=True)
         return parameters.withColumn("lam", F.lit(float(self.lam)))
 

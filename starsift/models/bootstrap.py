@@ -39,10 +39,11 @@ def rmse_intervals(
     """
     width = 1 + len(predictions)
     terms = array_of(["1D", *(f"min(pow(rating - {name}, 2))" for name in predictions)])
+    identity = ("user_id", "movie_id", "rating")
     distinct_rows = (
-        scored.groupBy("user_id", "movie_id", "rating")
+        scored.groupBy(*identity)
         .agg(F.count("*").alias("copies"), terms.alias("terms"))
-        .select(F.xxhash64("user_id", "movie_id", "rating", F.lit(seed)).alias("key"), "copies", "terms")
+        .select(F.xxhash64(*identity, F.lit(seed)).alias("key"), "copies", "terms")
     )
     samples = (
         partial_sums(distinct_rows, partial(_weighted_sums, width=width, resamples=resamples))
@@ -66,7 +67,7 @@ def rmse_intervals(
             F.percentile(F.when(is_resample, F.col(name)), tail).alias(f"{name}_low"),
             F.percentile(F.when(is_resample, F.col(name)), 1 - tail).alias(f"{name}_high"),
         ]
-    models = scored.sparkSession.range(1, width, 1, 1).select(F.col("id").cast("int").alias("model_no"))
+    models = scored.sparkSession.range(1, width, numPartitions=1).selectExpr("int(id) AS model_no")
     return models.join(errors.groupBy("model_no").agg(*figures), "model_no", "left")
 
 
@@ -97,4 +98,5 @@ def _random_bits(keys: np.ndarray, count: int) -> np.ndarray:
 def _poisson_table() -> np.ndarray:
     """The Poisson(1) draw for each 16-bit number."""
     cumulative = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
-    return np.searchsorted(cumulative, (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS).astype(float)
+    uniform = (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS
+    return np.searchsorted(cumulative, uniform).astype(float)

@@ -49,7 +49,8 @@ def cluster_users(
         }
     )
     return TasteClusters(
-        members.select("user_id", "n", "cluster"), ratings.sparkSession.createDataFrame(centre_table)
+        members=members.select("user_id", "n", "cluster"),
+        centres=ratings.sparkSession.createDataFrame(centre_table),
     )
 
 

@@ -22,8 +22,8 @@ METHODS = (
 REGULARIZED = len(METHODS)
 PREDICTION_COLUMNS = tuple(f"prediction_{no}" for no in range(1, len(METHODS) + 1))
 
-# Models 1 to 5 are the first 0 to 4 effects of this one unshrunk fit. It isn't the regularized model
-# at zero shrinkage: its genres effect is fitted without regard to the year effect.
+# Models 1 to 5 are the first 0 to 4 effects of this one unshrunk fit. It isn't the regularized
+# model at zero shrinkage: its genres effect is fitted without regard to the year effect.
 _PLAIN = Setting(0.0, chained=False)
 _SETTINGS = (*(Setting(lam) for lam in LAMBDAS), _PLAIN)
 

@@ -30,7 +30,7 @@ class Setting:
     """One model of a grid.
 
     `lam` shrinks every effect, except that `user_lam` may shrink the users differently. Unless the
-    model is `chained`, the factors after the user don't see each other's effects while being fitted.
+    model is `chained`, the factors after the user are fitted without regard to each other.
     """
 
     lam: float
@@ -152,7 +152,8 @@ def fit_bias_grid(
 def _fit_movies(
     ratings: DataFrame, settings: Sequence[Setting], movies: DataFrame | None
 ) -> BiasGrid:
-    totals = ratings.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    per_movie = ratings.groupBy("movie_id")
+    totals = per_movie.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
     if movies is not None:
         totals = totals.join(movie_attributes(movies), "movie_id", "left")
     totals = materialize(totals)

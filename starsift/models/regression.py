@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -16,33 +16,44 @@ from starsift.models.fitting import fit_bias_model
 from starsift.storage.versions import Version
 
 _TAG_SLOTS = 256
+_N_STATISTICS = 3 * len(ENTITIES)
 
 
 @dataclass(frozen=True)
 class FeatureModel:
-    """The effect tables that features are looked up in, and the regression on those features."""
+    """The effect tables that features come from, and the regression; none if there was no data."""
 
     effects: BiasModel
-    regression: PipelineModel
+    regression: PipelineModel | None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add a ``prediction`` on the rating scale to rows of a feature table."""
+        if self.regression is None:
+            return self.effects.predict(rows)
         scored = self.regression.transform(_with_inputs(rows, self.effects, leave_out=False))
         return scored.select(*rows.columns, clip_to_scale("prediction").alias("prediction"))
 
     def save(self, version: Version) -> None:
+        """Write the effect tables and, in MLlib's format, the ``regression``."""
         self.effects.save(version)
-        self.regression.save(f"{version.path}/regression")
+        if self.regression:
+            self.regression.save(f"{version.path}/regression")
 
     @classmethod
     def load(cls, version: Version) -> "FeatureModel":
-        return cls(BiasModel.load(version), PipelineModel.load(f"{version.path}/regression"))
+        """Read a model that `save` wrote."""
+        path = f"{version.path}/regression"
+        regression = PipelineModel.load(path) if version.has("regression") else None
+        return cls(BiasModel.load(version), regression)
 
 
 def fit_feature_model(train: DataFrame, ridge: float = 0.001) -> FeatureModel:
-    """Fit the effects, then the regression in one more pass, on a non-empty feature table."""
+    """Fit the effects, then the regression in one more pass, on a feature table."""
     effects = fit_bias_model(train, factors=ENTITIES)
+    if not effects.n:
+        return FeatureModel(effects, None)
     stages = [
+        VectorSizeHint(inputCol="statistics", size=_N_STATISTICS, handleInvalid="optimistic"),
         HashingTF(inputCol="tags", outputCol="tag_counts", numFeatures=_TAG_SLOTS),
         VectorAssembler(inputCols=["statistics", "tag_counts"], outputCol="features"),
         LinearRegression(labelCol="rating", regParam=ridge, solver="normal"),

@@ -94,7 +94,8 @@ def tune_on_inner_split(split: Split, movies: DataFrame, inner_seed: int = 2) ->
     figures = {"lam": lam, "inner_rmse": inner_rmse, "validation_rmse": validation_rmse}
     return inner.stacked().agg(
         *(F.lit(value).cast("double").alias(name) for name, value in figures.items()),
-        *(F.count_if(F.col("split") == name).alias(f"inner_{name}_rows") for name in inner.tables()),
+        F.expr("count_if(split = 'train') AS inner_train_rows"),
+        F.expr("count_if(split = 'validation') AS inner_validation_rows"),
     )
 
 

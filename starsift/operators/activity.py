@@ -80,7 +80,6 @@ def concentration_deciles(entities: DataFrame) -> DataFrame:
         with_position(entities.drop("squares"), ["dimension"], [F.desc("n"), "entity_id"])
         .groupBy("dimension", F.expr("int(10 * before div group_size) + 1").alias("decile"))
         .agg(F.count("*").alias("n_keys"), *sums("n", "total"))
-        .select(
-            "dimension", "decile", "n_keys", "n", mean_rating(), running_share.alias("running_share")
-        )
+        .select("dimension", "decile", "n_keys", "n", mean_rating())
+        .withColumn("running_share", running_share)
     )

@@ -29,7 +29,9 @@ def table_flaws(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     rows, rating_year = F.col("rows"), F.col("rating_year")
     return union_all(
         [
-            _count_flaws(repeats, repeated_row=rows - F.col("distinct_rows"), repeated_pair=rows - 1),
+            _count_flaws(
+                repeats, repeated_row=rows - F.col("distinct_rows"), repeated_pair=rows - 1
+            ),
             _count_flaws(
                 movie_years,
                 missing_ts=F.when(rating_year.isNull(), rows),
@@ -48,7 +50,9 @@ def table_flaws(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def _count_flaws(groups: DataFrame, **flawed_rows: Column) -> DataFrame:
     counted = {"n_total": F.col("rows"), **flawed_rows}
-    totals = groups.agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(name) for name, n in counted.items()))
+    totals = groups.agg(
+        *(F.coalesce(F.sum(rows), F.lit(0)).alias(name) for name, rows in counted.items())
+    )
     checks = totals.unpivot("n_total", list(flawed_rows), "check_name", "n")
     return checks.select("check_name", "n", "n_total")
 
@@ -84,12 +88,15 @@ def rater_verdicts(ratings: DataFrame, min_ratings: int = 20) -> DataFrame:
         (F.min(consensus) < F.max(consensus)).alias("crowd_varies"),
     )
     varies = F.col("own_variance") > 0
-    correlation = F.try_divide("covariance", F.sqrt(F.col("own_variance") * F.abs("crowd_variance")))
+    correlation = F.expr("try_divide(covariance, sqrt(own_variance * abs(crowd_variance)))")
     verdict = (
-        F.when(~varies, "constant").when(F.round("agreement", 9) < 0, "contrary").otherwise("ordinary")
+        F.when(~varies, "constant")
+        .when(F.round("agreement", 9) < 0, "contrary")
+        .otherwise("ordinary")
     )
     return (
         users.where(n >= min_ratings)
         .withColumn("agreement", F.when(varies & F.col("crowd_varies"), correlation))
-        .select("user_id", "n", F.sqrt("gap").alias("rms_gap"), "agreement", verdict.alias("verdict"))
+        .withColumn("verdict", verdict)
+        .select("user_id", "n", F.sqrt("gap").alias("rms_gap"), "agreement", "verdict")
     )

@@ -27,7 +27,7 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
 
 
 def partial_sums(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """One row per non-empty partition: the sum of `term` over its batches, flattened, as ``sums``."""
+    """A row per non-empty partition: the flattened sum of `term` over its batches, as ``sums``."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None

@@ -10,6 +10,7 @@ from pyspark.sql.types import NumericType
 
 from starsift.operators.ranking import with_position
 from starsift.operators.stacking import union_all
+from starsift.storage.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 
@@ -54,18 +55,19 @@ def describe(tables: Mapping[str, DataFrame], label: str = "table_name") -> Data
             for field in table.schema
         ]
     cells = union_all(values)
-
-    totals = cells.groupBy("column_no").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("value").isNull()).alias("n_null"),
-        F.min("value").alias("min_value"),
-        F.avg("value").alias("mean_value"),
-        F.max("value").alias("max_value"),
+    counts = materialize(cells.groupBy("column_no", "value").agg(F.count("*").alias("n")))
+
+    totals = counts.groupBy("column_no").agg(
+        F.expr("sum(n) AS n_rows"),
+        F.expr("sum(if(value IS NULL, n, 0)) AS n_null"),
+        F.expr("min(value) AS min_value"),
+        F.expr("sum(n * value) / sum(if(value IS NULL, NULL, n)) AS mean_value"),
+        F.expr("max(value) AS max_value"),
     )
-    counts = cells.dropna(subset="value").groupBy("column_no", "value").agg(F.count("*").alias("n"))
-    profile = totals.join(exact_quantiles(counts, ["column_no"], QUARTILES), "column_no", "left")
+    quartiles = exact_quantiles(counts.dropna(), ["column_no"], QUARTILES)
+    profile = totals.join(quartiles, "column_no", "left")
 
-    table_name, column_name, kind = (F.get(F.lit(list(part)), "column_no") for part in zip(*columns))
+    table_name, column_name, kind = (F.get(F.lit(list(x)), "column_no") for x in zip(*columns))
     figures = ("min_value", "q1", "median_value", "mean_value", "q3", "max_value")
     return profile.select(
         table_name.alias(label),

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.statistics import sums
-from starsift.operators.joins import HotKeys, lookup
+from starsift.operators.joins import HotKeys, lookup, measured
+from starsift.operators.matrix import OPPOSITE
 from starsift.operators.stacking import stack
 from starsift.storage.scratch import materialize, release
 
@@ -76,23 +77,31 @@ def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
 def dense_core(ratings: DataFrame, min_degree: int = 10) -> DataFrame:
     """The largest set of users and movies that each have `min_degree` partners within the set.
 
-    Members come as ``dimension, entity_id, degree``. Those with too few partners are peeled off, all
-    at once, for as long as that exposes new ones.
+    Members come as ``dimension, entity_id, degree``. Those with too few partners are peeled off,
+    all at once, for as long as that exposes new ones. Only the degrees are rewritten in between.
     """
     pairs = materialize(ratings.select(*_SIDES).distinct())
-    while True:
-        per_side = {
-            side: pairs.groupBy(F.col(side).alias("entity_id")).agg(F.count("*").alias("degree"))
-            for side in _SIDES
-        }
-        degrees = stack("dimension", per_side)
-        weak = materialize(degrees.where(F.col("degree") < min_degree))
-        if weak.isEmpty():
-            return degrees
-        remaining, hot = pairs, HotKeys(pairs)
+    members = materialize(_count_per_node(dict.fromkeys(_SIDES, pairs), "degree"))
+    hot, is_weak = HotKeys(pairs), F.col("degree") < min_degree
+    while not (weak := measured(members.where(is_weak))).isEmpty():
+        broken = {}
         for side in _SIDES:
             ids = weak.where(F.col("dimension") == side).select(F.col("entity_id").alias(side))
-            remaining = lookup(remaining, ids, side, "left_anti", hot=hot)
-        remaining = materialize(remaining)
-        release(pairs, weak)
-        pairs = remaining
+            broken[OPPOSITE[side]] = lookup(pairs, ids, side, "left_semi", hot=hot)
+        remaining = materialize(
+            members.where(~is_weak)
+            .join(_count_per_node(broken, "lost"), ["dimension", "entity_id"], "left")
+            .selectExpr("dimension", "entity_id", "degree - coalesce(lost, 0) AS degree")
+        )
+        release(members, weak)
+        members = remaining
+    release(pairs)
+    return members
+
+
+def _count_per_node(pairs: dict[str, DataFrame], name: str) -> DataFrame:
+    counts = {
+        side: rows.groupBy(F.col(side).alias("entity_id")).agg(F.count("*").alias(name))
+        for side, rows in pairs.items()
+    }
+    return stack("dimension", counts)

@@ -51,7 +51,7 @@ class Holdout:
 
 @dataclass(frozen=True)
 class _Sliver:
-    """The leading key bits within which a stratum's sample ends, and how many rows it takes there."""
+    """The leading key bits within which a stratum's sample ends, and the rows it takes there."""
 
     bits: int
     prefix: int
@@ -153,7 +153,8 @@ def _per_stratum(values: Mapping[int, object]) -> Column:
 
 
 def _within(slivers: dict[int, _Sliver]) -> Column:
-    return _per_stratum({no: _prefix(sliver.bits) == sliver.prefix for no, sliver in slivers.items()})
+    tests = {no: _prefix(sliver.bits) == sliver.prefix for no, sliver in slivers.items()}
+    return _per_stratum(tests)
 
 
 def _last_held_rows(

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import IntegralType
 
-from starsift.session import shuffle_partitions
+from starsift.session import MAX_PARTIAL_SKETCHES, shuffle_partitions
 from starsift.storage.scratch import materialize
 
 # A key beyond this many holds under 0.1% of the rows, which adaptive execution can even out.
@@ -58,6 +58,7 @@ class HotKeys:
         shares = min(2 * shuffle_partitions(self._rows.sparkSession), MAX_HOT_KEYS)
         heaviest, n_rows = (
             self._rows.select(F.xxhash64(*keys).alias("hash"))
+            .coalesce(MAX_PARTIAL_SKETCHES)
             .agg(F.expr(f"approx_top_k(hash, {shares}, {16 * shares})"), F.count("*"))
             .first()
         )
@@ -109,9 +110,9 @@ def _n_salts(rows: DataFrame) -> int:
 
 
 def _salt(rows: DataFrame, keys: list[str], hashes: list[int]) -> Column:
-    # Values and the source partition decide, never the order of rows, so a retried task sends
-    # each row where it went before. The partition is what scatters exact copies.
-    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    # A retried task must send each row where it went before, so neither the order of rows nor any
+    # floating-point value has a say. The source partition is what scatters exact copies.
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
     salt = F.pmod(F.hash(F.spark_partition_id(), *numbers), _n_salts(rows))
     return F.when(F.xxhash64(*keys).isin(hashes), salt).otherwise(0)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starsift.functions.dates import utc_year
 from starsift.operators.joins import lookup
 from starsift.operators.stacking import union_all
+from starsift.session import MAX_PARTIAL_SKETCHES
 
 # Up to 2^14 users are counted exactly; above that the standard error is 0.8%.
 _THETA_LOG_SIZE = 14
@@ -26,6 +27,7 @@ def audience_sizes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """
     cells = (
         lookup(ratings, movies.select("movie_id", "genres"), "movie_id")
+        .coalesce(MAX_PARTIAL_SKETCHES)
         .groupBy("genres", utc_year().alias("rating_year"))
         .agg(F.count("*").alias("n"), F.theta_sketch_agg("user_id", _THETA_LOG_SIZE).alias("users"))
     )
@@ -53,7 +55,8 @@ def summary_percentiles(ratings: DataFrame, percentiles: Sequence[int] = PERCENT
     values = union_all(table.unpivot([], None, "measure", "value") for table in tables).dropna()
     shares = [percent / 100 for percent in percentiles]
     return (
-        values.groupBy("measure")
+        values.coalesce(MAX_PARTIAL_SKETCHES)
+        .groupBy("measure")
         .agg(
             F.count("*").alias("n_values"),
             F.percentile_approx("value", shares, _QUANTILE_ACCURACY).alias("estimate"),
@@ -72,7 +75,7 @@ def heavy_movies(ratings: DataFrame, share: float = 0.002, slack: float = 0.0005
     """
     most_reported = math.ceil(1 / (share - slack))
     tracked = math.ceil(8 / slack)
-    sketch = ratings.agg(
+    sketch = ratings.coalesce(MAX_PARTIAL_SKETCHES).agg(
         F.expr(f"approx_top_k(movie_id, {most_reported}, {tracked})").alias("heaviest"),
         F.count("*").alias("n_total"),
     )

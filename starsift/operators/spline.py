@@ -1,8 +1,8 @@
 """A penalised natural cubic spline through any number of points.
 
-Between two knots the curve is a cubic, so all that the fit needs of the points is a dozen power sums
-per interval. Spark computes the knots and those sums; what is left is a ten-by-ten problem, whose
-penalty is chosen by restricted maximum likelihood (Wood 2011).
+Between two knots the curve is a cubic, so all that the fit needs of the points is a dozen power
+sums per interval. Spark computes the knots and those sums; what is left is a ten-by-ten problem,
+whose penalty is chosen by restricted maximum likelihood (Wood 2011).
 """
 
 from dataclasses import dataclass
@@ -63,9 +63,8 @@ def spline_trend(points: DataFrame, x: str, y: str, n_points: int = CURVE_POINTS
     The knots lie at evenly spaced quantiles of the distinct `x`. ``se`` is the posterior standard
     deviation of the curve.
     """
-    per_value = materialize(
-        points.dropna(subset=[x, y]).groupBy(F.col(x).cast("double").alias("value")).agg(*moments(y))
-    )
+    value = F.col(x).cast("double").alias("value")
+    per_value = materialize(points.dropna(subset=[x, y]).groupBy(value).agg(*moments(y)))
     if per_value.count() <= KNOTS:
         return empty_curve(points.sparkSession)
     basis = _Basis.on(_knots(per_value))

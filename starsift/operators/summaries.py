@@ -15,24 +15,19 @@ from starsift.operators.stacking import stack
 LIST_LENGTH = 10
 
 
-def group_summary(ratings: DataFrame, key: str) -> DataFrame:
-    """``n``, ``mean_rating`` and ``sd_rating`` per value of a column; null is a value too."""
-    return ratings.groupBy(key).agg(*moments()).select(key, *summary_columns())
+def group_summary(ratings: DataFrame, key: str, movies: DataFrame | None = None) -> DataFrame:
+    """``n``, ``mean_rating`` and ``sd_rating`` per value of a column; null is a value too.
 
-
-def attribute_summary(ratings: DataFrame, movies: DataFrame, key: str) -> DataFrame:
-    """The `group_summary` by the movies' ``release_year`` or whole ``genres`` text.
-
-    Ratings are reduced to a row per movie first, so the join is one to one and has no hot key.
+    Given the catalogue, `key` may also be the movies' ``release_year`` or whole ``genres`` text.
+    Ratings are then reduced to a row per movie first, so that the join has no hot key.
     """
-    return (
-        ratings.groupBy("movie_id")
-        .agg(*moments())
-        .join(movie_attributes(movies), "movie_id", "left")
-        .groupBy(key)
-        .agg(*sums(*MOMENTS))
-        .select(key, *summary_columns())
-    )
+    if movies is None or key in ratings.columns:
+        groups = ratings.groupBy(key).agg(*moments())
+    else:
+        per_movie = ratings.groupBy("movie_id").agg(*moments())
+        described = per_movie.join(movie_attributes(movies), "movie_id", "left")
+        groups = described.groupBy(key).agg(*sums(*MOMENTS))
+    return groups.select(key, *summary_columns())
 
 
 def year_series(year_summary: DataFrame) -> DataFrame:
@@ -131,18 +126,24 @@ def monthly_trend(ratings: DataFrame) -> DataFrame:
 
 def by_single_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """A summary per genre name, in which a rating counts once for each genre of its movie."""
-    genre_lists_by_movie = movies.select("movie_id", single_genres().alias("names"))
-    return (
-        lookup(ratings, genre_lists_by_movie, "movie_id", "inner")
-        .withColumn("genre", F.explode("names"))
+    names = movies.select("movie_id", single_genres().alias("names"))
+    genre = F.explode("names").alias("genre")
+    totals = (
+        ratings.groupBy("movie_id")
+        .agg(*moments())
+        .join(names, "movie_id")
+        .select(genre, *MOMENTS)
         .groupBy("genre")
-        .agg(
-            *moments(),
-            F.count_distinct("movie_id").alias("n_movies"),
-            F.count_distinct("user_id").alias("n_users"),
-        )
-        .select("genre", *summary_columns(), "n_movies", "n_users")
+        .agg(*sums(*MOMENTS), F.count("*").alias("n_movies"))
+    )
+    audiences = (
+        lookup(ratings.select("user_id", "movie_id"), names, "movie_id", "inner")
+        .select(genre, "user_id")
+        .groupBy("genre")
+        .agg(F.count_distinct("user_id").alias("n_users"))
     )
+    both = totals.join(audiences, "genre")
+    return both.select("genre", *summary_columns(), "n_movies", "n_users")
 
 
 def by_movie_age(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -105,7 +105,8 @@ def predictions_for(rows: str, prefix: str = "") -> str:
         LEFT JOIN {prefix}user_fit u ON u.lam = a.lam AND u.user_id = r.user_id
         LEFT JOIN {prefix}year_fit y
                ON y.lam = a.lam AND y.release_year IS NOT DISTINCT FROM r.release_year
-        LEFT JOIN {prefix}genres_fit g ON g.lam = a.lam AND g.genres IS NOT DISTINCT FROM r.genres"""
+        LEFT JOIN {prefix}genres_fit g
+               ON g.lam = a.lam AND g.genres IS NOT DISTINCT FROM r.genres"""
 
 
 def rmse_of(prediction: str = "prediction") -> str:
@@ -117,7 +118,7 @@ EFFECT_ROWS = """
     SELECT 'movie_id' AS factor, CAST(movie_id AS VARCHAR) AS factor_key, n_movie AS n,
            b_movie AS effect, lam FROM movie_fit
     UNION ALL SELECT 'user_id', CAST(user_id AS VARCHAR), n_user, b_user, lam FROM user_fit
-    UNION ALL SELECT 'release_year', CAST(release_year AS VARCHAR), n_year, b_year, lam FROM year_fit
+    UNION ALL SELECT 'release_year', release_year::VARCHAR, n_year, b_year, lam FROM year_fit
     UNION ALL SELECT 'genres', genres, n_genres, b_genres, lam FROM genres_fit"""
 
 

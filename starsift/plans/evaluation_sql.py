@@ -14,7 +14,7 @@ from starsift.plans.common_sql import (
 
 
 def _sweep_of(prefix: str = "") -> str:
-    """Defines ``scored``, ``sweep`` and ``best`` for the sets of `split_of` with the same prefix."""
+    """Defines ``scored``, ``sweep`` and ``best`` for the sets of `split_of` with this prefix."""
     return f"""
     {model_of(f"{prefix}train", ALL_LAMBDAS, prefix)},
     {prefix}scored AS ({predictions_for(f"{prefix}validation", prefix)}),
@@ -125,7 +125,8 @@ past AS (
     SELECT test_year, user_id, movie_id, rating, avg(rating) OVER (PARTITION BY test_year) AS mu
     FROM years JOIN featured ON rating_year < test_year),
 by_movie AS (
-    SELECT test_year, movie_id, sum(rating - mu) / (count(*) + 5) AS b_movie FROM past GROUP BY ALL),
+    SELECT test_year, movie_id, sum(rating - mu) / (count(*) + 5) AS b_movie
+    FROM past GROUP BY ALL),
 by_user AS (
     SELECT test_year, user_id, any_value(mu) AS mu,
            sum(rating - mu - b_movie) / (count(*) + 5) AS b_user

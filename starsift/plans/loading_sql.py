@@ -27,7 +27,10 @@ _FLAWS = {
     "repeated_row": ("count(*) - count(DISTINCT (user_id, movie_id, rating, ts))", "ratings"),
     "repeated_pair": ("count(*) - count(DISTINCT (user_id, movie_id))", "ratings"),
     "missing_ts": ("count(*) - count(ts)", "ratings"),
-    "unlisted_movie": ("count(*) FILTER (movie_id NOT IN (SELECT movie_id FROM movies))", "ratings"),
+    "unlisted_movie": (
+        "count(*) FILTER (movie_id NOT IN (SELECT movie_id FROM movies))",
+        "ratings",
+    ),
     "rated_before_release": ("count(*) FILTER (rating_year < release_year)", "featured"),
     "unrated_movie": ("count(*) FILTER (movie_id NOT IN (SELECT movie_id FROM ratings))", "movies"),
     "no_release_year": (f"count(*) - count({RELEASE_YEAR})", "movies"),

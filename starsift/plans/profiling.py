@@ -148,4 +148,4 @@ def publish_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _by_attribute(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
     ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
-    return summaries.attribute_summary(ratings, movies, key)
+    return summaries.group_summary(ratings, key, movies)

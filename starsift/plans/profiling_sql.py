@@ -103,8 +103,8 @@ placed AS (
     SELECT *, 10 * (row_number() OVER (PARTITION BY dimension ORDER BY n DESC, id) - 1)
                   // count(*) OVER (PARTITION BY dimension) + 1 AS decile
     FROM entities)
-SELECT dimension, CAST(decile AS INTEGER) AS decile, count(*) AS n_keys, CAST(sum(n) AS BIGINT) AS n,
-       sum(total) / sum(n) AS mean_rating,
+SELECT dimension, CAST(decile AS INTEGER) AS decile, count(*) AS n_keys,
+       CAST(sum(n) AS BIGINT) AS n, sum(total) / sum(n) AS mean_rating,
        sum(sum(n)) OVER (PARTITION BY dimension ORDER BY decile)
            / sum(sum(n)) OVER (PARTITION BY dimension) AS running_share
 FROM placed GROUP BY dimension, decile"""
@@ -113,7 +113,7 @@ FROM placed GROUP BY dimension, decile"""
 def _top_tens(summary: str, key: str, **orders: str) -> str:
     lists = " UNION ALL ".join(
         f"""SELECT '{name}' AS ranking,
-                   CAST(row_number() OVER (ORDER BY {order}, {key} NULLS LAST) AS INTEGER) AS rank, *
+                   (row_number() OVER (ORDER BY {order}, {key} NULLS LAST))::INTEGER AS rank, *
             FROM summary QUALIFY rank <= 10"""
         for name, order in orders.items()
     )
@@ -133,7 +133,7 @@ GENRE_RANKINGS = _top_tens(
     worst="mean_rating",
 )
 
-_KEYS_AS_TEXT = {"rating": _LABEL} | {key: f"CAST({key} AS VARCHAR)" for key in _SUMMARY_KEYS.values()}
+_KEYS_AS_TEXT = {"rating": _LABEL} | {key: f"{key}::VARCHAR" for key in _SUMMARY_KEYS.values()}
 PROFILE_TRAINING_SET = f"WITH {SPLIT} " + " UNION ALL ".join(
     f"SELECT '{key}' AS dimension, {text} AS group_key, {SUMMARY} FROM train GROUP BY {key}"
     for key, text in _KEYS_AS_TEXT.items()

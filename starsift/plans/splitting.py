@@ -39,5 +39,6 @@ def preview_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, quartiles, mean and missing values of every column of each set."""
-    split = split_ratings(read_ratings(spark, data_dir)).with_catalogue(read_movies(spark, data_dir))
-    return describe(split.feature_tables().tables(), "split")
+    split = split_ratings(read_ratings(spark, data_dir))
+    features = split.with_catalogue(read_movies(spark, data_dir)).feature_tables()
+    return describe(features.tables(), "split")

@@ -3,7 +3,8 @@
 from starsift.operators.features import FEATURE_COLUMNS
 from starsift.plans.common_sql import SPLIT, profile_of
 
-STRATIFIED_HOLDOUT = f"WITH {SPLIT} SELECT user_id, movie_id, rating, ts, stratum, held FROM flagged"
+STRATIFIED_HOLDOUT = f"""
+WITH {SPLIT} SELECT user_id, movie_id, rating, ts, stratum, held FROM flagged"""
 
 COLD_START_RETURNS = f"""
 WITH {SPLIT},

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.statistics import in_billionths
 from starsift.functions.vectors import array_of, sql_double
 from starsift.operators.matrix import RatingMatrix
 from starsift.recommend.unseen import LIST_LENGTH, top_unseen
@@ -20,7 +21,7 @@ from starsift.storage.scratch import materialize, release
 class AudienceModel:
     """`users` holds ``user_id, segment`` and `charts` holds ``segment, movie_id, score``.
 
-    A score is the chance that a rating by a member of the segment goes to the movie.
+    A score is the log of the chance that a rating by a member of the segment goes to the movie.
     """
 
     users: DataFrame
@@ -32,7 +33,11 @@ class AudienceModel:
 
 
 def fit_audiences(
-    ratings: DataFrame, segments: int = 8, iterations: int = 5, smoothing: float = 5.0, seed: int = 1
+    ratings: DataFrame,
+    segments: int = 8,
+    iterations: int = 5,
+    smoothing: float = 5.0,
+    seed: int = 1,
 ) -> AudienceModel:
     """Start from audiences drawn by hash, then refit their charts and their members in turn.
 
@@ -51,28 +56,28 @@ def fit_audiences(
             release(*stale)
             totals = raters.agg(array_of(f"sum(vector[{i}])" for i in slots)).first()[0]
             sizes = [max(total or 0.0, 1e-9) for total in totals]
-            movies = _movie_odds(raters, sizes, smoothing)
+            movies = _log_chances(raters, sizes, smoothing)
             users, stale = _memberships(matrix, movies, sizes), [raters]
         members = materialize(users.select("user_id", likeliest.alias("segment")))
-    charts = movies.select("movie_id", F.posexplode("odds").alias("segment", "score"))
-    return AudienceModel(members, charts)
+    charts = movies.select("movie_id", F.posexplode("vector").alias("segment", "score"))
+    return AudienceModel(members, charts.withColumn("score", in_billionths("score") / 1e9))
 
 
-def _movie_odds(raters: DataFrame, sizes: list[float], smoothing: float) -> DataFrame:
-    odds = array_of(
-        f"(vector[{i}] + {sql_double(smoothing * size / sum(sizes))})"
-        f" * weight / (weight + {sql_double(smoothing)}) / {sql_double(size)}"
+def _log_chances(raters: DataFrame, sizes: list[float], smoothing: float) -> DataFrame:
+    """Per movie, the log of its smoothed share of each audience's ratings."""
+    chances = array_of(
+        f"ln((vector[{i}] + {sql_double(smoothing * size / sum(sizes))})"
+        f" * weight / (weight + {sql_double(smoothing)}) / {sql_double(size)})"
         for i, size in enumerate(sizes)
     )
-    return raters.select("movie_id", odds.alias("odds"))
+    return raters.select("movie_id", chances.alias("vector"))
 
 
 def _memberships(matrix: RatingMatrix, movies: DataFrame, sizes: list[float]) -> DataFrame:
     """How likely each user is to belong to each audience, given the movies that they rated."""
     slots = range(len(sizes))
-    log_odds = movies.withColumn("vector", array_of(f"ln(odds[{i}])" for i in slots))
     return (
-        matrix.multiply(log_odds, "movie_id", len(sizes))
+        matrix.multiply(movies, "movie_id", len(sizes))
         .withColumn("fit", array_of(f"vector[{i}] + ln({sql_double(sizes[i])})" for i in slots))
         .withColumn("best", F.array_max("fit"))
         .withColumn("odds", array_of(f"exp(fit[{i}] - best)" for i in slots))

@@ -35,7 +35,8 @@ def top_unseen(
     """
     head = materialize(top_k_per_group(charts, ["segment"], _chart_order(), head_length))
     in_order = F.sort_array(F.collect_list(F.struct("rank", "movie_id")))["movie_id"]
-    head_lists = head.groupBy("segment").agg(in_order.alias("head"))
+    entries = head.groupBy("segment").agg(F.struct("segment", in_order).alias("entry"))
+    heads = entries.agg(F.map_from_entries(F.collect_list("entry"))).scalar()
     # Only movies of the heads are collected, which bounds the set of even the busiest user.
     seen = (
         lookup(ratings, head.select("movie_id"), "movie_id", "left_semi")
@@ -45,13 +46,15 @@ def top_unseen(
     skipped = F.coalesce("seen", F.array())
     picks = F.slice(F.array_except(F.slice("head", 1, F.size(skipped) + k), skipped), 1, k)
     served = materialize(
-        lookup(users.join(seen, "user_id", "left"), head_lists, "segment", "inner")
+        users.join(seen, "user_id", "left")
+        .withColumn("head", F.try_element_at(heads, "segment"))
         .withColumn("picks", picks)
         .withColumn("ran_out", (F.size("picks") < k) & (F.size("head") == head_length))
         .drop("head", "seen")
     )
 
-    quick = served.where("NOT ran_out").select("*", F.posexplode("picks").alias("place", "movie_id"))
+    pick = F.posexplode("picks").alias("place", "movie_id")
+    quick = served.where("NOT ran_out").select(*users.columns, pick)
     lists = lookup(quick, head.drop("rank"), ["segment", "movie_id"], "inner")
     columns = [*users.columns, "rank", "movie_id", "score"]
     lists = lists.withColumn("rank", F.col("place") + 1).select(columns)
@@ -62,7 +65,9 @@ def top_unseen(
     return lists.unionByName(_search_whole_chart(charts, voracious, ratings, k).select(columns))
 
 
-def _search_whole_chart(charts: DataFrame, users: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
+def _search_whole_chart(
+    charts: DataFrame, users: DataFrame, ratings: DataFrame, k: int
+) -> DataFrame:
     """Each of a user's first k free places lies at most k after the top or after a rated movie."""
     users = materialize(users)
     placed = with_position(charts, ["segment"], _chart_order())

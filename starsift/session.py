@@ -20,6 +20,8 @@ LARGE_INPUT_SETTINGS = {
 }
 
 MAX_CONCURRENT_ACTIONS = 6
+# One task merges the sketches of all partitions, so larger inputs are coalesced to this many first.
+MAX_PARTIAL_SKETCHES = 8192
 
 K = TypeVar("K")
 V = TypeVar("V")

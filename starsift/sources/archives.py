@@ -103,7 +103,7 @@ class UnpackedArchives:
 
 
 def unpack(archives: DataFrame) -> UnpackedArchives:
-    """Inflate the rows of `read_archives`, or of a table of ``archive_id, file_name, zip_bytes``."""
+    """Inflate the rows of `read_archives`, or a table of ``archive_id, file_name, zip_bytes``."""
     uri = F.col("uri") if "uri" in archives.columns else F.lit(None).cast("string")
     sources = archives.select("archive_id", "file_name", "zip_bytes", uri.alias("uri"))
     chunks = sources.mapInArrow(unzip_batches, from_arrow_schema(CHUNK_SCHEMA))

@@ -19,8 +19,8 @@ ship_with_tasks(__name__)
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
 
-CHUNK_BYTES = 256 * 1024
-CHUNKS_PER_BATCH = 64
+CHUNK_BYTES = 16 * 1024
+CHUNKS_PER_BATCH = 512
 CHUNK_SCHEMA = pa.schema(
     {
         "archive_id": pa.int64(),

@@ -17,6 +17,9 @@ from pyspark.sql.types import StringType
 
 from starsift.storage.files import OwnFolder
 
+# Small row groups let many tasks share the reading of what a single task wrote.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 _folder_of: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 _made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
 
@@ -53,7 +56,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     schema = rows.schema
     # Dictionaries pay off for repeated text, but only slow down ids and fitted values.
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
-    rows.write.option("parquet.enable.dictionary", has_text).parquet(path)
+    options = {"parquet.enable.dictionary": has_text, "parquet.block.size": _ROW_GROUP_BYTES}
+    rows.write.options(**options).parquet(path)
     table = spark.read.schema(schema).parquet(path)
     _folder_of[table] = folder
     return table

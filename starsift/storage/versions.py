@@ -49,7 +49,8 @@ class Version:
         """Several tables of this version."""
         return concurrently(self.spark, {table: partial(self.read, table) for table in tables})
 
-    def has_table(self, table: str) -> bool:
+    def has(self, table: str) -> bool:
+        """Whether this version includes a table."""
         return files.exists(self.spark, f"{self.path}/{table}")
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
@@ -74,6 +75,7 @@ class Version:
         files.touch(self.spark, f"{self.path}/_{label}")
 
     def is_marked(self, label: str) -> bool:
+        """Whether `mark` has recorded this label."""
         return files.exists(self.spark, f"{self.path}/_{label}")
 
 

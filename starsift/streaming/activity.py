@@ -83,9 +83,9 @@ class TrendingMovies(_RunningTotals):
 class RatingSessions(_RunningTotals):
     """Each user's sittings: runs of ratings with no pause of more than half an hour.
 
-    Events within one half-hour slot always share a session, so the state is a row per user and slot,
-    and a late event just updates or adds one. Sessions are chained from the slots on reading; even
-    a user who never pauses has only 48 of them a day.
+    Events within one half-hour slot always share a session, so the state is a row per user and
+    slot, and a late event just updates or adds one. Sessions are chained from the slots on reading;
+    even a user who never pauses has only 48 of them a day.
     """
 
     schema = "user_id bigint, slot bigint, start_ts bigint, end_ts bigint, n bigint, total double"
@@ -112,6 +112,10 @@ class RatingSessions(_RunningTotals):
             .withColumn("after_break", pause > SESSION_GAP_SECONDS)
             .withColumn("session", F.count_if("after_break").over(in_time))
             .groupBy("user_id", "session")
-            .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), *sums("n", "total"))
+            .agg(
+                F.min("start_ts").alias("start_ts"),
+                F.max("end_ts").alias("end_ts"),
+                *sums("n", "total"),
+            )
             .select("user_id", "start_ts", "end_ts", "n", mean_rating())
         )

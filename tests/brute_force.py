@@ -79,7 +79,7 @@ def predictions(train: list, rows: list, lam: float, chained: bool = True) -> li
 
 
 def leaderboard(train: list, validation: list) -> tuple[list[float], float]:
-    """The six errors and the best shrinkage, for rows of user, movie, rating, time, title, genres."""
+    """The six errors and the best shrinkage, for ratings followed by their title and genres."""
 
     def factors(row: tuple) -> tuple:
         year = (row[4] or "")[:-1][-4:].strip(" ")

@@ -62,8 +62,9 @@ ODD_MOVIE_LINES = [
 def odd_tables() -> dict[str, list[tuple]]:
     """All input tables. One movie, one user and one repeated row each hold much of the ratings."""
     draw = random.Random(7)
+    genres = ["Chase", "Farce", "Chase|Farce"]
     movies = ODD_MOVIES + [
-        (movie, f"Film {movie} ({1960 + 3 * movie})", draw.choice(["Chase", "Farce", "Chase|Farce"]))
+        (movie, f"Film {movie} ({1960 + 3 * movie})", draw.choice(genres))
         for movie in range(11, 25)
     ]
 
@@ -91,13 +92,14 @@ def odd_tables() -> dict[str, list[tuple]]:
         return number, user, movie, rating, ts, RECEIVED
 
     feed = [event(number) for number in range(400)]
-    feed += [(1000 + i, user, movie, 1.5, ts, RECEIVED) for i, (user, movie, _, ts) in enumerate(ratings[:9])]
+    for number, (user, movie, _, ts) in enumerate(ratings[:9], start=1000):
+        feed.append((number, user, movie, 1.5, ts, RECEIVED))
     pairs = [(1, 1), (1, 1), (None, 1), (1, None), (None, None), (1, 99), (777, 3), (2, 26), (2, 3)]
     return {
         "ratings": ratings,
         "movies": movies,
-        "rating_lines": [(i, f"ratings-{i % 2}.dat", line) for i, line in enumerate(ODD_RATING_LINES)],
-        "movie_lines": [(i, f"movies-{-i % 2}.dat", line) for i, line in enumerate(ODD_MOVIE_LINES)],
+        "rating_lines": [(i, f"r{i % 2}.dat", line) for i, line in enumerate(ODD_RATING_LINES)],
+        "movie_lines": [(i, f"m{i % 2}.dat", line) for i, line in enumerate(ODD_MOVIE_LINES)],
         "rating_archives": [(no, f"{no}.zip", data) for no, data in odd_archives().items()],
         "rating_feed": feed + feed[:30] + [feed[3]] * 200,
         "score_requests": [(number, *pair) for number, pair in enumerate(pairs)],

@@ -32,7 +32,8 @@ def comparison(spark):
 
 def test_errors_of_the_six_models(comparison):
     errors = [row.rmse for row in comparison.leaderboard().orderBy("model_no").collect()]
-    assert errors == pytest.approx([0.739932, 0.618017, 0.809974, 0.988158, 0.988158, 0.149499], abs=1e-6)
+    expected = [0.739932, 0.618017, 0.809974, 0.988158, 0.988158, 0.149499]
+    assert errors == pytest.approx(expected, abs=1e-6)
     assert best_row(comparison.sweep()).lam == 4.5
 
 
@@ -54,7 +55,8 @@ def test_a_slot_of_a_grid_equals_a_fit_of_its_own(spark, comparison):
         "genres": {"Comedy|Romance": 0.337938, "Drama": -0.235778},
     }
     rows = [(factor, *entry) for factor, values in expected.items() for entry in values.items()]
-    alone = fit_bias_model(table(spark, TRAIN, "ratings"), 4.5, movies=table(spark, MOVIES, "movies"))
+    train, movies = table(spark, TRAIN, "ratings"), table(spark, MOVIES, "movies")
+    alone = fit_bias_model(train, 4.5, movies=movies)
     for model in (alone, comparison.grid.model(comparison.grid.settings.index(Setting(4.5)))):
         assert model.mean == 3.4
         assert_same_rows(model.effect_table().drop("n"), rows, tolerance=1e-6)
@@ -104,7 +106,7 @@ def test_joint_fit_says_whether_it_converged(spark):
 
 @pytest.mark.runs(evaluation.bootstrap_rmse_intervals, "odd_dir")
 def test_bootstrap_matches_plain_resampling(result, odd_dir):
-    scored = np.array(as_tuples(run_sql(evaluation_sql.VALIDATION_PREDICTIONS, odd_dir)), dtype=float)
+    scored = run_sql(evaluation_sql.VALIDATION_PREDICTIONS, odd_dir).to_pandas().to_numpy(float)
     squared = (scored[:, 3:] - scored[:, [2]]) ** 2
     picks = np.random.default_rng(1).integers(len(squared), size=(10_000, len(squared)))
     resampled, errors = np.sqrt(squared[picks].mean(axis=1)), np.sqrt(squared.mean(axis=0))
@@ -124,5 +126,6 @@ def test_bootstrap_matches_plain_resampling(result, odd_dir):
 def test_bootstrap_is_repeatable_and_null_without_rows(spark):
     rows = [(user, user % 7, 1.0 + user % 4, 3.0) for user in range(200)] * 2
     scored = table(spark, rows, "user_id bigint, movie_id bigint, rating double, guess double")
-    assert_same_rows(rmse_intervals(scored, ["guess"]), rmse_intervals(scored.repartition(5), ["guess"]))
+    first, second = (rmse_intervals(rows, ["guess"]) for rows in (scored, scored.repartition(5)))
+    assert_same_rows(first, second)
     assert as_tuples(rmse_intervals(scored.limit(0), ["guess"])) == [(1, *[None] * 6)]

@@ -25,7 +25,8 @@ def test_positions_run_on_across_slices(spark, many_slices):
 
 def test_quantiles_match_numpy(spark, many_slices):
     draw = np.random.default_rng(1)
-    groups = [draw.integers(0, top, size) * 0.5 for top, size in [(9, 1), (9, 2), (3, 50), (900, 700)]]
+    shapes = [(9, 1), (9, 2), (3, 50), (900, 700)]
+    groups = [draw.integers(0, top, size) * 0.5 for top, size in shapes]
     counts = [
         (group, value, n)
         for group, values in enumerate(groups)

@@ -35,7 +35,11 @@ def test_release_year_is_read_by_position(spark):
 
 
 def test_single_genres_are_distinct_and_trimmed(spark):
-    expected = {" Saga | Road Trip |Saga||saga|": ["Saga", "Road Trip", "saga"], " | ": [], None: None}
+    expected = {
+        " Saga | Road Trip |Saga||saga|": ["Saga", "Road Trip", "saga"],
+        " | ": [],
+        None: None,
+    }
     assert evaluate(spark, single_genres(), "genres string", expected) == expected
 
 

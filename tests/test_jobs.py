@@ -37,12 +37,13 @@ def test_archives_are_joined_each_to_its_own_catalogue(spark, tmp_path, folder):
     for _ in range(2):
         load_archives(spark, write_files(tmp_path / "in", files), folder)
     stored = latest(spark, folder)
-    doubled = [(1, 1, 10, 4.0, 100, "Première (1999)", "Saga"), (1, 1, 10, 4.0, 100, "Second (2000)", "Chase")]
+    entries = [("Première (1999)", "Saga"), ("Second (2000)", "Chase")]
+    doubled = [(1, 1, 10, 4.0, 100, *entry) for entry in entries]
     unmatched = [(1, 2, 12, 3.5, None, None, None), (2, 3, 10, 5.0, 200, None, None)]
     assert_same_rows(stored.read("ratings"), doubled * 2 + unmatched)
     assert_same_rows(
         stored.read("rejected_archives").select("archive_id", "reason"),
-        [(3, "missing_member"), (4, "repeated_member"), *((no, "unreadable") for no in range(5, 9))],
+        enumerate(["missing_member", "repeated_member", *["unreadable"] * 4], start=3),
     )
     assert_same_rows(
         stored.read("rejected_lines").select("line_no", "reason"),
@@ -72,13 +73,14 @@ def test_text_delivery_reports_what_distorts_it(spark, tmp_path, folder):
 
 
 def test_quarantine_counts_per_file_and_reason(spark, folder):
-    lines = table(spark, [(1, "a", ""), (2, "a", " "), (3, "b", "x"), (4, "b", "1::1::1::1")], "rating_lines")
-    counts = quarantine_lines(lines, folder).read("counts")
+    lines = [(1, "a", ""), (2, "a", " "), (3, "b", "x"), (4, "b", "1::1::1::1")]
+    counts = quarantine_lines(table(spark, lines, "rating_lines"), folder).read("counts")
     assert_same_rows(counts, [("a", "blank", 2), ("b", "field_count", 1)])
 
 
 def test_merging_a_delivery_again_changes_nothing(spark, tmp_path, folder):
-    store_catalogue(table(spark, [(1, "Old", None), (2, "Same", "x"), (3, None, None)], "movies"), folder)
+    movies = [(1, "Old", None), (2, "Same", "x"), (3, None, None)]
+    store_catalogue(table(spark, movies, "movies"), folder)
     files = {"a.dat": "1::Earlier\n2::Same::x\n4::First\nbad\n4::New", "b.dat": "1::Old"}
     delivery = write_files(tmp_path / "in", files)
     merged = [(1, "Old", ""), (2, "Same", "x"), (3, None, None), (4, "New", "")]
@@ -95,14 +97,16 @@ def test_merging_a_delivery_again_changes_nothing(spark, tmp_path, folder):
 )
 def test_a_faulty_split_is_refused(spark, validation, complaint):
     ratings = table(spark, [(1, 1, 4.0), (1, 2, 3.0)], "ratings")
+    split = Split(ratings.where("movie_id = 1"), table(spark, validation, "ratings"))
     with pytest.raises(CheckFailed, match=complaint):
-        verify_split(ratings, Split(ratings.where("movie_id = 1"), table(spark, validation, "ratings")))
+        verify_split(ratings, split)
 
 
 def test_no_leaderboard_is_published_if_rows_go_unscored(spark, tmp_path, folder):
     split = Split(table(spark, [(1, 1, 4.0)], "ratings"), table(spark, [(2, 1, 4.0)], "ratings"))
+    features = split.with_catalogue(table(spark, [], "movies")).feature_tables()
     with publish(spark, str(tmp_path / "split")) as version:
-        version.write_all(split.with_catalogue(table(spark, [], "movies")).feature_tables().tables())
+        version.write_all(features.tables())
     with pytest.raises(CheckFailed, match="1 validation rows"):
         rank_models(spark, version.folder, folder)
     assert find_latest(spark, folder) is None
@@ -123,8 +127,10 @@ def test_analysis_resumes_after_a_stop(spark, tmp_path, folder, monkeypatch):
     ratings, files, joined = samples.ratings_with_tastes(users=40, movies=30), {}, []
     for part, genres in enumerate(["Saga", "Chase"]):
         catalogue = {movie: (f"Film ({1990 + part + movie % 4})", genres) for movie in range(25)}
-        lines = {"ratings.dat": ratings[part::2], "movies.dat": [(m, *e) for m, e in catalogue.items()]}
-        texts = {name: "\n".join("::".join(map(str, row)) for row in rows) for name, rows in lines.items()}
+        texts = {
+            "ratings.dat": "\n".join("::".join(map(str, row)) for row in ratings[part::2]),
+            "movies.dat": "\n".join(f"{m}::{t}::{g}" for m, (t, g) in catalogue.items()),
+        }
         files[f"export-{part}.zip"] = zip_bytes(texts)
         joined += [(*row, *catalogue.get(row[1], (None, None))) for row in ratings[part::2]]
     archives = write_files(tmp_path / "in", files)
@@ -157,7 +163,8 @@ def test_analysis_resumes_after_a_stop(spark, tmp_path, folder, monkeypatch):
 def test_report_tables_describe_the_training_set(spark, odd_dir, tmp_path, folder):
     report = publish_report(read_ratings(spark, odd_dir), read_movies(spark, odd_dir), folder)
     tables = samples.odd_tables()
-    train_dir = write_tables(tmp_path / "train", tables | {"ratings": brute_force.split(tables["ratings"])[0]})
+    train, _ = brute_force.split(tables["ratings"])
+    train_dir = write_tables(tmp_path / "train", tables | {"ratings": train})
     sources = [(splitting_sql, odd_dir), (evaluation_sql, odd_dir), (profiling_sql, train_dir)]
 
     manifest, without_sql = report.read("manifest").collect(), []
@@ -177,7 +184,8 @@ def test_report_tables_describe_the_training_set(spark, odd_dir, tmp_path, folde
 
 
 def test_manifest_lists_empty_tables_and_notices_changed_values(spark):
-    empty, blank, null = (table(spark, rows, "n bigint, text string") for rows in ([], [(2, "")], [(2,)]))
+    contents = ([], [(2, "")], [(2, None)])
+    empty, blank, null = (table(spark, rows, "n bigint, text string") for rows in contents)
     tables = {"empty": empty, "blank": blank}
     assert_same_rows(verified_manifest(tables, tables), [("empty", 0, None), ("blank", 1, 2)])
     with pytest.raises(CheckFailed, match="blank"):

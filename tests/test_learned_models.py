@@ -5,9 +5,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from starsift.jobs.personalise import train_feature_model
 from starsift.models import clusters
 from starsift.models.clusters import cluster_users
 from starsift.models.factors import FactorSettings, fit_factor_model
+from starsift.models.regression import FeatureModel
+from starsift.operators.features import feature_table, with_catalogue
 from starsift.plans import recommending, structure
 from starsift.recommend.neighbours import nearest_by_factors
 from tests import brute_force
@@ -16,7 +19,8 @@ from tests.support import as_tuples, assert_same_rows, table
 
 RATINGS, MOVIES = ratings_with_tastes(), movies_with_tastes()
 CATALOGUE = {movie: entry for movie, *entry in MOVIES}
-TRAIN, VALIDATION = brute_force.split([(*row, *CATALOGUE.get(row[1], [None] * 2)) for row in RATINGS])
+JOINED = [(*row, *CATALOGUE.get(row[1], (None, None))) for row in RATINGS]
+TRAIN, VALIDATION = brute_force.split(JOINED)
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +60,8 @@ def test_movie_factors_solve_their_normal_equations(factor_model):
 
 def test_strangers_get_the_mean_from_the_factor_model(spark, factor_model):
     strangers = table(spark, [(-1, -1), (None, None)], "user_id bigint, movie_id bigint")
-    assert {row.prediction for row in factor_model.predict(strangers).collect()} == {factor_model.mean}
+    predictions = {row.prediction for row in factor_model.predict(strangers).collect()}
+    assert predictions == {factor_model.mean}
 
 
 def test_factor_neighbours_are_the_most_similar(factor_model):
@@ -106,7 +111,7 @@ def test_active_users_lie_nearest_to_their_own_centre(result):
     members = result.collect()
     assert {row.user_id: row.n for row in members} == {u: n for u, n in counts.items() if n >= 20}
 
-    rated = Counter((u, g) for u, m, *_ in RATINGS if m in CATALOGUE for g in CATALOGUE[m][1].split("|"))
+    rated = Counter((row[0], genre) for row in JOINED if row[5] for genre in row[5].split("|"))
     genres = {genre for _, genre in rated}
     vectors = np.array([[rated[row.user_id, genre] / row.n for genre in genres] for row in members])
     labels = np.array([row.cluster for row in members])
@@ -119,7 +124,7 @@ def test_active_users_lie_nearest_to_their_own_centre(result):
 
 @pytest.mark.parametrize(("movies_rated", "distinct"), [([], 0), ([0, 0], 1), ([0, 1, 1, 2], 3)])
 def test_few_distinct_users_give_as_many_clusters(spark, movies_rated, distinct):
-    ratings = table(spark, [(user, movie, 3.0) for user, movie in enumerate(movies_rated)], "ratings")
+    ratings = table(spark, [(*pair, 3.0) for pair in enumerate(movies_rated)], "ratings")
     found = cluster_users(ratings, table(spark, MOVIES, "movies"), min_ratings=1)
     assert found.members.count() == len(movies_rated)
     for part in (found.members, found.centres):
@@ -130,3 +135,11 @@ def test_endless_genre_names_are_hashed(spark, monkeypatch):
     monkeypatch.setattr(clusters, "MAX_COORDINATES", 3)
     found = cluster_users(table(spark, RATINGS, "ratings"), table(spark, MOVIES, "movies"), k=2)
     assert found.centres.count() == 2 * 3
+
+
+@pytest.mark.parametrize("train", [[], [(1, 1, 4.0)]], ids=["no_ratings", "one_rating"])
+def test_feature_model_copes_with_next_to_no_data(spark, folder, train):
+    rows = feature_table(with_catalogue(table(spark, train, "ratings"), table(spark, [], "movies")))
+    model = FeatureModel.load(train_feature_model(rows, folder))
+    assert model.predict(rows.limit(0)).isEmpty()
+    assert [row.prediction for row in model.predict(rows).collect()] == [4.0] * len(train)

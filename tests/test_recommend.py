@@ -13,7 +13,8 @@ from tests.support import assert_same_rows, table
 
 @pytest.mark.parametrize("head_length", [250, 6], ids=["from_head", "whole_chart"])
 def test_users_get_the_first_movies_they_have_not_rated(spark, head_length):
-    charts = [(segment, movie, float(movie // 2 * sign)) for movie in range(30) for segment, sign in ((0, -1), (1, 1))]
+    charts = [(0, movie, 20.0 - movie // 2) for movie in range(30)]
+    charts += [(1, movie, float(movie // 2)) for movie in range(30)]
     seen = {1: [], 2: [0, 0, 2, 99], 3: range(27), 4: range(30), 5: [*range(3, 12), *range(13, 30)]}
     users = [(user + 10 * segment, segment) for user in seen for segment in (0, 1)]
     ratings = [(user, movie, 3.0) for user, _ in users for movie in seen[user % 10]]

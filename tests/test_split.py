@@ -31,7 +31,8 @@ def test_strata_are_closed_on_the_right(spark):
 def test_sample_ignores_order_and_partitioning_and_needs_no_shuffle(spark):
     rows = odd_tables()["ratings"]
     expected = brute_force.holdout(rows, "0.35", seed=9)
-    for ratings in (table(spark, rows, "ratings"), table(spark, rows[::-1], "ratings").repartition(7)):
+    shuffled = table(spark, rows[::-1], "ratings").repartition(7)
+    for ratings in (table(spark, rows, "ratings"), shuffled):
         flagged = draw_holdout(ratings, 0.35, seed=9).flagged
         assert "Exchange" not in physical_plan(flagged)
         assert_same_rows(flagged, expected)

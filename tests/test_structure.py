@@ -13,7 +13,8 @@ from tests.support import as_tuples, assert_same_rows, read_rows, run_sql, table
 CELLS = "user_id bigint, movie_id bigint, value double"
 RESIDUALS = f"""
 WITH {FEATURED}, {model_of("featured")}
-SELECT user_id, movie_id, avg(rating - mu - b_movie - b_user) AS value FROM with_user GROUP BY ALL"""
+SELECT user_id, movie_id, avg(rating - mu - b_movie - b_user) AS value
+FROM with_user GROUP BY ALL"""
 
 
 def components_by_search(rows: list[tuple]) -> list[tuple]:

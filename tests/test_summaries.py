@@ -50,7 +50,8 @@ def test_rater_verdicts(spark):
     odd = [(4, movie, 4.0 - movie) for movie in range(4)] + [(5, movie, 3.5) for movie in range(4)]
     one_movie = [(6, 0, rating) for rating in (1.0, 2.0, 1.5, 1.0)]
     alone = [(7, 100 + movie, 2.0) for movie in range(4)]
-    verdicts = rater_verdicts(table(spark, crowd + odd + one_movie + alone, "ratings"), min_ratings=4)
+    ratings = table(spark, crowd + odd + one_movie + alone, "ratings")
+    verdicts = rater_verdicts(ratings, min_ratings=4)
     found = {row.user_id: (row.verdict, row.agreement is None) for row in verdicts.collect()}
     expected = {4: ("contrary", False), 5: ("constant", True), 6: ("ordinary", True)}
     assert found == dict.fromkeys((1, 2, 3), ("ordinary", False)) | expected

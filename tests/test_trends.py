@@ -81,7 +81,8 @@ def test_loess_reproduces_a_parabola(spark):
 
 @pytest.mark.runs(profiling.loess_trend_release_year, "odd_dir")
 def test_release_year_trend_leaves_out_implausible_years(result, odd_dir):
-    years = run_sql(f"FROM ({profiling_sql.RELEASE_YEAR_SUMMARY}) WHERE release_year >= 1000", odd_dir)
+    plausible = f"FROM ({profiling_sql.RELEASE_YEAR_SUMMARY}) WHERE release_year >= 1000"
+    years = run_sql(plausible, odd_dir)
     expected = direct_loess(years["release_year"].to_numpy() * 1.0, years["mean_rating"].to_numpy())
     np.testing.assert_allclose(curve_of(result), expected)
 
