@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +56,7 @@ def fit_feature_model(train: DataFrame, ridge: float = 0.001) -> FeatureModel:
         VectorSizeHint(inputCol="statistics", size=_N_STATISTICS, handleInvalid="optimistic"),
         HashingTF(inputCol="tags", outputCol="tag_counts", numFeatures=_TAG_SLOTS),
         VectorAssembler(inputCols=["statistics", "tag_counts"], outputCol="features"),
-        LinearRegression(labelCol="rating", regParam=ridge, solver="normal"),
+        GeneralizedLinearRegression(family="gaussian", labelCol="rating", regParam=ridge),
     ]
     inputs = _with_inputs(train, effects, leave_out=True)
     return FeatureModel(effects, Pipeline(stages=stages).fit(inputs))

@@ -1,6 +1,7 @@
 """Join many rows to a keyed table, whatever the table's size and however skewed the keys."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,10 @@ from pyspark.sql.types import IntegralType
 from starsift.session import MAX_PARTIAL_SKETCHES, shuffle_partitions
 from starsift.storage.scratch import materialize
 
-# A key beyond this many holds under 0.1% of the rows, which adaptive execution can even out.
-MAX_HOT_KEYS = 1000
+# A key below one part in this many is no more than one core's share of a very large cluster's work.
+MAX_HOT_KEYS = 4000
+# Salts are hashed to partitions, so it takes many for each to load them all evenly.
+_SALTS_PER_PARTITION = 32
 _SALT = "_salt"
 
 
@@ -41,28 +44,33 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame):
         self._rows = rows
-        self._found: dict[tuple[str, ...], list[int]] = {}
+        self._found: dict[tuple[str, ...], dict[int, int]] = {}
 
     def covers(self, keys: Sequence[str]) -> bool:
         """Whether the rows have all these columns."""
         return set(keys) <= set(self._rows.columns)
 
-    def hashes(self, keys: Sequence[str]) -> list[int]:
-        """The hashes of the hot values of some key columns."""
+    def salts(self, keys: Sequence[str]) -> dict[int, int]:
+        """For the hash of each hot value of some columns, into how many parts to cut its rows."""
         keys = tuple(keys)
         if keys not in self._found:
             self._found[keys] = self._scan(keys)
         return self._found[keys]
 
-    def _scan(self, keys: tuple[str, ...]) -> list[int]:
-        shares = min(2 * shuffle_partitions(self._rows.sparkSession), MAX_HOT_KEYS)
+    def _scan(self, keys: tuple[str, ...]) -> dict[int, int]:
+        partitions = shuffle_partitions(self._rows.sparkSession)
+        most = min(2 * partitions, MAX_HOT_KEYS)
         heaviest, n_rows = (
             self._rows.select(F.xxhash64(*keys).alias("hash"))
             .coalesce(MAX_PARTIAL_SKETCHES)
-            .agg(F.expr(f"approx_top_k(hash, {shares}, {16 * shares})"), F.count("*"))
+            .agg(F.expr(f"approx_top_k(hash, {most}, {8 * most})"), F.count("*"))
             .first()
         )
-        return [key["item"] for key in heaviest if key["count"] * shares >= n_rows]
+        return {
+            key_hash: math.ceil(n / n_rows * partitions * _SALTS_PER_PARTITION)
+            for key_hash, n in heaviest
+            if n * most >= n_rows
+        }
 
 
 def lookup(
@@ -77,22 +85,20 @@ def lookup(
     """Equi-join `rows` to `table`; `how` is left, inner, left_semi or left_anti.
 
     A table that passes the size check is broadcast. Otherwise both sides are shuffled, with the
-    rows of each hot key scattered over all partitions and its table row copied to each.
+    rows of each hot key cut into parts and its table row copied to each.
     With `match_nulls`, null is a key like any other.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, match_nulls)
 
-    hashes = (hot if hot and hot.covers(keys) else HotKeys(rows)).hashes(keys)
-    if not hashes:
+    salts = (hot if hot and hot.covers(keys) else HotKeys(rows)).salts(keys)
+    if not salts:
         return _join(rows, table, keys, how, match_nulls)
 
     same_types = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-    last_salt = F.when(F.xxhash64(*same_types).isin(hashes), _n_salts(rows) - 1).otherwise(0)
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    scattered = rows.withColumn(_SALT, _salt(rows, keys, hashes))
-    return _join(scattered, copies, [*keys, _SALT], how, match_nulls).drop(_SALT)
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(1), _n_salts(same_types, salts))))
+    return _join(_salted(rows, keys, salts), copies, [*keys, _SALT], how, match_nulls).drop(_SALT)
 
 
 def cluster_by(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
@@ -101,20 +107,24 @@ def cluster_by(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     Use it ahead of an aggregate whose state is much wider than its input and whose keys are too
     many for map-side combining: the narrow rows are shuffled instead of one wide state per row.
     """
-    return rows.withColumn(_SALT, _salt(rows, [key], hot.hashes([key]))).repartition(key, _SALT)
+    salts = hot.salts([key])
+    if not salts:
+        return rows.repartition(key)
+    return _salted(rows, [key], salts).repartition(key, _SALT).drop(_SALT)
 
 
-def _n_salts(rows: DataFrame) -> int:
-    """Salts are hashed to partitions, so it takes several for each to load them all evenly."""
-    return 8 * shuffle_partitions(rows.sparkSession)
+def _n_salts(keys: Sequence[Column | str], salts: Mapping[int, int]) -> Column:
+    key_hash = F.xxhash64(*keys)
+    by_hash = F.expr(f"map({', '.join(f'{hot}L, {n}' for hot, n in salts.items())})")
+    return F.when(key_hash.isin(list(salts)), F.element_at(by_hash, key_hash)).otherwise(1)
 
 
-def _salt(rows: DataFrame, keys: list[str], hashes: list[int]) -> Column:
+def _salted(rows: DataFrame, keys: list[str], salts: Mapping[int, int]) -> DataFrame:
     # A retried task must send each row where it went before, so neither the order of rows nor any
     # floating-point value has a say. The source partition is what scatters exact copies.
-    numbers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *numbers), _n_salts(rows))
-    return F.when(F.xxhash64(*keys).isin(hashes), salt).otherwise(0)
+    integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    scatter = F.hash(F.spark_partition_id(), *integers)
+    return rows.withColumn(_SALT, F.pmod(scatter, _n_salts(keys, salts)) + 1)
 
 
 def _join(

@@ -90,10 +90,10 @@ def unseen_reason(user_is_new: Column, movie_is_new: Column) -> Column:
 
 
 def _check_coverage(holdout: Holdout) -> DataFrame:
-    """The front rows, with a ``reason`` unless user and movie each occur in a row not held."""
+    """The front rows, with a ``reason`` if every row of their user or of their movie is held."""
     rows, hot = holdout.front, HotKeys(holdout.front)
-    for key in ("movie_id", "user_id"):
-        seen = holdout.flagged.where("NOT held").select(key, F.lit(True).alias(f"seen_{key}"))
-        rows = lookup(rows, measured(seen.distinct()), key, hot=hot)
-    reason = unseen_reason(F.isnull("seen_user_id"), F.isnull("seen_movie_id"))
-    return rows.withColumn("reason", reason).drop("stratum", "seen_user_id", "seen_movie_id")
+    for key, flag in (("movie_id", "cold_movie"), ("user_id", "cold_user")):
+        cold = holdout.flagged.groupBy(key).agg(F.bool_and("held").alias(flag)).where(flag)
+        rows = lookup(rows, measured(cold), key, hot=hot)
+    reason = unseen_reason(F.isnotnull("cold_user"), F.isnotnull("cold_movie"))
+    return rows.withColumn("reason", reason).drop("stratum", "cold_user", "cold_movie")

@@ -133,6 +133,12 @@ GENRE_RANKINGS = _top_tens(
     worst="mean_rating",
 )
 
+EXACT_DISTINCT_RATERS = f"""
+WITH {FEATURED}
+SELECT ['genres_year', 'genres', 'year', 'all'][1 + grouping(genres, rating_year)] AS scope,
+       genres, rating_year, count(*) AS n, count(DISTINCT user_id) AS users
+FROM featured GROUP BY CUBE (genres, rating_year)"""
+
 _KEYS_AS_TEXT = {"rating": _LABEL} | {key: f"{key}::VARCHAR" for key in _SUMMARY_KEYS.values()}
 PROFILE_TRAINING_SET = f"WITH {SPLIT} " + " UNION ALL ".join(
     f"SELECT '{key}' AS dimension, {text} AS group_key, {SUMMARY} FROM train GROUP BY {key}"

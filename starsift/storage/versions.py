@@ -117,3 +117,12 @@ def publish(spark: SparkSession, folder: str, number: int | None = None) -> Iter
     version = Version(spark, folder, f"v{number:08d}-{uuid4().hex[:8]}")
     yield version
     version.mark(_COMPLETE)
+
+
+def publish_once(spark: SparkSession, folder: str, fill: Callable[[Version], None]) -> Version:
+    """The folder's complete version, which `fill` writes first if there is none yet."""
+    version = find_latest(spark, folder)
+    if version is None:
+        with publish(spark, folder) as version:
+            fill(version)
+    return version

@@ -34,7 +34,7 @@ def test_users_get_the_first_movies_they_have_not_rated(spark, head_length):
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize(("min_common", "tile_budget"), [(5, 10**6), (5, 60), (1, 500)])
+@pytest.mark.parametrize(("min_common", "tile_budget"), [(5, 10**6), (5, 600), (5, 60), (1, 500)])
 def test_cosines_match_comparing_every_two_movies(spark, min_common, tile_budget):
     draw = np.random.default_rng(5)
     rated = draw.random((150, 25)) < 0.1

@@ -5,19 +5,13 @@ import pytest
 
 from starsift.operators.sketches import audience_sizes, heavy_movies
 from starsift.plans import profiling
-from starsift.plans.common_sql import FEATURED
+from starsift.plans.profiling_sql import EXACT_DISTINCT_RATERS
 from tests.support import assert_same_rows, read_rows, run_sql, table
 
-EXACT_AUDIENCES = f"""
-WITH {FEATURED}
-SELECT ['genres_year', 'genres', 'year', 'all'][1 + grouping(genres, rating_year)], genres,
-       rating_year, count(*), count(DISTINCT user_id)
-FROM featured GROUP BY CUBE (genres, rating_year)"""
-
 
 @pytest.mark.runs(profiling.approx_distinct_raters, "odd_dir")
 def test_small_audiences_are_exact(result, odd_dir):
-    assert_same_rows(result, run_sql(EXACT_AUDIENCES, odd_dir))
+    assert_same_rows(result, run_sql(EXACT_DISTINCT_RATERS, odd_dir))
 
 
 def test_large_audiences_are_close_and_ignore_repeats(spark):

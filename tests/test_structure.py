@@ -7,14 +7,10 @@ from starsift.operators.graph import connected_components, dense_core
 from starsift.operators.matrix import RatingMatrix
 from starsift.operators.singular_values import singular_spectrum
 from starsift.plans import structure
-from starsift.plans.common_sql import FEATURED, model_of
+from starsift.plans.structure_sql import PAIR_RESIDUALS
 from tests.support import as_tuples, assert_same_rows, read_rows, run_sql, table
 
 CELLS = "user_id bigint, movie_id bigint, value double"
-RESIDUALS = f"""
-WITH {FEATURED}, {model_of("featured")}
-SELECT user_id, movie_id, avg(rating - mu - b_movie - b_user) AS value
-FROM with_user GROUP BY ALL"""
 
 
 def components_by_search(rows: list[tuple]) -> list[tuple]:
@@ -77,7 +73,7 @@ def test_peeling_goes_on_until_nothing_changes(spark):
 
 @pytest.mark.runs(structure.residual_singular_values, "odd_dir")
 def test_singular_values_of_odd_tables(result, odd_dir):
-    cells = run_sql(RESIDUALS, odd_dir).to_pandas()
+    cells = run_sql(PAIR_RESIDUALS, odd_dir).to_pandas()
     dense = cells.pivot(index="user_id", columns="movie_id", values="value").fillna(0).to_numpy()
     assert_same_rows(result, spectrum_of(dense), 1e-6)
 
