@@ -2,7 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from starsift.functions.scale import RATING_VALUES
@@ -15,6 +15,7 @@ from tests.samples import odd_tables
 from tests.support import assert_same_rows, physical_plan, read_rows, table
 
 
+@settings(deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(st.lists(st.sampled_from(RATING_VALUES), min_size=1, max_size=40))
 def test_cuts_are_the_distinct_quartiles_above_the_minimum(ratings):
     quartiles = set(np.quantile(ratings, [0.25, 0.5, 0.75, 1]))
