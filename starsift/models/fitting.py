@@ -10,6 +10,7 @@ by user and one by all further factors together.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,12 @@ class Setting:
     user_lam: float | None = None
     chained: bool = True
 
+    def __post_init__(self):
+        if min(self.lam, self.user_lam or 0) < 0:
+            raise ValueError(f"shrinkage can't be negative: {self}")
+
     def shrinkage(self, factor: str) -> str:
+        """SQL for the amount by which a factor is shrunk."""
         own = self.user_lam if factor == "user_id" else None
         return sql_double(self.lam if own is None else own)
 
@@ -169,28 +175,26 @@ def _fit_users(grid: BiasGrid, ratings: DataFrame, hot: HotKeys) -> BiasGrid:
     if len(grid.settings) >= _WIDE_GRID and not fits_broadcast(ratings):
         rows = cluster_by(rows, "user_id", hot)
     users = rows.groupBy("user_id").agg(*_residual_sums(grid))
-    table = users.select("user_id", "n", _shrink(grid, "user_id", "sums[{}]", "n"))
-    return grid.with_table("user_id", materialize(table))
+    return grid.with_table("user_id", materialize(_shrink(users, "user_id", grid.settings)))
 
 
 def _fit_attributes(
     grid: BiasGrid, ratings: DataFrame, attributes: Sequence[str], hot: HotKeys
 ) -> BiasGrid:
     """Sum the residuals once per combination of attributes, then fit each from those cells."""
-    stored = materialize(grid.attach(ratings, hot).groupBy(*attributes).agg(*_residual_sums(grid)))
+    cells = materialize(grid.attach(ratings, hot).groupBy(*attributes).agg(*_residual_sums(grid)))
     fitted = {}
+
+    def remaining(slot: int, setting: Setting) -> str:
+        earlier = [f"n * {name}_effects[{slot}]" for name in fitted if setting.chained]
+        return f"sum({' - '.join([f'sums[{slot}]', *earlier])})"
+
     for factor in attributes:
-        remaining = array_of(
-            " - ".join([f"sums[{slot}]", *(f"n * {name}_effects[{slot}]" for name in fitted)])
-            if setting.chained
-            else f"sums[{slot}]"
-            for slot, setting in enumerate(grid.settings)
-        )
-        cells = attach_tables(stored, fitted).withColumn("sums", remaining)
-        effects = _shrink(grid, factor, "sum(sums[{}])", "sum(n)")
-        fitted[factor] = materialize(cells.groupBy(factor).agg(*sums("n"), effects))
+        totals = array_of(starmap(remaining, enumerate(grid.settings))).alias("sums")
+        groups = attach_tables(cells, fitted).groupBy(factor).agg(*sums("n"), totals)
+        fitted[factor] = materialize(_shrink(groups, factor, grid.settings))
         grid = grid.with_table(factor, fitted[factor])
-    release(stored)
+    release(cells)
     return grid
 
 
@@ -199,8 +203,8 @@ def _residual_sums(grid: BiasGrid) -> list[Column]:
     return [F.count("*").alias("n"), residuals.alias("sums")]
 
 
-def _shrink(grid: BiasGrid, factor: str, slot_sum: str, count: str) -> Column:
-    return array_of(
-        f"{slot_sum.format(slot)} / ({count} + {setting.shrinkage(factor)})"
-        for slot, setting in enumerate(grid.settings)
-    ).alias("effects")
+def _shrink(groups: DataFrame, factor: str, settings: Sequence[Setting]) -> DataFrame:
+    """Turn each group's ``n`` and residual ``sums`` into its ``effects``."""
+    lambdas = array_of(setting.shrinkage(factor) for setting in settings)
+    effects = F.zip_with("sums", lambdas, lambda total, lam: total / (F.col("n") + lam))
+    return groups.select(factor, "n", effects.alias("effects"))
