@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators.features import feature_table, with_catalogue
-from starsift.operators.joins import lookup
+from starsift.operators.features import feature_table, with_release_year
+from starsift.operators.joins import left_join_all
 from starsift.sources.archives import read_archives, unpack
 from starsift.sources.lines import (
     parse_movies,
@@ -31,7 +31,7 @@ def load_archives(spark: SparkSession, archive_folder: str, output: str) -> Vers
     with publish(spark, output) as version:
         version.write_all(
             {
-                "ratings": lookup(ratings, movies, ["archive_id", "movie_id"]),
+                "ratings": left_join_all(ratings, movies, ["archive_id", "movie_id"]),
                 "rejected_archives": unusable.withColumnRenamed("status", "reason"),
                 "rejected_lines": _rejected(rating_lines, movie_lines),
             }
@@ -52,11 +52,12 @@ def load_text_files(
         read_lines(spark, folder).drop("line_id") for folder in (rating_folder, movie_folder)
     )
     movies = materialize(parse_movies(movie_lines))
+    joined = left_join_all(parse_ratings(rating_lines), with_release_year(movies), ["movie_id"])
     listings = movies.groupBy("movie_id").agg(F.count("*").alias("n_lines"))
     with publish(spark, output) as version:
         stored = version.write_all(
             {
-                "features": feature_table(with_catalogue(parse_ratings(rating_lines), movies)),
+                "features": feature_table(joined),
                 "rejected_lines": _rejected(rating_lines, movie_lines),
                 "repeated_movies": listings.where("n_lines > 1"),
             }

@@ -19,7 +19,7 @@ from starsift.functions.statistics import sums
 from starsift.functions.vectors import array_of, sql_double
 from starsift.models.bias import ALL_FACTORS, DEFAULT_LAM, ENTITIES, BiasModel, attach_tables
 from starsift.operators.features import movie_attributes
-from starsift.operators.joins import HotKeys, cluster_by, fits_broadcast
+from starsift.operators.joins import HotKeys, cluster_by
 from starsift.storage.scratch import materialize, release
 
 # From this many slots on, a user's partial sums outweigh the ratings that they are made of.
@@ -172,7 +172,7 @@ def _fit_movies(
 
 def _fit_users(grid: BiasGrid, ratings: DataFrame, hot: HotKeys) -> BiasGrid:
     rows = grid.attach(ratings, hot)
-    if len(grid.settings) >= _WIDE_GRID and not fits_broadcast(ratings):
+    if len(grid.settings) >= _WIDE_GRID and not hot.is_negligible():
         rows = cluster_by(rows, "user_id", hot)
     users = rows.groupBy("user_id").agg(*_residual_sums(grid))
     return grid.with_table("user_id", materialize(_shrink(users, "user_id", grid.settings)))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import utc_year
-from starsift.functions.statistics import moments
+from starsift.functions.statistics import rmse
 from starsift.operators.features import movie_attributes
 from starsift.operators.joins import HotKeys, lookup, measured
 from starsift.operators.stacking import union_all
@@ -64,39 +64,37 @@ def rater_verdicts(ratings: DataFrame, min_ratings: int = 20) -> DataFrame:
     ``verdict`` is constant for one unchanging rating, contrary for a negative correlation, and
     ordinary otherwise. Movies with no other rater are left out.
     """
-    movies = ratings.groupBy("movie_id").agg(
-        F.count("*").alias("movie_n"), F.sum("rating").alias("movie_total")
-    )
-    pairs = ratings.groupBy("user_id", "movie_id").agg(*moments())
-    n, total, consensus = F.col("n"), F.col("total"), F.col("consensus")
-    compared = (
-        lookup(pairs, measured(movies), "movie_id", hot=HotKeys(ratings))
-        .withColumn("consensus", F.try_divide(F.col("movie_total") - total, F.col("movie_n") - n))
-        .dropna(subset="consensus")
-    )
-
-    def mean(term: Column) -> Column:
-        return F.sum(term) / F.sum(n)
-
-    own, crowd = mean(total), mean(n * consensus)
-    users = compared.groupBy("user_id").agg(
-        F.sum(n).alias("n"),
-        mean(F.col("squares") - total**2 / n + n * (total / n - consensus) ** 2).alias("gap"),
-        (mean(F.col("squares")) - own**2).alias("own_variance"),
-        (mean(n * consensus**2) - crowd**2).alias("crowd_variance"),
-        (mean(total * consensus) - own * crowd).alias("covariance"),
-        (F.min(consensus) < F.max(consensus)).alias("crowd_varies"),
-    )
-    varies = F.col("own_variance") > 0
-    correlation = F.expr("try_divide(covariance, sqrt(own_variance * abs(crowd_variance)))")
+    spreads = F.stddev_pop("rating") * F.stddev_pop("consensus")
+    correlation = F.try_divide(F.covar_pop("rating", "consensus"), spreads)
+    varies, consensus_varies = (F.min(name) < F.max(name) for name in ("rating", "consensus"))
     verdict = (
-        F.when(~varies, "constant")
+        F.when(~F.col("varies"), "constant")
         .when(F.round("agreement", 9) < 0, "contrary")
         .otherwise("ordinary")
     )
     return (
-        users.where(n >= min_ratings)
-        .withColumn("agreement", F.when(varies & F.col("crowd_varies"), correlation))
-        .withColumn("verdict", verdict)
-        .select("user_id", "n", F.sqrt("gap").alias("rms_gap"), "agreement", "verdict")
+        _with_consensus(ratings)
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("n"),
+            rmse(F.col("consensus")).alias("rms_gap"),
+            F.when(varies & consensus_varies, correlation).alias("agreement"),
+            varies.alias("varies"),
+        )
+        .where(F.col("n") >= min_ratings)
+        .select("user_id", "n", "rms_gap", "agreement", verdict.alias("verdict"))
     )
+
+
+def _with_consensus(ratings: DataFrame) -> DataFrame:
+    """Only pairs that repeat are looked up; for the rest, the user's part is the row itself."""
+
+    def totals(name: str, *keys: str) -> DataFrame:
+        count, total = F.count("*").alias(f"{name}_n"), F.sum("rating").alias(f"{name}_total")
+        return ratings.groupBy(*keys).agg(count, total)
+
+    hot, pair = HotKeys(ratings), ["user_id", "movie_id"]
+    rows = lookup(ratings, measured(totals("movie", "movie_id")), "movie_id", hot=hot)
+    rows = lookup(rows, measured(totals("own", *pair).where("own_n > 1")), pair, hot=hot)
+    others = "try_divide(movie_total - coalesce(own_total, rating), movie_n - coalesce(own_n, 1))"
+    return rows.withColumn("consensus", F.expr(others)).dropna(subset="consensus")

@@ -50,6 +50,10 @@ class HotKeys:
         """Whether the rows have all these columns."""
         return set(keys) <= set(self._rows.columns)
 
+    def is_negligible(self) -> bool:
+        """Whether the rows are so few that one task could take them all."""
+        return fits_broadcast(self._rows)
+
     def salts(self, keys: Sequence[str]) -> dict[int, int]:
         """For the hash of each hot value of some columns, into how many parts to cut its rows."""
         keys = tuple(keys)
@@ -92,7 +96,8 @@ def lookup(
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, match_nulls)
 
-    salts = (hot if hot and hot.covers(keys) else HotKeys(rows)).salts(keys)
+    hot = hot if hot and hot.covers(keys) else HotKeys(rows)
+    salts = {} if hot.is_negligible() else hot.salts(keys)
     if not salts:
         return _join(rows, table, keys, how, match_nulls)
 
@@ -101,6 +106,19 @@ def lookup(
     return _join(_salted(rows, keys, salts), copies, [*keys, _SALT], how, match_nulls).drop(_SALT)
 
 
+def left_join_all(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left `lookup` in a table whose own keys may be hot, such as an unchecked delivery.
+
+    For those keys the two sides swap roles, so that the table's rows are the ones scattered.
+    """
+    crowded = {} if fits_broadcast(table) else HotKeys(table).salts(on)
+    if not crowded:
+        return lookup(rows, table, on)
+    is_crowded = F.xxhash64(*on).isin(list(crowded))
+    swapped = lookup(table.where(is_crowded), rows.where(is_crowded), on, "inner")
+    return lookup(rows.where(~is_crowded), table.where(~is_crowded), on).unionByName(swapped)
+
+
 def cluster_by(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     """Bring each key's rows together, but scatter those of hot keys.
 

@@ -32,8 +32,8 @@ class OwnFolder:
     """A folder that this process created, and so the only kind that it may remove."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
         self._file_system, self._location = _resolve(spark, path)
+        self.path = self._file_system.makeQualified(self._location).toString()
         if self._file_system.exists(self._location):
             raise FileExistsError(path)
         self._file_system.mkdirs(self._location)

@@ -1,7 +1,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import HotKeys, cluster_by, fits_broadcast, lookup, measured
+from starsift.operators.joins import (
+    HotKeys,
+    cluster_by,
+    fits_broadcast,
+    left_join_all,
+    lookup,
+    measured,
+)
 from tests.support import assert_same_rows, physical_plan, session_settings, table
 
 
@@ -46,6 +53,13 @@ def test_exact_copies_are_scattered_too(spark, no_broadcast, names):
     assert largest_share(lookup(copies, names, "key")) < 0.3
 
 
+def test_hot_keys_of_the_table_are_scattered(spark, no_broadcast, skewed):
+    rows = spark.range(400).selectExpr("id AS key", "-id AS value")
+    joined = left_join_all(rows, skewed, ["key"])
+    assert_same_rows(joined, rows.join(skewed, "key", "left"))
+    assert largest_share(joined) < 0.17
+
+
 def test_only_tables_within_the_limit_are_broadcast(spark, skewed, names):
     assert "BroadcastHashJoin" in physical_plan(lookup(skewed, names, "key"))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5000"}):

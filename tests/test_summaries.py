@@ -57,6 +57,14 @@ def test_rater_verdicts(spark):
     assert found == dict.fromkeys((1, 2, 3), ("ordinary", False)) | expected
 
 
+def test_agreement_stays_accurate_among_many_copies(spark):
+    few = table(spark, [(1, 2, 5.0), (2, 1, 4.5), (2, 2, 5.0)], "ratings").drop("ts")
+    own = spark.range(200_000).selectExpr("1L AS user_id", "1L AS movie_id", "4.5D AS rating")
+    others = spark.range(3, 3000).selectExpr("id AS user_id", "2L AS movie_id", "4.5D AS rating")
+    verdict = rater_verdicts(few.union(own).union(others)).first()
+    assert verdict.agreement == pytest.approx(1, abs=1e-9)
+
+
 def test_summaries_read_only_the_columns_they_need(spark, small_dir):
     plan = physical_plan(genre_summary(spark, small_dir))
     assert "ReadSchema: struct<movie_id:bigint,rating:double>" in plan
