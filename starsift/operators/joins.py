@@ -17,13 +17,15 @@ _SALTS_PER_PARTITION = 32
 _SALT = "_salt"
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``.
+def size_in_bytes(table: DataFrame) -> int:
+    """Spark's figure for a table's size. For a stored table it goes by the size of the files."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
-    For a stored or materialized table this goes by the size of its files.
-    """
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return size_in_bytes(table) <= limit
 
 
 def measured(table: DataFrame) -> DataFrame:

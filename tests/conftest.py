@@ -15,6 +15,7 @@ from tests.support import session_settings, write_tables
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any date that depends on the session's zone comes out wrong.

@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.operators.graph import connected_components, dense_core
 from starsift.operators.matrix import RatingMatrix
@@ -89,6 +90,22 @@ def test_singular_values_of_degenerate_matrices(spark, dense):
         assert_same_rows(singular_spectrum(matrix), spectrum_of(dense), 1e-6)
 
 
+@pytest.mark.parametrize("busy_user", [False, True])
+def test_products_when_nothing_can_be_broadcast(spark, no_broadcast, busy_user):
+    dense = np.diag(np.arange(1.0, 201))
+    dense[:, 0] = 2
+    if busy_user:
+        dense[1] = 3
+    cells = table(spark, [(*at, value) for at, value in np.ndenumerate(dense) if value], CELLS)
+    ones = spark.range(200).selectExpr("id AS movie_id", "array(1D) AS vector")
+    with RatingMatrix(cells) as matrix:
+        sizes = matrix.cells.groupBy(F.spark_partition_id()).count().collect()
+        assert max(n for _, n in sizes) < 0.2 * np.count_nonzero(dense)
+        products = matrix.multiply(matrix.multiply(ones, "movie_id", 1), "user_id", 1)
+        expected = enumerate(dense.T @ dense.sum(axis=1))
+        assert_same_rows(products.selectExpr("movie_id", "vector[0]"), expected)
+
+
 def test_a_matrix_of_zeros_has_no_energy_to_share(spark):
     matrix = RatingMatrix(table(spark, [(1, 1, 0.0), (1, 2, 0.0)], CELLS))
     assert as_tuples(singular_spectrum(matrix)) == [(1, 0.0, None)]
