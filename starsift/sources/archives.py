@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from starsift.operators.joins import size_in_bytes
 from starsift.sources.lines import is_movie_line, is_rating_line
 from starsift.sources.unzip import CHUNK_SCHEMA, MOVIES_MEMBER, RATINGS_MEMBER, unzip_batches
 from starsift.storage.scratch import materialize
 
 MAX_BYTES_IN_MEMORY = 128 * 1024 * 1024
+_MIN_BYTES_PER_TASK = 16 * 1024 * 1024
 
 
 def _zip_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,26 +40,31 @@ def read_archives(
 
     Small files come as bytes. The others come as a ``uri`` and are streamed when they are
     unpacked, so archives have no size limit. A file named by its download number, such as
-    ``17.zip``, has that number as its id; any other has a hash of its path.
+    ``17.zip``, has that number as its id, provided no name occurs twice. Other ids hash the path.
     """
     files = _zip_files(spark, folder)
+    uris = files.inputFiles()
+    tasks = max(spark.sparkContext.defaultParallelism, size_in_bytes(files) // _MIN_BYTES_PER_TASK)
     small = files.where(F.col("length") <= max_bytes_in_memory).select(
         _plain_path("_metadata.file_path").alias("file_name"), F.col("content").alias("zip_bytes")
     )
     # The listing also names empty files, for which the binary reader returns no row.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
     others = (
-        listed.withColumn("file_name", _plain_path("uri"))
+        spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+        .withColumn("file_name", _plain_path("uri"))
         .join(small.select("file_name"), "file_name", "left_anti")
-        .repartition(spark.sparkContext.defaultParallelism, "uri")
+        .repartition(min(tasks, len(uris) + 1), "uri")
     )
+    archives = small.coalesce(tasks).unionByName(others, allowMissingColumns=True)
+    return archives.select(_archive_id(uris).alias("archive_id"), "file_name", "zip_bytes", "uri")
+
+
+def _archive_id(uris: list[str]) -> Column:
+    hashed = F.xxhash64("file_name")
+    if len({uri.rpartition("/")[2] for uri in uris}) < len(uris):
+        return hashed
     number = F.regexp_extract("file_name", r"/(0|-?[1-9][0-9]*)\.zip\z", 1).try_cast("bigint")
-    return small.unionByName(others, allowMissingColumns=True).select(
-        F.coalesce(number, F.xxhash64("file_name")).alias("archive_id"),
-        "file_name",
-        "zip_bytes",
-        "uri",
-    )
+    return F.coalesce(number, hashed)
 
 
 def _plain_path(uri: str) -> Column:

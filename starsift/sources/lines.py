@@ -59,17 +59,16 @@ def parse_ratings(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     An unreadable time doesn't reject the rating; it becomes null.
     """
-    user, movie, rating, seconds = (F.get("fields", index) for index in range(4))
-    return (
-        lines.where(is_rating_line())
-        .withColumn("fields", F.split("line", DELIMITER))
-        .select(
-            *keep,
-            user.try_cast("bigint").alias("user_id"),
-            movie.try_cast("bigint").alias("movie_id"),
-            rating.try_cast("double").alias("rating"),
-            F.when(_matches(seconds, _SECONDS), seconds.try_cast("bigint")).alias("ts"),
-        )
+    # Cutting at the delimiters is about three times as fast as `split`, which runs a pattern.
+    prefixes = [F.substring_index("line", DELIMITER, count) for count in (1, 2, 3)]
+    user, movie, rating = (F.substring_index(prefix, DELIMITER, -1) for prefix in prefixes)
+    seconds = F.substr("line", F.length(prefixes[-1]) + len(DELIMITER) + 1)
+    return lines.where(is_rating_line()).select(
+        *keep,
+        user.try_cast("bigint").alias("user_id"),
+        movie.try_cast("bigint").alias("movie_id"),
+        rating.try_cast("double").alias("rating"),
+        F.when(_matches(seconds, _SECONDS), seconds.try_cast("bigint")).alias("ts"),
     )
 
 

@@ -50,6 +50,12 @@ def test_folder_gives_the_lines_of_intact_archives(spark, archive_folder, max_by
     assert_same_rows(archives.audit(), AUDIT)
 
 
+def test_archives_of_the_same_name_stay_apart(spark, tmp_path):
+    for month in ("january", "february"):
+        write_files(tmp_path / month, {"1.zip": odd_archives()[2]})
+    assert read_archives(spark, str(tmp_path)).select("archive_id").distinct().count() == 2
+
+
 def test_a_long_member_survives_being_cut_into_chunks(spark):
     lines = ["" if number % 7 == 0 else f"{number}::🎞 {'x' * 90}" for number in range(9000)]
     lines.insert(5000, "y" * 2 * unzip.CHUNK_BYTES)
