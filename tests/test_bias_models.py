@@ -98,6 +98,14 @@ def test_joint_fit_solves_the_ridge_problem(result, odd_dir):
     assert_same_rows(result, expected, tolerance=1e-6)
 
 
+def test_joint_fit_is_not_fooled_by_masses_of_copies(spark):
+    copies = 3_000_000
+    repeated = spark.range(copies).selectExpr("9", "9", "5", "0")
+    model = fit_jointly(table(spark, TRAIN, "ratings").union(repeated)).model
+    found = model.effects["movie_id"].where("movie_id = 9").first().effect
+    assert found == pytest.approx((5 - model.mean) * copies / (2 * copies + 5), abs=1e-7)
+
+
 def test_joint_fit_says_whether_it_converged(spark):
     stopped = fit_jointly(table(spark, TRAIN, "ratings"), max_iterations=1)
     flat = fit_jointly(table(spark, [(1, 1, 3.0), (2, 1, 3.0)], "ratings"))
