@@ -1,8 +1,8 @@
 """A penalised natural cubic spline through any number of points.
 
-Between two knots the curve is a cubic, so all that the fit needs of the points is a dozen power
-sums per interval. Spark computes the knots and those sums; what is left is a ten-by-ten problem,
-whose penalty is chosen by restricted maximum likelihood (Wood 2011).
+Between two knots the curve is a cubic, so all that the fit needs of the points is a few sums per
+interval. Spark computes the knots and those sums; what is left is a ten-by-ten problem, whose
+penalty is chosen by restricted maximum likelihood (Wood 2011).
 """
 
 from dataclasses import dataclass
@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.statistics import moments
+from starsift.functions.statistics import moments, sums
 from starsift.functions.vectors import array_of, sql_double
 from starsift.operators.curves import CURVE_POINTS, curve_table, empty_curve
 from starsift.operators.describe import exact_quantiles
@@ -21,13 +21,22 @@ KNOTS = 10
 _BAND_FACTOR = 1.96
 
 
+def _shapes(t):
+    """The four cubics that make up a piece of the curve, at `t` from 0 to 1, a column or an array.
+
+    The last two vanish at both ends. Unlike plain powers, they therefore lose no precision when one
+    hot key makes the last interval millions of times wider than the others.
+    """
+    return [1 - t, t, t * (1 - t) * (t - 2), t * (1 - t) * (-t - 1)]
+
+
 @dataclass(frozen=True)
 class _Basis:
     """Natural cubic splines, each given by its values at the knots."""
 
     knots: np.ndarray
-    # Per interval, the map from those values to the coefficients of 1, t, t^2 and t^3, 0 <= t <= 1.
-    cubics: np.ndarray
+    # Per interval, the map from those values to the weights of the four shapes.
+    pieces: np.ndarray
     # The map from those values to a vector whose squared length is the integral of f''(x)^2.
     roughness: np.ndarray
 
@@ -39,19 +48,19 @@ class _Basis:
         overlap = np.diag((widths[:-1] + widths[1:]) / 3) + neighbours + neighbours.T
         curvature = np.pad(np.linalg.solve(overlap, bends), ((1, 1), (0, 0)))
         left, right = (side * widths[:, None] ** 2 / 6 for side in (curvature[:-1], curvature[1:]))
-        cubics = [values[:-1], np.diff(values, axis=0) - 2 * left - right, 3 * left, right - left]
+        pieces = np.stack([values[:-1], values[1:], left, right], axis=1)
         roughness = np.linalg.solve(np.linalg.cholesky(overlap), bends)
-        return cls(knots, np.stack(cubics, axis=1), roughness)
+        return cls(knots, pieces, roughness)
 
     def at(self, x: np.ndarray) -> np.ndarray:
         interval = np.searchsorted(self.knots[1:-1], x)
         t = (x - self.knots[interval]) / np.diff(self.knots)[interval]
-        return np.einsum("np,npk->nk", np.vander(t, 4, increasing=True), self.cubics[interval])
+        return np.einsum("sn,nsk->nk", np.array(_shapes(t)), self.pieces[interval])
 
 
 @dataclass(frozen=True)
 class _NormalEquations:
-    n: float
+    n: int
     xtx: np.ndarray
     xty: np.ndarray
     yty: float
@@ -87,23 +96,24 @@ def _normal_equations(per_value: DataFrame, basis: _Basis) -> _NormalEquations:
     interval = F.expr(" + ".join(f"int(value > {sql_double(knot)})" for knot in basis.knots[1:-1]))
     knots = array_of(map(sql_double, basis.knots))
     start, end = F.get(knots, "interval"), F.get(knots, F.col("interval") + 1)
+    products = (f"sum(n * shape[{i}] * shape[{j}])" for i in range(4) for j in range(4))
     intervals = (
         per_value.withColumn("interval", interval)
         .withColumn("t", (F.col("value") - start) / (end - start))
+        .withColumn("shape", F.array(*_shapes(F.col("t"))))
         .groupBy("interval")
         .agg(
-            array_of(f"sum(n * pow(t, {power}))" for power in range(7)).alias("t_sums"),
-            array_of(f"sum(total * pow(t, {power}))" for power in range(4)).alias("ty_sums"),
-            F.sum("squares").alias("squares"),
+            array_of(products).alias("xtx"),
+            array_of(f"sum(total * shape[{i}])" for i in range(4)).alias("xty"),
+            *sums("n", "squares"),
         )
         .collect()
     )
-    powers = np.add.outer(range(4), range(4))
-    parts = [(basis.cubics[row.interval], row) for row in intervals]
+    parts = [(basis.pieces[row.interval], row) for row in intervals]
     return _NormalEquations(
-        n=sum(row.t_sums[0] for row in intervals),
-        xtx=sum(cubic.T @ np.array(row.t_sums)[powers] @ cubic for cubic, row in parts),
-        xty=sum(cubic.T @ np.array(row.ty_sums) for cubic, row in parts),
+        n=sum(row.n for row in intervals),
+        xtx=sum(piece.T @ np.reshape(row.xtx, (4, 4)) @ piece for piece, row in parts),
+        xty=sum(piece.T @ row.xty for piece, row in parts),
         yty=sum(row.squares for row in intervals),
     )
 

@@ -5,6 +5,7 @@ import pytest
 
 from starsift.cli import COMMANDS, build_parser, main
 from starsift.plans import effects_sql
+from starsift.plans.index import named_queries
 from starsift.sources.tables import table_path
 from starsift.storage.versions import latest
 from tests import brute_force
@@ -18,6 +19,12 @@ def test_every_command_explains_itself(name, capsys):
     assert COMMANDS[name].__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_every_named_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name, query in named_queries().items():
+        assert f"| `{name}` | {query.__doc__} |" in listing
+
+
 def test_prepare_takes_share_and_seed(spark, odd_dir, folder, capsys):
     main(["prepare", "--data", odd_dir, "--output", folder, "--share", "0.3", "--seed", "4"], spark)
     _, validation = brute_force.split(read_rows(odd_dir, "ratings"), "0.3", seed=4)

@@ -81,8 +81,15 @@ def test_singular_values_of_odd_tables(result, odd_dir):
 
 @pytest.mark.parametrize(
     "dense",
-    [np.outer([1, 2, 3], np.arange(40.0)), 2 * np.eye(30), np.diag([1e4, 1, 0.5]) + 0.1],
-    ids=["rank_one", "all_equal", "one_dominant"],
+    [
+        pytest.param(np.outer([1, 2, 3], np.arange(40.0)), id="rank_one"),
+        pytest.param(2 * np.eye(30), id="all_equal"),
+        pytest.param(np.diag([1e4, 1, 0.5]) + 0.1, id="dominant_cell"),
+        pytest.param(
+            np.random.default_rng(1).normal(size=(40, 70)) * np.c_[[1e3, *0.9 ** np.arange(39)]],
+            id="dominant_user",
+        ),
+    ],
 )
 def test_singular_values_of_degenerate_matrices(spark, dense):
     cells = [(*at, value) for at, value in np.ndenumerate(dense)]

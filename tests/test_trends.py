@@ -112,6 +112,14 @@ def test_activity_trends_match_a_direct_fit(result, small_dir, summary):
     np.testing.assert_allclose(curve_of(result), expected, atol=2e-3)
 
 
+def test_spline_reaches_a_point_that_lies_very_far_out(spark):
+    x = np.append(np.arange(1.0, 400), 1e12)
+    y = np.append(3 + np.sin(x[:-1] / 40) + np.random.default_rng(1).normal(0, 0.1, 399), 4.5)
+    _, fit, se, *_ = curve_of(spline_trend(points(spark, x, y), "x", "y"))
+    assert (fit[0], fit[-1]) == (pytest.approx(3, abs=0.1), pytest.approx(4.5, abs=1e-6))
+    assert se[-1] == pytest.approx(0.1, abs=0.02)
+
+
 def test_spline_through_equal_values_is_flat(spark):
     _, fit, se, *_ = curve_of(spline_trend(points(spark, np.arange(11.0), [4.0] * 11), "x", "y"))
     np.testing.assert_allclose([fit - 4, se], 0, atol=1e-6)
