@@ -49,15 +49,16 @@ def summary_tables(train: DataFrame, movies: DataFrame | None = None) -> dict[st
     """The tables that take a pass over the ratings. A feature table needs no `movies`."""
     tables = {name: group_summary(train, key, movies) for key, name in SUMMARY_TABLES.items()}
     tables["release_year_summary"] = year_series(tables["release_year_summary"])
-    return tables | {"rating_overview": overview(train), "rating_frequency": value_frequency(train)}
+    return tables | {"rating_frequency": value_frequency(train)}
 
 
 def summary_digests(stored: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
-    """Quartiles, top and bottom lists and histograms, which need only the stored summaries."""
+    """Totals, quartiles, top and bottom lists and histograms, which need only the summaries."""
     summaries = {key: stored[name].drop("series_no") for key, name in SUMMARY_TABLES.items()}
     entities = {key: summaries[key].select("n") for key in ("user_id", "movie_id")}
     counts = stack("dimension", entities)
     return {
+        "rating_overview": partial(overview, summaries["user_id"], summaries["movie_id"]),
         "describe_group_summaries": partial(describe_summaries, summaries),
         "activity_log_histograms": partial(log_histograms, counts),
         "user_activity_rankings": partial(activity_lists, summaries["user_id"], "user_id"),

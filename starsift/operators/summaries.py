@@ -53,13 +53,14 @@ def value_frequency(ratings: DataFrame) -> DataFrame:
     )
 
 
-def overview(ratings: DataFrame) -> DataFrame:
+def overview(user_summary: DataFrame, movie_summary: DataFrame) -> DataFrame:
     """One row: the numbers of ratings, users and movies, and the means that follow."""
-    totals = ratings.agg(
-        F.count("*").alias("n"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("movie_id").alias("n_movies"),
-        F.avg("rating").alias("mean_rating"),
+    groups = movie_summary.unionByName(user_summary.select("user_id"), allowMissingColumns=True)
+    totals = groups.selectExpr(
+        "coalesce(sum(n), 0) AS n",
+        "count(user_id) AS n_users",
+        "count(movie_id) AS n_movies",
+        "sum(n * mean_rating) / sum(n) AS mean_rating",
     )
     return totals.withColumns(
         {

@@ -18,7 +18,7 @@ from starsift.storage.scratch import scratch_folder
 
 def rating_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the data, its mean rating and the mean number of ratings per user and movie."""
-    return summaries.overview(read_ratings(spark, data_dir))
+    return summaries.overview(user_summary(spark, data_dir), movie_summary(spark, data_dir))
 
 
 def rating_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,13 @@ from starsift.jobs.checks import CheckFailed
 from starsift.jobs.ingest import load_archives, load_text_files, quarantine_lines
 from starsift.jobs.modelling import load_model, rank_models, refresh_model, store_model
 from starsift.jobs.prepare import verify_split
-from starsift.jobs.report import publish_report, verified_manifest
+from starsift.jobs.report import verified_manifest
 from starsift.models.bias import ENTITIES
 from starsift.models.comparison import METHODS
 from starsift.models.fitting import fit_bias_model
 from starsift.operators.split import Split
-from starsift.plans import evaluation_sql, profiling_sql, splitting_sql
-from starsift.sources.tables import read_movies, read_ratings, read_table
+from starsift.plans import evaluation_sql, profiling, profiling_sql, splitting_sql
+from starsift.sources.tables import read_ratings, read_table
 from starsift.storage.versions import find_latest, latest, publish
 from tests import brute_force, samples
 from tests.support import (
@@ -160,14 +160,15 @@ def test_analysis_resumes_after_a_stop(spark, tmp_path, folder, monkeypatch):
     assert [latest(spark, f"{folder}/{stage}").number for stage in stages] == [1, 2, 1, 1]
 
 
-def test_report_tables_describe_the_training_set(spark, odd_dir, tmp_path, folder):
-    report = publish_report(read_ratings(spark, odd_dir), read_movies(spark, odd_dir), folder)
+def test_report_tables_describe_the_training_set(spark, odd_dir, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(profiling, "scratch_folder", lambda _: folder)
+    manifest = profiling.publish_report_tables(spark, odd_dir).collect()
     tables = samples.odd_tables()
     train, _ = brute_force.split(tables["ratings"])
     train_dir = write_tables(tmp_path / "train", tables | {"ratings": train})
     sources = [(splitting_sql, odd_dir), (evaluation_sql, odd_dir), (profiling_sql, train_dir)]
 
-    manifest, without_sql = report.read("manifest").collect(), []
+    report, without_sql = latest(spark, folder), []
     assert len(manifest) == 18
     for name, n_rows, total_n in manifest:
         stored = report.read(name)

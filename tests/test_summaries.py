@@ -26,7 +26,8 @@ def test_ties_in_lists_go_to_the_smaller_key(spark):
 
 
 def test_overview_of_nothing(spark):
-    assert as_tuples(overview(table(spark, [], "ratings"))) == [(0, 0, 0, None, None, None)]
+    nothing = (group_summary(table(spark, [], "ratings"), key) for key in ("user_id", "movie_id"))
+    assert as_tuples(overview(*nothing)) == [(0, 0, 0, None, None, None)]
 
 
 def test_histogram_lists_empty_bins(spark):

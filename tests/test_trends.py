@@ -97,17 +97,18 @@ def test_spline_matches_a_direct_fit(spark, bend):
 
 
 @pytest.mark.parametrize(
-    "summary",
+    ("summary", "data"),
     [
-        pytest.param(summary, id=query.__name__, marks=pytest.mark.runs(query, "small_dir"))
-        for query, summary in [
+        pytest.param(sql, data, id=f"{query.__name__}-{data}", marks=pytest.mark.runs(query, data))
+        for query, sql in [
             (profiling.spline_trend_user, profiling_sql.USER_SUMMARY),
             (profiling.spline_trend_movie, profiling_sql.MOVIE_SUMMARY),
         ]
+        for data in ("odd_dir", "small_dir")
     ],
 )
-def test_activity_trends_match_a_direct_fit(result, small_dir, summary):
-    groups = run_sql(summary, small_dir)
+def test_activity_trends_match_a_direct_fit(request, result, summary, data):
+    groups = run_sql(summary, request.getfixturevalue(data))
     expected = direct_spline(groups["n"].to_numpy() * 1.0, groups["mean_rating"].to_numpy())
     np.testing.assert_allclose(curve_of(result), expected, atol=2e-3)
 
