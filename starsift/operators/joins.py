@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, StringType, StructType
 
 from starsift.session import MAX_PARTIAL_SKETCHES, shuffle_partitions
 from starsift.storage.scratch import materialize
@@ -15,6 +15,10 @@ MAX_HOT_KEYS = 4000
 # Salts are hashed to partitions, so it takes many for each to load them all evenly.
 _SALTS_PER_PARTITION = 32
 _SALT = "_salt"
+_FIELD_BYTES = 8
+_REMEMBERED_SIZES = 1024
+
+_decoded_sizes: dict[tuple, int] = {}
 
 
 def size_in_bytes(table: DataFrame) -> int:
@@ -23,9 +27,47 @@ def size_in_bytes(table: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return size_in_bytes(table) <= limit
+    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold`` once it is decoded.
+
+    Files of repetitive rows can be thousands of times smaller than their content, so a table that
+    looks small is measured.
+    """
+    return _looks_small(table) and _decoded_size(table) <= _broadcast_limit(table)
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _looks_small(table: DataFrame) -> bool:
+    return size_in_bytes(table) <= _broadcast_limit(table)
+
+
+def _decoded_size(table: DataFrame) -> int:
+    identity = (table.semanticHash(), size_in_bytes(table), hash(tuple(table.inputFiles())))
+    size = _decoded_sizes.get(identity)
+    if size is None:
+        widths = [_width(f"`{field.name}`", field.dataType) for field in table.schema]
+        size = table.coalesce(1).selectExpr(f"sum({' + '.join(widths)})").collect()[0][0] or 0
+        if len(_decoded_sizes) >= _REMEMBERED_SIZES:
+            _decoded_sizes.clear()
+        _decoded_sizes[identity] = size
+    return size
+
+
+def _width(value: str, kind: DataType) -> str:
+    """SQL for the bytes that a value takes in memory."""
+    if isinstance(kind, (StringType, BinaryType)):
+        content = f"octet_length({value})"
+    elif isinstance(kind, StructType):
+        content = " + ".join(_width(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    elif not isinstance(kind, ArrayType):
+        return str(_FIELD_BYTES)
+    elif (each := _width("item", kind.elementType)).isdigit():
+        content = f"{each}L * array_size({value})"
+    else:
+        content = f"aggregate({value}, 0L, (total, item) -> total + {each})"
+    return f"{_FIELD_BYTES}L + coalesce({content}, 0)"
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -41,11 +83,13 @@ class HotKeys:
     """Finds the keys of `rows` that would fill half a shuffle partition or more on their own.
 
     Each key column is scanned once at most, and only when a shuffle needs to know. Share one
-    instance among all the joins of the same rows.
+    instance among all the joins of the same rows. `counts` may hold, for some key columns, a table
+    with the number ``n`` of rows per value; those columns aren't scanned at all.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, counts: Mapping[str, DataFrame] | None = None):
         self._rows = rows
+        self._counts = {(key,): table for key, table in (counts or {}).items()}
         self._found: dict[tuple[str, ...], dict[int, int]] = {}
 
     def covers(self, keys: Sequence[str]) -> bool:
@@ -66,15 +110,20 @@ class HotKeys:
     def _scan(self, keys: tuple[str, ...]) -> dict[int, int]:
         partitions = shuffle_partitions(self._rows.sparkSession)
         most = min(2 * partitions, MAX_HOT_KEYS)
-        heaviest, n_rows = (
-            self._rows.select(F.xxhash64(*keys).alias("hash"))
-            .coalesce(MAX_PARTIAL_SKETCHES)
-            .agg(F.expr(f"approx_top_k(hash, {most}, {8 * most})"), F.count("*"))
-            .first()
-        )
+        key_hash = F.xxhash64(*keys).alias("hash")
+        if (counts := self._counts.get(keys)) is not None:
+            heaviest = counts.select(key_hash, "n").orderBy(F.desc("n")).take(most)
+            n_rows = counts.agg(F.sum("n")).first()[0]
+        else:
+            heaviest, n_rows = (
+                self._rows.select(key_hash)
+                .coalesce(MAX_PARTIAL_SKETCHES)
+                .agg(F.expr(f"approx_top_k(hash, {most}, {8 * most})"), F.count("*"))
+                .first()
+            )
         return {
-            key_hash: math.ceil(n / n_rows * partitions * _SALTS_PER_PARTITION)
-            for key_hash, n in heaviest
+            hot: math.ceil(n / n_rows * partitions * _SALTS_PER_PARTITION)
+            for hot, n in heaviest
             if n * most >= n_rows
         }
 
@@ -100,6 +149,9 @@ def lookup(
 
     hot = hot if hot and hot.covers(keys) else HotKeys(rows)
     salts = {} if hot.is_negligible() else hot.salts(keys)
+    # Left to itself, Spark would broadcast a side that only looks small.
+    if _looks_small(table) or how == "inner" and _looks_small(rows) and not fits_broadcast(rows):
+        table = table.hint("merge")
     if not salts:
         return _join(rows, table, keys, how, match_nulls)
 
