@@ -26,7 +26,9 @@ _SURE = (1 << _CONFIDENCE_BITS) - 1
 _STATES = 2 << 2 * _CONFIDENCE_BITS
 _PAIR_SLOTS = 1 << 18
 _PAIR_MULTIPLIER = 162_013
-_WORD = 1 << 32
+_WHOLE_RANGE = np.uint64(2**64 - 1)
+# The mixing weights settle quickly, and from then on learn from one step in this many.
+_MIXER_PERIOD = 7
 
 
 class _Follower:
@@ -44,7 +46,7 @@ class _Follower:
         votes = (hits & (self.confidence < _SURE)).view(np.int8) - misses.view(np.int8)
         entries = self._entries + votes
         entries += (misses & (self.confidence <= 1)) * (newcomers - entries)
-        self._table.put(self._contexts, entries)
+        self._table[self._contexts] = entries
 
 
 class _Mixture:
@@ -56,21 +58,21 @@ class _Mixture:
 
     def __init__(self, n_ids: int, lanes: int):
         self._first, self._second = _Follower(n_ids), _Follower(_PAIR_SLOTS)
-        self._history = [np.zeros(lanes, np.intp)] * 2
-        self._counted = len(self._history)
+        self._last = self._pair = np.zeros(lanes, np.int32)
+        self._steps, self._uncounted = 0, []
         self._counts = np.zeros(n_ids, np.int64)
         self._credits = np.tile([8, 1, 1], (_STATES, 1))
         self._rescale()
+        self._reweigh()
 
     def predict(self) -> None:
         """Mix the three orders for the next id of every lane."""
-        first, second, (before, last) = self._first, self._second, self._history[-2:]
-        first.predict(last)
-        second.predict(before * _PAIR_MULTIPLIER + last & _PAIR_SLOTS - 1)
+        first, second = self._first, self._second
+        first.predict(self._last.astype(np.intp))
+        second.predict(self._pair.astype(np.intp))
         confidences = first.confidence << _CONFIDENCE_BITS | second.confidence
-        self._states = (2 * confidences + (first.guess == second.guess)).astype(np.intp)
-        shares = self._credits * ((1 << _WEIGHT_BITS) - 1) // self._credits.sum(1, keepdims=True)
-        both = (shares[:, 2] << _WEIGHT_BITS | shares[:, 1]).astype(np.int32).take(self._states)
+        self._states = confidences << 1 | (first.guess == second.guess)
+        both = self._weights.take(self._states)
         first_weight, second_weight = both & (1 << _WEIGHT_BITS) - 1, both >> _WEIGHT_BITS
         self._weight = (1 << _WEIGHT_BITS) - first_weight - second_weight
         self._first_mass = first_weight << _FREQUENCY_BITS
@@ -79,7 +81,8 @@ class _Mixture:
     def ids_at(self, points: np.ndarray) -> np.ndarray:
         """The id whose interval holds each lane's point."""
         if self._owners is None:
-            self._owners = np.arange(len(self._counts), dtype=np.int32).repeat(self._frequencies)
+            n_ids = len(self._counts)
+            self._owners = np.arange(n_ids, dtype=np.min_scalar_type(n_ids)).repeat(self._frequencies)
         first, second = self._first.guess, self._second.guess
         past_first = points - self._weight * self._below.take(first)
         past_first -= self._second_mass * (second < first)
@@ -97,20 +100,30 @@ class _Mixture:
         starts += self._first_mass * (first < ids) + self._second_mass * (second < ids)
         widths = self._weight * self._frequencies.take(index)
         widths += self._first_mass * first_hits + self._second_mass * second_hits
+        self._learn(ids, first_hits, second_hits)
+        return starts.astype(np.uint64), widths.astype(np.uint64)
 
-        winners = (first_hits | second_hits).view(np.int8) + second_hits.view(np.int8)
-        self._credits += np.bincount(3 * self._states + winners, None, 3 * _STATES).reshape(-1, 3)
+    def _learn(self, ids: np.ndarray, first_hits: np.ndarray, second_hits: np.ndarray) -> None:
         newcomers = ids << _CONFIDENCE_BITS | 1
         self._first.learn(newcomers, first_hits)
         self._second.learn(newcomers, second_hits)
-        self._history.append(index)
+        self._last, self._pair = ids, (self._last * _PAIR_MULTIPLIER + ids) & (_PAIR_SLOTS - 1)
+        self._steps += 1
+        if self._steps < _MIXER_PERIOD or self._steps % _MIXER_PERIOD == 0:
+            winners = (first_hits | second_hits).view(np.int8) + second_hits.view(np.int8)
+            won = np.bincount(3 * self._states + winners, minlength=3 * _STATES)
+            self._credits += won.reshape(-1, 3)
+            self._reweigh()
         # Order 0 is brought up to date whenever the evidence has doubled.
-        if (len(self._history) - 2).bit_count() == 1:
-            recent = np.concatenate(self._history[self._counted :])
-            self._counts += np.bincount(recent, None, len(self._counts))
-            self._counted = len(self._history)
+        self._uncounted.append(ids)
+        if self._steps.bit_count() == 1 and self._steps < LANE_IDS:
+            self._counts += np.bincount(np.concatenate(self._uncounted), minlength=len(self._counts))
+            self._uncounted = []
             self._rescale()
-        return starts.astype(np.uint64), widths.astype(np.uint64)
+
+    def _reweigh(self) -> None:
+        shares = self._credits * ((1 << _WEIGHT_BITS) - 1) // self._credits.sum(1, keepdims=True)
+        self._weights = (shares[:, 2] << _WEIGHT_BITS | shares[:, 1]).astype(np.int32)
 
     def _rescale(self) -> None:
         total, n_ids = 1 << _FREQUENCY_BITS, len(self._counts)
@@ -123,53 +136,39 @@ class _Mixture:
 
 
 def encode_ids(ids: np.ndarray, n_ids: int) -> bytes:
-    """Compress ids below `n_ids` to each lane's number of 32-bit words, followed by the words."""
+    """Compress ids below `n_ids` to 64 bits per lane, then 32-bit words in the order of their use.
+
+    A lane's code is the low end of its last interval, the sum of all the steps that led there. That
+    sum is formed from the last step to the first, so no carry has to reach a finished word.
+    """
     if not 0 < n_ids <= MAX_IDS or ids.max(initial=0) >= n_ids:
         raise ValueError(f"ids must be below their number, {n_ids}, and that at most {MAX_IDS}")
     lanes, steps = _layout(len(ids))
     padded = np.zeros(lanes * steps, np.int32)
     padded[: len(ids)] = ids
-    model, (spans, places) = _Mixture(n_ids, lanes), _start(lanes, steps)
-    lows, bases = np.zeros((2, lanes), np.uint64)
-    words = np.zeros(lanes * (steps + 2), np.uint64)
-
-    def emit(some: np.ndarray) -> None:
-        # A low end below its value after the last word has wrapped round. That carry is kept as a
-        # 33rd bit, and added to the words before at the end.
-        low, at = lows[some], places[some]
-        words[at] = low >> 32 | (low < bases[some]).astype(np.uint64) << 32
-        lows[some] = bases[some] = low << 32
-        places[some] = at + 1
-
+    model, spans, moves = _Mixture(n_ids, lanes), np.full(lanes, _WHOLE_RANGE), []
     for column in np.ascontiguousarray(padded.reshape(lanes, steps).T):
         model.predict()
         starts, widths = model.observe(column)
         units = spans >> _TOTAL_BITS
-        lows += units * starts
         spans = units * widths
-        narrow = np.flatnonzero(spans < _WORD)
-        emit(narrow)
-        spans[narrow] <<= 32
-    lows += _WORD - 1
-    emit(np.arange(lanes))
+        moves.append((units * starts, _widen(spans)))
 
-    counts = places - _start(lanes, steps)[1]
-    words = words[_in_use(counts, steps)]
-    while len(carrying := np.flatnonzero(words >= _WORD)):
-        words[carrying] -= _WORD
-        words[carrying - 1] += 1
-    return counts.astype("<u2").tobytes() + words.astype("<u4").tobytes()
+    lows, words = np.zeros(lanes, np.uint64), []
+    for rise, widened in reversed(moves):
+        low = lows[widened]
+        words.append(low.astype("<u4"))
+        lows[widened] = low >> 32
+        lows += rise
+    return b"".join([lows.astype("<u8"), *reversed(words)])
 
 
 def decode_ids(code: bytes, count: int, n_ids: int) -> np.ndarray:
     """The `count` ids that `encode_ids` turned into `code`."""
     lanes, steps = _layout(count)
-    words = np.zeros(lanes * (steps + 2), np.uint32)
-    in_use = _in_use(np.frombuffer(code, "<u2", lanes), steps)
-    words[in_use] = np.frombuffer(code, "<u4", offset=2 * lanes)
-    model, (spans, places) = _Mixture(n_ids, lanes), _start(lanes, steps)
-    above_low = words[places].astype(np.uint64) << 32 | words[places + 1]
-    places += 2
+    above_low = np.frombuffer(code, "<u8", lanes).astype(np.uint64)
+    words = np.frombuffer(code, "<u4", offset=8 * lanes)
+    model, spans = _Mixture(n_ids, lanes), np.full(lanes, _WHOLE_RANGE)
     ids = np.empty((steps, lanes), np.int32)
     for column in ids:
         model.predict()
@@ -178,11 +177,9 @@ def decode_ids(code: bytes, count: int, n_ids: int) -> np.ndarray:
         starts, widths = model.observe(column)
         above_low -= units * starts
         spans = units * widths
-        narrow = np.flatnonzero(spans < _WORD)
-        at = places[narrow]
-        above_low[narrow] = above_low[narrow] << 32 | words[at]
-        spans[narrow] <<= 32
-        places[narrow] = at + 1
+        widened = _widen(spans)
+        above_low[widened] = above_low[widened] << 32 | words[: len(widened)]
+        words = words[len(widened) :]
     return ids.T.astype("<u4", order="C").ravel()[:count]
 
 
@@ -192,10 +189,8 @@ def _layout(count: int) -> tuple[int, int]:
     return lanes, -(-count // lanes)
 
 
-def _start(lanes: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each lane's whole range, and the place of its first word."""
-    return np.full(lanes, _WORD * _WORD - 1, np.uint64), np.arange(lanes) * (steps + 2)
-
-
-def _in_use(counts: np.ndarray, steps: int) -> np.ndarray:
-    return (np.arange(steps + 2, dtype=np.int16) < counts.astype(np.int16)[:, None]).ravel()
+def _widen(spans: np.ndarray) -> np.ndarray:
+    """Shift the ranges that have become narrow by a word, and return their lanes."""
+    narrow = np.flatnonzero(spans < 1 << 32)
+    spans[narrow] <<= 32
+    return narrow
