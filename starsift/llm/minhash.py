@@ -10,7 +10,7 @@ Only step 4 needs texts, and only those of nodes that have a candidate.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from itertools import accumulate, pairwise
 
@@ -83,6 +83,20 @@ class Banding:
         chances = (math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1))
         return next(k for k, tail in enumerate(accumulate(chances)) if tail > _SCREENING_LOSS)
 
+    def screen(self, signatures: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """A test of whether pairs of these signatures reach the `least_agreement`."""
+        least = self.least_agreement()
+
+        def are_close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            return (signatures[left] == signatures[right]).sum(axis=1, dtype=np.uint16) >= least
+
+        return are_close
+
+    def sign_texts(self, texts: pa.Array) -> dict:
+        """The `SIGNED` columns for whole texts."""
+        words = Words.of(texts)
+        return self.sign(words.hashes(), words.offsets[:-1], np.diff(words.offsets))
+
     def sign(self, hashes: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> dict:
         """The `SIGNED` columns for some runs of hashed words."""
         shingles, offsets = shingle_sets(hashes, firsts, counts, self.shingle_words)
@@ -136,13 +150,21 @@ def min_hashes(shingles: np.ndarray, offsets: np.ndarray, n_hashes: int) -> np.n
 
 
 def distinct_sets(signed: DataFrame, first: Column) -> DataFrame:
-    """Per ``fingerprint``: its signature, one ``node``, its ``copies`` and the ``first`` of them.
+    """A scratch table of ``fingerprint, signature``, its ``copies``, their ``first`` and a ``node``.
 
-    `first` gives an item's place in the order of preference.
+    `first` gives an item's place, and sorts in the order of preference.
     """
-    return signed.groupBy("fingerprint", "signature").agg(
-        F.min("node").alias("node"), F.count("*").alias("copies"), F.min(first).alias("first")
+    sets = signed.groupBy("fingerprint", "signature").agg(
+        F.count("*").alias("copies"), F.min(first).alias("first")
     )
+    return store(sets.withColumn("node", F.monotonically_increasing_id()))
+
+
+def without_signatures(table: DataFrame) -> DataFrame:
+    """Replace a scratch table by one without its signatures, which are most of its size."""
+    slim = store(table.drop("signature"))
+    release(table)
+    return slim
 
 
 def first_of_groups(sets: DataFrame, components: DataFrame) -> DataFrame:
@@ -174,8 +196,9 @@ def candidate_clusters(sets: DataFrame, banding: Banding, tiling: Tiling) -> Dat
     )
 
     def link(rows: pa.Table, labels: np.ndarray) -> np.ndarray:
-        tiles, signatures, are_close = _read_signatures(rows, banding)
-        return link_buckets(banding.table_keys(tiles, signatures), labels, are_close)
+        signatures = _signatures(rows)
+        keys = banding.table_keys(_tiles(rows), signatures)
+        return link_buckets(keys, labels, banding.screen(signatures))
 
     clusters = connect_groups(members, link, banding.completing_keys(), tiling)
     release(shared, colliding)
@@ -185,15 +208,17 @@ def candidate_clusters(sets: DataFrame, banding: Banding, tiling: Tiling) -> Dat
 def verified_components(candidates: DataFrame, banding: Banding, tiling: Tiling) -> DataFrame:
     """A scratch table of ``node, component`` for the nodes that truly have a near copy.
 
-    `candidates` is a stored table of the `candidate_clusters` with each ``signature`` and ``text``.
+    `candidates` are the `candidate_clusters` with each node's ``text``. Signing these few again is
+    cheaper than keeping the signatures of the whole corpus for them.
     """
-    members = candidates.selectExpr(
-        "component AS group", "node", "signature", "text", "length(signature) + length(text) AS bytes"
-    )
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield batch.append_column("signature", banding.sign_texts(batch["text"])["signature"])
 
     def link(rows: pa.Table, labels: np.ndarray) -> np.ndarray:
-        tiles, signatures, are_close = _read_signatures(rows, banding)
-        sets = _Sets(rows, banding.shingle_words)
+        signatures = _signatures(rows)
+        are_close, sets = banding.screen(signatures), _Sets(rows, banding.shingle_words)
 
         def are_similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             passed = are_close(left, right)
@@ -201,21 +226,23 @@ def verified_components(candidates: DataFrame, banding: Banding, tiling: Tiling)
             passed[passed] = 100 * common >= banding.percent * union
             return passed
 
-        keys = banding.band_keys(tiles, signatures)[:, : banding.bands]
+        keys = banding.band_keys(_tiles(rows), signatures)[:, : banding.bands]
         return link_buckets(keys, labels, are_similar)
 
-    return connect_groups(members, link, banding.routing_keys(), tiling)
+    texts = candidates.selectExpr("component AS group", "node", "text")
+    signed = store(texts.mapInArrow(sign, "group bigint, node bigint, text binary, signature binary"))
+    members = signed.withColumn("bytes", F.length("signature") + F.length("text"))
+    components = connect_groups(members, link, banding.routing_keys(), tiling)
+    release(signed)
+    return components
 
 
-def _read_signatures(rows: pa.Table, banding: Banding) -> tuple[np.ndarray, np.ndarray, Callable]:
-    """The rows' tiles and signatures, and the test of whether two signatures are close."""
-    signatures = to_bytes(rows["signature"])[0].view("<u2").reshape(len(rows), -1)
-    least = banding.least_agreement()
+def _tiles(rows: pa.Table) -> np.ndarray:
+    return rows["tile"].to_numpy().view(np.uint64)
 
-    def are_close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return (signatures[left] == signatures[right]).sum(axis=1, dtype=np.uint16) >= least
 
-    return rows["tile"].to_numpy().view(np.uint64), signatures, are_close
+def _signatures(rows: pa.Table) -> np.ndarray:
+    return to_bytes(rows["signature"])[0].view("<u2").reshape(len(rows), -1)
 
 
 class _Sets:

@@ -19,8 +19,7 @@ from starsift.llm.minhash import (
     first_of_groups,
     verified_components,
 )
-from starsift.llm.words import Words
-from starsift.operators.joins import lookup
+from starsift.operators.joins import HotKeys, lookup
 from starsift.session import ship_with_tasks
 from starsift.storage.scratch import release
 
@@ -103,24 +102,23 @@ def drop_near_copies(
 def _label(docs: DataFrame, banding: Banding, tiling: Tiling) -> DataFrame:
     """``doc_id, version, n_shingles, component_id``; the version tells an id's texts apart."""
     texts = identified_texts(docs).withColumn("version", F.xxhash64("text"))
-    signed = store(_sign(texts, banding).withColumn("node", F.monotonically_increasing_id()))
-    sets = store(distinct_sets(signed.where("n_shingles > 0"), first=F.col("doc_id")))
+    signed, place = store(_sign(texts, banding)), ["doc_id", "version"]
+    sets = distinct_sets(signed.where("n_shingles > 0"), first=F.struct(*place))
     clusters = candidate_clusters(sets, banding, tiling)
-    wanted = signed.join(clusters, "node").drop("n_shingles", "fingerprint")
-    candidates = store(texts.join(wanted, ["doc_id", "version"]).drop("doc_id", "version"))
+    wanted = store(sets.join(clusters, "node").select("first.*", "node", "component"))
+    candidates = lookup(texts, wanted, place, "inner", hot=HotKeys(signed))
     components = verified_components(candidates, banding, tiling)
     leaders = store(first_of_groups(sets, components))
-    release(sets, clusters, candidates, components)
+    release(sets, clusters, wanted, components)
     return lookup(signed.drop("signature"), leaders, "fingerprint").select(
-        "doc_id", "version", "n_shingles", F.coalesce("first", "doc_id").alias("component_id")
+        *place, "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id")
     )
 
 
 def _sign(texts: DataFrame, banding: Banding) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words = Words.of(batch["text"])
-            signed = banding.sign(words.hashes(), words.offsets[:-1], np.diff(words.offsets))
+            signed = banding.sign_texts(batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "version": batch["version"]} | signed)
 
     return texts.mapInArrow(sign, f"doc_id bigint, version bigint, {SIGNED}")

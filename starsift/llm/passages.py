@@ -3,7 +3,7 @@
 Every window of words has an anchor: the min-hash of its sub-windows. Equal windows have the same
 anchor, and neighbouring windows mostly do too (Schleimer, Wilkerson and Aiken 2003), so a whole run
 of windows travels as one row. Only where runs of different content share an anchor, as at the ends
-of a repeated passage, are the windows compared one by one. The result is exact.
+of a repeated passage, is the first run of each content compared window by window. That is exact.
 """
 
 from collections.abc import Iterator
@@ -23,6 +23,8 @@ from starsift.storage.scratch import release
 
 ship_with_tasks(__name__)
 
+_PLACE = ("doc_id", "start", "end")
+
 
 def shared_runs(texts: DataFrame, width: int) -> DataFrame:
     """A scratch table of spans that hold every window of `width` words found in two documents.
@@ -51,13 +53,18 @@ def shared_runs(texts: DataFrame, width: int) -> DataFrame:
             )
 
     runs = store(texts.mapInArrow(find_runs, f"{SPAN}, key bigint, content bigint"))
-    shared = store(
-        _in_several_documents(runs, F.expr("min(content) = max(content) AS is_repeat"))
-        .where("doc_id > first_doc_id OR NOT is_repeat")
-        .select("doc_id", "start", "end", "is_repeat")
-    )
+    varies = F.expr("min(content) < max(content) AS varies")
+    shared = store(_in_several_documents(runs, varies).select(*_PLACE, "content", "varies"))
     release(runs)
-    return shared
+    firsts = shared.groupBy("content").agg(F.min("doc_id").alias("first_doc_id"))
+    judged = store(
+        lookup(shared, firsts, "content")
+        .withColumn("is_repeat", F.expr("doc_id > first_doc_id"))
+        .where("is_repeat OR varies")
+        .select(*_PLACE, "is_repeat")
+    )
+    release(shared)
+    return judged
 
 
 def repeated_windows(excerpts: DataFrame, width: int) -> DataFrame:
@@ -80,7 +87,7 @@ def repeated_windows(excerpts: DataFrame, width: int) -> DataFrame:
 
     windows = excerpts.mapInArrow(find_windows, f"{SPAN}, key bigint")
     repeated = _in_several_documents(windows).where("doc_id > first_doc_id")
-    return repeated.select("doc_id", "start", "end")
+    return repeated.select(*_PLACE)
 
 
 def _in_several_documents(spans: DataFrame, *facts) -> DataFrame:

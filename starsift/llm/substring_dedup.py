@@ -17,6 +17,7 @@ from starsift.llm.minhash import (
     distinct_sets,
     first_of_groups,
     verified_components,
+    without_signatures,
 )
 from starsift.llm.passages import repeated_windows, shared_runs
 from starsift.llm.spans import SPAN, excerpts, merge_spans, remove_spans
@@ -67,14 +68,15 @@ def _repeated_spans(
     texts: DataFrame, min_words: int, banding: Banding, tiling: Tiling
 ) -> DataFrame:
     runs = shared_runs(texts, min_words)
-    place = F.struct("doc_id", "start")
-    signed = _sign_paragraphs(texts, min_words, banding)
-    paragraphs = store(signed.withColumn("node", F.monotonically_increasing_id()))
-    sets = store(distinct_sets(paragraphs, first=place))
+    place = F.struct("doc_id", "start", "end")
+    paragraphs = store(_sign_paragraphs(texts, min_words, banding))
+    sets = distinct_sets(paragraphs, first=place)
+    paragraphs = without_signatures(paragraphs)
     clusters = candidate_clusters(sets, banding, tiling)
+    sets = without_signatures(sets)
 
     # Both searches need some text to decide on. One join with the corpus fetches it all.
-    candidates = paragraphs.join(clusters, "node").drop("n_shingles", "fingerprint")
+    candidates = sets.join(clusters, "node").select("first.*", "node", "component")
     in_doubt = merge_spans(runs.where("NOT is_repeat"))
     wanted = store(candidates.unionByName(in_doubt, allowMissingColumns=True))
     fetched = store(excerpts(texts, wanted))
