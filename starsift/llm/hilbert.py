@@ -16,7 +16,7 @@ _NORMAL_SLOPE = 0.85
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
-    """The place on the Hilbert curve of grid cells, given as a row for each axis (Skilling 2004)."""
+    """The place on the Hilbert curve of grid cells, given as a row per axis (Skilling 2004)."""
     axes = cells.astype(np.int64)
     for level in range(bits - 1, 0, -1):
         lower = (1 << level) - 1
@@ -41,8 +41,8 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
 class Curves:
     """Each curve has its own projection and its own shift of the grid.
 
-    One more coordinate puts all vectors on a sphere of the largest norm, `radius`. There the largest
-    inner product with a query is the smallest distance to it (Bachrach et al. 2014).
+    One more coordinate puts all vectors on a sphere of the largest norm, `radius`. There the
+    largest inner product with a query is the smallest distance to it (Bachrach et al. 2014).
     """
 
     radius: float

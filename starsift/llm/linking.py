@@ -67,8 +67,8 @@ def connect_groups(
         if (tiles := _stray_tiles(labelled, finer_keys, tiling)) is not None:
             more = _link_tiles(tiles, link)
             if not more.isEmpty():
-                known = labels.selectExpr("component AS low", "node AS high")
-                earlier, labels = labels, connected_components(known.union(more), tiling.final_edges)
+                known = labels.selectExpr("component AS low", "node AS high").union(more)
+                earlier, labels = labels, connected_components(known, tiling.final_edges)
                 release(earlier)
             release(more)
         release(labelled)
@@ -86,8 +86,8 @@ def _first_tiles(members: DataFrame) -> DataFrame:
     home = _draw("home", blocks)
     visited = F.when(_draw("bridge", _BRIDGE_EVERY) == 0, _draw("visit", blocks)).otherwise(home)
     placed = members.withColumn("block", F.explode(F.array_distinct(F.array(home, visited))))
-    labelled = placed.withColumns({"tile": F.xxhash64("group", "block"), "component": F.col("node")})
-    return labelled.drop("blocks", "block")
+    labels = {"tile": F.xxhash64("group", "block"), "component": F.col("node")}
+    return placed.withColumns(labels).drop("blocks", "block")
 
 
 def _stray_tiles(

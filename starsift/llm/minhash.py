@@ -150,7 +150,7 @@ def min_hashes(shingles: np.ndarray, offsets: np.ndarray, n_hashes: int) -> np.n
 
 
 def distinct_sets(signed: DataFrame, first: Column) -> DataFrame:
-    """A scratch table of ``fingerprint, signature``, its ``copies``, their ``first`` and a ``node``.
+    """A scratch table of each ``fingerprint, signature``, with ``copies, first`` and a ``node``.
 
     `first` gives an item's place, and sorts in the order of preference.
     """
@@ -168,7 +168,7 @@ def without_signatures(table: DataFrame) -> DataFrame:
 
 
 def first_of_groups(sets: DataFrame, components: DataFrame) -> DataFrame:
-    """For each ``fingerprint`` with an exact or near copy, the ``first`` item of its whole group."""
+    """For each ``fingerprint`` with an exact or near copy, the ``first`` item of its group."""
     grouped = store(
         sets.join(components, "node", "left")
         .where("copies > 1 OR component IS NOT NULL")
@@ -230,7 +230,8 @@ def verified_components(candidates: DataFrame, banding: Banding, tiling: Tiling)
         return link_buckets(keys, labels, are_similar)
 
     texts = candidates.selectExpr("component AS group", "node", "text")
-    signed = store(texts.mapInArrow(sign, "group bigint, node bigint, text binary, signature binary"))
+    schema = "group bigint, node bigint, text binary, signature binary"
+    signed = store(texts.mapInArrow(sign, schema))
     members = signed.withColumn("bytes", F.length("signature") + F.length("text"))
     components = connect_groups(members, link, banding.routing_keys(), tiling)
     release(signed)

@@ -1,9 +1,10 @@
 """Mix sources to target weights by a low-discrepancy schedule of equal blocks.
 
-Each source's documents are shuffled and laid end to end, anew for every epoch that its target needs,
-and that stream is cut into blocks of equally many words. Slot t of the mix takes the golden-ratio
-point t / phi mod 1 through the sources' cumulative weights, and a source's k-th slot gets its k-th
-block. Any stretch of the mix thus holds every source within a few blocks of its share.
+Each source's documents are shuffled and laid end to end, anew for every epoch that its target
+needs, and that stream is cut into blocks of equally many words. Slot t of the mix takes the
+golden-ratio point t / phi mod 1 through the sources' cumulative weights, and a source's k-th slot
+gets its k-th block. Any stretch of the mix thus holds every source within a few blocks of its
+share.
 
 The points are rounded to a lattice with one point per block, so that the totals come out exactly.
 """
@@ -40,7 +41,7 @@ class Mix:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per document: ``doc_id, size, source_size, target``, the words ``taken`` and ``source``."""
+        """Per document: ``doc_id, size, source_size, target``, words ``taken`` and ``source``."""
         taken = self.pieces.selectExpr("doc_id", "source", "0L AS size", "length AS taken")
         totals = (
             self.sizes.withColumn("taken", F.lit(0))

@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product, along shifted Hilbert curves.
 
-Vectors and queries are range-partitioned and ranked along every curve. A query is scored against the
-blocks of vectors within a window around its own place, and the best of all curves are merged.
+Vectors and queries are range-partitioned and ranked along every curve. A query is scored against
+the blocks of vectors within a window around its own place, and the best of all curves are merged.
 
 How wide a window must be depends on the data: narrow where vectors cluster, and a good part of the
 curve where they have no structure. So it is measured, on a few queries answered by brute force.
@@ -53,8 +53,8 @@ def nearest_neighbours(
     """``query_id, rank, vec_id, score``: the `k` largest inner products found for each query.
 
     Both tables have ``vec_id`` and ``embedding``, and a query never finds its own id. Scores are
-    computed in double precision from the vectors as given, and ties go to the smaller id. With fewer
-    than `k` candidates, a query gets them all.
+    computed in double precision from the vectors as given, and ties go to the smaller id. With
+    fewer than `k` candidates, a query gets them all.
 
     Rows without an id take no part, nor do vectors that are null or zero or hold a null or a number
     that isn't finite. Shorter vectors are padded with zeros. Of rows that repeat an id, that with
@@ -136,7 +136,8 @@ def _search_windows(
     A block that many queries visit is copied, and its visitors are divided among the copies.
     """
     size = min(max(reach // 2, _MIN_BLOCK), max_block)
-    window = f"explode(sequence(greatest(place - {reach}, 0) DIV {size}, (place + {reach}) DIV {size}))"
+    first, last = f"greatest(place - {reach}, 0) DIV {size}", f"(place + {reach}) DIV {size}"
+    window = f"explode(sequence({first}, {last}))"
 
     def visits(queries: DataFrame) -> DataFrame:
         return queries.where("is_query").withColumn("block", F.expr(window))
@@ -180,8 +181,8 @@ def _matrix(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
 def _best_pairs(queries: pa.Table, vectors: pa.Table, k: int, width: int) -> pa.Table:
     """Each query's `k` best vectors.
 
-    A matrix product rounds differently from block to block, so it only draws up a shortlist. That is
-    reranked by sums in a fixed order, which give equal vectors equal scores.
+    A matrix product rounds differently from block to block, so it only draws up a shortlist. That
+    is reranked by sums in a fixed order, which give equal vectors equal scores.
     """
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(queries) and len(vectors):

@@ -1,7 +1,7 @@
 """Named queries: each operator applied to its whole table with the settings used in production.
 
-Each takes a session and the folder of the corpus tables. Tokenizer files are looked up in the folder
-that the environment variable ``TOKENIZER_DIR`` names.
+Each takes a session and the folder of the corpus tables. Tokenizer files are looked up in the
+folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 import os

@@ -81,8 +81,8 @@ class _Mixture:
     def ids_at(self, points: np.ndarray) -> np.ndarray:
         """The id whose interval holds each lane's point."""
         if self._owners is None:
-            n_ids = len(self._counts)
-            self._owners = np.arange(n_ids, dtype=np.min_scalar_type(n_ids)).repeat(self._frequencies)
+            ids = np.arange(len(self._counts), dtype=np.min_scalar_type(len(self._counts)))
+            self._owners = ids.repeat(self._frequencies)
         first, second = self._first.guess, self._second.guess
         past_first = points - self._weight * self._below.take(first)
         past_first -= self._second_mass * (second < first)
@@ -117,8 +117,8 @@ class _Mixture:
         # Order 0 is brought up to date whenever the evidence has doubled.
         self._uncounted.append(ids)
         if self._steps.bit_count() == 1 and self._steps < LANE_IDS:
-            self._counts += np.bincount(np.concatenate(self._uncounted), minlength=len(self._counts))
-            self._uncounted = []
+            recent, self._uncounted = np.concatenate(self._uncounted), []
+            self._counts += np.bincount(recent, minlength=len(self._counts))
             self._rescale()
 
     def _reweigh(self) -> None:

@@ -48,8 +48,9 @@ def remove_repeats(
     similar. So any `min_words` consecutive words that a document with a smaller id has go too.
 
     Words are compared with A to Z in lower case, whatever white space divides them. Spans count
-    bytes of UTF-8, and the white space around them stays. A null text comes back empty. Rows without
-    an id are left out, and rows that repeat an id are one document with the greatest of their texts.
+    bytes of UTF-8, and the white space around them stays. A null text comes back empty. Rows
+    without an id are left out, and rows that repeat an id are one document with the greatest of
+    their texts.
     """
     if min_words < 1:
         raise ValueError(f"a repeat needs at least one word, not {min_words}")

@@ -1,10 +1,11 @@
 """Store a corpus as compressed token ids, and read it back.
 
 A folder holds ``part-*.tok`` files, whose documents ascend by id in the order of the names, and a
-Parquet ``index`` with a row for each block. The index is written last and marks the folder complete.
+Parquet ``index`` with a row for each block. The index is written last and marks the folder
+complete.
 
-A file is a series of blocks of whole documents, each of which can be decoded on its own. All numbers
-are little-endian::
+A file is a series of blocks of whole documents, each of which can be decoded on its own. All
+numbers are little-endian::
 
     "TOK1" | CRC-32 of the rest | size of the rest | vocabulary size | documents | CRC-32 of the ids
     each document's id (64 bits) | each document's number of ids | the ids from `encode_ids`
@@ -53,8 +54,8 @@ def write_token_files(
 ) -> None:
     """Write each text's ids and then `end_id` into a new folder, in blocks of about `block_tokens`.
 
-    A null or empty text is the end id alone. Rows without an id are left out. Rows that repeat an id
-    are all written, in a fixed order.
+    A null or empty text is the end id alone. Rows without an id are left out. Rows that repeat an
+    id are all written, in a fixed order.
     """
     spark = docs.sparkSession
     encoder = TokenEncoder(spark, tokenizer_path)

@@ -1,8 +1,9 @@
 """Token ids from a ``tokenizers`` file, with each distinct word encoded once per worker.
 
-Most of a tokenizer's time goes into words that it has seen before. Texts are therefore cut at places
-where the tokenizer would cut them anyway, and only new pieces are handed to it. The ids are those of
-encoding each text whole. With a tokenizer whose cuts aren't known, a piece is a whole text.
+Most of a tokenizer's time goes into words that it has seen before. Texts are therefore cut at
+places where the tokenizer would cut them anyway, and only new pieces are handed to it. The ids are
+those of encoding each text whole. With a tokenizer whose cuts aren't known, a piece is a whole
+text.
 """
 
 import json
@@ -50,7 +51,7 @@ _MEMO_IDS_PER_SLOT = 4
 
 
 class TokenEncoder:
-    """A tokenizer file, sent to the executors once. Only the application needs to reach its path."""
+    """A tokenizer file, sent to the executors once. They needn't be able to reach its path."""
 
     def __init__(self, spark: SparkSession, path: str):
         definition = Path(path).read_text(encoding="utf-8")

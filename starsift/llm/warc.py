@@ -42,7 +42,9 @@ _COMPRESS_LEVEL = 4
 _BATCH_BYTES = 8 << 20
 _ROWS_AT_ONCE = 256
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _HTTP_LENGTH = re.compile(rb"^content-length:[ \t]*([0-9]{1,18})\s*$", re.IGNORECASE | re.MULTILINE)
 _HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n|\Z")
 _PAGE_RECORD = re.compile("<urn:page:(-?[0-9]{1,19})>")
@@ -102,7 +104,7 @@ def write_warc(
 
 
 def scan_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """A row for each record and each damaged gap of the ``.warc`` and ``.warc.gz`` files in a folder.
+    """A row for each record and each damaged gap of a folder's ``.warc`` and ``.warc.gz`` files.
 
     All rows have ``file``, the ``start`` and ``end`` of their bytes there, and ``damage``, which is
     null for a record and says why a gap can't be read. One task streams through each file.
@@ -207,7 +209,8 @@ def _describe(record: Record) -> dict:
         cut = _HTTP_HEAD_END.search(payload).end()
         head, payload = payload[:cut], payload[cut:]
     if fields["warc-type"] == "revisit":
-        stated, digest = _HTTP_LENGTH.search(head), parse_digest(fields.get("warc-payload-digest", ""))
+        stated = _HTTP_LENGTH.search(head)
+        digest = parse_digest(fields.get("warc-payload-digest", ""))
         size = int(stated[1]) if stated else None
         sha1 = digest[1].hex() if digest and digest[0] == "sha1" else None
     else:

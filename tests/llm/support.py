@@ -27,7 +27,8 @@ def documents(spark: SparkSession, rows, schema: str = DOCS) -> DataFrame:
 
 
 def made_up_words(rng: random.Random, count: int) -> list[str]:
-    return ["".join(rng.choices(ascii_lowercase + "éß", k=rng.randint(2, 11))) for _ in range(count)]
+    letters = ascii_lowercase + "éß"
+    return ["".join(rng.choices(letters, k=rng.randint(2, 11))) for _ in range(count)]
 
 
 def edited(rng: random.Random, words: list[str], edits: int) -> list[str]:

@@ -18,9 +18,9 @@ def ids_with(text: str | None) -> list[int]:
 
 def test_groups_and_digests(spark):
     expected = [
-        (doc_id, max(ids), len(ids), doc_id == max(ids), hashlib.sha256((t or "").encode()).hexdigest())
-        for doc_id, t in ROWS
-        for ids in [ids_with(t)]
+        (doc_id, max(ids), len(ids), doc_id == max(ids), hashlib.sha256(data).hexdigest())
+        for doc_id, text in ROWS
+        for ids, data in [(ids_with(text), (text or "").encode())]
     ]
     assert_same_rows(exact_copy_groups(documents(spark, ROWS)), expected)
 

@@ -34,7 +34,8 @@ def test_every_byte_of_a_word_counts():
 @given(st.lists(st.integers(0, 12), min_size=1, max_size=60), st.integers(1, 9))
 def test_groups_are_never_divided(keys, batch_rows):
     rows = pa.table({"key": sorted(keys), "filler": [bytes(arrays.SLICE_BYTES // 3)] * len(keys)})
-    parts = [part["key"].to_pylist() for part in arrays.whole_groups(rows.to_batches(batch_rows), "key")]
+    tables = arrays.whole_groups(rows.to_batches(batch_rows), "key")
+    parts = [part["key"].to_pylist() for part in tables]
     assert sum(parts, []) == sorted(keys)
     assert sum(len(set(part)) for part in parts) == len(set(keys))
 
@@ -47,7 +48,8 @@ def test_buckets_give_the_components_of_all_colliding_pairs(seed, density):
     is_link = np.triu(rng.random((90, 90)) < density)
     is_link |= is_link.T
     labels = link_buckets(keys, np.arange(90), lambda left, right: is_link[left, right])
-    links = [p for p in combinations(range(90), 2) if is_link[p] and (keys[p[0]] == keys[p[1]]).any()]
+    colliding = [(a, b) for a, b in combinations(range(90), 2) if (keys[a] == keys[b]).any()]
+    links = [pair for pair in colliding if is_link[pair]]
     assert dict(enumerate(labels)) == smallest_reachable(range(90), links)
 
 
@@ -72,7 +74,7 @@ def test_contraction_finds_the_components_of_paths_and_stars(spark):
 
 
 def test_no_task_gets_a_whole_hot_group(spark, monkeypatch):
-    members = spark.range(6000).selectExpr("id AS node", "0L AS group", "100 AS bytes", "id AS value")
+    members = spark.range(6000).selectExpr("id", "id AS node", "0L AS group", "100 AS bytes")
     passes, link_tiles = [], linking._link_tiles
 
     def watched(tiles, link):
@@ -80,8 +82,9 @@ def test_no_task_gets_a_whole_hot_group(spark, monkeypatch):
         return link_tiles(tiles, link)
 
     def link(rows, labels):
-        kinds = rows["value"].to_numpy() % 1000 == 999
-        return link_buckets(rows["tile"].to_numpy()[:, None], labels, lambda a, b: kinds[a] == kinds[b])
+        kinds = rows["id"].to_numpy() % 1000 == 999
+        keys = rows["tile"].to_numpy()[:, None]
+        return link_buckets(keys, labels, lambda a, b: kinds[a] == kinds[b])
 
     monkeypatch.setattr(linking, "_link_tiles", watched)
     labels = connect_groups(members, link, (), Tiling())

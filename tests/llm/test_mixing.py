@@ -39,7 +39,8 @@ def assert_meets_targets(usage, texts: dict):
         taken[row.source] += row.taken
     targets = reshared_targets(sizes)
     for row in usage:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(taken[row.source] - row.target) <= 0.5
 
 
@@ -83,11 +84,13 @@ def test_blocks_are_equal_and_every_prefix_keeps_the_weights(spark):
 
 def test_whole_documents_with_repeated_rows_and_missing_ids(spark):
     rare = [(1, "x", "b"), (1, "x", "b"), (None, "y", "b")]
-    docs = documents(spark, rare + [(i, "z", "a") for i in range(10, 40)] + [(2, None, "b")], SOURCED)
+    common = [(i, "z", "a") for i in range(10, 40)]
+    docs = documents(spark, [*rare, *common, (2, None, "b")], SOURCED)
     mixed = queries.cyclic_mix(docs).whole_documents(docs)
     assert mixed.columns == docs.columns
     rows = mixed.collect()
-    assert_same_rows([row for row in rows if row.source == "b"], [row + CLASHING for row in rare * 3])
+    thrice = [row + CLASHING for row in rare * 3]
+    assert_same_rows([row for row in rows if row.source == "b"], thrice)
     assert len({row.doc_id for row in rows if row.source == "a"}) == len(rows) - 9 == 24
 
 

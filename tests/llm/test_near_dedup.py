@@ -28,7 +28,8 @@ def hard_corpus() -> list[tuple[int, str | None]]:
     exact, below = made_up_words(rng, 104), made_up_words(rng, 104)
     texts += [exact, exact[:79], below, below[:78], long, long[:-1] + ["end"], long[:140_000]]
     texts = [" ".join(words) for words in texts + texts[:9]]
-    texts += [None, None, "", " \n\t", "One two", "oNE\x0btwo ", "one two three", "É", "é", "a " * 9]
+    texts += [None, None, "", " \n\t", "One two", "oNE\x0btwo ", "one two three"]
+    texts += ["É", "é", "a " * 9]
     rng.shuffle(texts)
     return [(7 * number - 500, text) for number, text in enumerate(texts)]
 
@@ -69,7 +70,8 @@ def test_pairs_at_the_threshold_collide_as_often_as_promised(banding):
         min_hashes(sets.ravel(), np.arange(4001) * 70, banding.n_hashes)
         for sets in (universe[:, :70], universe[:, 10:])
     )
-    routes = [banding.band_keys(np.zeros(4000, np.uint64), s)[:, : banding.bands] for s in (one, other)]
+    prefixes = np.zeros(4000, np.uint64)
+    routes = [banding.band_keys(prefixes, s)[:, : banding.bands] for s in (one, other)]
     collides = np.zeros(4000, bool)
     for a, b in zip(routes[0].T, routes[1].T):
         collides |= (banding.table_keys(a, one) == banding.table_keys(b, other)).any(axis=1)

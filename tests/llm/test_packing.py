@@ -56,7 +56,8 @@ def test_the_search_recovers_most_of_what_best_fit_wastes():
     rng = random.Random(1)
     sizes = [rng.randint(400, 1000) for _ in range(1000)]
     fewest = fewest_bins(sizes, 2048)
-    assert len(pack_bins(sizes, 2048)) - fewest < (len(best_fit_decreasing(sizes, 2048)) - fewest) / 2
+    wasted = len(best_fit_decreasing(sizes, 2048)) - fewest
+    assert len(pack_bins(sizes, 2048)) - fewest < wasted / 2
 
 
 def test_query_on_the_provided_corpus(spark, small_dir, small_texts):

@@ -17,7 +17,8 @@ def corpus_dir(small_dir, tmp_path_factory) -> str:
     for name in ("documents", "pages"):
         rows = as_tuples(pq.read_table(f"{small_dir}/{name}.parquet"))
         copies = [(10**6 + i, *rows[i % 7][1:]) for i in range(20)]
-        pq.write_table(arrow_table([*rows, *copies, (-1,)], SCHEMAS[name]), folder / f"{name}.parquet")
+        extended = arrow_table([*rows, *copies, (-1,)], SCHEMAS[name])
+        pq.write_table(extended, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -28,5 +29,6 @@ def test_query_matches_its_sql(spark, corpus_dir, name):
             connection.execute(f"CREATE VIEW {view} AS FROM '{corpus_dir}/{view}.parquet'")
         expected = pa.table(connection.sql(getattr(queries_sql, name.upper())))
     actual = getattr(queries, name)(spark, corpus_dir).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)

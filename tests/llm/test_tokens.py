@@ -50,4 +50,5 @@ def test_every_early_character_in_and_around_words(name):
 
 
 def test_an_unknown_kind_of_tokenizer_gets_whole_texts():
-    assert_same_ids(["one,two three", "", "word"], *tokenizers(STORAGE_TOKENIZER, prefix_space=True))
+    texts = ["one,two three", "", "word"]
+    assert_same_ids(texts, *tokenizers(STORAGE_TOKENIZER, prefix_space=True))

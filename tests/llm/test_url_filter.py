@@ -45,7 +45,7 @@ def test_many_rules_give_what_trying_each_would(spark):
 
     def address() -> tuple[str, str]:
         host = ".".join(rng.choices(["a", "b", "ab", "c", "d"], k=rng.randint(1, 4)))
-        return host, "/" * rng.randint(0, 1) and "/" + "".join(rng.choices("xy/", k=rng.randint(0, 4)))
+        return host, ("/" + "".join(rng.choices("xy/", k=4)))[: rng.randint(0, 5)]
 
     rules = [(*address(), rng.choice(["allow", "block"])) for _ in range(150)]
     expected = []
@@ -75,6 +75,7 @@ def test_later_levels_undo_the_mistakes_of_the_first(spark):
 
 
 def test_empty_tables(spark):
-    rules, pages = table(spark, URL_RULES.items(), RULES), table(spark, [("x://net/",)], "url string")
+    rules = table(spark, URL_RULES.items(), RULES)
+    pages = table(spark, [("x://net/",)], "url string")
     assert judge_urls(pages.limit(0), rules).collect() == []
     assert_same_rows(judge_urls(pages, rules.limit(0)), [("x://net/", "net", "/", None, "allow")])

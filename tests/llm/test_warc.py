@@ -100,7 +100,8 @@ def test_pages_come_back_with_their_revisits(spark, folder, no_broadcast):
 
 def test_salvaging_publishes_records_and_a_quarantine(spark, tmp_path, folder):
     first, cut = record(b"one"), gzip.compress(record(b"lost"))[:-5]
-    files = {"a.warc": first + b"junk" + record(b"two"), "b.WARC.GZ": cut, "c.warc": b"", "d.txt": b"x"}
+    files = {"a.warc": first + b"junk" + record(b"two"), "b.WARC.GZ": cut}
+    files |= {"c.warc": b"", "d.txt": b"x"}
     version = salvage_warc(spark, write_files(tmp_path / "in put", files), folder)
     records = version.read("records").select("payload", "page_id")
     assert_same_rows(records, [(b"one", None), (b"two", None)])
