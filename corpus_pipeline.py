@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
-Every stage takes a session, the documents that the stage before it kept and the folder of the corpus
-tables. All but the last return rows of those documents, unchanged. What a stage does with nulls,
-ties and repeated rows is stated by the operator that it calls; an empty table stays empty.
+Every stage takes a session, the documents that the stage before it kept and the folder of the
+corpus tables. All but the last return rows of those documents, unchanged. What a stage does with
+nulls, ties and repeated rows is stated by the operator that it calls; an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from starsift.storage.scratch import release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on their labels, rejects; none without labels."""
+    """Drop the documents that a classifier trained on their labels rejects, if there are labels."""
     return quality_model(spark, docs, sf_dir).keep_good(docs)
 
 
