@@ -5,16 +5,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starsift.functions.catalogue import single_genres
 from starsift.operators.joins import HotKeys, lookup
+from starsift.operators.ranking import numbered
 from starsift.storage.scratch import materialize
 
-# A catalogue with more genre names than this has them hashed into this many coordinates.
-MAX_COORDINATES = 2048
 _MAX_ATTEMPTS = 10
 
 
@@ -29,61 +29,65 @@ class TasteClusters:
 def cluster_users(
     ratings: DataFrame, movies: DataFrame, k: int = 6, min_ratings: int = 20, seed: int = 1
 ) -> TasteClusters:
-    """Cluster the users with enough ratings by the share of their ratings that each genre has."""
-    names, genres = _coordinates(movies)
-    users = materialize(_genre_shares(ratings, names, genres, min_ratings))
-    points = users.withColumn("features", array_to_vector(F.col("shares")))
-
-    distinct = [row.shares for row in users.select("shares").distinct().take(k)]
+    """Cluster the users with enough ratings by the share of their ratings that each genre has.
+
+    Every genre name is a coordinate of its own, however many there are.
+    """
+    listed = movies.select("movie_id", F.explode(single_genres()).alias("genre"))
+    genres = numbered(listed, "genre")
+    width = genres.count()
+    coordinates = materialize(lookup(listed, genres, "genre").drop("genre"))
+    users = materialize(_genre_shares(ratings, coordinates, min_ratings))
+    points = users.withColumn("features", _sparse_vector("shares", width))
+
+    distinct = users.select("shares").distinct().select(_sparse_vector("shares", width)).take(k)
     if len(distinct) > 1:
         model = _fit_all_clusters(points, len(distinct), seed)
         members, centres = model.transform(points), model.clusterCenters()
     else:
-        members, centres = users.withColumn("cluster", F.lit(0)), distinct
+        members = users.withColumn("cluster", F.lit(0))
+        centres = [vector.toArray() for (vector,) in distinct]
 
     centre_table = pa.table(
         {
-            "cluster": np.repeat(np.arange(len(centres), dtype=np.int32), len(genres)),
-            "genre": pa.array(genres * len(centres), pa.string()),
+            "cluster": np.repeat(np.arange(len(centres), dtype=np.int32), width),
+            "index": np.tile(np.arange(width), len(centres)),
             "share": np.array(centres, dtype=float).ravel(),
         }
     )
+    named = ratings.sparkSession.createDataFrame(centre_table).join(genres, "index")
     return TasteClusters(
         members=members.select("user_id", "n", "cluster"),
-        centres=ratings.sparkSession.createDataFrame(centre_table),
+        centres=named.select("cluster", "genre", "share"),
     )
 
 
-def _coordinates(movies: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Each movie's coordinate ``names``, and the list of all of them."""
-    names = movies.select("movie_id", single_genres().alias("names"))
-    found = names.select(F.explode("names")).distinct().take(MAX_COORDINATES + 1)
-    if len(found) <= MAX_COORDINATES:
-        return names, sorted(row[0] for row in found)
-    slots = F.transform("names", lambda name: F.pmod(F.hash(name), MAX_COORDINATES).cast("string"))
-    return names.withColumn("names", slots), [str(slot) for slot in range(MAX_COORDINATES)]
-
-
-def _genre_shares(
-    ratings: DataFrame, names: DataFrame, genres: list[str], min_ratings: int
-) -> DataFrame:
+def _genre_shares(ratings: DataFrame, coordinates: DataFrame, min_ratings: int) -> DataFrame:
+    """Per active user, ``n`` and the sorted ``shares``: an ``index`` and a ``value`` per genre."""
     users = ratings.groupBy("user_id").agg(F.count("*").alias("n"))
     active = materialize(users.where(F.col("n") >= min_ratings))
     hot = HotKeys(ratings)
-    theirs = lookup(ratings, active.select("user_id"), "user_id", "left_semi", hot=hot)
-    counts = (
-        lookup(theirs, names, "movie_id", "inner", hot=hot)
-        .withColumn("genre", F.explode("names"))
-        .groupBy("user_id", "genre")
+    theirs = lookup(ratings, active, "user_id", "inner", hot=hot)
+    share = F.struct("index", (F.col("count") / F.col("n")).alias("value"))
+    shares = (
+        lookup(theirs, coordinates, "movie_id", "inner", hot=hot)
+        .groupBy("user_id", "n", "index")
         .count()
         .groupBy("user_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("genre", "count"))).alias("counts"))
+        .agg(F.sort_array(F.collect_list(share)).alias("shares"))
     )
-    shares = F.transform(
-        F.lit(genres).cast("array<string>"),
-        lambda genre: F.coalesce(F.try_element_at("counts", genre), F.lit(0)) / F.col("n"),
+    everyone = active.join(shares, "user_id", "left")
+    return everyone.withColumn("shares", F.coalesce("shares", F.array()))
+
+
+def _sparse_vector(entries: str, width: int) -> Column:
+    """MLlib has no expression that builds a sparse vector, but its storage form can be parsed."""
+    stored = (
+        f"named_struct('type', 0, 'size', {width},"
+        f" 'indices', {entries}.index, 'values', {entries}.value)"
     )
-    return active.join(counts, "user_id", "left").select("user_id", "n", shares.alias("shares"))
+    text = F.expr(f"to_json(named_struct('vector', {stored}))")
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
 
 
 def _fit_all_clusters(points: DataFrame, k: int, seed: int) -> KMeansModel:

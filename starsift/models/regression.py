@@ -3,9 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +15,6 @@ from starsift.models.bias import ENTITIES, BiasModel
 from starsift.models.fitting import fit_bias_model
 from starsift.storage.versions import Version
 
-_TAG_SLOTS = 256
 _N_STATISTICS = 3 * len(ENTITIES)
 
 
@@ -48,15 +47,19 @@ class FeatureModel:
 
 
 def fit_feature_model(train: DataFrame, ridge: float = 0.001) -> FeatureModel:
-    """Fit the effects, then the regression in one more pass, on a feature table."""
+    """Fit the effects and then the regression on a feature table.
+
+    Every genre and period that occurs in it gets a coefficient of its own.
+    """
     effects = fit_bias_model(train, factors=ENTITIES)
     if not effects.n:
         return FeatureModel(effects, None)
+    tags = train.select(F.explode(_tags()).alias("tag")).distinct().toArrow()["tag"]
     stages = [
         VectorSizeHint(inputCol="statistics", size=_N_STATISTICS, handleInvalid="optimistic"),
-        HashingTF(inputCol="tags", outputCol="tag_counts", numFeatures=_TAG_SLOTS),
+        CountVectorizerModel.from_vocabulary(sorted(tags.to_pylist()), "tags", "tag_counts"),
         VectorAssembler(inputCols=["statistics", "tag_counts"], outputCol="features"),
-        GeneralizedLinearRegression(family="gaussian", labelCol="rating", regParam=ridge),
+        LinearRegression(labelCol="rating", regParam=ridge),
     ]
     inputs = _with_inputs(train, effects, leave_out=True)
     return FeatureModel(effects, Pipeline(stages=stages).fit(inputs))
@@ -83,11 +86,11 @@ def _with_inputs(rows: DataFrame, effects: BiasModel, leave_out: bool) -> DataFr
 
 
 def _tags() -> Column:
-    """Genres and periods as words. A missing period is a word of its own."""
+    """Genres and periods as words. A missing period is one too, and no genre holds a bar."""
     periods = {
         "decade": F.floor(F.col("release_year") / 10),
         "year": F.col("rating_year"),
         "month": F.col("rating_month"),
     }
-    words = F.array(*(F.concat_ws("|", F.lit(name), value) for name, value in periods.items()))
+    words = F.array(*(F.concat_ws("", F.lit(f"{name}|"), at) for name, at in periods.items()))
     return F.concat(words, F.coalesce(single_genres(), F.array()))

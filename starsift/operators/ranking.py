@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starsift.functions.statistics import sums
 from starsift.operators.joins import measured
 from starsift.operators.stacking import stack
 from starsift.storage.scratch import materialize
@@ -72,3 +73,33 @@ def with_position(
         .drop("_slice", "_size", "_start")
     )
     return placed.where(wanted(F.col("before"), F.col("before") + amount)) if wanted else placed
+
+
+def numbered(rows: DataFrame, column: str) -> DataFrame:
+    """A scratch table of the distinct values of a column, each with an ``index`` from 0."""
+    placed = with_position(rows.select(column).distinct(), [], [column])
+    return materialize(placed.select(column, F.col("before").cast("int").alias("index")))
+
+
+def earlier_totals(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """Replace every column but `by` and `order` with its sum over the group's earlier rows.
+
+    `order` must not tie within a group. As in `with_position`, no task holds a whole group.
+    """
+    amounts = [name for name in rows.columns if name not in (*by, order)]
+
+    def before(name: str, window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(name).over(earlier), F.lit(0))
+
+    ranges = rows.repartitionByRange(*by, order)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    across = Window.partitionBy(*by).orderBy("_slice")
+    starts = (
+        sliced.groupBy(*by, "_slice")
+        .agg(*sums(*amounts))
+        .select(*by, "_slice", *(before(name, across).alias(f"_{name}") for name in amounts))
+    )
+    within = Window.partitionBy(*by, "_slice").orderBy(order)
+    totals = ((F.col(f"_{name}") + before(name, within)).alias(name) for name in amounts)
+    return sliced.join(measured(starts), [*by, "_slice"]).select(*by, order, *totals)

@@ -8,14 +8,6 @@ from starsift.operators.spline import spline_trend
 
 # Titles that are bare numbers give release years below this.
 FIRST_PLAUSIBLE_YEAR = 1000
-SPLINE_FROM_POINTS = 1000
-
-
-def smooth(points: DataFrame, x: str, y: str) -> DataFrame:
-    """The trend of `y` over `x`: local regression under a thousand points, else a spline."""
-    usable = points.dropna(subset=[x, y])
-    is_short = usable.limit(SPLINE_FROM_POINTS).count() < SPLINE_FROM_POINTS
-    return loess_trend(usable, x, y) if is_short else spline_trend(usable, x, y)
 
 
 def release_year_trend(year_summary: DataFrame) -> DataFrame:

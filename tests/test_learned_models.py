@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 
 from starsift.jobs.personalise import train_feature_model
-from starsift.models import clusters
 from starsift.models.clusters import cluster_users
 from starsift.models.factors import FactorSettings, fit_factor_model
 from starsift.models.regression import FeatureModel
@@ -14,7 +13,7 @@ from starsift.operators.features import feature_table, with_catalogue
 from starsift.plans import recommending, structure
 from starsift.recommend.neighbours import nearest_by_factors
 from tests import brute_force
-from tests.samples import movies_with_tastes, ratings_with_tastes
+from tests.samples import YEAR_2020, movies_with_tastes, ratings_with_tastes
 from tests.support import as_tuples, assert_same_rows, table
 
 RATINGS, MOVIES = ratings_with_tastes(), movies_with_tastes()
@@ -131,10 +130,31 @@ def test_few_distinct_users_give_as_many_clusters(spark, movies_rated, distinct)
         assert {row.cluster for row in part.collect()} == set(range(distinct))
 
 
-def test_endless_genre_names_are_hashed(spark, monkeypatch):
-    monkeypatch.setattr(clusters, "MAX_COORDINATES", 3)
-    found = cluster_users(table(spark, RATINGS, "ratings"), table(spark, MOVIES, "movies"), k=2)
-    assert found.centres.count() == 2 * 3
+def test_thousands_of_genres_each_keep_their_own_coordinate(spark):
+    movies = table(spark, [(movie, "Film", f"Genre {movie}") for movie in range(3000)], "movies")
+    ratings = table(spark, [(movie % 2, movie, 3.0) for movie in range(3000)], "ratings")
+    found = cluster_users(ratings, movies, k=2)
+    cluster_of = {row.user_id: row.cluster for row in found.members.collect()}
+    expected = [
+        (cluster_of[user], f"Genre {movie}", (movie % 2 == user) / 1500)
+        for user in (0, 1)
+        for movie in range(3000)
+    ]
+    assert_same_rows(found.centres, expected)
+
+
+@pytest.mark.parametrize("rare_genres", [0, 4500])
+def test_opposite_month_and_genre_effects_are_learned(spark, folder, rare_genres):
+    rare = "|".join(f"Genre {number}" for number in range(rare_genres))
+    movies = [(movie, "Film (2000)", ["Saga", "Chase"][movie % 2]) for movie in range(1, 600)]
+    ratings = [
+        (n, n, 2.5 + (1, -1, 0)[n % 3] + n % 2, YEAR_2020 + n % 3 * 31 * 86_400) for n in range(600)
+    ]
+    catalogue = table(spark, [(0, "Film (2000)", f"Saga|{rare}"), *movies], "movies")
+    rows = feature_table(with_catalogue(table(spark, ratings, "ratings"), catalogue))
+    model = FeatureModel.load(train_feature_model(rows.where("user_id < 540"), folder))
+    unseen = model.predict(rows.where("user_id >= 540")).collect()
+    assert max(abs(row.prediction - row.rating) for row in unseen) < 0.1
 
 
 @pytest.mark.parametrize("train", [[], [(1, 1, 4.0)]], ids=["no_ratings", "one_rating"])

@@ -3,7 +3,6 @@ import pytest
 
 from starsift.operators.loess import loess_trend, student_quantile
 from starsift.operators.spline import spline_trend
-from starsift.operators.trends import smooth
 from starsift.plans import profiling, profiling_sql
 from tests.support import run_sql, table
 
@@ -129,9 +128,3 @@ def test_spline_through_equal_values_is_flat(spark):
 def test_too_few_points_give_no_curve(spark):
     assert loess_trend(points(spark, np.arange(9.0), np.arange(9.0)), "x", "y").isEmpty()
     assert spline_trend(points(spark, np.arange(30.0) % 10, np.arange(30.0)), "x", "y").isEmpty()
-
-
-@pytest.mark.parametrize(("size", "method"), [(999, loess_trend), (1000, spline_trend)])
-def test_smooth_picks_the_method_by_size(spark, size, method):
-    data = points(spark, np.arange(float(size)), np.sin(np.arange(size) / 90))
-    np.testing.assert_allclose(curve_of(smooth(data, "x", "y")), curve_of(method(data, "x", "y")))
