@@ -7,14 +7,14 @@ split and parse the lines, however large the archive was.
 
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starsift.operators.joins import size_in_bytes
+from starsift.operators.joins import lookup, size_in_bytes
 from starsift.sources.lines import is_movie_line, is_rating_line
 from starsift.sources.unzip import CHUNK_SCHEMA, MOVIES_MEMBER, RATINGS_MEMBER, unzip_batches
+from starsift.storage.files import input_files, qualified
 from starsift.storage.scratch import materialize
 
 MAX_BYTES_IN_MEMORY = 128 * 1024 * 1024
@@ -22,7 +22,7 @@ _MIN_BYTES_PER_TASK = 16 * 1024 * 1024
 
 
 def _zip_files(spark: SparkSession, folder: str) -> DataFrame:
-    options = {"pathGlobFilter": "*.zip", "recursiveFileLookup": True}
+    options = {"pathGlobFilter": "*.[zZ][iI][pP]", "recursiveFileLookup": True}
     return spark.read.format("binaryFile").options(**options).load(folder)
 
 
@@ -39,32 +39,34 @@ def read_archives(
     """The zip files below a folder as ``archive_id, file_name, zip_bytes, uri``.
 
     Small files come as bytes. The others come as a ``uri`` and are streamed when they are
-    unpacked, so archives have no size limit. A file named by its download number, such as
-    ``17.zip``, has that number as its id, provided no name occurs twice. Other ids hash the path.
+    unpacked, so archives have no size limit. The suffix may be in any case. As everywhere in Spark,
+    names that begin with ``_`` or ``.`` mark unfinished files and folders, which aren't read.
+
+    An id depends on its own file alone, and stays when files are added or the folder moves. A file
+    such as ``17.zip`` in the folder itself has that number. Other ids hash the path below the
+    folder.
     """
     files = _zip_files(spark, folder)
-    uris = files.inputFiles()
     tasks = max(spark.sparkContext.defaultParallelism, size_in_bytes(files) // _MIN_BYTES_PER_TASK)
     small = files.where(F.col("length") <= max_bytes_in_memory).select(
         _plain_path("_metadata.file_path").alias("file_name"), F.col("content").alias("zip_bytes")
     )
     # The listing also names empty files, for which the binary reader returns no row.
     others = (
-        spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+        input_files(files)
         .withColumn("file_name", _plain_path("uri"))
         .join(small.select("file_name"), "file_name", "left_anti")
-        .repartition(min(tasks, len(uris) + 1), "uri")
+        .repartition(tasks, "uri")
     )
     archives = small.coalesce(tasks).unionByName(others, allowMissingColumns=True)
-    return archives.select(_archive_id(uris).alias("archive_id"), "file_name", "zip_bytes", "uri")
+    archive_id = _archive_id(qualified(spark, folder).removeprefix("file:"))
+    return archives.select(archive_id.alias("archive_id"), "file_name", "zip_bytes", "uri")
 
 
-def _archive_id(uris: list[str]) -> Column:
-    hashed = F.xxhash64("file_name")
-    if len({uri.rpartition("/")[2] for uri in uris}) < len(uris):
-        return hashed
-    number = F.regexp_extract("file_name", r"/(0|-?[1-9][0-9]*)\.zip\z", 1).try_cast("bigint")
-    return F.coalesce(number, hashed)
+def _archive_id(folder: str) -> Column:
+    below = F.substr("file_name", F.lit(len(folder.rstrip("/")) + 2))
+    number = F.regexp_extract(below, r"\A(0|-?[1-9][0-9]*)\.zip\z", 1).try_cast("bigint")
+    return F.coalesce(number, F.xxhash64(below))
 
 
 def _plain_path(uri: str) -> Column:
@@ -83,6 +85,10 @@ class UnpackedArchives:
         headers = self.chunks.where(F.col("member").isNull())
         return headers.select("archive_id", "file_name", "status")
 
+    def rejected(self) -> DataFrame:
+        """The archives that can't be loaded, with their status as the ``reason``."""
+        return self.statuses().where("status != 'ok'").withColumnRenamed("status", "reason")
+
     def lines(self) -> DataFrame:
         """The numbered lines of every rating or movie member of every intact archive."""
         return _split_lines(self.chunks)
@@ -113,8 +119,11 @@ def unpack(archives: DataFrame) -> UnpackedArchives:
     """Inflate the rows of `read_archives`, or a table of ``archive_id, file_name, zip_bytes``."""
     uri = F.col("uri") if "uri" in archives.columns else F.lit(None).cast("string")
     sources = archives.select("archive_id", "file_name", "zip_bytes", uri.alias("uri"))
-    chunks = sources.mapInArrow(unzip_batches, from_arrow_schema(CHUNK_SCHEMA))
-    return UnpackedArchives(materialize(chunks))
+    chunks = materialize(sources.mapInArrow(unzip_batches, from_arrow_schema(CHUNK_SCHEMA)))
+    if not (retracted := chunks.where("retracts_text").select("archive_id")).isEmpty():
+        headers, text = chunks.where("member IS NULL"), chunks.where("member IS NOT NULL")
+        chunks = headers.unionByName(lookup(text, retracted, "archive_id", "left_anti"))
+    return UnpackedArchives(chunks)
 
 
 def _is_usable(member_name: str) -> Column:

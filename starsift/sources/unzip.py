@@ -29,6 +29,7 @@ CHUNK_SCHEMA = pa.schema(
         "member": pa.string(),
         "first_line_no": pa.int64(),
         "text": pa.string(),
+        "retracts_text": pa.bool_(),
     }
 )
 
@@ -57,15 +58,25 @@ def unzip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _archive_rows(
     archive_id: int, file_name: str, zip_bytes: bytes | None, uri: str | None
 ) -> Iterator[dict]:
+    """An archive's chunks and then its final status, from inflating it once.
+
+    A checksum is known only at its member's end. Chunks are held back for as long as they are few;
+    if damage shows after some have gone out, the final row retracts them.
+    """
+    identity = {"archive_id": archive_id, "file_name": file_name}
+    held, has_sent = [], False
     with _open(zip_bytes, uri) as source:
-        archive = _intact_archive(source)
-        header = {"archive_id": archive_id, "file_name": file_name, "status": _status(archive)}
-        yield header
-        for member in archive.infolist() if archive else ():
-            if _base_name(member) in (RATINGS_MEMBER, MOVIES_MEMBER):
-                with archive.open(member) as stream:
-                    for chunk in _chunks(stream):
-                        yield {**header, "member": member.filename, **chunk}
+        try:
+            archive = zipfile.ZipFile(source)
+            header = {**identity, "status": _status(archive)}
+            for chunk in _member_chunks(archive):
+                held.append(header | chunk)
+                if len(held) == CHUNKS_PER_BATCH:
+                    yield from held
+                    held, has_sent = [], True
+        except _DAMAGE:
+            held, header = [], {**identity, "status": "unreadable", "retracts_text": has_sent}
+    yield from (*held, header)
 
 
 def _open(zip_bytes: bytes | None, uri: str | None) -> IO[bytes]:
@@ -76,23 +87,23 @@ def _open(zip_bytes: bytes | None, uri: str | None) -> IO[bytes]:
     return source if source.size() else io.BytesIO()
 
 
-def _intact_archive(source: IO[bytes]) -> zipfile.ZipFile | None:
-    """The archive if every member passes its checksum, which is known only at the member's end."""
-    try:
-        archive = zipfile.ZipFile(source)
-        readable = all(member.compress_type in _METHODS for member in archive.infolist())
-        return archive if readable and archive.testzip() is None else None
-    except _DAMAGE:
-        return None
+def _member_chunks(archive: zipfile.ZipFile) -> Iterator[dict]:
+    """The chunks of the rating and movie members. The others are read only for their checksums."""
+    for member in archive.infolist():
+        if member.compress_type not in _METHODS:
+            raise zipfile.BadZipFile(f"{member.filename} is neither stored nor deflated")
+        with archive.open(member) as stream:
+            if _base_name(member) in (RATINGS_MEMBER, MOVIES_MEMBER):
+                yield from ({"member": member.filename, **chunk} for chunk in _chunks(stream))
+            while stream.read(CHUNK_BYTES):
+                pass
 
 
 def _base_name(member: zipfile.ZipInfo) -> str:
     return member.filename.rpartition("/")[2]
 
 
-def _status(archive: zipfile.ZipFile | None) -> str:
-    if archive is None:
-        return "unreadable"
+def _status(archive: zipfile.ZipFile) -> str:
     names = Counter(map(_base_name, archive.infolist()))
     copies = (names[RATINGS_MEMBER], names[MOVIES_MEMBER])
     if min(copies) == 0:

@@ -1,6 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark is configured for."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -28,6 +28,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def input_files(table: DataFrame) -> DataFrame:
+    """The ``uri`` of each file in Spark's listing for a table. The list never enters Python."""
+    spark = table.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    uris = sequences.unsafeWrapArray(table._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears at once or not at all, also on object stores."""
     file_system, location = _resolve(spark, path)

@@ -1,5 +1,8 @@
 """All archives here are made up, the damaged ones deliberately."""
 
+import zipfile
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
 
@@ -56,6 +59,29 @@ def test_archives_of_the_same_name_stay_apart(spark, tmp_path):
     assert read_archives(spark, str(tmp_path)).select("archive_id").distinct().count() == 2
 
 
+def test_an_id_depends_on_its_own_file_alone(spark, tmp_path):
+    def ids(folder: Path) -> dict[str, int]:
+        rows = read_archives(spark, str(folder)).collect()
+        return {str(Path(row.file_name).relative_to(folder)): row.archive_id for row in rows}
+
+    files = dict.fromkeys(["1.zip", "2.zip", "drop-000001.zip"], odd_archives()[2])
+    write_files(tmp_path / "before", files)
+    write_files(tmp_path / "moved on", files | {"2.ZIP": b"x", "Empty.Zip": b""})
+    write_files(tmp_path / "moved on" / "sub", files)
+    before, after = ids(tmp_path / "before"), ids(tmp_path / "moved on")
+    assert before["2.zip"] == 2 and before.items() <= after.items()
+    assert len(after) == len(set(after.values())) == 8
+
+
+def test_damage_at_the_end_of_a_large_archive_retracts_its_lines(spark):
+    lines = ("x" * unzip.CHUNK_BYTES + "\n") * (unzip.CHUNKS_PER_BATCH + 9)
+    intact = zip_bytes({"movies.dat": "", "ratings.dat": f"{lines}last"}, zipfile.ZIP_STORED)
+    rows = [(1, "a.zip", intact.replace(b"last", b"lost")), (2, "b.zip", odd_archives()[2])]
+    archives = unpack(table(spark, rows, "rating_archives"))
+    assert_same_rows(archives.statuses(), [(1, "a.zip", "unreadable"), (2, "b.zip", "ok")])
+    assert_same_rows(archives.lines().select("archive_id"), [(2,)])
+
+
 def test_a_long_member_survives_being_cut_into_chunks(spark):
     lines = ["" if number % 7 == 0 else f"{number}::🎞 {'x' * 90}" for number in range(9000)]
     lines.insert(5000, "y" * 2 * unzip.CHUNK_BYTES)
