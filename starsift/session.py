@@ -9,15 +9,17 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# Streams remember every event id, which soon outgrows the heap.
+STATE_ON_DISK = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 # Results never depend on these settings; they only suit large inputs.
 LARGE_INPUT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 MAX_CONCURRENT_ACTIONS = 6
@@ -33,6 +35,13 @@ def build_session(app_name: str = "starsift") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=LARGE_INPUT_SETTINGS).getOrCreate()
 
 
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Apply those of some settings that the session leaves unset."""
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
