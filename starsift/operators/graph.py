@@ -1,16 +1,21 @@
 """The graph in which every rating links a user to a movie."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.statistics import sums
-from starsift.operators.joins import HotKeys, lookup, measured
-from starsift.operators.matrix import OPPOSITE
+from starsift.operators.joins import HotKeys, lookup
 from starsift.operators.stacking import stack
+from starsift.session import ship_with_tasks
 from starsift.storage.scratch import materialize, release
 
+ship_with_tasks(__name__)
+
 _SIDES = ("user_id", "movie_id")
 _SIZES = ("n_users", "n_movies", "n_ratings")
 
@@ -77,31 +82,56 @@ def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
 def dense_core(ratings: DataFrame, min_degree: int = 10) -> DataFrame:
     """The largest set of users and movies that each have `min_degree` partners within the set.
 
-    Members come as ``dimension, entity_id, degree``. Those with too few partners are peeled off,
-    all at once, for as long as that exposes new ones. Only the degrees are rewritten in between.
+    Members come as ``dimension, entity_id, degree``. Each pass tells the remaining pairs the
+    degrees of their ends. Every task then peels its share of the pairs for as long as that exposes
+    members with too few partners, and only the survivors are written for the next pass.
     """
+
+    def peel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if share := list(batches):
+            yield from _peel(pa.Table.from_batches(share), min_degree).to_batches()
+
     pairs = materialize(ratings.select(*_SIDES).distinct())
-    members = materialize(_count_per_node(dict.fromkeys(_SIDES, pairs), "degree"))
-    hot, is_weak = HotKeys(pairs), F.col("degree") < min_degree
-    while not (weak := measured(members.where(is_weak))).isEmpty():
-        broken = {}
+    while True:
+        members = materialize(stack("dimension", {side: _degrees(pairs, side) for side in _SIDES}))
+        if members.where(F.col("degree") < min_degree).isEmpty():
+            release(pairs)
+            return members
+        informed = pairs
         for side in _SIDES:
-            ids = weak.where(F.col("dimension") == side).select(F.col("entity_id").alias(side))
-            broken[OPPOSITE[side]] = lookup(pairs, ids, side, "left_semi", hot=hot)
-        remaining = materialize(
-            members.where(~is_weak)
-            .join(_count_per_node(broken, "lost"), ["dimension", "entity_id"], "left")
-            .selectExpr("dimension", "entity_id", "degree - coalesce(lost, 0) AS degree")
-        )
-        release(members, weak)
-        members = remaining
-    release(pairs)
-    return members
-
-
-def _count_per_node(pairs: dict[str, DataFrame], name: str) -> DataFrame:
-    counts = {
-        side: rows.groupBy(F.col(side).alias("entity_id")).agg(F.count("*").alias(name))
-        for side, rows in pairs.items()
-    }
-    return stack("dimension", counts)
+            counts = members.where(F.col("dimension") == side).drop("dimension").toDF(side, "n")
+            degrees, hot = counts.toDF(side, f"{side}_degree"), HotKeys(pairs, {side: counts})
+            informed = lookup(informed, degrees, side, hot=hot)
+        survivors = materialize(informed.mapInArrow(peel, pairs.schema))
+        release(pairs, members)
+        pairs = survivors
+
+
+def _degrees(pairs: DataFrame, side: str) -> DataFrame:
+    return pairs.groupBy(F.col(side).alias("entity_id")).agg(F.count("*").alias("degree"))
+
+
+def _peel(pairs: pa.Table, min_degree: int) -> pa.Table:
+    """A degree less the losses seen here is never below the true one, so no member goes wrongly."""
+    ends, degrees, incident, n_nodes = [], [], [], 0
+    for side in _SIDES:
+        _, first, node = np.unique(pairs[side].to_numpy(), return_index=True, return_inverse=True)
+        ends.append(n_nodes + node)
+        degrees.append(pairs[f"{side}_degree"].to_numpy()[first])
+        incident.append(np.argsort(node))
+        n_nodes += len(first)
+    ends, degrees, incident = np.stack(ends), np.concatenate(degrees), np.concatenate(incident)
+    counts = np.bincount(ends.ravel())
+    starts, is_alive = counts.cumsum() - counts, np.ones(len(pairs), bool)
+    weak = np.flatnonzero(degrees < min_degree)
+    while len(weak):
+        sizes = counts[weak]
+        shifts = np.repeat(starts[weak] - sizes.cumsum() + sizes, sizes)
+        lost = incident[shifts + np.arange(len(shifts))]
+        lost = np.unique(lost[is_alive[lost]])
+        is_alive[lost] = False
+        hit, losses = np.unique(ends[:, lost], return_counts=True)
+        was_strong = degrees[hit] >= min_degree
+        degrees[hit] -= losses
+        weak = hit[was_strong & (degrees[hit] < min_degree)]
+    return pairs.select(_SIDES).filter(is_alive)

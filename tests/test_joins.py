@@ -8,7 +8,9 @@ from starsift.operators.joins import (
     left_join_all,
     lookup,
     measured,
+    size_in_bytes,
 )
+from starsift.storage.scratch import materialize
 from tests.support import assert_same_rows, physical_plan, session_settings, table
 
 
@@ -67,3 +69,22 @@ def test_only_tables_within_the_limit_are_broadcast(spark, skewed, names):
         assert not fits_broadcast(few_keys)
         assert fits_broadcast(measured(few_keys))
         assert not fits_broadcast(measured(skewed))
+
+
+def test_a_catalogue_that_only_compresses_well_is_shuffled(spark):
+    def catalogue(lines: int):
+        columns = "if(id > 2000000, 7, id DIV 2000) AS key", "repeat('Same Title ', 5) AS name"
+        return materialize(spark.range(lines, numPartitions=2).selectExpr(*columns))
+
+    ratings = spark.range(5_000_000).selectExpr("if(id % 3 = 0, 7, id % 1000) AS key", "id")
+    huge = catalogue(3_000_000)
+    assert size_in_bytes(huge) < 100_000
+    plan = physical_plan(left_join_all(ratings, huge, ["key"]))
+    assert "Broadcast" not in plan and "_salt" in plan
+    assert "BroadcastHashJoin" in physical_plan(left_join_all(ratings, catalogue(1000), ["key"]))
+
+
+def test_exact_counts_give_the_hot_keys_of_a_scan(skewed):
+    counts = skewed.groupBy("key").agg(F.count("*").alias("n"))
+    scanned = HotKeys(skewed).salts(["key"])
+    assert HotKeys(skewed, {"key": counts}).salts(["key"]).keys() == scanned.keys()

@@ -34,11 +34,14 @@ def test_users_get_the_first_movies_they_have_not_rated(spark, head_length):
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize(("min_common", "tile_budget"), [(5, 10**6), (5, 600), (5, 60), (1, 500)])
-def test_cosines_match_comparing_every_two_movies(spark, min_common, tile_budget):
+@pytest.mark.parametrize(
+    ("min_common", "tile_budget", "rated_all"),
+    [(5, 10**6, 2), (5, 600, 2), (5, 60, 2), (1, 500, 2), (5, 30, 10)],
+)
+def test_cosines_match_comparing_every_two_movies(spark, min_common, tile_budget, rated_all):
     draw = np.random.default_rng(5)
     rated = draw.random((150, 25)) < 0.1
-    rated[:2], rated[2:5, :15], rated[:, :2] = True, True, True
+    rated[:rated_all], rated[2:5, :15], rated[:, :2] = True, True, True
     values = np.where(rated, draw.normal(size=rated.shape), 0)
     values[:, 3] = 0
 

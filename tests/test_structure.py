@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.operators import graph
 from starsift.operators.graph import connected_components, dense_core
 from starsift.operators.matrix import RatingMatrix
 from starsift.operators.singular_values import singular_spectrum
@@ -72,6 +73,20 @@ def test_peeling_goes_on_until_nothing_changes(spark):
     assert dense_core(table(spark, square, "ratings"), min_degree=3).isEmpty()
 
 
+def test_a_long_tail_goes_in_a_few_shrinking_passes(spark, monkeypatch):
+    square = [(user, movie, 3.0) for user in (0, 1) for movie in (0, 1)]
+    tail = [(link + 1, link + step, 3.0) for link in range(1, 500) for step in (0, 1)]
+    scanned, degrees = [], graph._degrees
+
+    def watched(pairs, side):
+        scanned.append(pairs.count())
+        return degrees(pairs, side)
+
+    monkeypatch.setattr(graph, "_degrees", watched)
+    assert dense_core(table(spark, square + tail, "ratings"), min_degree=2).count() == 4
+    assert scanned[::2] == [1002, 4]
+
+
 @pytest.mark.runs(structure.residual_singular_values, "odd_dir")
 def test_singular_values_of_odd_tables(result, odd_dir):
     cells = run_sql(PAIR_RESIDUALS, odd_dir).to_pandas()
