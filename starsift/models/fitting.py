@@ -146,8 +146,8 @@ def fit_bias_grid(
     """
     if not factors or tuple(factors[:2]) != ENTITIES[: len(factors)]:
         raise ValueError(f"factors must start with the movie and then the user, not {factors}")
-    hot = HotKeys(ratings)
     grid = _fit_movies(ratings, settings, movies)
+    hot = HotKeys(ratings, counts=grid.tables)
     if len(factors) > 1:
         grid = _fit_users(grid, ratings, hot)
     if len(factors) > 2:

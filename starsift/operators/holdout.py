@@ -30,8 +30,8 @@ DEFAULT_SEED = 1
 # The most distinct rows that one task should expect to rank.
 MAX_RANKED_ROWS = 1_000_000
 
-# Hashing is the costly part, so the hash's leading bits are computed once and stored as ``_key``.
-_KEY_BITS = 60
+# Hashing is the costly part, so the hash's first byte is computed once and stored as ``_key``.
+# Only the rows that tie with a stratum's last held row on that byte are hashed again.
 _FIRST_BITS = 8
 _FURTHER_BITS = 13
 
@@ -77,8 +77,8 @@ def draw_holdout(
         raise ValueError(f"the hold-out share must lie between 0 and 1, not {share}")
     identity = ("user_id", "movie_id", "ts")
     digest = F.md5(F.concat_ws("|", F.lit(seed), *identity))
-    key = F.conv(F.substring(digest, 1, _KEY_BITS // 4), 16, 10).cast("bigint")
-    keyed = materialize(ratings.withColumn("_key", key))
+    key = _prefix(digest, _FIRST_BITS).cast("int")
+    keyed = materialize(ratings.withColumn("_key", key), compact=True)
 
     histogram = _rows_per_rating_and_prefix(keyed)
     cuts = stratum_cuts({rating: counts.total() for rating, counts in histogram.items()})
@@ -93,7 +93,7 @@ def draw_holdout(
         strata[bisect_left(cuts, rating)] += counts
     order = {"_key": F.col("_key"), "_digest": digest, "rating": F.col("rating")}
     order |= {name: F.col(name) for name in ratings.columns if name not in identity}
-    last_rows = _last_held_rows(rows, _find_slivers(rows, strata, share), order)
+    last_rows = _last_held_rows(rows, _find_slivers(rows, strata, share, digest), order)
 
     flagged = _flag(rows, last_rows, order)
     in_front = F.col("_key") <= max(last["_key"] for last in last_rows)
@@ -116,13 +116,15 @@ def stratum_cuts(rows_per_rating: Mapping[float, int]) -> list[float]:
     return sorted({quartile(number) for number in (1, 2, 3, 4)} - {values[0]})
 
 
-def _prefix(bits: int) -> Column:
-    return F.shiftright("_key", _KEY_BITS - bits)
+def _prefix(digest: Column, bits: int) -> Column:
+    digits = math.ceil(bits / 4)
+    leading = F.conv(F.substring(digest, 1, digits), 16, 10).cast("bigint")
+    return F.shiftright(leading, 4 * digits - bits)
 
 
 def _rows_per_rating_and_prefix(keyed: DataFrame) -> dict[float, Counter]:
     """Ten ratings by 256 prefixes at most: all ratings off the scale are counted as one."""
-    counts = keyed.groupBy(F.when(is_on_scale(), F.col("rating")), _prefix(_FIRST_BITS)).count()
+    counts = keyed.groupBy(F.when(is_on_scale(), F.col("rating")), "_key").count()
     histogram = defaultdict(Counter)
     for rating, prefix, n in counts.collect():
         histogram[rating][prefix] = n
@@ -131,7 +133,9 @@ def _rows_per_rating_and_prefix(keyed: DataFrame) -> dict[float, Counter]:
     return histogram
 
 
-def _find_slivers(rows: DataFrame, strata: dict[int, Counter], share: float) -> dict[int, _Sliver]:
+def _find_slivers(
+    rows: DataFrame, strata: dict[int, Counter], share: float, digest: Column
+) -> dict[int, _Sliver]:
     """Each further pass makes the slivers 8,192 times thinner; a trillion rows take one."""
     bits, slivers = _FIRST_BITS, {}
     for stratum, counts in strata.items():
@@ -141,7 +145,7 @@ def _find_slivers(rows: DataFrame, strata: dict[int, Counter], share: float) ->
     while max(counts.total() for counts in strata.values()) > MAX_RANKED_ROWS * 2**bits:
         bits += _FURTHER_BITS
         finer = defaultdict(dict)
-        counts = rows.where(_within(slivers)).groupBy("stratum", _prefix(bits)).count()
+        counts = _within(rows, slivers, digest).groupBy("stratum", _prefix(digest, bits)).count()
         for stratum, prefix, n in counts.collect():
             finer[stratum][prefix] = n
         slivers = {no: sliver.narrow(bits, finer[no]) for no, sliver in slivers.items()}
@@ -152,9 +156,12 @@ def _per_stratum(values: Mapping[int, object]) -> Column:
     return F.coalesce(*(F.when(F.expr(f"stratum = {no}"), value) for no, value in values.items()))
 
 
-def _within(slivers: dict[int, _Sliver]) -> Column:
-    tests = {no: _prefix(sliver.bits) == sliver.prefix for no, sliver in slivers.items()}
-    return _per_stratum(tests)
+def _within(rows: DataFrame, slivers: dict[int, _Sliver], digest: Column) -> DataFrame:
+    def test(sliver: _Sliver) -> Column:
+        is_near = F.col("_key") == sliver.prefix >> (sliver.bits - _FIRST_BITS)
+        return is_near & (_prefix(digest, sliver.bits) == sliver.prefix)
+
+    return rows.where(_per_stratum({no: test(sliver) for no, sliver in slivers.items()}))
 
 
 def _last_held_rows(
@@ -164,7 +171,7 @@ def _last_held_rows(
     quota = _per_stratum({stratum: sliver.quota for stratum, sliver in slivers.items()})
     in_order = Window.partitionBy("stratum").orderBy(*map(F.asc_nulls_last, order))
     return (
-        rows.where(_within(slivers))
+        _within(rows, slivers, order["_digest"])
         .groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .withColumns(order)

@@ -11,6 +11,7 @@ from starsift.operators.features import movie_attributes
 from starsift.operators.joins import lookup
 from starsift.operators.ranking import top_k_lists
 from starsift.operators.stacking import stack
+from starsift.storage.scratch import materialize
 
 LIST_LENGTH = 10
 
@@ -24,12 +25,24 @@ def group_summary(ratings: DataFrame, key: str, movies: DataFrame | None = None)
     if movies is None or key in ratings.columns:
         groups = ratings.groupBy(key).agg(*moments())
     else:
-        per_movie = ratings.groupBy("movie_id").agg(*moments())
-        described = per_movie.join(movie_attributes(movies), "movie_id", "left")
-        groups = described.groupBy(key).agg(*sums(*MOMENTS))
+        groups = _movie_moments(ratings, movies).groupBy(key).agg(*sums(*MOMENTS))
     return groups.select(key, *summary_columns())
 
 
+def movie_summaries(ratings: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
+    """The `group_summary` by movie, release year and genres, from one pass over the ratings."""
+    per_movie = materialize(_movie_moments(ratings, movies))
+    groups = {"movie_id": per_movie}
+    for key in ("release_year", "genres"):
+        groups[key] = per_movie.groupBy(key).agg(*sums(*MOMENTS))
+    return {key: rows.select(key, *summary_columns()) for key, rows in groups.items()}
+
+
+def _movie_moments(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    per_movie = ratings.groupBy("movie_id").agg(*moments())
+    return per_movie.join(movie_attributes(movies), "movie_id", "left")
+
+
 def year_series(year_summary: DataFrame) -> DataFrame:
     """A summary by release year, numbered in time order. Four characters bound the years."""
     number = F.row_number().over(Window.orderBy(F.asc_nulls_last("release_year")))

@@ -48,8 +48,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return _new_folder(spark).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a scratch table and return that table."""
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
+    """Compute the rows once into a scratch table and return that table.
+
+    A `compact` table takes longer to encode, which pays for a whole copy of the ratings.
+    """
     spark = rows.sparkSession
     folder = _new_folder(spark)
     path = f"{folder.path}/rows"
@@ -57,6 +60,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     # Dictionaries pay off for repeated text, but only slow down ids and fitted values.
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
     options = {"parquet.enable.dictionary": has_text, "parquet.block.size": _ROW_GROUP_BYTES}
+    if compact:
+        options |= {"parquet.enable.dictionary": True, "compression": "zstd"}
     rows.write.options(**options).parquet(path)
     table = spark.read.schema(schema).parquet(path)
     _folder_of[table] = folder
