@@ -7,10 +7,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.jobs import analysis, catalogue, ingest, modelling, personalise
+from starsift.jobs import analysis, catalogue, history, ingest, modelling, personalise, promotion
 from starsift.jobs.prepare import load_split, prepare_split
 from starsift.jobs.profile import profile_training
-from starsift.jobs.report import publish_report
+from starsift.jobs.report import publish_archive_report, publish_report
 from starsift.models.bias import DEFAULT_LAM
 from starsift.models.factors import FactorSettings
 from starsift.models.fitting import fit_bias_model
@@ -56,6 +56,27 @@ def analyse(spark, archives, output, share=DEFAULT_SHARE, seed=DEFAULT_SEED) ->
     return analysis.analyse_archives(spark, archives, output, share, seed).orderBy("model_no")
 
 
+@command
+def analyse_text(
+    spark, rating_files, movie_files, output, share=DEFAULT_SHARE, seed=DEFAULT_SEED
+) -> Version:
+    """Split unzipped rating and movie files, and compare the models on the stored sets."""
+    return analysis.analyse_text_files(spark, rating_files, movie_files, output, share, seed)
+
+
+@command
+def report_archives(spark, archives, output) -> Version:
+    """Turn zipped exports into the data behind every table and chart of the analysis."""
+    return publish_archive_report(spark, archives, output)
+
+
+@command
+def merge_ratings(spark, data, rating_files, archives, output) -> Version:
+    """Add delivered ratings to a history, which the first run starts from the ratings table."""
+    history.start_history(read_ratings(spark, data), output)
+    return history.merge_deliveries(spark, rating_files, archives, output)
+
+
 @command
 def ingest_archives(spark, archives, output) -> Version:
     """Load zipped exports into one table of ratings with titles and genres."""
@@ -148,6 +169,13 @@ def refresh(spark, data, model) -> Version:
     return modelling.refresh_model(ratings, feed, model, read_movies(spark, data))
 
 
+@command
+def retrain(spark, data, model, output) -> Version:
+    """Retrain with the rating_feed table, and replace the stored model if that predicts better."""
+    ratings, feed = read_ratings(spark, data), read_table(spark, data, "rating_feed")
+    return promotion.retrain_and_promote(ratings, read_movies(spark, data), feed, model, output)
+
+
 @command
 def recommend(spark, data, output) -> Version:
     """List each user's ten unrated movies of highest predicted rating."""

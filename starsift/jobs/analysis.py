@@ -1,4 +1,4 @@
-"""The whole analysis, from zipped exports to the comparison of models, as one restartable job."""
+"""The whole analysis as one job, from zipped or unzipped exports to the comparison of models."""
 
 import logging
 from collections.abc import Callable
@@ -7,16 +7,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.jobs.ingest import load_archives
-from starsift.jobs.modelling import rank_models
-from starsift.jobs.prepare import prepare_split
+from starsift.jobs.ingest import load_archives, text_tables
+from starsift.jobs.modelling import comparison_tables, rank_models
+from starsift.jobs.prepare import prepare_split, verify_split
 from starsift.jobs.profile import profile_training
 from starsift.models.comparison import REGULARIZED
 from starsift.models.tuning import best_row
+from starsift.operators.features import FEATURE_COLUMNS, with_dates
 from starsift.operators.holdout import DEFAULT_SEED, DEFAULT_SHARE
+from starsift.operators.split import Split, split_ratings
 from starsift.session import concurrently
 from starsift.sources.archives import folder_fingerprint
-from starsift.storage.versions import Version, find_latest
+from starsift.storage.scratch import materialize, scratch_scope
+from starsift.storage.versions import Version, find_latest, publish
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +57,32 @@ def analyse_archives(
     return _outcome(split, results["models"])
 
 
+@scratch_scope()
+def analyse_text_files(
+    spark: SparkSession,
+    rating_folder: str,
+    movie_folder: str,
+    output: str,
+    share: float = DEFAULT_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> Version:
+    """Split a delivery of text files and compare the six models on the stored sets.
+
+    Publishes ``train`` and ``validation``, feature tables that keep ``ts``, together with
+    ``leaderboard``, ``sweep``, ``rejected_lines`` and ``repeated_movies``.
+    """
+    tables = text_tables(spark, rating_folder, movie_folder)
+    ratings = materialize(tables.pop("ratings"))
+    columns = list(dict.fromkeys(["user_id", "movie_id", "rating", "ts", *FEATURE_COLUMNS]))
+    split = split_ratings(ratings, share, seed).map(lambda rows: with_dates(rows).select(columns))
+    with publish(spark, output) as version:
+        stored = version.write_all(split.tables() | tables)
+        sets = Split(stored["train"], stored["validation"])
+        verify_split(ratings, sets)
+        version.write_all(comparison_tables(sets))
+    return version
+
+
 def _run_unless_done(
     spark: SparkSession, output: str, stage: str, source: str, job: Callable[[str], Version]
 ) -> Version:

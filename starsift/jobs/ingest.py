@@ -19,24 +19,44 @@ from starsift.storage.versions import Version, publish
 
 @scratch_scope()
 def load_archives(spark: SparkSession, archive_folder: str, output: str) -> Version:
-    """Join each archive's ratings to its own catalogue.
+    """Publish the `archive_tables` of a folder."""
+    tables = archive_tables(spark, archive_folder)
+    with publish(spark, output) as version:
+        version.write_all(tables)
+    return version
+
 
-    Publishes ``ratings``, ``rejected_archives`` and ``rejected_lines``.
+def archive_tables(spark: SparkSession, archive_folder: str) -> dict[str, DataFrame]:
+    """The ``ratings`` of all archives, each joined to its own archive's catalogue.
+
+    ``archives`` gives the file and status of every id. ``rejected_archives`` and ``rejected_lines``
+    hold what couldn't be loaded.
     """
     archives = unpack(read_archives(spark, archive_folder))
     rating_lines, movie_lines = archives.rating_lines(), archives.movie_lines()
     ratings = parse_ratings(rating_lines, keep=["archive_id"])
     movies = materialize(parse_movies(movie_lines, keep=["archive_id"]))
-    unusable = archives.statuses().where(F.col("status") != "ok")
-    with publish(spark, output) as version:
-        version.write_all(
-            {
-                "ratings": left_join_all(ratings, movies, ["archive_id", "movie_id"]),
-                "rejected_archives": unusable.withColumnRenamed("status", "reason"),
-                "rejected_lines": _rejected(rating_lines, movie_lines),
-            }
-        )
-    return version
+    return {
+        "ratings": left_join_all(ratings, movies, ["archive_id", "movie_id"]),
+        "archives": archives.statuses(),
+        "rejected_archives": archives.rejected(),
+        "rejected_lines": _rejected(rating_lines, movie_lines),
+    }
+
+
+def text_tables(spark: SparkSession, rating_folder: str, movie_folder: str) -> dict[str, DataFrame]:
+    """A text delivery's joined ``ratings``, its ``rejected_lines`` and its ``repeated_movies``."""
+    rating_lines, movie_lines = (
+        read_lines(spark, folder).drop("line_id") for folder in (rating_folder, movie_folder)
+    )
+    movies = materialize(parse_movies(movie_lines))
+    entries = with_release_year(movies)
+    listings = movies.groupBy("movie_id").agg(F.count("*").alias("n_lines"))
+    return {
+        "ratings": left_join_all(parse_ratings(rating_lines), entries, ["movie_id"]),
+        "rejected_lines": _rejected(rating_lines, movie_lines),
+        "repeated_movies": listings.where("n_lines > 1"),
+    }
 
 
 @scratch_scope()
@@ -48,20 +68,10 @@ def load_text_files(
     Publishes ``features`` and ``rejected_lines``, and two warnings: ``repeated_movies``, whose
     ratings the join has multiplied, and ``unlisted_movies``, whose ratings have no title.
     """
-    rating_lines, movie_lines = (
-        read_lines(spark, folder).drop("line_id") for folder in (rating_folder, movie_folder)
-    )
-    movies = materialize(parse_movies(movie_lines))
-    joined = left_join_all(parse_ratings(rating_lines), with_release_year(movies), ["movie_id"])
-    listings = movies.groupBy("movie_id").agg(F.count("*").alias("n_lines"))
+    tables = text_tables(spark, rating_folder, movie_folder)
+    tables["features"] = feature_table(tables.pop("ratings"))
     with publish(spark, output) as version:
-        stored = version.write_all(
-            {
-                "features": feature_table(joined),
-                "rejected_lines": _rejected(rating_lines, movie_lines),
-                "repeated_movies": listings.where("n_lines > 1"),
-            }
-        )
+        stored = version.write_all(tables)
         unlisted = stored["features"].where(F.isnull("title")).groupBy("movie_id")
         version.write("unlisted_movies", unlisted.agg(F.count("*").alias("n_ratings")))
     return version

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from starsift.functions.statistics import checksum, sums
 from starsift.jobs.checks import require
-from starsift.operators.features import with_release_year
 from starsift.operators.holdout import DEFAULT_SEED, DEFAULT_SHARE
 from starsift.operators.split import Split, split_ratings
 from starsift.session import concurrently
@@ -25,8 +24,7 @@ def prepare_split(
 
     Pass no `movies` if the ratings already have their title and genres.
     """
-    split = split_ratings(ratings, share, seed)
-    split = split.map(with_release_year) if movies is None else split.with_catalogue(movies)
+    split = split_ratings(ratings, share, seed).with_catalogue(movies)
     with publish(ratings.sparkSession, output) as version:
         verify_split(ratings, Split(**version.write_all(split.feature_tables().tables())))
     return version

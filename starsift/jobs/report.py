@@ -3,11 +3,12 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.statistics import checksum
 from starsift.jobs.checks import require
+from starsift.jobs.ingest import archive_tables
 from starsift.jobs.profile import summary_digests, summary_tables
 from starsift.models.comparison import compare_models
 from starsift.operators.describe import describe
@@ -22,10 +23,27 @@ from starsift.storage.versions import Version, publish
 @scratch_scope()
 def publish_report(ratings: DataFrame, movies: DataFrame, output: str) -> Version:
     """Publish the report's 18 tables, and a ``manifest`` once each is read back and checked."""
-    spark = ratings.sparkSession
-    split = split_ratings(ratings)
+    with publish(ratings.sparkSession, output) as version:
+        _write_report(version, split_ratings(ratings), movies)
+    return version
+
+
+@scratch_scope()
+def publish_archive_report(spark: SparkSession, archive_folder: str, output: str) -> Version:
+    """Publish the `archive_tables` of zipped exports together with the report on their ratings.
+
+    Each rating counts with the title and genres of its own archive.
+    """
+    tables = archive_tables(spark, archive_folder)
+    with publish(spark, output) as version:
+        ratings = version.write_all(tables)["ratings"].drop("archive_id")
+        _write_report(version, split_ratings(ratings).with_catalogue(None), None)
+    return version
+
+
+def _write_report(version: Version, split: Split, movies: DataFrame | None) -> None:
     sections = concurrently(
-        spark,
+        version.spark,
         {
             "models": partial(_model_section, split, movies),
             "profile": partial(_profile_section, split.train, movies),
@@ -33,39 +51,45 @@ def publish_report(ratings: DataFrame, movies: DataFrame, output: str) -> Versio
         },
     )
     computed = {name: table for section in sections.values() for name, table in section.items()}
-    with publish(spark, output) as version:
-        version.write("manifest", verified_manifest(computed, version.write_all(computed)))
-    return version
+    version.write("manifest", verified_manifest(computed, version.write_all(computed)))
 
 
 def verified_manifest(computed: dict[str, DataFrame], stored: dict[str, DataFrame]) -> DataFrame:
-    """``table_name, n_rows, total_n`` of the stored tables, which must equal their sources."""
+    """``table_name, n_rows, total_n, total_value`` of stored tables; they must equal the computed.
+
+    The totals add up a table's ``n`` and its main figure, and are null if it has none.
+    """
     expected, found = _fingerprints(computed), _fingerprints(stored)
     spark = found.sparkSession
     rows = concurrently(spark, {"expected": expected.toArrow, "found": found.toArrow})
-    intact = rows["expected"].to_pylist()
-    changed = [row["table_name"] for row in rows["found"].to_pylist() if row not in intact]
+    # A sum of doubles depends on the order of the rows; the checksum covers those values too.
+    intact, seen = (rows[name].drop_columns("total_value").to_pylist() for name in rows)
+    changed = [row["table_name"] for row in seen if row not in intact]
     require(not changed, f"stored tables differ from the computed ones: {changed}")
     return spark.createDataFrame(rows["found"].drop_columns("checksum")).coalesce(1)
 
 
 def _fingerprints(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per table, empty ones included: its row count, its sum of ``n`` and a checksum."""
+    """One row per table, empty ones included: its row count, its totals and a checksum."""
 
-    def as_text(table: DataFrame) -> DataFrame:
+    def as_text(name: str, table: DataFrame) -> DataFrame:
+        figures = ["fit"] if name == "loess_trend_release_year" else ["rmse", "mean_rating"]
         n = "n" if "n" in table.columns else "NULL"
-        return table.selectExpr("to_json(struct(*)) AS row", f"bigint({n}) AS n")
+        value = next((figure for figure in figures if figure in table.columns), "NULL")
+        columns = "to_json(struct(*)) AS row", f"bigint({n}) AS n", f"double({value}) AS value"
+        return table.selectExpr(*columns)
 
-    rows = stack("table_name", {name: as_text(table) for name, table in tables.items()})
+    rows = stack("table_name", {name: as_text(name, table) for name, table in tables.items()})
     names = one_row(rows.sparkSession, table_name=F.explode(F.lit(list(tables))))
+    totals = (F.sum(name).alias(f"total_{name}") for name in ("n", "value"))
     return (
         rows.unionByName(names, allowMissingColumns=True)
         .groupBy("table_name")
-        .agg(F.count("row").alias("n_rows"), F.sum("n").alias("total_n"), checksum("row"))
+        .agg(F.count("row").alias("n_rows"), *totals, checksum("row"))
     )
 
 
-def _data_section(split: Split, movies: DataFrame) -> dict[str, DataFrame]:
+def _data_section(split: Split, movies: DataFrame | None) -> dict[str, DataFrame]:
     features = split.with_catalogue(movies).feature_tables()
     return {
         "preview_splits": materialize(split.preview(movies)),
@@ -73,7 +97,7 @@ def _data_section(split: Split, movies: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _profile_section(train: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
+def _profile_section(train: DataFrame, movies: DataFrame | None) -> dict[str, DataFrame]:
     spark = train.sparkSession
     passes = summary_tables(train, movies)
     summaries = concurrently(spark, {name: partial(materialize, passes[name]) for name in passes})
@@ -91,6 +115,6 @@ def _build_and_store(build: Callable[[], DataFrame]) -> DataFrame:
     return materialize(build())
 
 
-def _model_section(split: Split, movies: DataFrame) -> dict[str, DataFrame]:
+def _model_section(split: Split, movies: DataFrame | None) -> dict[str, DataFrame]:
     comparison = compare_models(split, movies)
     return {"lambda_sweep": comparison.sweep(), "model_leaderboard": comparison.leaderboard()}

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.features import feature_table, with_catalogue
+from starsift.operators.features import feature_table, with_catalogue, with_release_year
 from starsift.operators.holdout import DEFAULT_SEED, DEFAULT_SHARE, Holdout, draw_holdout
 from starsift.operators.joins import HotKeys, lookup, measured
 from starsift.operators.ranking import top_k
@@ -33,8 +33,10 @@ class Split:
         """Both sets after the same transformation."""
         return Split(transform(self.train), transform(self.validation))
 
-    def with_catalogue(self, movies: DataFrame) -> "Split":
-        """Both sets with each rating's title, genres and release year."""
+    def with_catalogue(self, movies: DataFrame | None) -> "Split":
+        """Both sets with title, genres and release year; without `movies`, the rows' own."""
+        if movies is None:
+            return self.map(with_release_year)
         return self.map(lambda rows: with_catalogue(rows, movies))
 
     def feature_tables(self) -> "Split":
@@ -47,12 +49,12 @@ class Split:
         share = F.expr("n_validation / (n_train + n_validation)")
         return self.stacked().groupBy("rating").agg(*counts).withColumn("validation_share", share)
 
-    def preview(self, movies: DataFrame, n: int = 6) -> DataFrame:
-        """The features of each set's first `n` rows by user, movie, time and rating."""
-        order = ["user_id", "movie_id", F.asc_nulls_last("ts"), "rating"]
-        heads = {name: top_k(rows, order, n, "row_no") for name, rows in self.tables().items()}
-        rows = with_catalogue(stack("split", heads), movies)
-        return feature_table(rows, "split", "row_no")
+    def preview(self, movies: DataFrame | None, n: int = 6) -> DataFrame:
+        """The features of each set's first `n` rows by user, movie, time, rating and own texts."""
+        names = ["user_id", "movie_id", "ts", "rating", "title", "genres"]
+        order = [F.asc_nulls_last(name) for name in names if name in self.train.columns]
+        heads = self.map(lambda rows: top_k(rows, order, n, "row_no"))
+        return feature_table(heads.with_catalogue(movies).stacked(), "split", "row_no")
 
 
 def split_ratings(

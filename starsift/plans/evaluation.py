@@ -10,6 +10,7 @@ from starsift.models.bias import BiasModel
 from starsift.models.bootstrap import rmse_intervals
 from starsift.models.comparison import PREDICTION_COLUMNS, compare_models
 from starsift.models.fitting import fit_bias_model
+from starsift.models.point_in_time import predict_from_the_past
 from starsift.operators.split import Split, split_ratings
 from starsift.sources.tables import read_movies, read_ratings
 from starsift.storage.scratch import scratch_folder
@@ -75,5 +76,10 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_by_year(read_ratings(spark, data_dir))
 
 
+def point_in_time_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dated rating beside what the ratings before it would have predicted."""
+    return predict_from_the_past(read_ratings(spark, data_dir))
+
+
 def _split_and_movies(spark: SparkSession, data_dir: str) -> tuple[Split, DataFrame]:
     return split_ratings(read_ratings(spark, data_dir)), read_movies(spark, data_dir)

@@ -63,14 +63,9 @@ def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_group_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """How counts, means and spreads vary over users, movies, release years and genres."""
-    return describe_summaries(
-        {
-            "user_id": user_summary(spark, data_dir),
-            "movie_id": movie_summary(spark, data_dir),
-            "release_year": _by_attribute(spark, data_dir, "release_year"),
-            "genres": genre_summary(spark, data_dir),
-        }
-    )
+    ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
+    by_movie = summaries.movie_summaries(ratings, movies)
+    return describe_summaries({"user_id": user_summary(spark, data_dir), **by_movie})
 
 
 def activity_log_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +138,8 @@ def profile_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of the published report."""
     ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
-    return publish_report(ratings, movies, scratch_folder(spark)).read("manifest")
+    report = publish_report(ratings, movies, scratch_folder(spark))
+    return report.read("manifest").select("table_name", "n_rows", "total_n")
 
 
 def _by_attribute(spark: SparkSession, data_dir: str, key: str) -> DataFrame:

@@ -6,13 +6,19 @@ All deliveries here are made up, the damaged lines deliberately.
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.jobs import analysis
+from starsift.jobs import analysis, history, promotion
 from starsift.jobs.catalogue import load_movie_files, merge_delivery, store_catalogue
 from starsift.jobs.checks import CheckFailed
 from starsift.jobs.ingest import load_archives, load_text_files, quarantine_lines
-from starsift.jobs.modelling import load_model, rank_models, refresh_model, store_model
+from starsift.jobs.modelling import (
+    fit_joint_model,
+    load_model,
+    rank_models,
+    refresh_model,
+    store_model,
+)
 from starsift.jobs.prepare import verify_split
-from starsift.jobs.report import verified_manifest
+from starsift.jobs.report import publish_archive_report, verified_manifest
 from starsift.models.bias import ENTITIES
 from starsift.models.comparison import METHODS
 from starsift.models.fitting import fit_bias_model
@@ -123,7 +129,8 @@ def test_a_feed_counts_once_however_often_it_is_applied(spark, odd_dir, folder):
     assert_same_rows(again.parameter_table(), once.parameter_table())
 
 
-def test_analysis_resumes_after_a_stop(spark, tmp_path, folder, monkeypatch):
+def two_exports(tmp_path) -> tuple[str, list[tuple]]:
+    """A folder of two archives whose catalogues disagree, and their joined rows."""
     ratings, files, joined = samples.ratings_with_tastes(users=40, movies=30), {}, []
     for part, genres in enumerate(["Saga", "Chase"]):
         catalogue = {movie: (f"Film ({1990 + part + movie % 4})", genres) for movie in range(25)}
@@ -131,9 +138,87 @@ def test_analysis_resumes_after_a_stop(spark, tmp_path, folder, monkeypatch):
             "ratings.dat": "\n".join("::".join(map(str, row)) for row in ratings[part::2]),
             "movies.dat": "\n".join(f"{m}::{t}::{g}" for m, (t, g) in catalogue.items()),
         }
-        files[f"export-{part}.zip"] = zip_bytes(texts)
+        files[f"drop-00000{part}.zip"] = zip_bytes(texts)
         joined += [(*row, *catalogue.get(row[1], (None, None))) for row in ratings[part::2]]
-    archives = write_files(tmp_path / "in", files)
+    return write_files(tmp_path / "in", files), joined
+
+
+def test_archives_give_the_whole_report(spark, tmp_path, folder):
+    archives, joined = two_exports(tmp_path)
+    report = publish_archive_report(spark, write_files(tmp_path / "in", {"X.ZIP": "junk"}), folder)
+    listed = {row.file_name: row for row in report.read("archives").collect()}
+    assert listed.pop(f"{archives}/X.ZIP").status == "unreadable"
+    ids = {row.archive_id for row in report.read("ratings").collect()}
+    assert len(ids) == 2 and ids == {row.archive_id for row in listed.values()}
+
+    train, validation = brute_force.split(joined)
+    errors, _ = brute_force.leaderboard(train, validation)
+    by_genres = [[row[2] for row in train if row[5] == name] for name in ("Saga", "Chase", None)]
+    means = sum(sum(ratings) / len(ratings) for ratings in by_genres)
+    manifest = {name: figures for name, *figures in report.read("manifest").collect()}
+    assert len(manifest) == 18
+    assert manifest["model_leaderboard"] == [6, None, pytest.approx(sum(errors))]
+    assert manifest["genre_summary"] == [3, len(train), pytest.approx(means)]
+    assert manifest["preview_splits"] == [12, None, None]
+
+
+def test_a_text_delivery_is_split_and_modelled(spark, tmp_path, folder):
+    ratings = samples.ratings_with_tastes(users=40, movies=30)
+    movies = [(movie % 25, f"Film ({1990 + movie % 4})", "Saga") for movie in range(28)]
+    folders = [
+        write_files(tmp_path / name, {"a.dat": "\n".join("::".join(map(str, row)) for row in rows)})
+        for name, rows in {"ratings": [*ratings, ("junk",)], "movies": movies}.items()
+    ]
+    stored = analysis.analyse_text_files(spark, *folders, folder, share=0.2, seed=3)
+    joined = [
+        (*row, *entry)
+        for row in ratings
+        for entry in [movie[1:] for movie in movies if movie[0] == row[1]] or [(None, None)]
+    ]
+    sets = brute_force.split(joined, "0.2", seed=3)
+    for name, expected in zip(("train", "validation"), sets):
+        assert_same_rows([row[:6] for row in stored.read(name).collect()], expected)
+    errors = stored.read("leaderboard").select("model_no", "rmse")
+    assert_same_rows(errors, enumerate(brute_force.leaderboard(*sets)[0], 1))
+    assert stored.read("rejected_lines").count() == 1
+
+
+def test_delivered_ratings_enter_the_history_once(spark, tmp_path, folder):
+    stored = [(1, 10, 4.0, 100), (1, 10, 4.0, 100), (2, 12, 3.5, None)]
+    history.start_history(table(spark, stored, "ratings"), folder)
+    lines = " 01::10::4.0::100\n1::10::4.5::100\n7::7::1::\n7::7::1::x\n3::10::5::200\njunk"
+    text = write_files(tmp_path / "text", {"a.dat": lines})
+    files = {f"{number}.zip": data or b"" for number, data in samples.odd_archives().items()}
+    files["9.zip"] = zip_bytes({"ratings.dat": "9::9::2::9", "movies.dat": "9::A\n9::B"})
+    added = [(1, 10, 4.5, 100), (7, 7, 1.0, None), (3, 10, 5.0, 200)]
+    expected = [(*row, "stored") for row in stored] + [(*row, "text") for row in added]
+    expected.append((9, 9, 2.0, 9, "archive"))
+    for _ in range(2):
+        run = history.merge_deliveries(spark, text, write_files(tmp_path / "zips", files), folder)
+        assert_same_rows(history.read_history(spark, folder), expected)
+    rejected = ("rejected_archives", "rejected_archive_lines", "rejected_text_lines")
+    assert [run.read(name).count() for name in rejected] == [6, 2, 1]
+
+
+def test_an_unconverged_fit_is_not_published(spark, odd_dir, folder):
+    with pytest.raises(CheckFailed, match="didn't converge in 2"):
+        fit_joint_model(read_ratings(spark, odd_dir), folder, max_iterations=2)
+    assert find_latest(spark, folder) is None
+
+
+@pytest.mark.parametrize(("newest", "in_service"), [(5.0, 11), (1.0, 2)])
+def test_only_a_better_model_is_promoted(spark, tmp_path, folder, newest, in_service):
+    ratings, movies = table(spark, [(1, 1, 1.0, 0)] * 2, "ratings"), table(spark, [], "movies")
+    store_model(spark, fit_bias_model(ratings, movies=movies), folder)
+    events = [(n, 1, 1, 5.0 if n < 9 else newest, n, samples.RECEIVED) for n in range(10)]
+    feed = table(spark, events * 2, "rating_feed")
+    promotion.retrain_and_promote(ratings, movies, feed, folder, str(tmp_path / "runs"))
+    assert load_model(spark, folder).n == in_service
+    assert load_model(spark, str(tmp_path / "runs" / "candidates")).n == 11
+
+
+def test_analysis_resumes_after_a_stop(spark, tmp_path, folder, monkeypatch):
+    archives, joined = two_exports(tmp_path)
 
     def stop(*_):
         raise InterruptedError
@@ -188,6 +273,7 @@ def test_manifest_lists_empty_tables_and_notices_changed_values(spark):
     contents = ([], [(2, "")], [(2, None)])
     empty, blank, null = (table(spark, rows, "n bigint, text string") for rows in contents)
     tables = {"empty": empty, "blank": blank}
-    assert_same_rows(verified_manifest(tables, tables), [("empty", 0, None), ("blank", 1, 2)])
+    expected = [("empty", 0, None, None), ("blank", 1, 2, None)]
+    assert_same_rows(verified_manifest(tables, tables), expected)
     with pytest.raises(CheckFailed, match="blank"):
         verified_manifest(tables, {"empty": empty, "blank": null})
