@@ -35,6 +35,17 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return rows.where(F.col("doc_id").isNotNull())
 
 
+def join_by_document(
+    texts: DataFrame, findings: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join texts to a narrow table about some of them.
+
+    Such a table grows with the corpus, so it isn't broadcast at any size. Each task hashes its part
+    of it, which spares sorting the texts.
+    """
+    return texts.join(findings.hint("shuffle_hash"), on, how)
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each action in the block as soon as it ends.

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import text_slices
-from starsift.llm.corpus import identified_texts, store
+from starsift.llm.corpus import identified_texts, join_by_document, store
 from starsift.llm.linking import Tiling
 from starsift.llm.minhash import (
     SIGNED,
@@ -19,7 +19,7 @@ from starsift.llm.minhash import (
     first_of_groups,
     verified_components,
 )
-from starsift.operators.joins import HotKeys, lookup
+from starsift.operators.joins import lookup
 from starsift.session import ship_with_tasks
 from starsift.storage.scratch import release
 
@@ -91,7 +91,7 @@ def drop_near_copies(
     )
     version = F.xxhash64(F.coalesce("text", F.lit("")))
     rows = docs.select("doc_id", version.alias("version"), F.struct("*").alias("row"))
-    staying = lookup(rows, contested, ["doc_id", "version"], "left_anti").select("row")
+    staying = join_by_document(rows, contested, ["doc_id", "version"], "left_anti").select("row")
     if not (repeated := contested.where("kept")).isEmpty():
         copy = F.row_number().over(Window.partitionBy("doc_id", "version").orderBy("doc_id"))
         copies = lookup(rows, repeated, ["doc_id", "version"], "left_semi").withColumn("copy", copy)
@@ -106,8 +106,7 @@ def _label(docs: DataFrame, banding: Banding, tiling: Tiling) -> DataFrame:
     sets = distinct_sets(signed.where("n_shingles > 0"), first=F.struct(*place))
     clusters = candidate_clusters(sets, banding, tiling)
     wanted = store(sets.join(clusters, "node").select("first.*", "node", "component"))
-    candidates = lookup(texts, wanted, place, "inner", hot=HotKeys(signed))
-    components = verified_components(candidates, banding, tiling)
+    components = verified_components(join_by_document(texts, wanted, place), banding, tiling)
     leaders = store(first_of_groups(sets, components))
     release(sets, clusters, wanted, components)
     return lookup(signed.drop("signature"), leaders, "fingerprint").select(
