@@ -11,11 +11,16 @@ from starsift.llm.corpus import read_corpus_table, store
 from starsift.llm.exact_dedup import drop_exact_copies
 from starsift.llm.near_dedup import drop_near_copies
 from starsift.llm.queries import cyclic_mix, packed_pieces, quality_model
+from starsift.session import set_defaults
 from starsift.storage.scratch import release
 
+# All stages share the executors' Python workers and buffers, which stay as large as they ever were.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on their labels rejects, if there are labels."""
+    set_defaults(spark, _SMALL_BATCHES)
     return quality_model(spark, docs, sf_dir).keep_good(docs)
 
 
@@ -26,6 +31,7 @@ def dedup_exact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def dedup_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies. Texts without words have no copies."""
+    set_defaults(spark, _SMALL_BATCHES)
     return drop_near_copies(docs)
 
 
@@ -36,6 +42,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens, those of repeats and empty texts too, in training sequences."""
+    set_defaults(spark, _SMALL_BATCHES)
     return packed_pieces(docs)
 
 
