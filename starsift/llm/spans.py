@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import from_bytes, offsets_of, spread, text_slices, to_bytes
+from starsift.llm.corpus import join_by_document
 from starsift.llm.words import Words
 from starsift.session import ship_with_tasks
 
@@ -48,7 +49,7 @@ def excerpts(texts: DataFrame, spans: DataFrame) -> DataFrame:
     per_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("spans"))
     types = dict(spans.dtypes)
     schema = ", ".join(f"{name} {types[name]}" for name in ["doc_id", *fields])
-    return texts.join(per_document, "doc_id").mapInArrow(cut, f"{schema}, text binary")
+    return join_by_document(texts, per_document, "doc_id").mapInArrow(cut, f"{schema}, text binary")
 
 
 def remove_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
@@ -70,10 +71,10 @@ def remove_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
                 }
             )
 
-    listed = F.sort_array(F.collect_list(F.struct("start", "end")))
+    listed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
     kind = "array<struct<start: bigint, end: bigint>>"
     return (
-        texts.join(spans.groupBy("doc_id").agg(listed.alias("spans")), "doc_id", "left")
+        join_by_document(texts, spans.groupBy("doc_id").agg(listed), "doc_id", "left")
         .withColumn("spans", F.coalesce("spans", F.array()).cast(kind))
         .mapInArrow(cut, f"doc_id bigint, text binary, removed_words bigint, removed_spans {kind}")
         .withColumn("text", F.col("text").cast("string"))
