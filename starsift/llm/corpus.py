@@ -38,6 +38,11 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return rows.where(F.col("doc_id").isNotNull())
 
 
+def repeats_ids(docs: DataFrame) -> bool:
+    """Whether two rows share a ``doc_id``. Asking spares the usual corpus a shuffle of texts."""
+    return not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+
+
 def join_by_document(
     texts: DataFrame, findings: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:

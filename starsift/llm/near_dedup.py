@@ -5,11 +5,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import text_slices
-from starsift.llm.corpus import identified_texts, join_by_document, store
+from starsift.llm.corpus import identified_texts, join_by_document, repeats_ids, store
 from starsift.llm.linking import Tiling
 from starsift.llm.minhash import (
     SIGNED,
@@ -25,6 +25,9 @@ from starsift.storage.scratch import release
 
 ship_with_tasks(__name__)
 
+# The version, a hash of the text, tells apart the rows that share an id.
+_PLACE = ["doc_id", "version"]
+
 
 @dataclass(frozen=True)
 class TensoredBanding(Banding):
@@ -83,37 +86,36 @@ def drop_near_copies(
 
     Of rows that are equal in id and text, only one stays. Rows without an id all stay.
     """
-    contested = store(
-        _label(docs, banding, tiling)
-        .groupBy("doc_id", "version")
-        .agg(F.count("*").alias("n"), F.expr("min(component_id) = doc_id AS kept"))
-        .where("n > 1 OR NOT kept")
-    )
+    copies = _label(docs, banding, tiling).where("doc_id != component_id")
+    dropped = store(copies.select(_PLACE).distinct())
     version = F.xxhash64(F.coalesce("text", F.lit("")))
     rows = docs.select("doc_id", version.alias("version"), F.struct("*").alias("row"))
-    staying = join_by_document(rows, contested, ["doc_id", "version"], "left_anti").select("row")
-    if not (repeated := contested.where("kept")).isEmpty():
-        copy = F.row_number().over(Window.partitionBy("doc_id", "version").orderBy("doc_id"))
-        copies = lookup(rows, repeated, ["doc_id", "version"], "left_semi").withColumn("copy", copy)
-        staying = staying.union(copies.where("copy = 1").select("row"))
-    return staying.select("row.*")
+    identified = _once_each(rows.where("doc_id IS NOT NULL"))
+    staying = join_by_document(identified, dropped, _PLACE, "left_anti")
+    return staying.union(rows.where("doc_id IS NULL")).select("row.*")
 
 
 def _label(docs: DataFrame, banding: Banding, tiling: Tiling) -> DataFrame:
-    """``doc_id, version, n_shingles, component_id``; the version tells an id's texts apart."""
+    """``doc_id, version, n_shingles, component_id`` for every row with an id."""
     texts = identified_texts(docs).withColumn("version", F.xxhash64("text"))
-    signed, place = store(_sign(texts, banding)), ["doc_id", "version"]
-    sets = distinct_sets(signed.where("n_shingles > 0"), first=F.struct(*place))
+    signed = store(_sign(texts, banding))
+    sets = distinct_sets(signed.where("n_shingles > 0"), first=F.struct(*_PLACE))
     clusters = candidate_clusters(sets, banding, tiling)
     wanted = store(sets.join(clusters, "node").select("first.*", "node", "component"))
-    components = verified_components(join_by_document(texts, wanted, place), banding, tiling)
+    candidates = join_by_document(_once_each(texts), wanted, _PLACE)
+    components = verified_components(candidates, banding, tiling)
     leaders = store(first_of_groups(sets, components))
     release(sets, clusters, wanted, components)
     return lookup(signed.drop("signature"), leaders, "fingerprint").select(
-        *place, "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id")
+        *_PLACE, "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id")
     )
 
 
+def _once_each(rows: DataFrame) -> DataFrame:
+    """Each task combines its repeats of a row, which a join would send to one task all together."""
+    return rows.dropDuplicates(_PLACE) if repeats_ids(rows) else rows
+
+
 def _sign(texts: DataFrame, banding: Banding) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import text_slices
-from starsift.llm.corpus import identified_texts, store
+from starsift.llm.corpus import identified_texts, repeats_ids, store
 from starsift.llm.linking import Tiling
 from starsift.llm.minhash import (
     SIGNED,
@@ -54,17 +54,12 @@ def remove_repeats(
     """
     if min_words < 1:
         raise ValueError(f"a repeat needs at least one word, not {min_words}")
-    texts = _one_text_per_id(identified_texts(docs))
+    texts = identified_texts(docs)
+    if repeats_ids(texts):
+        texts = store(texts.groupBy("doc_id").agg(F.max("text").alias("text")))
     return remove_spans(texts, _repeated_spans(texts, min_words, banding, tiling))
 
 
-def _one_text_per_id(texts: DataFrame) -> DataFrame:
-    """Looking at the ids first spares the usual corpus a shuffle of its texts."""
-    if texts.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return texts
-    return store(texts.groupBy("doc_id").agg(F.max("text").alias("text")))
-
-
 def _repeated_spans(
     texts: DataFrame, min_words: int, banding: Banding, tiling: Tiling
 ) -> DataFrame:

@@ -3,9 +3,9 @@ import random
 import numpy as np
 import pytest
 
-from starsift.llm import queries
+from starsift.llm import near_dedup, queries
 from starsift.llm.linking import Tiling
-from starsift.llm.minhash import Banding, min_hashes
+from starsift.llm.minhash import Banding, min_hashes, verified_components
 from starsift.llm.near_dedup import (
     DOCUMENT_BANDING,
     TensoredBanding,
@@ -58,6 +58,21 @@ def test_dropping_handles_repeated_rows_and_missing_ids(spark):
     assert_same_rows(result, [row + CLASHING for row in kept])
 
 
+def test_a_much_repeated_row_is_compared_only_once(spark, monkeypatch):
+    compared = []
+
+    def verify(candidates, *settings):
+        compared.append(candidates.count())
+        return verified_components(candidates, *settings)
+
+    monkeypatch.setattr(near_dedup, "verified_components", verify)
+    text = " ".join(made_up_words(random.Random(1), 60))
+    docs = documents(spark, [(1, text)] * 3000 + [(2, f"{text} more")] * 2 + [(None, text)] * 2)
+    kept = drop_near_copies(docs).select("doc_id", "text")
+    assert_same_rows(kept, [(1, text), (None, text), (None, text)])
+    assert compared == [2]
+
+
 def test_empty_table(spark):
     groups = near_copy_groups(documents(spark, []))
     assert (groups.columns, groups.count()) == (["doc_id", "n_shingles", "component_id", "kept"], 0)
