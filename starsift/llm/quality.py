@@ -94,7 +94,7 @@ def train_quality_model(
         .orderBy(F.xxhash64("doc_id"))
         .limit(training.max_examples)
     )
-    examples = store(texts.join(F.broadcast(chosen), "doc_id"))
+    examples = store(texts.join(F.broadcast(chosen), "doc_id").distinct())
     n, size = examples.agg(F.count("*"), F.sum(F.length("text"))).first()
     shards = math.ceil(max(1, n / training.shard_examples, (size or 0) / _SHARD_BYTES))
 
@@ -104,7 +104,6 @@ def train_quality_model(
 
     learned = (
         examples.withColumn("draw", F.xxhash64("doc_id", "text"))
-        .distinct()
         .withColumn("shard", F.pmod("draw", F.lit(shards)))
         .groupBy("shard")
         .applyInArrow(learn, "feature bigint, weight double")
