@@ -12,7 +12,7 @@ The points are rounded to a lattice with one point per block, so that the totals
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.corpus import store
@@ -103,11 +103,8 @@ def mix_sources(
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
-    """Water filling: sources fill up in the order of their size per weight.
-
-    Each count of full sources implies a target per weight for the rest, and the highest is right.
-    """
-    sources = (
+    """``source, source_size, target``, where all targets below their cap go by weight."""
+    sources = store(
         sizes.select("source", "size")
         .unionByName(weights.select("source", "weight"), allowMissingColumns=True)
         .groupBy("source")
@@ -116,26 +113,34 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int
             F.greatest(F.sum("weight"), F.lit(0.0)).alias("weight"),
         )
     )
-    cap, everyone = max_epochs * F.col("source_size"), Window.partitionBy()
-    filling = Window.orderBy(F.try_divide(cap, "weight").asc_nulls_last(), "source")
-    budget = share * F.sum("source_size").over(everyone) - (F.sum(cap).over(filling) - cap)
-    from_last = Window.orderBy(F.try_divide(cap, "weight").desc_nulls_first(), F.desc("source"))
-    levels = sources.withColumn("level", F.try_divide(budget, F.sum("weight").over(from_last)))
-    level = F.coalesce(F.max("level").over(everyone), F.lit(0.0))
-    return levels.select(
-        "source", "source_size", F.least(cap, level * F.col("weight")).alias("target")
-    )
+    cap = max_epochs * F.col("source_size")
+    target = F.least(cap, _words_per_weight(sources, cap, share) * F.col("weight"))
+    return sources.select("source", "source_size", target.alias("target"))
+
+
+def _words_per_weight(sources: DataFrame, cap: Column, share: float) -> float:
+    """Water filling: share out what the full sources leave, until that fills no further one.
+
+    Each step is one aggregate, so sources may be as many as there are web hosts. It is also a step
+    of Newton's method, so few are needed.
+    """
+    level = 0.0
+    while True:
+        is_full = cap <= level * F.col("weight")
+        left = share * F.sum("source_size") - F.sum(F.when(is_full, cap).otherwise(0))
+        open_weight = F.sum(F.when(~is_full, F.col("weight")))
+        raised = sources.agg(F.try_divide(left, open_weight)).first()[0]
+        if raised is None or raised <= level:
+            return level
+        level = raised
 
 
 def _allot_blocks(targets: DataFrame, block_words: int) -> DataFrame:
-    """Number the sources as ``stream``, and give each a range of points, one for each block."""
-    in_order = Window.orderBy("source")
-    return (
-        targets.withColumn("quota", F.round("target").cast("bigint"))
-        .withColumn("blocks", F.expr(f"(quota + {block_words - 1}) DIV {block_words}"))
-        .withColumn("stream", F.row_number().over(in_order))
-        .withColumn("first_point", F.sum("blocks").over(in_order) - F.col("blocks"))
-    )
+    """Give each source a range of points, one for each block. The first names its ``stream``."""
+    blocks = F.expr(f"(quota + {block_words - 1}) DIV {block_words}")
+    sized = targets.withColumn("quota", F.round("target").cast("bigint"))
+    placed = with_position(sized.withColumn("blocks", blocks), [], ["source"], weight="blocks")
+    return placed.select(*sized.columns, "blocks", F.col("before").alias("stream"))
 
 
 def _cut_streams(sizes: DataFrame, sources: DataFrame, block_words: int, seed: int) -> DataFrame:
@@ -175,12 +180,10 @@ def _schedule(sources: DataFrame) -> DataFrame:
     def cell(point: str) -> Column:
         return F.expr(f"({point}) DIV {_POINTS_PER_CELL}")
 
-    cells = F.sequence(cell("first_point"), cell("first_point + blocks - 1"))
-    ranges = sources.where("blocks > 0").select(
-        "stream", "first_point", "blocks", F.explode(cells).alias("cell")
-    )
+    cells = F.sequence(cell("stream"), cell("stream + blocks - 1"))
+    ranges = sources.where("blocks > 0").select("stream", "blocks", F.explode(cells).alias("cell"))
     drawn = lookup(slots.withColumn("cell", cell("point")), ranges, "cell", "inner").where(
-        "point BETWEEN first_point AND first_point + blocks - 1"
+        "point BETWEEN stream AND stream + blocks - 1"
     )
     ranked = with_position(drawn.select("stream", "slot"), ["stream"], ["slot"])
     return ranked.select("slot", "stream", F.col("before").alias("block"))

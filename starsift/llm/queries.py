@@ -6,7 +6,7 @@ folder that the environment variable ``TOKENIZER_DIR`` names.
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.corpus import read_corpus_table
@@ -20,6 +20,7 @@ from starsift.llm.substring_dedup import remove_repeats
 from starsift.llm.token_files import read_token_files, write_token_files
 from starsift.llm.url_filter import ALLOW, BLOCK, judge_urls
 from starsift.llm.warc import scan_warc, write_warc
+from starsift.operators.ranking import with_position
 from starsift.storage.scratch import scratch_folder
 
 URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
@@ -102,8 +103,8 @@ def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Qualit
 def cyclic_mix(docs: DataFrame) -> Mix:
     """The mix in which sources weigh 1, 2, 3, 1, ... in the order of their names, null last."""
     sizes = document_sizes(docs)
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return mix_sources(sizes, sizes.select("source").distinct().withColumn("weight", turn % 3 + 1))
+    sources = with_position(sizes.select("source").distinct(), [], [F.asc_nulls_last("source")])
+    return mix_sources(sizes, sources.selectExpr("source", "before % 3 + 1 AS weight"))
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:

@@ -62,6 +62,14 @@ def test_targets_are_capped_reshared_and_met_on_any_partitioning(spark):
         assert_same_rows(queries.cyclic_mix(table(spark, rows[::-1], SOURCED)).usage(), usage)
 
 
+def test_thousands_of_sources_over_many_partitions(spark, uncoalesced):
+    rng = random.Random(5)
+    rows = [(i, "w " * int(rng.paretovariate(0.9)), f"host {i}") for i in range(3000)]
+    usage = queries.cyclic_mix(table(spark, rows, SOURCED)).usage().collect()
+    assert 500 < sum(row.target == 3 * row.size for row in usage) < 2900
+    assert_meets_targets(usage, {row[0]: row[1] for row in rows})
+
+
 def test_query_on_the_provided_corpus(spark, small_dir, small_texts):
     assert_meets_targets(queries.source_mix(spark, small_dir).collect(), dict(small_texts))
 
