@@ -73,6 +73,18 @@ class Cascade:
 
     levels: Sequence[BloomFilter]
 
+    @staticmethod
+    def parts_for(n_listed: int, universe_size: int, max_bytes: int) -> int:
+        """Into how many parts to hash the keys so that each part's cascade fits `max_bytes`.
+
+        The later levels together hold about 1.3 keys per listed one. Half the room is left spare.
+        """
+        if not n_listed:
+            return 1
+        words = BloomFilter.words_for(n_listed, _first_error_rate(n_listed, universe_size))
+        words += BloomFilter.words_for(2 * n_listed, _LATER_ERROR_RATE)
+        return math.ceil(2 * 8 * words / max_bytes)
+
     @classmethod
     def build(
         cls,
@@ -98,7 +110,7 @@ class Cascade:
 
         if not (n_listed := listed.count()):
             return cls(levels)
-        passes = add_level(listed, n_listed, n_listed / max(universe_size, 2 * n_listed))
+        passes = add_level(listed, n_listed, _first_error_rate(n_listed, universe_size))
         passing = store(
             universe.where(passes)
             .select("key", F.lit(False).alias("is_listed"))
@@ -119,3 +131,7 @@ class Cascade:
         for level in reversed(self.levels):
             answer = level.might_contain(key) & ~answer
         return answer
+
+
+def _first_error_rate(n_listed: int, universe_size: int) -> float:
+    return n_listed / max(universe_size, 2 * n_listed)

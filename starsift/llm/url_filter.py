@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.bloom import MAX_CASCADE_BYTES, Cascade
+from starsift.llm.corpus import store
+from starsift.storage.scratch import release
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -35,6 +37,9 @@ def judge_urls(
     Rules without a host or with another verdict are ignored. Repeated rows get equal results, and
     columns of `pages` that bear one of the four new names are replaced. The pages are read twice,
     so they must not change in between.
+
+    A cascade goes to every task and stays within `max_bytes`. A list too long for that is hashed
+    into parts, each with its own cascade and its own pass over the pages.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default must be {ALLOW} or {BLOCK}, not {default}")
@@ -42,16 +47,25 @@ def judge_urls(
     usable = usable.withColumns(url_parts(F.concat(F.lit("://"), "rule"))).where("host != ''")
     shapes = usable.select(F.size(F.split("host", r"\.")), F.length("path")).distinct().collect()
 
-    pages = pages.withColumns(url_parts(F.col("url")))
-    keys = _possible_keys(shapes)
-    cascade = Cascade.build(
-        usable.select(_key(F.col("verdict"), F.col("host"), F.col("path")).alias("key")),
-        pages.select(F.explode(keys).alias("key")),
-        2 * len(shapes) * pages.count(),
-        max_bytes,
-    )
-    best = F.array_max(F.transform(F.filter(keys, lambda key: cascade.contains(key)), _ranked))
-    return pages.withColumn("rule", best).withColumns(
+    listed = usable.select(_key(F.col("verdict"), F.col("host"), F.col("path")).alias("key"))
+    universe_size = 2 * len(shapes) * pages.count()
+    parts = Cascade.parts_for(listed.count(), universe_size, max_bytes)
+
+    def apply_part(rows: DataFrame, part: int) -> DataFrame:
+        def is_in_part(key: Column) -> Column:
+            return F.pmod(F.hash(key), parts) == part
+
+        keys = F.filter(_possible_keys(shapes), is_in_part)
+        own, universe = listed.where(is_in_part(F.col("key"))), rows.select(F.explode(keys))
+        cascade = Cascade.build(own, universe.toDF("key"), universe_size // parts, max_bytes)
+        fitting = F.transform(F.filter(keys, lambda key: cascade.contains(key)), _ranked)
+        return rows.withColumn("rule", F.greatest("rule", F.array_max(fitting)))
+
+    rows = pages.withColumns(url_parts(F.col("url")) | {"rule": F.lit(None)})
+    for part in range(1, parts):
+        earlier, rows = rows, store(apply_part(rows, part))
+        release(earlier)
+    return apply_part(rows, 0).withColumns(
         {"rule": F.col("rule.rule"), "verdict": F.coalesce("rule.verdict", F.lit(default))}
     )
 

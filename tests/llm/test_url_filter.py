@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.llm.bloom import Cascade
+from starsift.llm.bloom import MAX_CASCADE_BYTES, Cascade
 from starsift.llm.queries import URL_RULES
 from starsift.llm.url_filter import judge_urls
 from tests.llm.support import documents
@@ -40,7 +40,8 @@ def test_hand_worked_urls(spark):
     assert_same_rows(judged.select(*JUDGED), expected)
 
 
-def test_many_rules_give_what_trying_each_would(spark):
+@pytest.mark.parametrize("max_bytes", [MAX_CASCADE_BYTES, 300], ids=["whole", "in parts"])
+def test_many_rules_give_what_trying_each_would(spark, max_bytes):
     rng = random.Random(2)
 
     def address() -> tuple[str, str]:
@@ -60,7 +61,7 @@ def test_many_rules_give_what_trying_each_would(spark):
     unusable = [(None, "allow"), ("/x", "allow"), ("a", None), ("b", "perhaps")]
     listed = table(spark, [(h + p, verdict) for h, p, verdict in rules] + unusable, RULES)
     pages = table(spark, [row[:1] for row in expected], "url string")
-    assert_same_rows(judge_urls(pages, listed, default="block"), expected)
+    assert_same_rows(judge_urls(pages, listed, default="block", max_bytes=max_bytes), expected)
 
 
 def test_later_levels_undo_the_mistakes_of_the_first(spark):
