@@ -8,9 +8,9 @@ from statistics import fmean, stdev
 import numpy as np
 import pytest
 
-from starsift.plans import effects, evaluation, live, profiling, recommending, splitting
+from starsift.plans import effects, evaluation, live, loading, profiling, recommending, splitting
 from tests import brute_force
-from tests.samples import odd_tables
+from tests.samples import movies_with_tastes, odd_tables, ratings_with_tastes
 from tests.support import assert_same_rows
 
 TABLES = odd_tables()
@@ -23,6 +23,12 @@ EVENTS = {
     for event, *row, _ in sorted(TABLES["rating_feed"], key=lambda row: row[0])
     if None not in row and 2 * row[RATING] in range(1, 11)
 }
+FACTORS = {
+    "movie_id": lambda row: row[MOVIE],
+    "user_id": lambda row: row[USER],
+    "release_year": lambda row: year_of(row[TITLE]),
+    "genres": lambda row: row[GENRES],
+}
 
 
 def on_odd_tables(query):
@@ -77,6 +83,17 @@ def two_effects(rows, movie_lam: float = 5, user_lam: float = 5) -> tuple[float,
     return mean, movies, users
 
 
+def four_effects(rows, lam: float = 5) -> tuple[float, dict[str, dict]]:
+    mean, fitted = fmean(row[RATING] for row in rows), {}
+
+    def remainder(row: tuple) -> float:
+        return row[RATING] - mean - sum(own[FACTORS[name](row)] for name, own in fitted.items())
+
+    for name, key in FACTORS.items():
+        fitted[name] = shrunk(rows, key, remainder, lam)
+    return mean, fitted
+
+
 def errors_of(train, rows, lam: float = 5) -> np.ndarray:
     """Prediction less rating under the full model."""
     train, rows = (
@@ -95,6 +112,40 @@ def root_mean_square(errors) -> float | None:
     return math.sqrt(fmean(np.square(errors))) if len(errors) else None
 
 
+@on_odd_tables(loading.audit_rating_tables)
+def test_audit_rating_tables(result):
+    years = [(month_of(row[TS])[0], year_of(row[TITLE])) for row in ROWS]
+    of_ratings = {
+        "repeated_row": len(ROWS) - len(set(ROWS)),
+        "repeated_pair": len(ROWS) - len({row[:2] for row in ROWS}),
+        "missing_ts": sum(row[TS] is None for row in ROWS),
+        "unlisted_movie": sum(row[MOVIE] not in CATALOGUE for row in ROWS),
+        "rated_before_release": sum(None not in pair and pair[0] < pair[1] for pair in years),
+    }
+    of_movies = {
+        "unrated_movie": len(CATALOGUE.keys() - {row[MOVIE] for row in ROWS}),
+        "no_release_year": sum(year_of(title) is None for title, _ in CATALOGUE.values()),
+        "no_genres": sum(not genres for _, genres in CATALOGUE.values()),
+    }
+    expected = [(*check, len(ROWS)) for check in of_ratings.items()]
+    expected += [(*check, len(CATALOGUE)) for check in of_movies.items()]
+    assert all(n for _, n, _ in expected)
+    assert_same_rows(result, expected)
+
+
+@on_odd_tables(profiling.activity_density_grid)
+def test_activity_density_grid(result):
+    edges = [math.isqrt(2**step - 1) + 1 for step in range(30)]
+    points = [
+        (name, max(edge for edge in edges if edge <= n), math.floor(4 * mean) / 4, n)
+        for name in ("user_id", "movie_id")
+        for _, n, mean, _ in summaries(ROWS, FACTORS[name])
+    ]
+    cells = grouped(points, lambda point: point[:3])
+    expected = [(*cell, len(own), sum(point[3] for point in own)) for cell, own in cells.items()]
+    assert_same_rows(result, expected)
+
+
 @on_odd_tables(profiling.rating_frequency)
 def test_rating_frequency(result):
     counts = Counter(row[RATING] for row in ROWS)
@@ -150,13 +201,7 @@ def test_single_genre_summary(result):
 
 @on_odd_tables(profiling.profile_training_set)
 def test_profile_training_set(result):
-    keys = {
-        "rating": lambda row: f"{row[RATING]:g}",
-        "user_id": lambda row: row[USER],
-        "movie_id": lambda row: row[MOVIE],
-        "release_year": lambda row: year_of(row[TITLE]),
-        "genres": lambda row: row[GENRES],
-    }
+    keys = {"rating": lambda row: f"{row[RATING]:g}"} | FACTORS
     expected = [
         (name, None if value is None else str(value), *rest)
         for name, key in keys.items()
@@ -265,6 +310,64 @@ def test_separate_lambda_grid(result):
     assert_same_rows(result, [(*pair, error, pair == best) for pair, error in errors.items()])
 
 
+@on_odd_tables(evaluation.tune_and_publish_model)
+def test_tune_and_publish_model(result):
+    lam = brute_force.leaderboard(TRAIN, VALIDATION)[1]
+    mean, fitted = four_effects(TRAIN, lam)
+    expected = [
+        (name, None if value is None else str(value), len(own), fitted[name][value], lam)
+        for name, key in FACTORS.items()
+        for value, own in grouped(TRAIN, key).items()
+    ]
+    assert_same_rows(result, [("mu", None, len(TRAIN), mean, lam), *expected])
+
+
+@on_odd_tables(evaluation.error_by_support)
+def test_error_by_support(result):
+    support = [Counter(row[side] for row in TRAIN) for side in (USER, MOVIE)]
+
+    def bands(row: tuple) -> tuple:
+        return tuple(10 ** (len(str(support[side][row[side]])) - 1) for side in (USER, MOVIE))
+
+    expected = []
+    for pair, rows in grouped(VALIDATION, bands).items():
+        errors = [errors_of(TRAIN, rows, lam) for lam in (0, 5)]
+        expected.append((*pair, len(rows), *map(root_mean_square, errors), fmean(errors[1])))
+    assert_same_rows(result, expected)
+
+
+@on_odd_tables(evaluation.prediction_calibration)
+def test_prediction_calibration(result):
+    ratings = [row[RATING] for row in VALIDATION]
+    pairs, expected = zip(errors_of(TRAIN, VALIDATION) + ratings, ratings), []
+    for bucket, own in grouped(pairs, lambda pair: math.floor(4 * round(pair[0], 9)) / 4).items():
+        predicted, actual = np.array(own).T
+        errors = [root_mean_square(guess - actual) for guess in (predicted, predicted.clip(0.5, 5))]
+        expected.append((bucket, len(own), fmean(predicted), fmean(actual), *errors))
+    assert_same_rows(result, expected)
+
+
+@pytest.mark.runs(recommending.recommendation_quality, "taste_dir")
+def test_recommendation_quality(result):
+    catalogue = {movie: rest for movie, *rest in movies_with_tastes()}
+    rows = [(*row, *catalogue.get(row[MOVIE], (None, None))) for row in ratings_with_tastes()]
+    train, validation = brute_force.split(rows)
+    seen, (_, fitted) = {row[:2] for row in train}, four_effects(train)
+    del fitted["user_id"]
+    appeal = {r[MOVIE]: sum(own[FACTORS[name](r)] for name, own in fitted.items()) for r in train}
+    relevant = {row[:2] for row in validation if row[RATING] >= 4} - seen
+    gains, expected = 1 / np.log2(np.arange(2, 12)), []
+    for method, merit in {"model": appeal, "popularity": Counter(r[MOVIE] for r in train)}.items():
+        chart, scores = sorted(merit, key=lambda movie: (-round(merit[movie], 9), movie)), []
+        for user, n in Counter(user for user, _ in relevant).items():
+            listed = [movie for movie in chart if (user, movie) not in seen][:10]
+            hits = [place for place, movie in enumerate(listed) if (user, movie) in relevant]
+            scores.append((len(hits) / 10, len(hits) / n, gains[hits].sum() / gains[:n].sum()))
+        expected.append((method, len(scores), *np.mean(scores, axis=0)))
+    assert all(row[-1] > 0 for row in expected)
+    assert_same_rows(result, expected)
+
+
 @on_odd_tables(recommending.top_movies_per_genre)
 def test_top_movies_per_genre(result):
     _, movies, _ = two_effects(ROWS)
