@@ -24,6 +24,8 @@ SEQUENCE_TOKENS = 2048
 POOL_DOCUMENTS = 4096
 
 _POOL_BYTES = 16 << 20
+# So many repeats of a row can share a pool without crowding it.
+_FEW_REPEATS = 64
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -41,14 +43,16 @@ def pack_documents(
     before the piece, and ``ids`` holds the piece as little-endian unsigned 32-bit integers.
 
     Pieces are dealt at random to pools of about `pool_documents`, each packed by one call of
-    `pack_bins`. Every row is packed, also one that is repeated or has no id. Pieces of equal length
-    are taken in a fixed order, so reruns agree.
+    `pack_bins`. Every row is packed, also one that is repeated or has no id, and its repeats are
+    dealt to all pools alike. Pieces of equal length are taken in a fixed order, so reruns agree.
     """
     if min(capacity, pool_documents) < 1:
         raise ValueError("sequences and pools must have room for at least one item")
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
-    n, size = texts.agg(F.count("*"), F.sum(F.length("text"))).first()
-    pools = math.ceil(max(1, n / pool_documents, (size or 0) / _POOL_BYTES))
+    n, size, most_repeats = _measure(texts)
+    pools = math.ceil(max(1, n / pool_documents, size / _POOL_BYTES))
+    # Each task numbers only its own repeats, so those of different tasks need telling apart.
+    origin = [F.spark_partition_id()] if most_repeats > _FEW_REPEATS else []
     encoder = TokenEncoder(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +65,7 @@ def pack_documents(
 
     return (
         texts.mapInArrow(cut, f"{_PIECES}, variant bigint")
-        .withColumn("draw", F.xxhash64("doc_id", "piece", "variant"))
+        .withColumn("draw", F.xxhash64("doc_id", "piece", "variant", *origin))
         .withColumn("pool", F.pmod("draw", F.lit(pools)))
         .drop("variant")
         .groupBy("pool")
@@ -84,6 +88,12 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _measure(texts: DataFrame) -> tuple[int, int, int]:
+    """The number of rows, their bytes, and the most rows that share an id."""
+    ids = texts.groupBy("doc_id").agg(F.count("*").alias("n"), F.expr("sum(length(text)) AS size"))
+    return tuple(value or 0 for value in ids.selectExpr("sum(n)", "sum(size)", "max(n)").first())
+
+
 def _cut_pieces(
     doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int, seen: Counter
 ) -> pa.RecordBatch:

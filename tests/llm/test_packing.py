@@ -1,6 +1,6 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from hypothesis import given, settings
@@ -81,5 +81,13 @@ def test_odd_rows_in_several_pools(spark):
     assert all(sequences[p.sequence_id].startswith(p.ids, 4 * p.offset) for p in pieces)
 
 
+def test_a_row_repeated_in_many_partitions_fills_all_pools_alike(spark):
+    docs = spark.range(96, numPartitions=24).selectExpr("7 AS doc_id", "'the same' AS text")
+    pieces = pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), pool_documents=8).collect()
+    pools = Counter(piece.sequence_id >> 32 for piece in pieces)
+    assert sum(fills(pieces, 2048).values()) == 3 * 96
+    assert len(pools) == 12 and max(pools.values()) < 24
+
+
 def test_empty_table(spark):
     assert pack_documents(documents(spark, []), tokenizer_path(PACKING_TOKENIZER)).collect() == []
