@@ -5,13 +5,15 @@ import hashlib
 import io
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from itertools import chain, count
 from string import punctuation
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,10 +27,11 @@ from starsift.llm.warc_records import (
     format_record,
     labelled_sha1,
     parse_digest,
+    record_extent,
     salvage,
 )
 from starsift.operators.joins import lookup
-from starsift.session import ship_with_tasks
+from starsift.session import ship_with_tasks, shuffle_partitions
 from starsift.storage.files import OwnFolder
 from starsift.storage.scratch import release
 from starsift.storage.versions import Version, publish
@@ -37,6 +40,8 @@ ship_with_tasks(__name__)
 
 MIN_REVISIT_BYTES = 1000
 FILE_BYTES = 1 << 30
+# Dividing a file takes a pass of its own, which archives of the customary size aren't worth.
+SPLIT_BYTES = 2 * FILE_BYTES
 
 _COMPRESS_LEVEL = 4
 _BATCH_BYTES = 8 << 20
@@ -103,23 +108,26 @@ def write_warc(
     release(revisits)
 
 
-def scan_warc(spark: SparkSession, folder: str) -> DataFrame:
+def scan_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """A row for each record and each damaged gap of a folder's ``.warc`` and ``.warc.gz`` files.
 
     All rows have ``file``, the ``start`` and ``end`` of their bytes there, and ``damage``, which is
-    null for a record and says why a gap can't be read. One task streams through each file.
+    null for a record and says why a gap can't be read. A file of over `split_bytes` is divided
+    among tasks between its records, and gives the same rows as if one task had read it.
 
     ``payload`` is the HTTP body as stored, or else the whole block. ``payload_bytes`` and the
     hexadecimal SHA-1 ``payload_digest`` describe the full payload, also for a revisit, which holds
     none. ``page_id`` and ``refers_to`` are null unless the record ids are those of `write_warc`.
     """
+    if split_bytes < 1:
+        raise ValueError(f"a task must read at least one byte, not {split_bytes}")
     schema = StructType.fromDDL(f"{_PLACE}, damage string, {_CONTENT}")
     arrow_schema = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            for row in _read_file(path):
+        for stretch in chain.from_iterable(batch.to_pylist() for batch in batches):
+            for row in _read_stretch(**stretch):
                 rows.append(row)
                 held += 1024 + len(row.get("payload", b""))
                 if held >= _BATCH_BYTES:
@@ -129,12 +137,16 @@ def scan_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     options = {"pathGlobFilter": "*.[wW][aA][rR][cC]{,.[gG][zZ]}", "recursiveFileLookup": True}
     files = spark.read.format("binaryFile").options(**options).load(folder)
-    return files.select("path").mapInArrow(read, schema)
+    is_large = F.col("length") > split_bytes
+    whole = files.where(~is_large).selectExpr("path", "0L AS start", "length AS stop")
+    return whole.union(_divide(files.where(is_large), split_bytes)).mapInArrow(read, schema)
 
 
-def salvage_warc(spark: SparkSession, folder: str, output: str) -> Version:
+def salvage_warc(
+    spark: SparkSession, folder: str, output: str, split_bytes: int = SPLIT_BYTES
+) -> Version:
     """Publish the ``records`` that `scan_warc` recovers, and its gaps as ``quarantine``."""
-    found = store(scan_warc(spark, folder))
+    found = store(scan_warc(spark, folder, split_bytes))
     with publish(spark, output) as version:
         version.write("records", found.where("damage IS NULL").drop("damage"))
         gaps = found.where("damage IS NOT NULL")
@@ -195,10 +207,51 @@ def _write_files(
         yield pa.record_batch({"file": [name], "n_records": [n_records], "size": [size]})
 
 
-def _read_file(path: str) -> Iterable[dict]:
+def _divide(files: DataFrame, split_bytes: int) -> DataFrame:
+    """``path, start, stop`` for stretches of about `split_bytes` that are cut ahead of records."""
+
+    def explore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            extents = [_explore_stretch(**stretch) for stretch in batch.to_pylist()]
+            for name, places in zip(("first", "end"), zip(*extents)):
+                batch = batch.append_column(name, pa.array(places, pa.int64()))
+            yield batch
+
+    tasks = shuffle_partitions(files.sparkSession)
+    in_file = Window.partitionBy("path").orderBy("start")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    free_record = F.when(F.col("first") >= F.max("end").over(earlier), F.col("first"))
+    return (
+        files.withColumn("start", F.expr(f"explode(sequence(0L, length - 1, {split_bytes}L))"))
+        .selectExpr("path", "start", f"least(start + {split_bytes}L, length) AS stop")
+        .repartition(tasks)
+        .mapInArrow(explore, "path string, start bigint, stop bigint, first bigint, end bigint")
+        .select(
+            "path",
+            F.when(F.col("start") == 0, 0).otherwise(free_record).alias("cut"),
+            F.max("stop").over(Window.partitionBy("path")).alias("size"),
+        )
+        .where("cut IS NOT NULL")
+        .withColumnRenamed("cut", "start")
+        .select("path", "start", F.coalesce(F.lead("start").over(in_file), "size").alias("stop"))
+        .repartition(tasks)
+    )
+
+
+@contextmanager
+def _opened(path: str) -> Iterator[tuple[BinaryIO, int]]:
     with open_file(path) as file:
-        size = file.size()
-        for item in salvage(io.BufferedReader(Section(file, 0, size), 1 << 20), size):
+        yield io.BufferedReader(Section(file, 0, file.size()), 1 << 20), file.size()
+
+
+def _explore_stretch(path: str, start: int, stop: int) -> tuple[int | None, int]:
+    with _opened(path) as (file, size):
+        return record_extent(file, size, start, stop)
+
+
+def _read_stretch(path: str, start: int, stop: int) -> Iterable[dict]:
+    with _opened(path) as (file, size):
+        for item in salvage(file, size, start, stop):
             details = {"damage": item.damage} if isinstance(item, Gap) else _describe(item)
             yield {"file": path, "start": item.start, "end": item.end} | details
 

@@ -82,14 +82,18 @@ def format_record(fields: Mapping[str, str], block: bytes) -> bytes:
     return b"".join([_VERSION_LINES[-1], header.encode(), b"\r\n", block, _RECORD_END])
 
 
-def salvage(file: BinaryIO, size: int, is_inflated: bool = False) -> Iterator[Record | Gap]:
+def salvage(
+    file: BinaryIO, size: int, start: int = 0, stop: int | None = None, is_inflated: bool = False
+) -> Iterator[Record | Gap]:
     """Every valid record of a seekable file, plain or in gzip members, and the gaps between them.
 
     After a failed check, reading resumes at the next gzip member or version line that passes all
     checks. Whatever comes from a gzip member is given that member's place in the file.
+
+    Only what begins from `start` on and before `stop` is read; the last record may end later.
     """
-    position, gap = 0, None
-    while position < size:
+    position, stop, gap = start, size if stop is None else min(stop, size), None
+    while position < stop:
         file.seek(position)
         opening = file.read(len(_VERSION_LINES[0]))
         try:
@@ -101,7 +105,7 @@ def salvage(file: BinaryIO, size: int, is_inflated: bool = False) -> Iterator[Re
             else:
                 raise _Damage("no version line")
         except _Damage as failure:
-            resumed = _next_start(file, position + 1, size)
+            resumed = _next_start(file, position + 1, stop)
             gap = replace(gap, end=resumed) if gap else Gap(position, resumed, str(failure))
             position = resumed
             continue
@@ -113,14 +117,28 @@ def salvage(file: BinaryIO, size: int, is_inflated: bool = False) -> Iterator[Re
         yield gap
 
 
-def _next_start(file: BinaryIO, position: int, size: int) -> int:
+def record_extent(file: BinaryIO, size: int, start: int, stop: int) -> tuple[int | None, int]:
+    """Where the first record of a stretch begins, if it has one, and where its last item ends.
+
+    That record may lie inside the payload of another. It doesn't if no earlier stretch ends later.
+    """
+    first, end = None, start
+    for item in salvage(file, size, start, stop):
+        if first is None and isinstance(item, Record):
+            first = item.start
+        if (end := item.end) >= stop:
+            break
+    return first, end
+
+
+def _next_start(file: BinaryIO, position: int, stop: int) -> int:
     file.seek(position)
     overlap = b""
-    while chunk := file.read(min(_CHUNK_BYTES, size - position)):
+    while position - len(overlap) < stop and (chunk := file.read(_CHUNK_BYTES)):
         if match := _START.search(overlap + chunk):
-            return position - len(overlap) + match.start()
+            return min(position - len(overlap) + match.start(), stop)
         position, overlap = position + len(chunk), chunk[1 - len(_VERSION_LINES[0]) :]
-    return size
+    return stop
 
 
 def _read_member(file: BinaryIO, start: int) -> tuple[Iterator[Record | Gap], int]:

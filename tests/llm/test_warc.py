@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starsift.llm import warc_records
 from starsift.llm.warc import salvage_warc, scan_warc, write_warc
@@ -110,6 +111,21 @@ def test_salvaging_publishes_records_and_a_quarantine(spark, tmp_path, folder):
     assert_same_rows(gaps, [junk, ("b.WARC.GZ", 0, len(cut), "gzip member cut off")])
 
 
+@pytest.mark.parametrize("split_bytes", [7, 150, 1000])
+def test_a_divided_file_gives_the_rows_of_a_whole_one(spark, tmp_path, split_bytes):
+    plain = [record(block) for block in BLOCKS]
+    zipped = [gzip.compress(part) for part in plain]
+    nesting = record(b"".join(plain + zipped))
+    mixed = [b"junk", *plain, nesting, zipped[0][:-9], *zipped, bytes(2500), plain[1][:90]]
+    mixed += [gzip.compress(nesting, 0), gzip.compress(b"no record"), plain[2], b"WARC/1.1\r"]
+    files = {"mixed.warc": b"".join(mixed), "solid.warc.gz": gzip.compress(b"".join(plain), 0)}
+    archives = write_files(tmp_path / "in", files | {"empty.warc": b"", "junk.warc": b"x" * 20})
+    divided = scan_warc(spark, archives, split_bytes).withColumn("task", F.spark_partition_id())
+    rows = divided.collect()
+    assert_same_rows([row[:-1] for row in rows], scan_warc(spark, archives))
+    assert len({row.task for row in rows if row.file.endswith("mixed.warc")}) > 3
+
+
 def test_empty_table(spark, folder):
     write_warc(documents(spark, [], PAGES), folder)
     assert scan_warc(spark, folder).collect() == []
