@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.arrays import from_bytes, offsets_of, spread
+from starsift.llm.arrays import from_bytes, offsets_of, spread, to_bytes
 from starsift.llm.bins import pack_bins
 from starsift.llm.corpus import utf8
-from starsift.llm.tokens import END_ID, TokenEncoder
+from starsift.llm.tokens import END_ID, ID_TYPE, TokenEncoder
 from starsift.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -54,14 +54,16 @@ def pack_documents(
     # Each task numbers only its own repeats, so those of different tasks need telling apart.
     origin = [F.spark_partition_id()] if most_repeats > _FEW_REPEATS else []
     encoder = TokenEncoder(docs.sparkSession, tokenizer_path)
+    # Ids are shuffled in as few bytes as the vocabulary allows.
+    narrow = np.min_scalar_type(max(encoder.n_ids - 1, end_id))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
         for batch, ids, offsets in encoder.documents(batches, end_id):
-            yield _cut_pieces(batch["doc_id"], ids, offsets, capacity, seen)
+            yield _cut_pieces(batch["doc_id"], ids.astype(narrow), offsets, capacity, seen)
 
     def pack(key: tuple[pa.Scalar], pieces: pa.Table) -> pa.Table:
-        return _pack_pool(key[0].as_py(), pieces, capacity)
+        return _widen_ids(_pack_pool(key[0].as_py(), pieces, capacity), narrow)
 
     return (
         texts.mapInArrow(cut, f"{_PIECES}, variant bigint")
@@ -121,6 +123,12 @@ def _cut_pieces(
     )
 
 
+def _widen_ids(pieces: pa.Table, narrow: np.dtype) -> pa.Table:
+    data, offsets = to_bytes(pieces["ids"])
+    ids = from_bytes(data.view(narrow).astype(ID_TYPE), offsets // narrow.itemsize)
+    return pieces.set_column(pieces.column_names.index("ids"), "ids", ids)
+
+
 def _pack_pool(pool: int, pieces: pa.Table, capacity: int) -> pa.Table:
     drawn, lengths = np.argsort(pieces["draw"].to_numpy()), pieces["length"].to_numpy()
     bins = pack_bins(lengths[drawn].tolist(), capacity)

@@ -89,5 +89,10 @@ def test_a_row_repeated_in_many_partitions_fills_all_pools_alike(spark):
     assert len(pools) == 12 and max(pools.values()) < 24
 
 
+def test_an_end_id_far_beyond_the_vocabulary(spark):
+    docs, path = documents(spark, [(1, "")]), tokenizer_path(PACKING_TOKENIZER)
+    assert pack_documents(docs, path, end_id=70_000).first().ids == (70_000).to_bytes(4, "little")
+
+
 def test_empty_table(spark):
     assert pack_documents(documents(spark, []), tokenizer_path(PACKING_TOKENIZER)).collect() == []
