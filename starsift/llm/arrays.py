@@ -15,6 +15,8 @@ ship_with_tasks(__name__)
 
 # Arrays made from this much text stay within the processor's caches.
 SLICE_BYTES = 1 << 20
+# However long a text is, temporary arrays cover no more than this many of its words.
+CHUNK_ITEMS = 1 << 18
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -42,6 +44,22 @@ def portions(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     return pairwise(run_offsets(offsets[:-1] // size).tolist())
 
 
+def chunks(offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For every `CHUNK_ITEMS` elements, the lists that have some of them, and where those lie."""
+    for start in range(0, offsets[-1], CHUNK_ITEMS):
+        inside = offsets.clip(start, start + CHUNK_ITEMS)
+        lists = np.flatnonzero(np.diff(inside))
+        yield lists, np.append(inside[lists], inside[-1])
+
+
+def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of `size` positions lie in at least one of some ranges."""
+    depth = np.zeros(size + 1, np.int32)
+    np.add.at(depth, starts, np.int32(1))
+    np.add.at(depth, ends, np.int32(-1))
+    return np.cumsum(depth, dtype=np.int32, out=depth)[:-1] > 0
+
+
 def to_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of a string or binary column."""
     column = column.cast(pa.large_binary())

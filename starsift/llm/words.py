@@ -1,5 +1,10 @@
-"""Cut a batch of texts into words, and hash words and runs of words to 64 bits."""
+"""Cut a batch of texts into words, and hash words and runs of words to 64 bits.
 
+Long texts are worked through in chunks, so only results grow with them: eight bytes per word for
+the words' places, and as many for their hashes or shingles.
+"""
+
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -7,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from starsift.llm.arrays import offsets_of, spread, to_bytes
+from starsift.llm.arrays import CHUNK_ITEMS, SLICE_BYTES, chunks, offsets_of, spread, to_bytes
 from starsift.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -21,6 +26,16 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 # Beyond this many bytes, a call per word is cheaper than a pass over all words per eight bytes.
 _LONG_WORD = 48
+_CHUNK_BYTES = 5 * SLICE_BYTES // 4
+_GAP_SEARCH_BYTES = 1 << 12
+
+# Tells for some bytes which of them belong to words.
+Alphabet = Callable[[np.ndarray], np.ndarray]
+
+
+def is_visible(data: np.ndarray) -> np.ndarray:
+    """The alphabet of the `WORD_PATTERN`."""
+    return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -62,21 +77,55 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Words":
+    def of(cls, texts: pa.Array, alphabet: Alphabet = is_visible) -> "Words":
         """Find the words of a string or binary column."""
         data, text_offsets = to_bytes(texts)
-        in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-        continues = np.zeros(len(data) + 1, bool)
-        continues[1:-1] = in_word[1:] & in_word[:-1]
-        continues[text_offsets] = False
-        starts = np.flatnonzero(in_word & ~continues[:-1])
-        ends = np.flatnonzero(in_word & ~continues[1:]) + 1
-        return cls(data, text_offsets, starts, ends, np.searchsorted(starts, text_offsets))
-
-    def hashes(self) -> np.ndarray:
-        """A hash of each word with A to Z in lower case."""
-        is_capital = (self.data >= ord("A")) & (self.data <= ord("Z"))
-        return hash_ranges(self.data | is_capital * np.uint8(0x20), self.starts, self.ends)[0]
+        narrow = np.promote_types(np.int32, np.min_scalar_type(-len(data) - 1))
+        starts, ends, offsets = [], [], 0
+        for chunk in cls.in_chunks(texts, alphabet):
+            starts.append((chunk.starts - chunk.text_offsets[0]).astype(narrow))
+            ends.append((chunk.ends - chunk.text_offsets[0]).astype(narrow))
+            offsets += chunk.offsets
+        starts = np.concatenate(starts)
+        return cls(data, text_offsets, starts, np.concatenate(ends), offsets)
+
+    @classmethod
+    def in_chunks(cls, texts: pa.Array, alphabet: Alphabet = is_visible) -> Iterator["Words"]:
+        """The same words, about a megabyte at a time. Every chunk lists all the texts."""
+        whole, whole_offsets = to_bytes(texts)
+        for start, end in pairwise(_chunk_edges(whole, alphabet)):
+            data, text_offsets = whole[start:end], whole_offsets - start
+            in_word = alphabet(data)
+            continues = np.zeros(len(data) + 1, bool)
+            continues[1:-1] = in_word[1:] & in_word[:-1]
+            continues[text_offsets.clip(0, len(data))] = False
+            starts = np.flatnonzero(in_word & ~continues[:-1])
+            ends = np.flatnonzero(in_word & ~continues[1:]) + 1
+            yield cls(data, text_offsets, starts, ends, np.searchsorted(starts, text_offsets))
+
+    def hashes(self, fold_case: bool = True) -> np.ndarray:
+        """A hash of each word, by default with A to Z in lower case."""
+        hashes = np.empty(len(self.starts), np.uint64)
+        for at in range(0, len(hashes), CHUNK_ITEMS):
+            some, origin = slice(at, at + CHUNK_ITEMS), np.int64(self.starts[at])
+            starts, ends = self.starts[some] - origin, self.ends[some] - origin
+            data = self.data[origin : origin + ends[-1]]
+            if fold_case:
+                data = data | ((data >= ord("A")) & (data <= ord("Z"))) * np.uint8(0x20)
+            hashes[some] = hash_ranges(data, starts, ends)[0]
+        return hashes
+
+    def spellings(self, is_wanted: np.ndarray) -> pa.Array:
+        """Some of the words, as a binary column."""
+        parts = [pa.array([], pa.large_binary())]
+        for at in range(0, len(is_wanted), CHUNK_ITEMS):
+            some = at + np.flatnonzero(is_wanted[at : at + CHUNK_ITEMS])
+            edges = np.zeros(2 * len(some) + 1, np.int64)
+            edges[1::2], edges[2::2] = self.starts[some], self.ends[some]
+            buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
+            gaps_and_words = pa.Array.from_buffers(pa.large_binary(), 2 * len(some), buffers)
+            parts.append(gaps_and_words.take(np.arange(1, len(edges), 2)))
+        return pa.concat_arrays(parts)
 
     def owners(self) -> np.ndarray:
         """The number of each word's text."""
@@ -89,14 +138,45 @@ class Words:
         return texts, self.starts[firsts] - origins, self.ends[firsts + counts - 1] - origins
 
 
+def _chunk_edges(data: np.ndarray, alphabet: Alphabet) -> Iterator[int]:
+    """Places at which no word is cut, from the first byte to the end."""
+    yield 0
+    at = _CHUNK_BYTES
+    while at < len(data):
+        gaps = np.flatnonzero(~alphabet(data[at : at + _GAP_SEARCH_BYTES]))
+        if len(gaps):
+            yield at + int(gaps[0])
+        at += _CHUNK_BYTES if len(gaps) else _GAP_SEARCH_BYTES
+    yield len(data)
+
+
+def word_hashes(texts: pa.Array, alphabet: Alphabet = is_visible) -> tuple[np.ndarray, np.ndarray]:
+    """The `Words.hashes` of some texts, and the offsets that divide them."""
+    words = Words.of(texts, alphabet)
+    return words.hashes(), words.offsets
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every run of `width` neighbours, built up by doubling."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        hashes = scramble(hashes[:-step] * GOLDEN + hashes[step:])
-        covered += step
-    return hashes
+    windows = np.empty(max(len(hashes) - width + 1, 0), np.uint64)
+    for at in range(0, len(windows), CHUNK_ITEMS):
+        some, covered = hashes[at : at + CHUNK_ITEMS + width - 1], 1
+        while covered < width:
+            step = min(covered, width - covered)
+            some = scramble(some[:-step] * GOLDEN + some[step:])
+            covered += step
+        windows[at : at + CHUNK_ITEMS] = some
+    return windows
+
+
+def sort_lists(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sort each list in place, and mark the first of its equal values."""
+    for start, end in pairwise(offsets.tolist()):
+        values[start:end].sort()
+    is_new = np.ones(len(values) + 1, bool)
+    np.not_equal(values[1:], values[:-1], out=is_new[1:-1])
+    is_new[offsets] = True
+    return is_new[:-1]
 
 
 def shingle_sets(
@@ -106,14 +186,20 @@ def shingle_sets(
 
     A run with fewer than `width` words is a single shingle, and one without words has none.
     """
-    places = offsets_of(counts + width - 1)
-    padded = np.zeros(places[-1], np.uint64)
-    padded[spread(places[:-1], counts)] = hashes[spread(firsts, counts)]
-    sizes = np.maximum(counts - width + 1, np.minimum(counts, 1))
-    shingles, offsets = window_hashes(padded, width)[spread(places[:-1], sizes)], offsets_of(sizes)
-    for start, end in pairwise(offsets.tolist()):
-        shingles[start:end].sort()
-    is_new = np.ones(len(shingles) + 1, bool)
-    is_new[1:-1] = shingles[1:] != shingles[:-1]
-    is_new[offsets] = True
-    return shingles[is_new[:-1]], offsets_of(is_new)[offsets]
+    offsets = offsets_of(np.maximum(counts - width + 1, np.minimum(counts, 1)))
+    shingles = np.empty(offsets[-1], np.uint64)
+    for runs, edges in chunks(offsets):
+        sizes, skipped = np.diff(edges), edges[:-1] - offsets[runs]
+        places, n_words = offsets_of(sizes + width - 1), np.minimum(sizes + width - 1, counts[runs])
+        padded = np.zeros(places[-1], np.uint64)
+        padded[spread(places[:-1], n_words)] = hashes[spread(firsts[runs] + skipped, n_words)]
+        shingles[edges[0] : edges[-1]] = window_hashes(padded, width)[spread(places[:-1], sizes)]
+
+    is_new, sizes, done = sort_lists(shingles, offsets), np.zeros(len(counts), np.int64), 0
+    for runs, edges in chunks(offsets):
+        some = slice(edges[0], edges[-1])
+        sizes[runs] += np.add.reduceat(is_new[some], edges[:-1] - edges[0], dtype=np.int64)
+        distinct = shingles[some][is_new[some]]
+        shingles[done : done + len(distinct)] = distinct
+        done += len(distinct)
+    return shingles[:done], offsets_of(sizes)
