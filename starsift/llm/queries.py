@@ -15,7 +15,12 @@ from starsift.llm.mixing import Mix, document_sizes, mix_sources
 from starsift.llm.near_dedup import near_copy_groups
 from starsift.llm.neighbours import nearest_neighbours
 from starsift.llm.packing import pack_documents
+from starsift.llm.periodic_runs import collapse_runs
+from starsift.llm.pii import is_certain, train_pii_model
+from starsift.llm.pii_candidates import CERTAIN
+from starsift.llm.pii_examples import made_up_examples
 from starsift.llm.quality import THRESHOLD, QualityModel, train_quality_model
+from starsift.llm.search import build_index
 from starsift.llm.substring_dedup import remove_repeats
 from starsift.llm.token_files import read_token_files, write_token_files
 from starsift.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -28,6 +33,7 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 STORAGE_TOKENIZER = "byte_bpe_50k.json"
 QUERY_EVERY = 20
 NEIGHBOURS = 20
+SEARCH_HITS = 10
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +100,50 @@ def warc_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal spans, with counts and a digest of those that are certain."""
+
+    def listed(spans: Column | str) -> Column:
+        spelled = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spelled, ",")
+
+    found = train_pii_model(made_up_examples(spark)).find(_documents(spark, data_dir))
+    kinds = (generator.kind for generator in CERTAIN)
+    return found.select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(spans, s -> s.kind = '{k}'))) AS n_{k}") for k in kinds),
+        F.sha2(listed(F.filter("spans", is_certain)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its terms best."""
+    items = read_corpus_table(spark, data_dir, "benchmark").withColumnRenamed("item_id", "query_id")
+    hits = build_index(_documents(spark, data_dir)).search(items, SEARCH_HITS)
+    return hits.withColumnRenamed("query_id", "item_id")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the most repetitive one, and two digests."""
+    # Exponents are compared as fractions, and the first of equal ones stays.
+    is_better = "run.length * best.period > best.length * run.period"
+    best = f"aggregate(runs, get(runs, 0), (best, run) -> if({is_better}, run, best)) AS best"
+    lines = "transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || chr(10))"
+    return (
+        collapse_runs(docs)
+        .selectExpr("*", best)
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "best.*",
+            "1000 * best.length DIV best.period AS exponent_milli",
+            f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+            "sha2(text, 256) AS collapsed_sha256",
+        )
+    )
+
+
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
     """A classifier trained on two thirds of the labels; the rest stay unseen to judge it by."""
     labels = read_corpus_table(spark, data_dir, "labels")
