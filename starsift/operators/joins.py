@@ -136,15 +136,17 @@ def lookup(
     *,
     match_nulls: bool = False,
     hot: HotKeys | None = None,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Equi-join `rows` to `table`; `how` is left, inner, left_semi or left_anti.
 
     A table that passes the size check is broadcast. Otherwise both sides are shuffled, with the
     rows of each hot key cut into parts and its table row copied to each.
-    With `match_nulls`, null is a key like any other.
+    With `match_nulls`, null is a key like any other. Turn `broadcast` off for a table that is about
+    as large as the rows: sending it to every executor costs more than shuffling both.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
+    if broadcast and fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, match_nulls)
 
     hot = hot if hot and hot.covers(keys) else HotKeys(rows)
