@@ -10,9 +10,9 @@ from itertools import islice
 from typing import IO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 
 from starsift.session import ship_with_tasks
+from starsift.storage.task_paths import resolve
 
 ship_with_tasks(__name__)
 
@@ -82,7 +82,7 @@ def _archive_rows(
 def _open(zip_bytes: bytes | None, uri: str | None) -> IO[bytes]:
     if uri is None:
         return io.BytesIO(zip_bytes or b"")
-    file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    file_system, path = resolve(uri)
     source = file_system.open_input_file(path)
     return source if source.size() else io.BytesIO()
 

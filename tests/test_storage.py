@@ -6,6 +6,7 @@ import pytest
 
 from starsift.storage.files import OwnFolder
 from starsift.storage.scratch import materialize, release, scratch_scope, shared_folder
+from starsift.storage.task_paths import resolve
 from starsift.storage.versions import find_latest, latest, publish
 from tests.support import as_tuples
 
@@ -50,3 +51,10 @@ def test_readers_see_the_last_complete_version(spark, folder):
         version.write("numbers", spark.range(3, 4))
         raise KeyboardInterrupt
     assert as_tuples(latest(spark, folder).read("numbers")) == [(2,)]
+
+
+def test_hadoop_schemes_resolve_in_tasks():
+    for scheme in ("s3", "s3a", "S3N"):
+        file_system, path = resolve(f"{scheme}://bucket/a%20b/s3a:c?region=eu-west-1")
+        assert (file_system.type_name, path) == ("s3", "bucket/a b/s3a:c")
+    assert resolve("file:/data/a%20b")[1] == "/data/a b"
