@@ -77,6 +77,15 @@ def from_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def byte_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Ascending ranges of bytes that don't overlap, as a column of large binaries."""
+    edges = np.zeros(2 * len(starts) + 1, np.int64)
+    edges[1::2], edges[2::2] = starts, ends
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+    gaps_and_ranges = pa.Array.from_buffers(pa.large_binary(), 2 * len(starts), buffers)
+    return gaps_and_ranges.take(np.arange(1, len(edges), 2))
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `SLICE_BYTES` of ``text``."""
     for batch in batches:

@@ -3,9 +3,13 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.llm.sieve import sieve
+from starsift.operators.joins import HotKeys, lookup
+from starsift.operators.ranking import with_position
 from starsift.session import ship_with_tasks
 from starsift.sources.tables import table_path
 from starsift.storage.scratch import materialize
@@ -44,15 +48,51 @@ def repeats_ids(docs: DataFrame) -> bool:
     return not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
 
 
+def in_stored_order(table: DataFrame, *columns: Column) -> DataFrame:
+    """Some columns, and each row's ``position`` from 0 when files are read by name and row by row.
+
+    That is the order in which a sorted table was written, however Spark deals its files to tasks.
+    Rows that aren't read from Parquet are stored first, in the order in which they come.
+    """
+
+    def located(rows: DataFrame, *columns: Column | str) -> DataFrame:
+        place = rows.metadataColumn("_metadata")
+        file, row = place["file_path"].alias("file"), place["row_index"].alias("row")
+        return rows.select(*columns, file, row)
+
+    try:
+        rows = located(table, *columns)
+    except AnalysisException:
+        rows = located(store(table.select(*columns)), "*")
+    sizes = rows.groupBy("file").agg((F.max("row") + 1).alias("n"))
+    files = store(with_position(sizes, [], [F.length("file"), "file"], weight="n"))
+    hot = HotKeys(rows, {"file": files})
+    placed = lookup(rows, files.select("file", "before"), "file", hot=hot)
+    return placed.withColumn("position", F.expr("before + row")).drop("file", "row", "before")
+
+
 def join_by_document(
     texts: DataFrame, findings: DataFrame, on: str | list[str], how: str = "inner"
-) -> DataFrame:
-    """Join texts to a narrow table about some of them.
+) -> tuple[DataFrame, DataFrame]:
+    """Join the texts that a stored table may be about to it, and return the other texts too.
+
+    Only the former are shuffled. The table grows with the corpus, so it isn't broadcast at any
+    size. Each task hashes its part of it, which spares sorting the texts.
+    """
+    is_concerned = sieve(findings, "doc_id")
+    joined = texts.where(is_concerned).join(findings.hint("shuffle_hash"), on, how)
+    return joined, texts.where(~is_concerned)
+
+
+def in_shared_buckets(rows: DataFrame, *facts: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``group`` has several, with their number ``n`` and more `facts` about it.
 
-    Such a table grows with the corpus, so it isn't broadcast at any size. Each task hashes its part
-    of it, which spares sorting the texts.
+    The second table is a scratch table of those groups, to be released after use. Of the many rows
+    that are alone, only the group is shuffled.
     """
-    return texts.join(findings.hint("shuffle_hash"), on, how)
+    buckets = store(rows.groupBy("group").agg(F.count("*").alias("n"), *facts).where("n > 1"))
+    likely, hot = rows.where(sieve(buckets, "group")), HotKeys(rows, {"group": buckets})
+    return lookup(likely, buckets, "group", "inner", hot=hot, broadcast=False), buckets
 
 
 @contextmanager

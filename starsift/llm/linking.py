@@ -1,8 +1,9 @@
 """Find the components that a pairwise test forms within groups, without listing the pairs.
 
 Two members need no test once they are known to be connected. A mass of near copies thus costs
-linear work, and only the members that stay apart from it are held against everyone. Nothing is
-capped: every pair of a group ends up either tested or connected.
+linear work, and only the *strays* that stay apart from it are held against everyone. Where those
+are many, the group is first broken up by what its members must share to be linked. Nothing is
+capped: every pair of a group ends up tested, connected or ruled out.
 
 `connect_groups` cuts groups into tiles of bounded size, and `link_buckets` works inside a tile.
 """
@@ -26,6 +27,9 @@ ship_with_tasks(__name__)
 
 # Takes the rows of some tiles and their labels so far, and returns their labels with all links.
 Linker = Callable[[pa.Table, np.ndarray], np.ndarray]
+# Takes members and stores ``node, token, rest, partner``. Nodes that can be linked share a token,
+# and the partner of a node's token with the greatest rest is the first to try.
+LeadFinder = Callable[[DataFrame], DataFrame]
 
 _PAIRS_AT_ONCE = 1 << 16
 # One member in this many of a divided group also visits a second block.
@@ -34,46 +38,113 @@ _BRIDGE_EVERY = 4
 
 @dataclass(frozen=True)
 class Tiling:
-    """How the work is divided among tasks. Results don't depend on it."""
+    """How the work is divided among tasks. Results don't depend on it.
+
+    A tile is one block in the first pass and two later, which bounds its pairs and its bytes.
+    """
 
     first_block_members: int = 64
     block_bytes: int = 4 << 20
     final_edges: int = FINAL_EDGES
+    block_members: int = 256
 
 
 def connect_groups(
-    members: DataFrame, link: Linker, finer_keys: Sequence[Column], tiling: Tiling
+    members: DataFrame,
+    link: Linker,
+    finer_keys: Sequence[Column],
+    tiling: Tiling,
+    find_leads: LeadFinder | None = None,
 ) -> DataFrame:
     """A scratch table of ``node, component`` for the nodes that `link` joins to any other.
 
-    `members` has ``group``, ``node``, its ``bytes`` and whatever `link` reads; a node may be in
-    many groups. A first pass links within random blocks of each group. A second one compares the
-    strays of a divided group, those outside its largest component, with all its members.
-    Members that can be linked must agree in one of `finer_keys`, if any are given.
+    `members` has each ``node`` with its ``group``, its ``bytes`` and whatever `link` reads. A first
+    pass links within random blocks of each group. A last one compares the strays of a divided
+    group, those outside its largest component, with all its members. In between, `find_leads`
+    breaks up the groups with more than a block of strays. Members that can be linked must agree in
+    one of `finer_keys`, if any are given.
     """
-    blocks = F.greatest(
-        F.ceil(F.count("*") / tiling.first_block_members),
-        F.ceil(F.sum("bytes") / tiling.block_bytes),
-    )
+    blocks = _blocks(F.count("*"), F.sum("bytes"), tiling.first_block_members, tiling)
     divided = store(members.groupBy("group").agg(blocks.alias("blocks")).where("blocks > 1"))
-    edges = _link_tiles(_first_tiles(lookup(members, divided, "group")), link)
-    labels = connected_components(edges, tiling.final_edges)
+    known = _Components(_first_tiles(lookup(members, divided, "group")), link, tiling)
     if not divided.isEmpty():
-        labelled = store(
-            lookup(members, divided, "group", "left_semi")
-            .join(labels, "node", "left")
-            .withColumn("component", F.coalesce("component", "node"))
-        )
-        if (tiles := _stray_tiles(labelled, finer_keys, tiling)) is not None:
-            more = _link_tiles(tiles, link)
-            if not more.isEmpty():
-                known = labels.selectExpr("component AS low", "node AS high").union(more)
-                earlier, labels = labels, connected_components(known, tiling.final_edges)
-                release(earlier)
-            release(more)
-        release(labelled)
-    release(divided, edges)
-    return labels
+        unsettled = store(known.label(lookup(members, divided, "group", "left_semi")))
+        if find_leads:
+            unsettled = _break_up_crowds(unsettled, known, find_leads, tiling)
+        if (tiles := _stray_tiles(unsettled, finer_keys, tiling)) is not None:
+            known.extend(tiles)
+        release(unsettled)
+    release(divided)
+    return known.labels
+
+
+class _Components:
+    """The `labels` that all tiles linked so far lead to."""
+
+    def __init__(self, tiles: DataFrame, link: Linker, tiling: Tiling):
+        self._link, self._final_edges = link, tiling.final_edges
+        edges = link_tiles(tiles, link)
+        self.labels = connected_components(edges, tiling.final_edges)
+        release(edges)
+
+    def extend(self, tiles: DataFrame) -> None:
+        edges = link_tiles(tiles, self._link)
+        if not edges.isEmpty():
+            earlier = self.labels
+            known = earlier.selectExpr("component AS low", "node AS high")
+            self.labels = connected_components(known.union(edges), self._final_edges)
+            release(earlier)
+        release(edges)
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Give each ``node`` its current ``component``."""
+        labelled = rows.drop("component").join(self.labels, "node", "left")
+        return labelled.withColumn("component", F.coalesce("component", "node"))
+
+
+def _break_up_crowds(
+    members: DataFrame, known: _Components, find_leads: LeadFinder, tiling: Tiling
+) -> DataFrame:
+    """Replace a scratch table of members by one in which the crowded groups are dissolved.
+
+    Each of their members is tried against its likeliest partner. Those that then still share a
+    token with another component form new groups, as far as such tokens connect them.
+    """
+    plans = _plan_blocks(members, tiling)
+    crowded = store(plans.where(F.col("strays") > tiling.first_block_members).select("group"))
+    if crowded.isEmpty():
+        return members
+    crowd = lookup(members, crowded, "group", "left_semi")
+    leads = find_leads(crowd)
+    known.extend(_partner_tiles(crowd, leads, known))
+
+    facts = F.expr("min(node) AS low"), F.expr("min(component) < max(component) AS is_open")
+    tokens = store(known.label(leads).groupBy("token").agg(*facts).where("is_open"))
+    sharing = lookup(leads, tokens, "token", "inner")
+    ties = store(sharing.selectExpr("low", "node AS high").distinct())
+    groups = connected_components(ties, tiling.final_edges)
+    regrouped = known.label(crowd.drop("group").join(groups.toDF("node", "group"), "node"))
+    remaining = store(lookup(members, crowded, "group", "left_anti").unionByName(regrouped))
+    release(members, crowded, leads, tokens, ties, groups)
+    return remaining
+
+
+def _partner_tiles(members: DataFrame, leads: DataFrame, known: _Components) -> DataFrame:
+    """A tile for each node and its first partner, unless they are connected already."""
+    best = F.max(F.struct("rest", "partner"))["partner"].alias("partner")
+    firsts = known.label(leads.where("partner != node").groupBy("node").agg(best))
+    pairs = store(
+        lookup(firsts, known.labels.toDF("partner", "other"), "partner")
+        .where("component != coalesce(other, partner)")
+        .selectExpr("node AS tile", "explode(array(node, partner)) AS member")
+        .withColumnRenamed("member", "node")
+    )
+    return lookup(pairs, members, "node", "inner")
+
+
+def _blocks(n: Column, size: Column, members: Column | int, tiling: Tiling) -> Column:
+    """How many blocks of some `members` it takes for `n` members with `size` bytes."""
+    return F.least(n, F.ceil(F.greatest(n / members, size / tiling.block_bytes)))
 
 
 def _draw(purpose: str, choices: Column | int) -> Column:
@@ -125,14 +196,15 @@ def _plan_blocks(members: DataFrame, tiling: Tiling) -> DataFrame:
         F.sum("bytes").alias("bytes"),
     )
     strays = F.col("n") - F.col("main.n")
-    stray_blocks = F.ceil((F.col("bytes") - F.col("main.bytes")) / tiling.block_bytes)
+    stray_bytes = F.col("bytes") - F.col("main.bytes")
+    stray_blocks = _blocks(strays, stray_bytes, tiling.block_members, tiling)
     per_block = F.greatest(strays / stray_blocks, F.lit(tiling.first_block_members))
-    main_blocks = F.greatest(F.col("main.n") / per_block, F.col("main.bytes") / tiling.block_bytes)
     return groups.where(strays > 0).select(
         "group",
         F.col("main.component").alias("main"),
+        strays.alias("strays"),
         stray_blocks.alias("stray_blocks"),
-        F.ceil(main_blocks).alias("main_blocks"),
+        _blocks(F.col("main.n"), F.col("main.bytes"), per_block, tiling).alias("main_blocks"),
     )
 
 
@@ -153,8 +225,8 @@ def _pair_blocks(planned: DataFrame) -> DataFrame:
     )
 
 
-def _link_tiles(tiles: DataFrame, link: Linker) -> DataFrame:
-    """A scratch table of edges between components, at most one for each row of a tile."""
+def link_tiles(tiles: DataFrame, link: Linker) -> DataFrame:
+    """A scratch table of the edges within each ``tile``, at most one for each ``component``."""
 
     def new_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "tile"):

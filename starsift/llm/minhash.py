@@ -2,7 +2,7 @@
 
 1. `Banding.sign` gives each set a fingerprint and a signature.
 2. `distinct_sets` keeps one node per fingerprint, so that exact copies cost nothing more.
-3. `candidate_clusters` joins nodes that collide in a table and whose signatures are close.
+3. `candidate_clusters` joins the nodes that collide in a table.
 4. `verified_components` links within those clusters by the exact Jaccard similarity.
 5. `first_of_groups` names the item that stays of each group of exact and near copies.
 
@@ -16,23 +16,27 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import (
+    CHUNK_ITEMS,
+    chunks,
     from_bytes,
     offsets_of,
+    portions,
     run_offsets,
-    spread,
     text_slices,
     to_bytes,
 )
-from starsift.llm.corpus import store
-from starsift.llm.linking import Tiling, connect_groups, link_buckets
-from starsift.llm.words import GOLDEN, Words, scramble, shingle_sets
-from starsift.operators.joins import HotKeys, lookup
+from starsift.llm.components import connected_components
+from starsift.llm.corpus import in_shared_buckets, store
+from starsift.llm.linking import Tiling, connect_groups, link_buckets, link_tiles
+from starsift.llm.prefixes import prefix_leads
+from starsift.llm.sieve import sieve
+from starsift.llm.words import GOLDEN, scramble, shingle_sets, word_hashes
+from starsift.operators.joins import lookup
 from starsift.session import ship_with_tasks
 from starsift.storage.scratch import release
 
@@ -92,14 +96,20 @@ class Banding:
 
         return are_close
 
+    def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The `shingle_sets` of whole texts."""
+        hashes, offsets = word_hashes(texts)
+        return shingle_sets(hashes, offsets[:-1], np.diff(offsets), self.shingle_words)
+
     def sign_texts(self, texts: pa.Array) -> dict:
         """The `SIGNED` columns for whole texts."""
-        words = Words.of(texts)
-        return self.sign(words.hashes(), words.offsets[:-1], np.diff(words.offsets))
+        return self._sign_sets(*self.shingles(texts))
 
     def sign(self, hashes: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> dict:
         """The `SIGNED` columns for some runs of hashed words."""
-        shingles, offsets = shingle_sets(hashes, firsts, counts, self.shingle_words)
+        return self._sign_sets(*shingle_sets(hashes, firsts, counts, self.shingle_words))
+
+    def _sign_sets(self, shingles: np.ndarray, offsets: np.ndarray) -> dict:
         sets = (shingles[start:end] for start, end in pairwise(offsets.tolist()))
         signatures = min_hashes(shingles, offsets, self.n_hashes)
         return {
@@ -134,19 +144,34 @@ class Banding:
         return keys
 
 
+def permuted(shingles: np.ndarray, number: int) -> np.ndarray:
+    """The shingles' places under the permutation behind one of the `min_hashes`."""
+    return _odd_halves(shingles) * _multipliers(number + 1)[-1]
+
+
 def min_hashes(shingles: np.ndarray, offsets: np.ndarray, n_hashes: int) -> np.ndarray:
-    """For each set, 16 bits of its minimum under each of `n_hashes` permutations; 0 if empty."""
-    values = (shingles >> 32).astype(np.uint32) | 1
-    multipliers = scramble(np.arange(1, n_hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
-    is_filled = np.diff(offsets) > 0
-    starts, permuted = offsets[:-1][is_filled], np.empty_like(values)
-    minima = np.empty((n_hashes, len(starts)), np.uint32)
-    for multiplier, minimum in zip(multipliers, minima):
-        np.multiply(values, multiplier, out=permuted)
-        np.minimum.reduceat(permuted, starts, out=minimum)
-    signatures = np.zeros((len(is_filled), n_hashes), "<u2")
-    signatures[is_filled] = minima.T >> 1
-    return signatures
+    """For each set, 16 bits of its minimum under each of `n_hashes` permutations.
+
+    The minima of a long set's chunks are merged. An empty set has all bits set.
+    """
+    minima = np.full((len(offsets) - 1, n_hashes), ~np.uint32(0))
+    multipliers = _multipliers(n_hashes)
+    for sets, edges in chunks(offsets):
+        values, starts = _odd_halves(shingles[edges[0] : edges[-1]]), edges[:-1] - edges[0]
+        products, partial = np.empty_like(values), np.empty((n_hashes, len(sets)), np.uint32)
+        for multiplier, minimum in zip(multipliers, partial):
+            np.multiply(values, multiplier, out=products)
+            np.minimum.reduceat(products, starts, out=minimum)
+        minima[sets] = np.minimum(minima[sets], partial.T)
+    return (minima >> 1).astype("<u2")
+
+
+def _odd_halves(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> 32).astype(np.uint32) | 1
+
+
+def _multipliers(n_hashes: int) -> np.ndarray:
+    return scramble(np.arange(1, n_hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
 
 
 def distinct_sets(signed: DataFrame, first: Column) -> DataFrame:
@@ -181,18 +206,23 @@ def first_of_groups(sets: DataFrame, components: DataFrame) -> DataFrame:
 def candidate_clusters(sets: DataFrame, banding: Banding, tiling: Tiling) -> DataFrame:
     """A scratch table of ``node, component`` in which near copies share their component.
 
-    `sets` is a stored table of ``node, signature``. Nodes without a candidate are left out.
+    `sets` is a stored table of ``node, signature``. Nodes without a candidate are left out. Under a
+    routing key with few nodes, only those are joined whose signatures collide and are close. The
+    nodes of a crowded one are all joined, which takes no pairs, and are told apart when verified.
     """
     keyed = sets.select("node", F.explode(F.array(*banding.routing_keys())).alias("group"))
-    shared = store(keyed.groupBy("group").agg(F.count("*").alias("n")).where("n > 1"))
+    routed, buckets = in_shared_buckets(keyed, F.min("node").alias("hub"))
+    is_small = F.col("n") <= tiling.first_block_members
     colliding = store(
-        lookup(keyed, shared.drop("n"), "group", "left_semi", hot=HotKeys(keyed, {"group": shared}))
-        .groupBy("node")
-        .agg(F.collect_list("group").alias("groups"))
-        .join(sets.select("node", "signature"), "node")
+        routed.groupBy("node").agg(
+            F.collect_list(F.when(is_small, F.col("group"))).alias("tiles"),
+            F.collect_set(F.when(~is_small, F.col("hub"))).alias("hubs"),
+        )
     )
-    members = colliding.selectExpr(
-        "explode(groups) AS group", "node", "signature", "length(signature) AS bytes"
+    members = (
+        sets.where(sieve(colliding, "node"))
+        .join(colliding.where("size(tiles) > 0").hint("shuffle_hash"), "node")
+        .selectExpr("explode(tiles) AS tile", "node AS component", "signature")
     )
 
     def link(rows: pa.Table, labels: np.ndarray) -> np.ndarray:
@@ -200,8 +230,10 @@ def candidate_clusters(sets: DataFrame, banding: Banding, tiling: Tiling) -> Dat
         keys = banding.table_keys(_tiles(rows), signatures)
         return link_buckets(keys, labels, banding.screen(signatures))
 
-    clusters = connect_groups(members, link, banding.completing_keys(), tiling)
-    release(shared, colliding)
+    close = link_tiles(members, link)
+    edges = close.union(colliding.selectExpr("explode(hubs) AS low", "node AS high"))
+    clusters = connected_components(edges, tiling.final_edges)
+    release(buckets, colliding, close)
     return clusters
 
 
@@ -218,7 +250,7 @@ def verified_components(candidates: DataFrame, banding: Banding, tiling: Tiling)
 
     def link(rows: pa.Table, labels: np.ndarray) -> np.ndarray:
         signatures = _signatures(rows)
-        are_close, sets = banding.screen(signatures), _Sets(rows, banding.shingle_words)
+        are_close, sets = banding.screen(signatures), _Sets(rows, banding)
 
         def are_similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             passed = are_close(left, right)
@@ -229,11 +261,25 @@ def verified_components(candidates: DataFrame, banding: Banding, tiling: Tiling)
         keys = banding.band_keys(_tiles(rows), signatures)[:, : banding.bands]
         return link_buckets(keys, labels, are_similar)
 
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            shingles, offsets = banding.shingles(batch["text"])
+            nodes, groups = batch["node"].to_numpy(), batch["group"].to_numpy()
+            for rows, edges in chunks(offsets):
+                owners = rows.repeat(np.diff(edges))
+                tokens = shingles[edges[0] : edges[-1]].view(np.int64) ^ groups[owners]
+                sizes = np.diff(offsets)[owners]
+                yield pa.record_batch({"node": nodes[owners], "token": tokens, "size": sizes})
+
+    def find_leads(crowd: DataFrame) -> DataFrame:
+        elements = crowd.mapInArrow(list_shingles, "node bigint, token bigint, size bigint")
+        return prefix_leads(elements, banding.percent)
+
     texts = candidates.selectExpr("component AS group", "node", "text")
     schema = "group bigint, node bigint, text binary, signature binary"
     signed = store(texts.mapInArrow(sign, schema))
     members = signed.withColumn("bytes", F.length("signature") + F.length("text"))
-    components = connect_groups(members, link, banding.routing_keys(), tiling)
+    components = connect_groups(members, link, banding.routing_keys(), tiling, find_leads)
     release(signed)
     return components
 
@@ -249,29 +295,27 @@ def _signatures(rows: pa.Table) -> np.ndarray:
 class _Sets:
     """The full shingle sets of some texts."""
 
-    def __init__(self, rows: pa.Table, width: int):
-        shingles, sizes = [], []
+    def __init__(self, rows: pa.Table, banding: Banding):
+        self._sets = []
         for batch in text_slices(rows.to_batches()):
-            words = Words.of(batch["text"])
-            counts = np.diff(words.offsets)
-            values, offsets = shingle_sets(words.hashes(), words.offsets[:-1], counts, width)
-            shingles.append(values)
-            sizes.append(np.diff(offsets))
-        numbered = pc.dictionary_encode(pa.array(np.concatenate(shingles)))
-        self._shingles = numbered.indices.to_numpy()
-        self._is_marked = np.zeros(len(numbered.dictionary), bool)
-        self._sizes = np.concatenate(sizes)
-        self._offsets = offsets_of(self._sizes)
+            shingles, offsets = banding.shingles(batch["text"])
+            self._sets += np.split(shingles, offsets[1:-1])
+        self._sizes = np.array(list(map(len, self._sets)))
 
     def overlap(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sizes of the intersection and the union of each pair of sets."""
         common = np.zeros(len(left), np.int64)
         for first, end in pairwise(run_offsets(left).tolist()):
-            one, others = left[first], right[first:end]
-            own = self._shingles[self._offsets[one] : self._offsets[one + 1]]
-            sizes = self._sizes[others]
-            self._is_marked[own] = True
-            found = self._is_marked[self._shingles[spread(self._offsets[others], sizes)]]
-            self._is_marked[own] = False
-            common[first:end] = np.add.reduceat(found, offsets_of(sizes)[:-1], dtype=np.int32)
+            others, counted = right[first:end], common[first:end]
+            for a, b in portions(offsets_of(self._sizes[others]), CHUNK_ITEMS):
+                is_found = _members(self._sets[left[first]], [self._sets[i] for i in others[a:b]])
+                starts = offsets_of(self._sizes[others[a:b]])[:-1]
+                counted[a:b] = np.add.reduceat(is_found, starts, dtype=np.int32)
         return common, self._sizes[left] + self._sizes[right] - common
+
+
+def _members(own: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
+    """Which values of some sets, laid end to end, a sorted set has."""
+    values = np.concatenate(sets) if len(sets) > 1 else sets[0]
+    parts = (values[at : at + CHUNK_ITEMS] for at in range(0, len(values), CHUNK_ITEMS))
+    return np.concatenate([own.take(own.searchsorted(part), mode="clip") == part for part in parts])

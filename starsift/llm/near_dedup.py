@@ -72,7 +72,8 @@ def near_copy_groups(
 
     A text with fewer words than a shingle is one shingle. One without words, or null, has none and
     is linked with nothing. Rows without an id are left out. Rows that repeat an id are each judged
-    by their own text and reported; equal rows get equal results.
+    by their own text and reported; equal rows get equal results. A text of any length is read
+    whole, in about 16 bytes per word.
     """
     return _label(docs, banding, tiling).select(
         "doc_id", "n_shingles", "component_id", F.expr("doc_id = component_id AS kept")
@@ -91,8 +92,8 @@ def drop_near_copies(
     version = F.xxhash64(F.coalesce("text", F.lit("")))
     rows = docs.select("doc_id", version.alias("version"), F.struct("*").alias("row"))
     identified = _once_each(rows.where("doc_id IS NOT NULL"))
-    staying = join_by_document(identified, dropped, _PLACE, "left_anti")
-    return staying.union(rows.where("doc_id IS NULL")).select("row.*")
+    spared, others = join_by_document(identified, dropped, _PLACE, "left_anti")
+    return spared.union(others).union(rows.where("doc_id IS NULL")).select("row.*")
 
 
 def _label(docs: DataFrame, banding: Banding, tiling: Tiling) -> DataFrame:
@@ -102,7 +103,7 @@ def _label(docs: DataFrame, banding: Banding, tiling: Tiling) -> DataFrame:
     sets = distinct_sets(signed.where("n_shingles > 0"), first=F.struct(*_PLACE))
     clusters = candidate_clusters(sets, banding, tiling)
     wanted = store(sets.join(clusters, "node").select("first.*", "node", "component"))
-    candidates = join_by_document(_once_each(texts), wanted, _PLACE)
+    candidates, _ = join_by_document(_once_each(texts), wanted, _PLACE)
     components = verified_components(candidates, banding, tiling)
     leaders = store(first_of_groups(sets, components))
     release(sets, clusters, wanted, components)

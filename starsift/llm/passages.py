@@ -1,121 +1,113 @@
-"""Verbatim repeats that don't keep to paragraph boundaries.
+"""Repeats that don't keep to paragraph boundaries, by MinHash banding of content-defined units.
 
-Every window of words has an anchor: the min-hash of its sub-windows. Equal windows have the same
-anchor, and neighbouring windows mostly do too (Schleimer, Wilkerson and Aiken 2003), so a whole run
-of windows travels as one row. Only where runs of different content share an anchor, as at the ends
-of a repeated passage, is the first run of each content compared window by window. That is exact.
+A passage inside a long paragraph, or across several short ones, makes no two paragraphs similar.
+
+1. `Units` are signed and banded. Those that collide form a cluster, and its first unit in text that
+   stays is the *keeper*. The shingle behind their common min-hash aligns the others with it.
+2. Along that alignment, passages are verified by the Jaccard similarity of all their shingles.
+   Exact matching only fixes where a verified passage begins and ends.
+3. A passage goes only as far as nothing claims the keeper's side of it for removal.
+
+Texts are compared a *cell* of the keeper at a time, so no row grows with a document or a cluster.
 """
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.arrays import run_offsets, spread, text_slices
-from starsift.llm.corpus import store
-from starsift.llm.spans import SPAN
-from starsift.llm.words import Words, window_hashes
+from starsift.llm.arrays import text_slices
+from starsift.llm.corpus import in_shared_buckets, store
+from starsift.llm.spans import SPAN, excerpts, merge_spans
+from starsift.llm.units import Units, read_hashes
 from starsift.operators.joins import HotKeys, lookup
 from starsift.session import ship_with_tasks
 from starsift.storage.scratch import release
 
 ship_with_tasks(__name__)
 
-_PLACE = ("doc_id", "start", "end")
-
-
-def shared_runs(texts: DataFrame, width: int) -> DataFrame:
-    """A scratch table of spans that hold every window of `width` words found in two documents.
-
-    If ``is_repeat``, all of a span occurs in a document with a smaller id. The other spans are in
-    doubt, and `repeated_windows` decides.
-    """
-
-    def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words = Words.of(batch["text"])
-            hashes, firsts = words.hashes(), _window_starts(words, width)
-            anchors = _anchors(hashes, width)[firsts]
-            text_changes = run_offsets(words.owners()[firsts])
-            runs = np.union1d(run_offsets(anchors), text_changes)
-            texts, starts, ends = words.locate(firsts[runs[:-1]], np.diff(runs) + width - 1)
-            contents = np.add.reduceat(window_hashes(hashes, width)[firsts], runs[:-1])
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(texts),
-                    "start": starts,
-                    "end": ends,
-                    "key": anchors[runs[:-1]].view(np.int64),
-                    "content": contents.view(np.int64),
-                }
-            )
-
-    runs = store(texts.mapInArrow(find_runs, f"{SPAN}, key bigint, content bigint"))
-    varies = F.expr("min(content) < max(content) AS varies")
-    shared = store(_in_several_documents(runs, varies).select(*_PLACE, "content", "varies"))
-    release(runs)
-    firsts = shared.groupBy("content").agg(F.min("doc_id").alias("first_doc_id"))
-    judged = store(
-        lookup(shared, firsts, "content")
-        .withColumn("is_repeat", F.expr("doc_id > first_doc_id"))
-        .where("is_repeat OR varies")
-        .select(*_PLACE, "is_repeat")
+# A cell is read with margins that hold every shortest repeat that touches it.
+_CELL_WORDS = 128
+# The gaps between what is taken from a keeper, moved over to the passage that relies on it.
+_FREE_PARTS = """inline(zip_with(
+    array_prepend(coalesce(taken.end, array()), start - shift),
+    array_append(coalesce(taken.start, array()), end - shift),
+    (a, b) -> struct(greatest(start, a + shift) AS start, least(end, b + shift) AS end)))"""
+
+
+def repeated_passages(texts: DataFrame, gone: DataFrame, units: Units) -> DataFrame:
+    """A scratch table of spans to remove besides the merged spans that are already `gone`."""
+    pairs = _alignments(texts, gone, units)
+    claims = _verify(texts, pairs, units)
+    taken = _by_cell(merge_spans(claims.select(gone.columns).union(gone)), units.min_words)
+    spans = store(
+        lookup(claims, taken.withColumnRenamed("doc_id", "keeper_id"), ["keeper_id", "cell"])
+        .selectExpr("doc_id", _FREE_PARTS)
+        .where(f"end - start >= {units.n_words}")
     )
-    release(shared)
-    return judged
-
-
-def repeated_windows(excerpts: DataFrame, width: int) -> DataFrame:
-    """The spans of the windows that an excerpt from a document with a smaller id holds too."""
-
-    def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words = Words.of(batch["text"])
-            firsts = _window_starts(words, width)
-            texts, starts, ends = words.locate(firsts, width)
-            origins = batch["start"].to_numpy()[texts]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(texts),
-                    "start": origins + starts,
-                    "end": origins + ends,
-                    "key": window_hashes(words.hashes(), width)[firsts].view(np.int64),
-                }
-            )
-
-    windows = excerpts.mapInArrow(find_windows, f"{SPAN}, key bigint")
-    repeated = _in_several_documents(windows).where("doc_id > first_doc_id")
-    return repeated.select(*_PLACE)
-
-
-def _in_several_documents(spans: DataFrame, *facts) -> DataFrame:
-    """The spans whose ``key`` occurs in two documents, with the first of these and more `facts`."""
-    keys = store(
-        spans.groupBy("key")
-        .agg(
-            F.count("*").alias("n"),
-            F.min("doc_id").alias("first_doc_id"),
-            F.max("doc_id").alias("last_doc_id"),
-            *facts,
+    release(pairs, claims, taken)
+    return spans
+
+
+def _by_cell(spans: DataFrame, margin: int) -> DataFrame:
+    """A scratch table of the spans ``taken`` from each ``doc_id, cell`` or its margins."""
+    first, last = f"greatest(start - {margin}, 0)", f"(end - 1 + {margin})"
+    cells = F.expr(f"explode(sequence({first} DIV {_CELL_WORDS}, {last} DIV {_CELL_WORDS}))")
+    listed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("taken")
+    return store(spans.withColumn("cell", cells).groupBy("doc_id", "cell").agg(listed))
+
+
+def _alignments(texts: DataFrame, gone: DataFrame, units: Units) -> DataFrame:
+    """A scratch table: ``doc_id`` may repeat a ``cell`` of ``keeper_id``, ``shift`` words on."""
+    bands = store(texts.mapInArrow(units.bands, "doc_id bigint, place bigint, group bigint"))
+    colliding, buckets = in_shared_buckets(bands)
+    removed = _by_cell(gone, margin=0)
+    is_gone = "coalesce(exists(taken, s -> s.start <= place AND place < s.end), false)"
+    members = store(
+        colliding.selectExpr("group", "doc_id", "place", f"place DIV {_CELL_WORDS} AS cell")
+        .join(removed.hint("shuffle_hash"), ["doc_id", "cell"], "left")
+        .selectExpr("group", "doc_id", "place", f"{is_gone} AS is_gone")
+    )
+    release(bands, removed)
+
+    first = F.min(F.struct("doc_id", "place")).alias("keeper")
+    keepers = store(members.where("NOT is_gone").groupBy("group").agg(first))
+    hot = HotKeys(members, {"group": buckets})
+    pairs = store(
+        lookup(members, keepers, "group", "inner", hot=hot, broadcast=False)
+        .selectExpr(
+            "doc_id",
+            "keeper.doc_id AS keeper_id",
+            f"keeper.place DIV {_CELL_WORDS} AS cell",
+            "place - keeper.place AS shift",
         )
-        .where("first_doc_id < last_doc_id")
+        .where(f"keeper_id < doc_id OR keeper_id = doc_id AND shift >= {units.min_words}")
+        .distinct()
     )
-    return lookup(spans, keys, "key", "inner", hot=HotKeys(spans, {"key": keys}))
-
+    release(buckets, members, keepers)
+    return pairs
 
-def _window_starts(words: Words, width: int) -> np.ndarray:
-    return spread(words.offsets[:-1], np.maximum(np.diff(words.offsets) - width + 1, 0))
 
+def _verify(texts: DataFrame, pairs: DataFrame, units: Units) -> DataFrame:
+    """A scratch table of the `pairs` with the span of each passage in which they agree."""
 
-def _anchors(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Shorter sub-windows give longer runs, but are shared more often by unrelated text."""
-    covered = max(1, width // 3)
-    anchors = window_hashes(hashes, covered)
-    count = 1
-    while covered < width:
-        step = min(count, width - covered)
-        anchors = np.minimum(anchors[:-step], anchors[step:])
-        covered, count = covered + step, count + step
-    return anchors
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            rows, starts, ends = units.similar_passages(batch["text"], batch["keeper_text"])
+            origins = batch["start"].to_numpy()[rows]
+            span = {"doc_id": batch["doc_id"].take(rows), "start": origins + starts}
+            keeper = {name: batch[name].take(rows) for name in ("keeper_id", "cell", "shift")}
+            yield pa.record_batch(span | {"end": origins + ends} | keeper)
+
+    origin = F.col("cell") * _CELL_WORDS - units.min_words
+    placed = pairs.withColumns({"keeper_start": origin, "start": origin + F.col("shift")})
+    sides = placed.select("doc_id", "start").union(placed.select("keeper_id", "keeper_start"))
+    wanted = sides.distinct().withColumn("end", F.col("start") + _CELL_WORDS + 2 * units.min_words)
+    fetched = store(excerpts(texts, wanted, read_hashes).drop("end"))
+    own = placed.join(fetched.hint("merge"), ["doc_id", "start"])
+    kept = fetched.toDF("keeper_id", "keeper_start", "keeper_text")
+    both = lookup(own, kept, kept.columns[:2], "inner", hot=HotKeys(placed), broadcast=False)
+    claims = store(both.mapInArrow(compare, f"{SPAN}, keeper_id bigint, cell bigint, shift bigint"))
+    release(fetched)
+    return claims

@@ -85,7 +85,7 @@ class SearchIndex:
         return cls(version.read("documents"), version.read("vocabulary"))
 
     def _query_vectors(self, queries: DataFrame, block_terms: int) -> DataFrame:
-        """A scratch table of ``query_id``, its ``entries`` of term and weight, and its ``block``."""
+        """A scratch table of ``query_id``, ``entries`` of term and weight, and ``block``."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in map(term_counts, text_slices(batches)):

@@ -1,6 +1,6 @@
-"""Stretches of documents: ``doc_id, start, end``, in bytes of UTF-8 from 0, the end excluded."""
+"""Stretches of documents: ``doc_id, start, end``, in words from 0, the end excluded."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.llm.arrays import from_bytes, offsets_of, spread, text_slices, to_bytes
-from starsift.llm.corpus import join_by_document
+from starsift.llm.arrays import byte_ranges, offsets_of, text_slices
+from starsift.llm.corpus import join_by_document, store
 from starsift.llm.words import Words
 from starsift.session import ship_with_tasks
 
@@ -17,9 +17,14 @@ ship_with_tasks(__name__)
 
 SPAN = "doc_id bigint, start bigint, end bigint"
 
+_BYTE_SPANS = "array<struct<start: bigint, end: bigint>>"
+
+# Takes the words of some texts and, for each span, its text and its start and end among them.
+Reader = Callable[[Words, np.ndarray, np.ndarray, np.ndarray], pa.Array]
+
 
 def merge_spans(spans: DataFrame) -> DataFrame:
-    """The same bytes as spans that neither overlap nor touch."""
+    """The same words as spans that neither overlap nor touch."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -31,58 +36,75 @@ def merge_spans(spans: DataFrame) -> DataFrame:
     )
 
 
-def excerpts(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """The spans, with any further columns that they have, and the ``text`` that each covers."""
-    fields = [name for name in spans.columns if name != "doc_id"]
+def read_text(words: Words, _: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The `Reader` of the bytes of spans that don't overlap."""
+    return byte_ranges(words.data, words.starts[starts], words.ends[ends - 1]).cast(pa.binary())
+
+
+def excerpts(texts: DataFrame, spans: DataFrame, read: Reader = read_text) -> DataFrame:
+    """The spans of a stored table with all its columns, and as ``text`` what `read` finds there."""
+    fields = ["start", *(name for name in spans.columns if name not in ("doc_id", "start"))]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            data, offsets = to_bytes(batch["text"])
-            owners, starts, lengths = _locate(batch["spans"], offsets)
-            listed = batch["spans"].flatten()
+            words, listed = Words.of(batch["text"]), batch["spans"].flatten()
+            owners, starts, ends = _locate(batch["spans"], words)
             yield pa.record_batch(
                 {"doc_id": batch["doc_id"].take(owners)}
                 | {name: listed.field(name) for name in fields}
-                | {"text": from_bytes(data[spread(starts, lengths)], offsets_of(lengths))}
+                | {"text": read(words, owners, starts, ends)}
             )
 
-    per_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("spans"))
     types = dict(spans.dtypes)
     schema = ", ".join(f"{name} {types[name]}" for name in ["doc_id", *fields])
-    return join_by_document(texts, per_document, "doc_id").mapInArrow(cut, f"{schema}, text binary")
+    wanted, _ = join_by_document(texts, _per_document(spans, fields), "doc_id")
+    return wanted.mapInArrow(cut, f"{schema}, text binary")
 
 
 def remove_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """``doc_id``, the ``text`` outside some merged spans, ``removed_words``, ``removed_spans``."""
+    """``doc_id``, the ``text`` outside some merged spans, ``removed_words`` and ``removed_spans``.
+
+    The latter count bytes of the original text.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = Words.of(batch["text"])
-            _, starts, lengths = _locate(batch["spans"], words.text_offsets)
-            stays = np.ones(len(words.data), bool)
-            stays[spread(starts, lengths)] = False
-            lost = offsets_of(lengths)[np.searchsorted(starts, words.text_offsets)]
+            owners, firsts, ends = _locate(batch["spans"], words)
+            offsets = owners.searchsorted(np.arange(len(batch) + 1))
+            in_bytes = words.locate(firsts, ends - firsts)[1:]
+            removed = pa.StructArray.from_arrays(in_bytes, ["start", "end"])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "text": from_bytes(words.data[stays], words.text_offsets - lost),
-                    "removed_words": np.diff(offsets_of(~stays[words.starts])[words.offsets]),
-                    "removed_spans": batch["spans"],
+                    "text": _without(words, words.starts[firsts], words.ends[ends - 1], offsets),
+                    "removed_words": np.diff(offsets_of(ends - firsts)[offsets]),
+                    "removed_spans": pa.ListArray.from_arrays(offsets, removed),
                 }
             )
 
-    listed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-    kind = "array<struct<start: bigint, end: bigint>>"
-    return (
-        join_by_document(texts, spans.groupBy("doc_id").agg(listed), "doc_id", "left")
-        .withColumn("spans", F.coalesce("spans", F.array()).cast(kind))
-        .mapInArrow(cut, f"doc_id bigint, text binary, removed_words bigint, removed_spans {kind}")
-        .withColumn("text", F.col("text").cast("string"))
-    )
+    listed = _per_document(spans, ["start", "end"])
+    touched, others = join_by_document(texts, listed, "doc_id", "left")
+    schema = f"doc_id bigint, text binary, removed_words bigint, removed_spans {_BYTE_SPANS}"
+    whole = others.select("doc_id", "text", F.lit(0), F.array().cast(_BYTE_SPANS))
+    return touched.mapInArrow(cut, schema).union(whole).withColumn("text", F.expr("string(text)"))
+
+
+def _per_document(spans: DataFrame, fields: list[str]) -> DataFrame:
+    listed = F.sort_array(F.collect_list(F.struct(*fields)))
+    return store(spans.groupBy("doc_id").agg(listed.alias("spans")))
 
 
-def _locate(spans: pa.ListArray, text_offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each span's row, and its start and length in the bytes of the batch."""
+def _locate(spans: pa.ListArray, words: Words) -> tuple[np.ndarray, ...]:
     owners, listed = pc.list_parent_indices(spans).to_numpy(), spans.flatten()
-    starts, ends = listed.field("start").to_numpy(), listed.field("end").to_numpy()
-    return owners, text_offsets[owners] + starts, ends - starts
+    origins = words.offsets[owners]
+    return owners, *(origins + listed.field(name).to_numpy() for name in ("start", "end"))
+
+
+def _without(words: Words, starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The texts less some ranges of their bytes, which `offsets` divides among them."""
+    kept_starts = np.insert(ends, offsets[:-1], words.text_offsets[:-1])
+    kept_ends = np.insert(starts, offsets[1:], words.text_offsets[1:])
+    pieces = byte_ranges(words.data, kept_starts, kept_ends)
+    lists = pa.LargeListArray.from_arrays(offsets + np.arange(len(offsets)), pieces)
+    return pc.binary_join(lists, pa.scalar(b"", pa.large_binary())).cast(pa.binary())

@@ -19,8 +19,9 @@ from starsift.llm.minhash import (
     verified_components,
     without_signatures,
 )
-from starsift.llm.passages import repeated_windows, shared_runs
+from starsift.llm.passages import repeated_passages
 from starsift.llm.spans import SPAN, excerpts, merge_spans, remove_spans
+from starsift.llm.units import Units
 from starsift.llm.words import Words
 from starsift.operators.joins import lookup
 from starsift.session import ship_with_tasks
@@ -32,78 +33,79 @@ ship_with_tasks(__name__)
 MIN_WORDS = 50
 # 19 bands of four min-hashes.
 PARAGRAPH_BANDING = Banding().tuned(recall=0.999)
+# Two bands. Equal units always collide, and any of a passage's several units leads to it.
+UNIT_BANDING = Banding().tuned(recall=0.5)
 
 
 def remove_repeats(
     docs: DataFrame,
     min_words: int = MIN_WORDS,
     banding: Banding = PARAGRAPH_BANDING,
+    unit_banding: Banding = UNIT_BANDING,
     tiling: Tiling = Tiling(),
 ) -> DataFrame:
     """Per document: ``doc_id``, the remaining ``text``, ``removed_words`` and ``removed_spans``.
 
     Paragraphs end at line feeds. Those of at least `min_words` are linked if their shingle sets are
     similar enough, and of each connected group only the first stays: that of the smallest id, and
-    there the earliest. A repeat inside a longer paragraph, or across several, makes no paragraphs
-    similar. So any `min_words` consecutive words that a document with a smaller id has go too.
+    there the earliest. Then the passages of at least `min_words` go that repeat surviving text,
+    be it of a smaller id or earlier in the same paragraph. Such a passage goes only in favour of
+    words that stay, so none loses all its copies.
 
     Words are compared with A to Z in lower case, whatever white space divides them. Spans count
     bytes of UTF-8, and the white space around them stays. A null text comes back empty. Rows
     without an id are left out, and rows that repeat an id are one document with the greatest of
-    their texts.
+    their texts. A text of any length is read whole, in about 24 bytes per word.
     """
     if min_words < 1:
         raise ValueError(f"a repeat needs at least one word, not {min_words}")
     texts = identified_texts(docs)
     if repeats_ids(texts):
         texts = store(texts.groupBy("doc_id").agg(F.max("text").alias("text")))
-    return remove_spans(texts, _repeated_spans(texts, min_words, banding, tiling))
+    paragraphs = _later_paragraphs(texts, min_words, banding, tiling)
+    passages = repeated_passages(texts, paragraphs, Units(min_words, unit_banding))
+    remaining = remove_spans(texts, merge_spans(paragraphs.union(passages)))
+    release(paragraphs, passages)
+    return remaining
 
 
-def _repeated_spans(
+def _later_paragraphs(
     texts: DataFrame, min_words: int, banding: Banding, tiling: Tiling
 ) -> DataFrame:
-    runs = shared_runs(texts, min_words)
+    """A scratch table of the merged spans of the paragraphs that aren't first in their group."""
     place = F.struct("doc_id", "start", "end")
     paragraphs = store(_sign_paragraphs(texts, min_words, banding))
     sets = distinct_sets(paragraphs, first=place)
     paragraphs = without_signatures(paragraphs)
     clusters = candidate_clusters(sets, banding, tiling)
     sets = without_signatures(sets)
-
-    # Both searches need some text to decide on. One join with the corpus fetches it all.
     candidates = sets.join(clusters, "node").select("first.*", "node", "component")
-    in_doubt = merge_spans(runs.where("NOT is_repeat"))
-    wanted = store(candidates.unionByName(in_doubt, allowMissingColumns=True))
-    fetched = store(excerpts(texts, wanted))
-    release(clusters, wanted)
-
-    components = verified_components(fetched.where("node IS NOT NULL"), banding, tiling)
+    components = verified_components(excerpts(texts, candidates), banding, tiling)
     firsts = first_of_groups(sets, components)
     later = lookup(paragraphs, firsts, "fingerprint", "inner").where(place != F.col("first"))
-    doubtful_text = fetched.where("node IS NULL").select("doc_id", "start", "text")
-    spans = (
-        later.select("doc_id", "start", "end")
-        .union(runs.where("is_repeat").drop("is_repeat"))
-        .union(repeated_windows(doubtful_text, min_words))
-    )
-    merged = store(merge_spans(spans))
-    release(runs, paragraphs, sets, fetched, components)
-    return merged
+    spans = store(merge_spans(later.select("doc_id", "start", "end")))
+    release(paragraphs, sets, clusters, components)
+    return spans
 
 
 def _sign_paragraphs(texts: DataFrame, min_words: int, banding: Banding) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words = Words.of(batch["text"])
-            after_breaks = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
-            offsets = np.union1d(words.offsets, after_breaks)
-            is_long = np.diff(offsets) >= min_words
-            firsts, counts = offsets[:-1][is_long], np.diff(offsets)[is_long]
-            owners, starts, ends = words.locate(firsts, counts)
+            hashes, offsets, edges = _paragraphs(Words.of(batch["text"]))
+            is_long = np.diff(edges) >= min_words
+            firsts, counts = edges[:-1][is_long], np.diff(edges)[is_long]
+            owners = offsets.searchsorted(firsts, "right") - 1
+            starts = firsts - offsets[owners]
             yield pa.record_batch(
-                {"doc_id": batch["doc_id"].take(owners), "start": starts, "end": ends}
-                | banding.sign(words.hashes(), firsts, counts)
+                {"doc_id": batch["doc_id"].take(owners), "start": starts, "end": starts + counts}
+                | banding.sign(hashes, firsts, counts)
             )
 
     return texts.mapInArrow(sign, f"{SPAN}, {SIGNED}")
+
+
+def _paragraphs(words: Words) -> tuple[np.ndarray, ...]:
+    """The words' hashes, and the offsets that divide them among texts and among paragraphs."""
+    breaks = np.flatnonzero(words.data == ord("\n")).astype(words.starts.dtype)
+    edges = np.union1d(words.offsets, words.starts.searchsorted(breaks))
+    return words.hashes(), words.offsets, edges

@@ -12,7 +12,15 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from starsift.llm.arrays import CHUNK_ITEMS, SLICE_BYTES, chunks, offsets_of, spread, to_bytes
+from starsift.llm.arrays import (
+    CHUNK_ITEMS,
+    SLICE_BYTES,
+    byte_ranges,
+    chunks,
+    offsets_of,
+    spread,
+    to_bytes,
+)
 from starsift.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -120,11 +128,7 @@ class Words:
         parts = [pa.array([], pa.large_binary())]
         for at in range(0, len(is_wanted), CHUNK_ITEMS):
             some = at + np.flatnonzero(is_wanted[at : at + CHUNK_ITEMS])
-            edges = np.zeros(2 * len(some) + 1, np.int64)
-            edges[1::2], edges[2::2] = self.starts[some], self.ends[some]
-            buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
-            gaps_and_words = pa.Array.from_buffers(pa.large_binary(), 2 * len(some), buffers)
-            parts.append(gaps_and_words.take(np.arange(1, len(edges), 2)))
+            parts.append(byte_ranges(self.data, self.starts[some], self.ends[some]))
         return pa.concat_arrays(parts)
 
     def owners(self) -> np.ndarray:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from starsift.llm import arrays, linking
 from starsift.llm.components import EDGES, connected_components
 from starsift.llm.linking import Tiling, connect_groups, link_buckets
+from starsift.llm.prefixes import prefix_leads
+from starsift.llm.sieve import sieve
 from starsift.llm.words import Words, shingle_sets
 from tests.llm.support import shingles, smallest_reachable, word_matches
 from tests.support import table
@@ -75,7 +77,7 @@ def test_contraction_finds_the_components_of_paths_and_stars(spark):
 
 def test_no_task_gets_a_whole_hot_group(spark, monkeypatch):
     members = spark.range(6000).selectExpr("id", "id AS node", "0L AS group", "100 AS bytes")
-    passes, link_tiles = [], linking._link_tiles
+    passes, link_tiles = [], linking.link_tiles
 
     def watched(tiles, link):
         passes.append(tiles.groupBy("tile").count().agg(F.max("count"), F.sum("count")).first())
@@ -86,7 +88,28 @@ def test_no_task_gets_a_whole_hot_group(spark, monkeypatch):
         keys = rows["tile"].to_numpy()[:, None]
         return link_buckets(keys, labels, lambda a, b: kinds[a] == kinds[b])
 
-    monkeypatch.setattr(linking, "_link_tiles", watched)
+    monkeypatch.setattr(linking, "link_tiles", watched)
     labels = connect_groups(members, link, (), Tiling())
     assert dict(labels.groupBy("component").count().collect()) == {0: 5994, 999: 6}
     assert all(largest < 130 and rows < 1.5 * 6000 for largest, rows in passes)
+
+
+def test_similar_sets_share_a_lead_and_a_template_gives_none(spark):
+    rng = random.Random(2)
+    sets = [frozenset(rng.sample(range(24), rng.randint(1, 22))) for _ in range(300)]
+    sets += [frozenset([*range(100, 256), *range(1000 * n, 1000 * n + 40)]) for n in range(1, 30)]
+    elements = [(node, token, len(tokens)) for node, tokens in enumerate(sets) for token in tokens]
+    leads = [set() for _ in sets]
+    for row in prefix_leads(table(spark, elements, "node int, token int, size int"), 75).collect():
+        leads[row.node].add(row.token)
+    for (a, one), (b, other) in combinations(enumerate(sets), 2):
+        assert leads[a] & leads[b] or 100 * len(one & other) < 75 * len(one | other)
+    assert not any(leads[300:])
+
+
+@pytest.mark.parametrize(("max_bytes", "most_others"), [(1 << 20, 0.03), (512, 0.3), (8, 1)])
+def test_a_sieve_passes_all_its_keys_at_any_size(spark, max_bytes, most_others):
+    keys = table(spark, [(None,), *((-n,) for n in range(1, 1000))], "id int")
+    passes = sieve(keys, "id", max_bytes)
+    assert keys.selectExpr("bigint(id) AS id").where(passes).count() == 1000
+    assert spark.range(20_000).where(passes).count() <= most_others * 20_000

@@ -41,10 +41,28 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
 
 def test_tiny_tiles_and_no_broadcast_change_nothing(spark, no_broadcast):
     rows = [row for row in hard_corpus() if len(row[1] or "") < 5000]
-    groups = near_copy_groups(documents(spark, rows), tiling=Tiling(4, block_bytes=2500))
+    groups = near_copy_groups(documents(spark, rows), tiling=Tiling(4, 2500, block_members=3))
     assert_same_rows(groups, near_copy_rows(rows))
 
 
+def test_a_shared_template_costs_linear_work(spark):
+    screened = spark.sparkContext.accumulator(0)
+
+    class Counting(TensoredBanding):
+        def screen(self, signatures):
+            are_close = super().screen(signatures)
+            return lambda left, right: screened.add(len(left)) or are_close(left, right)
+
+    # Two pages are near copies if together they add at most 52 words to the template.
+    rng = random.Random(4)
+    template, added = made_up_words(rng, 160), [3] + [rng.randint(20, 70) for _ in range(3999)]
+    rows = [(i, " ".join(template + [f"{i}.{k}" for k in range(n)])) for i, n in enumerate(added)]
+    groups = near_copy_groups(documents(spark, rows), Counting(bands=DOCUMENT_BANDING.bands))
+    expected = [(i, 0 if n + 3 <= 52 else i) for i, n in enumerate(added)]
+    assert_same_rows(groups.select("doc_id", "component_id"), expected)
+    assert screened.value < 100 * len(rows)
+
+
 def test_query_on_the_provided_corpus(spark, small_dir, small_texts):
     assert_same_rows(queries.near_dedup(spark, small_dir), near_copy_rows(small_texts))
 

@@ -93,7 +93,8 @@ def test_bounds_hold_and_spare_most_exact_scores():
 
     docs, asked = with_impacts(counts(2000, 200), 2000, 200_000), counts(20, 8)
     exact = np.zeros((20, 2000), np.int64)
-    for query, term, weight in zip(asked.ids.repeat(np.diff(asked.offsets)), asked.terms, asked.values):
+    owners = asked.ids.repeat(np.diff(asked.offsets))
+    for query, term, weight in zip(owners, asked.terms, asked.values):
         exact[query] += weight * docs.values_at(docs.ids, np.full(2000, term))
     best = TopScores(asked, 5)
     assert (best.upper_bounds(*fold(docs)) >= exact).all()

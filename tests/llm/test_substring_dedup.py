@@ -1,8 +1,18 @@
 import random
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from itertools import groupby
 
+import numpy as np
+import pytest
+
 from starsift.llm import queries
+from starsift.llm.corpus import identified_texts
+from starsift.llm.minhash import Banding
+from starsift.llm.passages import repeated_passages
+from starsift.llm.spans import SPAN
 from starsift.llm.substring_dedup import PARAGRAPH_BANDING, remove_repeats
+from starsift.llm.units import Units
 from tests.llm.support import (
     documents,
     edited,
@@ -11,71 +21,143 @@ from tests.llm.support import (
     similar_groups,
     word_matches,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, table
 
 
-def surviving_words(rows, min_words: int = 50) -> dict[int, list[bytes]]:
-    """Compare all paragraphs and all windows."""
-    words, paragraphs, seen, removed = {}, {}, set(), set()
-    for doc_id, text in sorted(rows):
-        lines = [word_matches(line) for line in (text or "").split("\n")]
-        own = words[doc_id] = []
-        for line in lines:
-            if len(line) >= min_words:
-                paragraphs[doc_id, len(own), len(line)] = shingles([match[0] for match in line])
-            own += [match[0] for match in line]
-        windows = [b" ".join(own[i : i + min_words]) for i in range(len(own) - min_words + 1)]
-        for is_seen, run in groupby(enumerate(windows), lambda item: item[1] in seen):
-            if is_seen:
-                starts = [start for start, _ in run]
-                removed |= {(doc_id, i) for i in range(starts[0], starts[-1] + min_words)}
-        seen.update(windows)
-    for (doc_id, start, count), first in similar_groups(paragraphs).items():
-        if (doc_id, start, count) != first:
-            removed |= {(doc_id, i) for i in range(start, start + count)}
-    return {
-        doc_id: [word for i, word in enumerate(own) if (doc_id, i) not in removed]
-        for doc_id, own in words.items()
-    }
+def words_of(text: str | None) -> list[bytes]:
+    return [match[0] for match in word_matches(text)]
 
 
-def assert_equals_brute_force(result, rows):
-    texts, expected, found = dict(rows), surviving_words(rows), result.collect()
+def later_paragraphs(rows) -> set[tuple]:
+    """Compare all paragraphs. The words of those that aren't first in their group, by place."""
+    paragraphs = {}
+    for doc_id, text in rows:
+        start = 0
+        for line in map(words_of, (text or "").split("\n")):
+            if len(line) >= 50:
+                paragraphs[doc_id, start, start + len(line)] = shingles(line)
+            start += len(line)
+    later = (place for place, first in similar_groups(paragraphs).items() if place != first)
+    return {(doc_id, at) for doc_id, start, end in later for at in range(start, end)}
+
+
+def later_windows(rows) -> set[tuple]:
+    """Try all alignments. The words of the windows that are similar to an earlier one."""
+    places, common, found = defaultdict(list), defaultdict(list), set()
+    for doc_id, text in sorted(rows):
+        words = words_of(text)
+        for at, shingle in enumerate(zip(*(words[n:] for n in range(5)))):
+            for other_id, other_at in places[shingle]:
+                common[doc_id, other_id, at - other_at].append(at)
+            places[shingle].append((doc_id, at))
+    for (doc_id, other_id, shift), starts in common.items():
+        for first, last in zip(starts, starts[39:]):
+            if last - first < 46 and (other_id < doc_id or shift >= 50):
+                found.update((doc_id, at) for at in range(last - 45, first + 50))
+    return found
+
+
+def check_against_brute_force(found: list, rows) -> None:
+    """Only repeats go, every passage that goes has a surviving copy, and no repeat is left."""
+    texts, removed, windows = dict(rows), set(), Counter()
     assert sorted(row.doc_id for row in found) == sorted(texts)
     for row in found:
-        assert [match[0] for match in word_matches(row.text)] == expected[row.doc_id], row.doc_id
-        assert row.removed_words == len(word_matches(texts[row.doc_id])) - len(expected[row.doc_id])
-        rest = bytearray((texts[row.doc_id] or "").encode())
+        matches, rest = word_matches(texts[row.doc_id]), bytearray(texts[row.doc_id] or "", "utf-8")
+        starts, before = [match.start() for match in matches], len(removed)
         for start, end in reversed(row.removed_spans):
             del rest[start:end]
-        assert rest.decode() == row.text
-
-
-def test_removals_equal_those_of_comparing_everything(spark):
+            words = range(bisect_left(starts, start), bisect_left(starts, end))
+            removed.update((row.doc_id, at) for at in words)
+        assert (row.text, row.removed_words) == (rest.decode(), len(removed) - before)
+        for goes, run in groupby(range(len(matches)), lambda at: (row.doc_id, at) in removed):
+            stretch = [] if goes else [matches[at][0] for at in run]
+            windows.update(b" ".join(stretch[at : at + 50]) for at in range(len(stretch) - 49))
+    paragraphs = later_paragraphs(rows)
+    assert paragraphs <= removed <= paragraphs | later_windows(rows)
+    assert max(windows.values()) == 1
+
+    surviving = frozenset().union(*(shingles(words_of(row.text)) for row in found))
+    words = {doc_id: words_of(text) for doc_id, text in rows}
+    for doc_id, at in removed - paragraphs:
+        assert shingles(words[doc_id][max(at - 8, 0) : at + 9]) & surviving
+
+
+@pytest.fixture(scope="module")
+def cases() -> dict[str, list[str]]:
+    """Made-up families of texts that share no words with each other."""
     rng = random.Random(8)
 
     def prose(count: int) -> str:
         return " ".join(made_up_words(rng, count))
 
+    def embedded(part: str) -> str:
+        return f"{prose(rng.randint(60, 200))} {part} {prose(rng.randint(60, 200))}"
+
+    def excerpt(words: list[str]) -> str:
+        start = rng.randrange(60)
+        return rng.choice([" ", "\n", "\t "]).join(words[start : start + rng.randint(40, 70)])
+
     paragraph, passage, drifting = (made_up_words(rng, n) for n in (90, 120, 80))
-    fifty, forty_nine, long = prose(50), prose(49), prose(150_000)
-    texts = [f"{prose(20)}\n{' '.join(edited(rng, paragraph, 2))}\n{prose(60)}" for _ in range(90)]
-    for _ in range(40):
-        start, separator = rng.randrange(60), rng.choice([" ", "\n", "\t "])
-        part = separator.join(passage[start : start + rng.randint(40, 70)])
-        texts.append(f"{prose(rng.randrange(200))} {part} {prose(rng.randrange(200))}")
-    for _ in range(12):
-        texts.append(" ".join(drifting := edited(rng, drifting, 1)))
-    texts += [f"{prose(99)} {part} {prose(99)}" for part in (fifty, forty_nine) * 2]
-    texts += [long, f"{prose(5)} {long[-3000:]}", "\n\n".join([prose(55)] * 3), "la " * 300]
-    texts += [None, "", "\n \n", "short line", "short line"]
-    rng.shuffle(texts)
-    rows = list(enumerate(texts, -20))
-    assert_equals_brute_force(remove_repeats(documents(spark, rows)), rows)
+    main, extra, refrain, long = prose(400), prose(60), prose(60), prose(300_000)
+    replies, blocks = [prose(30) for _ in range(8)], [prose(rng.randint(50, 90)) for _ in range(25)]
+    near = [made_up_words(rng, 110) for _ in range(100)]
+    return {
+        "paragraphs": [f"{prose(20)}\n{' '.join(edited(rng, paragraph, 2))}\n." for _ in range(90)],
+        "excerpts": [embedded(" ".join(passage)), *(embedded(excerpt(passage)) for _ in range(40))],
+        "drift": [" ".join(drifting := edited(rng, drifting, 1)) for _ in range(12)],
+        "fifty": [embedded(part) for part in [prose(50) for _ in range(100)] * 2],
+        "forty-nine": [embedded(part) for part in [prose(49) for _ in range(20)] * 2],
+        "near": [embedded(" ".join(edited(rng, words, n))) for n in (0, 2) for words in near],
+        "rider": [main, f"{main} {extra}", extra, embedded(extra)],
+        "refrain": [" ".join([refrain] * 5)],
+        "thread": ["\n".join(reversed(replies[:n])) for n in range(2, 9)],
+        "patchwork": [rng.choice(" \n").join(rng.choices(blocks, k=3)) for _ in range(60)],
+        "odd": [long, f"{prose(5)} {long[-3000:]}", "la " * 300, None, "", "\n \n", "hi", "hi"],
+    }
+
+
+@pytest.fixture(scope="module")
+def outcome(spark, cases) -> dict[str, list]:
+    rows = list(enumerate(sum(cases.values(), []), -20))
+    found = iter(sorted(remove_repeats(documents(spark, rows)).collect()))
+    return {name: [next(found) for _ in texts] for name, texts in cases.items()}
+
+
+def test_removals_agree_with_comparing_everything(cases, outcome):
+    check_against_brute_force(sum(outcome.values(), []), [*enumerate(sum(cases.values(), []), -20)])
+
+
+@pytest.mark.parametrize(
+    ("name", "removed_words"),
+    [
+        ("fifty", [0] * 100 + [50] * 100),
+        ("forty-nine", [0] * 40),
+        ("rider", [0, 460, 0, 60]),
+        ("refrain", [240]),
+        ("thread", [0, 60, 90, 120, 150, 180, 210]),
+    ],
+    ids=lambda value: value if isinstance(value, str) else "",
+)
+def test_the_first_surviving_copy_stays(outcome, name, removed_words):
+    assert [row.removed_words for row in outcome[name]] == removed_words
+
+
+def test_edited_passages_inside_long_paragraphs_go(outcome):
+    removed = np.array([row.removed_words for row in outcome["near"]])
+    assert not removed[:100].any() and (removed[100:] >= 50).mean() > 0.95
+
+
+def test_passages_are_found_only_through_colliding_bands(spark, cases):
+    class NeverColliding(Banding):
+        def band_keys(self, prefixes, signatures):
+            return np.random.default_rng().integers(0, 2**64, (len(prefixes), 1), np.uint64)
+
+    texts = identified_texts(documents(spark, enumerate(cases["fifty"])))
+    assert repeated_passages(texts, table(spark, [], SPAN), Units(50, NeverColliding())).isEmpty()
 
 
 def test_query_on_the_provided_corpus(spark, no_broadcast, small_dir, small_texts):
-    assert_equals_brute_force(queries.substring_dedup(spark, small_dir), small_texts)
+    check_against_brute_force(queries.substring_dedup(spark, small_dir).collect(), small_texts)
 
 
 def test_repeated_and_missing_ids(spark):
