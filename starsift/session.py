@@ -1,8 +1,9 @@
 """Create a Spark session, and small helpers for working with one."""
 
 import sys
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -42,6 +43,18 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """`set_defaults` for the duration of a block."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    set_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
