@@ -10,6 +10,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 
 from starsift.session import ship_with_tasks
+from starsift.storage.task_paths import resolve
 
 ship_with_tasks(__name__)
 
@@ -42,4 +43,4 @@ def open_file(location: str) -> pa.NativeFile:
 
 def _resolve(location: str) -> tuple[FileSystem, str]:
     """`location` is a path with its scheme as Spark gives it, which isn't percent-encoded."""
-    return FileSystem.from_uri(quote(location, safe=":/@"))
+    return resolve(quote(location, safe=":/@"))

@@ -19,20 +19,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starsift.llm.corpus import freeing_shuffles, store, utf8
+from starsift.llm.gzip_members import Section
+from starsift.llm.sieve import sieve
 from starsift.llm.task_files import creating, open_file, part_name
 from starsift.llm.warc_records import (
+    PART_BYTES,
     Gap,
     Record,
-    Section,
+    digest_of,
     format_record,
     labelled_sha1,
     parse_digest,
     record_extent,
     salvage,
 )
-from starsift.operators.joins import lookup
+from starsift.operators.joins import fits_broadcast, lookup, size_in_bytes
 from starsift.session import ship_with_tasks, shuffle_partitions
-from starsift.storage.files import OwnFolder
+from starsift.storage.files import OwnFolder, exists, qualified
 from starsift.storage.scratch import release
 from starsift.storage.versions import Version, publish
 
@@ -51,14 +54,15 @@ _HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 )
 _HTTP_LENGTH = re.compile(rb"^content-length:[ \t]*([0-9]{1,18})\s*$", re.IGNORECASE | re.MULTILINE)
-_HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n|\Z")
+_HTTP_HEAD_END = re.compile(rb"\n\r?\n")
 _PAGE_RECORD = re.compile("<urn:page:(-?[0-9]{1,19})>")
 _PLACE = "file string, start bigint, end bigint"
 _CONTENT = (
     "record_type string, record_id string, page_id bigint, url string, date string,"
     " payload binary, payload_bytes bigint, payload_digest string, refers_to_record string,"
-    " refers_to bigint"
+    " refers_to bigint, part int, is_rescued boolean"
 )
+_MANIFEST = "file string, n_records bigint, size bigint"
 
 
 def write_warc(
@@ -100,34 +104,40 @@ def write_warc(
         yield from _write_files(folder, members, file_bytes)
 
     # In a fixed order, every attempt of a task fills its files with the same records.
-    key = ["page_id", "identity"]
-    records = lookup(rows, revisits, key).sortWithinPartitions(*key, "url")
-    manifest = records.mapInArrow(write, "file string, n_records bigint, size bigint")
+    records = _with_originals(rows, revisits).sortWithinPartitions("page_id", "identity", "url")
+    manifest = records.mapInArrow(write, _MANIFEST)
     with freeing_shuffles(spark):
         manifest.write.parquet(f"{folder}/_manifest")
     release(revisits)
 
 
-def scan_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def scan_warc(
+    spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """A row for each record and each damaged gap of a folder's ``.warc`` and ``.warc.gz`` files.
 
     All rows have ``file``, the ``start`` and ``end`` of their bytes there, and ``damage``, which is
     null for a record and says why a gap can't be read. A file of over `split_bytes` is divided
     among tasks between its records, and gives the same rows as if one task had read it.
 
-    ``payload`` is the HTTP body as stored, or else the whole block. ``payload_bytes`` and the
-    hexadecimal SHA-1 ``payload_digest`` describe the full payload, also for a revisit, which holds
-    none. ``page_id`` and ``refers_to`` are null unless the record ids are those of `write_warc`.
+    ``payload`` is the HTTP body as stored, or else the whole block. A block of over `part_bytes`
+    takes several rows, numbered by ``part`` from 0. ``payload_bytes`` and the hexadecimal SHA-1
+    ``payload_digest`` describe the full payload, also for a revisit, which holds none. ``page_id``
+    and ``refers_to`` are null unless the record ids are those of `write_warc`. A record that
+    ``is_rescued`` comes from a damaged gzip member, where only its block could be verified.
+
+    If the folder has a manifest, the bytes by which a file is shorter or longer than listed, or
+    missing, are a gap too. So is an undivided file that looks sound but has another record count.
     """
-    if split_bytes < 1:
-        raise ValueError(f"a task must read at least one byte, not {split_bytes}")
+    if min(split_bytes, part_bytes) < 1:
+        raise ValueError("tasks and rows must have room for at least one byte")
     schema = StructType.fromDDL(f"{_PLACE}, damage string, {_CONTENT}")
     arrow_schema = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for stretch in chain.from_iterable(batch.to_pylist() for batch in batches):
-            for row in _read_stretch(**stretch):
+            for row in _read_stretch(part_bytes, **stretch):
                 rows.append(row)
                 held += 1024 + len(row.get("payload", b""))
                 if held >= _BATCH_BYTES:
@@ -137,9 +147,18 @@ def scan_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES)
 
     options = {"pathGlobFilter": "*.[wW][aA][rR][cC]{,.[gG][zZ]}", "recursiveFileLookup": True}
     files = spark.read.format("binaryFile").options(**options).load(folder)
-    is_large = F.col("length") > split_bytes
-    whole = files.where(~is_large).selectExpr("path", "0L AS start", "length AS stop")
-    return whole.union(_divide(files.where(is_large), split_bytes)).mapInArrow(read, schema)
+    is_large, found = F.col("length") > split_bytes, files.select("path", "length")
+    whole, listed = found.where(~is_large), _read_manifest(spark, folder)
+    if listed is not None:
+        counts = listed.selectExpr("path", "size AS length", "n_records")
+        tasks = max(shuffle_partitions(spark), size_in_bytes(files) // FILE_BYTES)
+        whole = whole.join(counts, ["path", "length"], "left").repartition(tasks)
+    stretches = whole.withColumnRenamed("length", "stop").withColumn("start", F.lit(0))
+    divided = _divide(found.where(is_large), split_bytes)
+    rows = stretches.unionByName(divided, allowMissingColumns=True).mapInArrow(read, schema)
+    if listed is None:
+        return rows
+    return rows.unionByName(_size_gaps(listed, found), allowMissingColumns=True)
 
 
 def salvage_warc(
@@ -169,6 +188,16 @@ def _find_revisits(pages: DataFrame) -> DataFrame:
     return revisits
 
 
+def _with_originals(pages: DataFrame, revisits: DataFrame) -> DataFrame:
+    """Where that takes a shuffle, it moves only the pages that may be revisits."""
+    key = ["page_id", "identity"]
+    if fits_broadcast(revisits):
+        return lookup(pages, revisits, key)
+    may_revisit = sieve(revisits, "page_id")
+    joined = lookup(pages.where(may_revisit), revisits, key)
+    return joined.unionByName(pages.where(~may_revisit), allowMissingColumns=True)
+
+
 def _format_page(page: dict, date: str) -> bytes:
     def record_id(page_id: int | None) -> str:
         return f"<urn:page:{page['identity'].hex() if page_id is None else page_id}>"
@@ -207,6 +236,25 @@ def _write_files(
         yield pa.record_batch({"file": [name], "n_records": [n_records], "size": [size]})
 
 
+def _read_manifest(spark: SparkSession, folder: str) -> DataFrame | None:
+    if not exists(spark, f"{folder}/_manifest"):
+        return None
+    manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/_manifest")
+    return manifest.withColumn("path", F.concat(F.lit(f"{qualified(spark, folder)}/"), "file"))
+
+
+def _size_gaps(listed: DataFrame, found: DataFrame) -> DataFrame:
+    """Spark lists no empty files, so those count as missing."""
+    sizes = listed.join(found, "path", "left").fillna({"length": 0}).where("length != size")
+    damage = (
+        F.when(F.col("length") == 0, "file missing or empty")
+        .when(F.col("length") < F.col("size"), "file shorter than listed")
+        .otherwise("file longer than listed")
+    )
+    places = "path AS file", "least(length, size) AS start", "greatest(length, size) AS end"
+    return sizes.select(*map(F.expr, places), damage.alias("damage"))
+
+
 def _divide(files: DataFrame, split_bytes: int) -> DataFrame:
     """``path, start, stop`` for stretches of about `split_bytes` that are cut ahead of records."""
 
@@ -249,36 +297,57 @@ def _explore_stretch(path: str, start: int, stop: int) -> tuple[int | None, int]
         return record_extent(file, size, start, stop)
 
 
-def _read_stretch(path: str, start: int, stop: int) -> Iterable[dict]:
+def _read_stretch(
+    part_bytes: int, path: str, start: int, stop: int, n_records: int | None = None
+) -> Iterable[dict]:
+    n_found, is_sound = 0, True
     with _opened(path) as (file, size):
-        for item in salvage(file, size, start, stop):
-            details = {"damage": item.damage} if isinstance(item, Gap) else _describe(item)
-            yield {"file": path, "start": item.start, "end": item.end} | details
+        for item in salvage(file, size, start, stop, part_bytes):
+            place = {"file": path, "start": item.start, "end": item.end}
+            if isinstance(item, Gap):
+                is_sound = False
+                yield place | {"damage": item.damage}
+            else:
+                n_found, details = n_found + 1, _describe(item)
+                for number, payload in enumerate(_split_head(item)[1]):
+                    yield place | details | {"part": number, "payload": payload}
+    if is_sound and n_records not in (None, n_found):
+        damage = f"{n_found} records instead of the {n_records} listed"
+        yield {"file": path, "start": start, "end": stop, "damage": damage}
+
+
+def _split_head(record: Record) -> tuple[bytes, Iterator[bytes]]:
+    """A block's HTTP head, if it has one, and the rest in at least one part."""
+    head, parts = bytearray(), record.parts()
+    if record.fields.get("content-type", "").lower().startswith("application/http"):
+        for part in parts:
+            if match := _HTTP_HEAD_END.search(bytes(head[-2:]) + part):
+                cut = match.end() - len(head[-2:])
+                return head + part[:cut], chain([part[cut:]], parts)
+            head += part
+    return head, chain([next(parts, b"")], parts)
 
 
 def _describe(record: Record) -> dict:
-    fields, head, payload = record.fields, b"", record.block
-    if fields.get("content-type", "").lower().startswith("application/http"):
-        cut = _HTTP_HEAD_END.search(payload).end()
-        head, payload = payload[:cut], payload[cut:]
+    fields, (head, payload) = record.fields, _split_head(record)
     if fields["warc-type"] == "revisit":
         stated = _HTTP_LENGTH.search(head)
         digest = parse_digest(fields.get("warc-payload-digest", ""))
         size = int(stated[1]) if stated else None
-        sha1 = digest[1].hex() if digest and digest[0] == "sha1" else None
+        sha1 = digest[1] if digest and digest[0] == "sha1" else None
     else:
-        size, sha1 = len(payload), hashlib.sha1(payload).hexdigest()
+        sha1, size = digest_of("sha1", payload)
     return {
         "record_type": fields["warc-type"],
         "record_id": fields["warc-record-id"],
         "page_id": _page_id(fields["warc-record-id"]),
         "url": fields.get("warc-target-uri"),
         "date": fields["warc-date"],
-        "payload": payload,
         "payload_bytes": size,
-        "payload_digest": sha1,
+        "payload_digest": None if sha1 is None else sha1.hex(),
         "refers_to_record": fields.get("warc-refers-to"),
         "refers_to": _page_id(fields.get("warc-refers-to", "")),
+        "is_rescued": record.is_rescued,
     }
 
 

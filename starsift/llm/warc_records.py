@@ -1,43 +1,44 @@
 """WARC records (ISO 28500) as bytes: format them, and salvage them from a damaged file."""
 
 import base64
-import gzip
 import hashlib
-import io
 import re
-import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import chain
 from typing import BinaryIO
 
+from starsift.llm.gzip_members import CHUNK_BYTES, Member
 from starsift.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Spark holds a value in one array, so a longer record can only be logged.
-MAX_RECORD_BYTES = 1 << 30
+# A longer block is checked and handed over in parts, so records may have any length.
+PART_BYTES = 64 << 20
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _RECORD_END = b"\r\n\r\n"
 _START = re.compile(b"|".join(map(re.escape, (_GZIP_MAGIC, *_VERSION_LINES))))
 _FIELD = re.compile(rb"([!-9;-~]+):([^\r\n]*)\r\n")
+_NEVER_IN_A_LINE = re.compile(rb"\x00|\r.")
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
-_MAX_HEADER_BYTES = 1 << 24
-_CHUNK_BYTES = 1 << 14
-# A larger gzip member is inflated a second time instead of being held in memory.
-_HELD_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
 class Record:
-    """A record that passed all checks. Field names are in lower case."""
+    """A record that passed its own checks. Field names are in lower case.
+
+    `parts` gives the block, for as long as the file is open. A record that `is_rescued` comes from
+    a damaged gzip member: a digest vouches for its block, but nothing does for its fields.
+    """
 
     start: int
     end: int
     fields: Mapping[str, str]
-    block: bytes
+    parts: Callable[[], Iterator[bytes]]
+    is_rescued: bool = False
 
 
 @dataclass(frozen=True)
@@ -72,6 +73,15 @@ def parse_digest(labelled: str) -> tuple[str, bytes] | None:
         return algorithm, b""
 
 
+def digest_of(algorithm: str, parts: Iterable[bytes]) -> tuple[bytes, int]:
+    """The digest and the length of some parts together."""
+    digest, length = hashlib.new(algorithm), 0
+    for part in parts:
+        digest.update(part)
+        length += len(part)
+    return digest.digest(), length
+
+
 def format_record(fields: Mapping[str, str], block: bytes) -> bytes:
     """A WARC 1.1 record. Its length and block digest are added to the fields."""
     checks = {
@@ -83,12 +93,18 @@ def format_record(fields: Mapping[str, str], block: bytes) -> bytes:
 
 
 def salvage(
-    file: BinaryIO, size: int, start: int = 0, stop: int | None = None, is_inflated: bool = False
+    file: BinaryIO,
+    size: int,
+    start: int = 0,
+    stop: int | None = None,
+    part_bytes: int = PART_BYTES,
+    is_inflated: bool = False,
 ) -> Iterator[Record | Gap]:
     """Every valid record of a seekable file, plain or in gzip members, and the gaps between them.
 
     After a failed check, reading resumes at the next gzip member or version line that passes all
-    checks. Whatever comes from a gzip member is given that member's place in the file.
+    checks. Whatever comes from a gzip member is given that member's place in the file. A damaged
+    member gives the records whose block digests hold, and is then logged as a gap.
 
     Only what begins from `start` on and before `stop` is read; the last record may end later.
     """
@@ -98,9 +114,9 @@ def salvage(
         opening = file.read(len(_VERSION_LINES[0]))
         try:
             if opening.startswith(_GZIP_MAGIC) and not is_inflated:
-                found, end = _read_member(file, position)
+                found, end = _read_member(file, position, size, part_bytes)
             elif opening in _VERSION_LINES:
-                record = _read_record(file, position, size)
+                record = _read_record(file, position, size, part_bytes)
                 found, end = [record], record.end
             else:
                 raise _Damage("no version line")
@@ -134,61 +150,78 @@ def record_extent(file: BinaryIO, size: int, start: int, stop: int) -> tuple[int
 def _next_start(file: BinaryIO, position: int, stop: int) -> int:
     file.seek(position)
     overlap = b""
-    while position - len(overlap) < stop and (chunk := file.read(_CHUNK_BYTES)):
+    while position - len(overlap) < stop and (chunk := file.read(CHUNK_BYTES)):
         if match := _START.search(overlap + chunk):
             return min(position - len(overlap) + match.start(), stop)
         position, overlap = position + len(chunk), chunk[1 - len(_VERSION_LINES[0]) :]
     return stop
 
 
-def _read_member(file: BinaryIO, start: int) -> tuple[Iterator[Record | Gap], int]:
-    """Check a gzip member to its end. Return what it holds, and that end."""
-    file.seek(start)
-    inflater, held, size = zlib.decompressobj(wbits=31), [], 0
-    while not inflater.eof:
-        if not (chunk := file.read(_CHUNK_BYTES)):
-            raise _Damage("gzip member cut off")
-        try:
-            inflated = inflater.decompress(chunk)
-        except zlib.error:
-            raise _Damage("corrupt gzip member") from None
-        size += len(inflated)
-        if size <= _HELD_BYTES:
-            held.append(inflated)
-    end = file.tell() - len(inflater.unused_data)
-    if size <= _HELD_BYTES:
-        content = io.BytesIO(b"".join(held))
-    else:
-        content = gzip.GzipFile(fileobj=Section(file, start, end), mode="rb")
-    inside = salvage(content, size, is_inflated=True)
-    return (replace(item, start=start, end=end) for item in inside), end
-
-
-def _read_record(file: BinaryIO, start: int, size: int) -> Record:
+def _read_member(
+    file: BinaryIO, start: int, size: int, part_bytes: int
+) -> tuple[Iterator[Record | Gap], int]:
+    """What a gzip member holds, and where to read on."""
+    member = Member.at(file, start)
+
+    def inside() -> Iterator[Record | Gap]:
+        return salvage(member.content(), member.size, part_bytes=part_bytes, is_inflated=True)
+
+    def proven() -> Iterator[Record]:
+        records = (item for item in inside() if isinstance(item, Record))
+        return (record for record in records if _block_digest(record.fields))
+
+    if not member.damage:
+        return (replace(item, start=start, end=member.end) for item in inside()), member.end
+    if not (reach := max((record.end for record in proven()), default=0)):
+        raise _Damage(member.damage)
+    # Inflating may have run on into the next members, so the search starts at the last good record.
+    end = _next_start(file, member.place_of(reach - 1), size)
+    rescued = (replace(record, start=start, end=end, is_rescued=True) for record in proven())
+    return chain(rescued, [Gap(start, end, member.damage)]), end
+
+
+def _block_digest(fields: Mapping[str, str]) -> tuple[str, bytes] | None:
+    return parse_digest(fields.get("warc-block-digest", ""))
+
+
+def _read_record(file: BinaryIO, start: int, size: int, part_bytes: int) -> Record:
     """Read on from the end of a version line."""
     fields = _read_fields(file)
     if not _REQUIRED_FIELDS <= fields.keys():
         raise _Damage("required field missing")
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damage("unreadable length")
-    length = int(fields["content-length"])
-    if file.tell() + length + len(_RECORD_END) > size:
+    block_start = file.tell()
+    block_end = block_start + int(fields["content-length"])
+    if block_end + len(_RECORD_END) > size:
         raise _Damage("record cut off")
-    if length > MAX_RECORD_BYTES:
-        raise _Damage("record too long")
-    block = file.read(length)
+
+    def read_parts() -> Iterator[bytes]:
+        for at in range(block_start, block_end, part_bytes):
+            file.seek(at)
+            yield file.read(min(part_bytes, block_end - at))
+
+    is_long = block_end - block_start > part_bytes
+    parts = read_parts if is_long else list(read_parts()).__iter__
+    file.seek(block_end)
     if file.read(len(_RECORD_END)) != _RECORD_END:
         raise _Damage("wrong length")
-    digest = parse_digest(fields.get("warc-block-digest", ""))
-    if digest and hashlib.new(digest[0], block).digest() != digest[1]:
+    if (stated := _block_digest(fields)) and digest_of(stated[0], parts())[0] != stated[1]:
         raise _Damage("wrong block digest")
-    return Record(start, file.tell(), fields, block)
+    return Record(start, block_end + len(_RECORD_END), fields, parts)
+
+
+def _read_line(file: BinaryIO) -> bytes:
+    """A line of any length. One that runs into binary junk ends there, without a line break."""
+    pieces = [file.readline(CHUNK_BYTES)]
+    while pieces[-1][-1:] not in b"\n" and not _NEVER_IN_A_LINE.search(pieces[-1]):
+        pieces.append(file.readline(CHUNK_BYTES))
+    return b"".join(pieces)
 
 
 def _read_fields(file: BinaryIO) -> dict[str, str]:
-    fields, name, allowance = {}, None, _MAX_HEADER_BYTES
-    while (line := file.readline(allowance)) != b"\r\n":
-        allowance -= len(line)
+    fields, name = {}, None
+    while (line := _read_line(file)) != b"\r\n":
         if name and line[:1] in (b" ", b"\t"):
             fields[name] += " " + line.decode(errors="replace").strip()
         elif match := _FIELD.fullmatch(line):
@@ -200,27 +233,3 @@ def _read_fields(file: BinaryIO) -> dict[str, str]:
         else:
             raise _Damage("malformed header")
     return fields
-
-
-class Section(io.RawIOBase):
-    """A range of a seekable file, as a file of its own."""
-
-    def __init__(self, file: BinaryIO, start: int, end: int):
-        self._file, self._start, self._size, self._position = file, start, end - start, 0
-
-    def readable(self) -> bool:
-        return True
-
-    def seekable(self) -> bool:
-        return True
-
-    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        self._position = offset + (0, self._position, self._size)[whence]
-        return self._position
-
-    def readinto(self, buffer) -> int:
-        self._file.seek(self._start + self._position)
-        data = self._file.read(min(len(buffer), self._size - self._position))
-        buffer[: len(data)] = data
-        self._position += len(data)
-        return len(data)

@@ -3,18 +3,22 @@
 import gzip
 import hashlib
 import io
+import random
+import zlib
+from collections import defaultdict
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starsift.llm import warc_records
+from starsift.llm import gzip_members, queries
 from starsift.llm.warc import salvage_warc, scan_warc, write_warc
 from starsift.llm.warc_records import Gap, Record, format_record, salvage
 from tests.llm.support import documents
-from tests.support import assert_same_rows, write_files
+from tests.support import arrow_table, as_tuples, assert_same_rows, write_files
 
 PAGES = "page_id bigint, url string, html string"
 BLOCKS = [f"block {number} ".encode() * 20 for number in range(5)]
@@ -30,7 +34,8 @@ def salvaged(content: bytes) -> list[Record | Gap]:
 
 
 def outline(content: bytes) -> list[bytes | str]:
-    return [item.damage if isinstance(item, Gap) else item.block for item in salvaged(content)]
+    items = salvaged(content)
+    return [item.damage if isinstance(item, Gap) else b"".join(item.parts()) for item in items]
 
 
 @given(st.booleans(), st.integers(0, 4), st.integers(0, 130), st.integers(0, 300), st.binary())
@@ -39,10 +44,10 @@ def test_damage_costs_only_the_record_that_it_hits(compressed, victim, at, lost,
     parts = [gzip.compress(record(block)) if compressed else record(block) for block in BLOCKS]
     parts[victim] = parts[victim][:at] + inserted + parts[victim][at + lost :]
     items = salvaged(b"".join(parts))
-    blocks = [item.block for item in items if isinstance(item, Record)]
+    blocks = [b"".join(item.parts()) for item in items if isinstance(item, Record)]
     assert blocks in (BLOCKS, BLOCKS[:victim] + BLOCKS[victim + 1 :])
-    edges = [0, *(item.end for item in items)]
-    assert [item.start for item in items] == edges[:-1] and edges[-1] == sum(map(len, parts))
+    starts, ends = zip(*dict.fromkeys((item.start, item.end) for item in items))
+    assert (*starts, sum(map(len, parts))) == (0, *ends)
 
 
 @pytest.mark.parametrize(
@@ -55,7 +60,7 @@ def test_damage_costs_only_the_record_that_it_hits(compressed, victim, at, lost,
         (record(b"abc").replace(b"Length: 3", b"Length: -3"), "unreadable length"),
         (record(b"abc").replace(b"WARC-Date", b"Date"), "required field missing"),
         (record(b"abc").replace(b"Type: ", b"Type "), "malformed header"),
-        (gzip.compress(record(b"abc"))[:-8] + bytes(8), "corrupt gzip member"),
+        (gzip.compress(record(b"abc"), 0).replace(b"abc", b"abd"), "corrupt gzip member"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
@@ -71,10 +76,89 @@ def test_a_record_inside_a_payload_is_only_payload():
 
 
 def test_a_file_compressed_as_one_large_member(monkeypatch):
-    monkeypatch.setattr(warc_records, "_HELD_BYTES", 100)
+    monkeypatch.setattr(gzip_members, "HELD_BYTES", 100)
+    monkeypatch.setattr(gzip_members, "_BOOKMARK_BYTES", 64)
     whole = gzip.compress(record(BLOCKS[0]) + b"junk" + record(BLOCKS[1]))
     expected = [BLOCKS[0], "no version line", BLOCKS[1]]
-    assert outline(whole + whole + whole[:-3]) == [*expected, *expected, "gzip member cut off"]
+    rescued = [*BLOCKS[:2], "gzip member cut off"]
+    assert outline(whole + whole + whole[:-3]) == [*expected, *expected, *rescued]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("held_bytes", [100, 1 << 24])
+def test_a_damaged_member_gives_its_intact_records_once(monkeypatch, level, held_bytes):
+    monkeypatch.setattr(gzip_members, "HELD_BYTES", held_bytes)
+    monkeypatch.setattr(gzip_members, "_BOOKMARK_BYTES", 500)
+    blocks = [random.Random(number).randbytes(40).hex().encode() for number in range(1000)]
+    whole, after = gzip.compress(b"".join(map(record, blocks)), level), gzip.compress(record(b"z"))
+    assert outline(whole[:-3]) == [*blocks, "gzip member cut off"]
+    assert outline(whole[:-3] + after) == [*blocks, "corrupt gzip member", b"z"]
+    assert [item.is_rescued for item in salvaged(whole[:-3] + after)[-3::2]] == [True, False]
+
+    half = whole[: len(whole) // 2]
+    n_intact = len(zlib.decompressobj(31).decompress(half)) // len(record(blocks[0]))
+    for rest in (after, b"\xff" * 50 + whole[len(half) + 50 :] + after):
+        found = [item for item in outline(half + rest) if isinstance(item, bytes)]
+        assert found[:n_intact] == blocks[:n_intact]
+        assert found == [block for block in blocks if block in set(found)] + [b"z"]
+
+
+def test_a_damaged_member_gives_no_record_without_a_digest():
+    unproven = record(b"abc").replace(b"Block-Digest", b"Comment")
+    assert outline(gzip.compress(unproven)) == [b"abc"]
+    assert outline(gzip.compress(unproven * 9)[:-3]) == ["gzip member cut off"]
+
+
+def test_headers_have_no_limit():
+    padded = record(b"abc").replace(b"<urn:x>", b"<urn:" + b"x" * (17 << 20) + b">")
+    assert outline(padded + padded[:60] + bytes(10**6)) == [b"abc", "malformed header"]
+
+
+@pytest.mark.parametrize("part_bytes", [3, 4000])
+def test_long_payloads_come_back_in_parts(spark, folder, part_bytes):
+    pages = [(1, "u", "<p>é</p>" * 900), (2, "u", "<p>é</p>" * 900), (3, "u", "")]
+    write_warc(documents(spark, pages, PAGES), folder)
+    rows = defaultdict(list)
+    for row in scan_warc(spark, folder, part_bytes=part_bytes).orderBy("part").collect():
+        assert row.part == len(rows[row.page_id]) and len(row.payload) <= part_bytes
+        assert row.payload_digest == hashlib.sha1(pages[row.page_id - 1][2].encode()).hexdigest()
+        rows[row.page_id].append(row.payload)
+    assert [b"".join(rows[page_id]).decode() for page_id in (1, 2, 3)] == ["", pages[1][2], ""]
+
+
+def test_files_that_differ_from_the_manifest_are_gaps(spark, tmp_path):
+    folder = tmp_path / "100% odd name"
+    pages = documents(spark, [(i, "u", "text") for i in range(30)], PAGES)
+    write_warc(pages, str(folder), file_bytes=900)
+    emptied, shortened, grown, swapped, *_ = files = sorted(folder.glob("*.warc.gz"))
+    content = {file: file.read_bytes() for file in files}
+    sizes, cut = {file: len(content[file]) for file in files}, salvaged(content[shortened])[1].start
+    emptied.write_bytes(b"")
+    shortened.write_bytes(content[shortened][:cut])
+    grown.write_bytes(content[grown] + record(b""))
+    fitting = (record(bytes(n)) for n in range(2000) if len(record(bytes(n))) == sizes[swapped])
+    swapped.write_bytes(next(fitting))
+    gaps = scan_warc(spark, str(folder)).where("damage IS NOT NULL").collect()
+    n_listed = len(salvaged(content[swapped]))
+    assert {folder / Path(row.file).name: row[1:4] for row in gaps} == {
+        emptied: (0, sizes[emptied], "file missing or empty"),
+        shortened: (cut, sizes[shortened], "file shorter than listed"),
+        grown: (sizes[grown], sizes[grown] + len(record(b"")), "file longer than listed"),
+        swapped: (0, sizes[swapped], f"1 records instead of the {n_listed} listed"),
+    }
+
+
+def test_query_equals_plain_python(spark, small_dir, tmp_path):
+    pages = as_tuples(pq.read_table(f"{small_dir}/pages.parquet"))
+    pages += [(sign * (10**6 + i), *pages[i % 7][1:]) for i in range(12) for sign in (1, -1)]
+    pq.write_table(arrow_table(pages, PAGES), tmp_path / "pages.parquet")
+    expected, last = [], {html: page_id for page_id, _, html in sorted(pages)}
+    for page_id, _, html in pages:
+        payload = (html or "").encode()
+        revisits = len(payload) >= 1000 and page_id != last[html]
+        kind = ("revisit", last[html]) if revisits else ("response", None)
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
+    assert_same_rows(queries.warc_archives(spark, str(tmp_path)), expected)
 
 
 def test_pages_come_back_with_their_revisits(spark, folder, no_broadcast):
@@ -100,12 +184,13 @@ def test_pages_come_back_with_their_revisits(spark, folder, no_broadcast):
 
 
 def test_salvaging_publishes_records_and_a_quarantine(spark, tmp_path, folder):
-    first, cut = record(b"one"), gzip.compress(record(b"lost"))[:-5]
+    first, cut = record(b"one"), gzip.compress(record(b"saved") + record(b"lost"))[:-20]
     files = {"a.warc": first + b"junk" + record(b"two"), "b.WARC.GZ": cut}
     files |= {"c.warc": b"", "d.txt": b"x"}
     version = salvage_warc(spark, write_files(tmp_path / "in put", files), folder)
-    records = version.read("records").select("payload", "page_id")
-    assert_same_rows(records, [(b"one", None), (b"two", None)])
+    records = version.read("records").select("payload", "page_id", "is_rescued")
+    expected = [(b"one", None, False), (b"two", None, False), (b"saved", None, True)]
+    assert_same_rows(records, expected)
     gaps = [(Path(row.file).name, *row[1:]) for row in version.read("quarantine").collect()]
     junk = ("a.warc", len(first), len(first) + 4, "no version line")
     assert_same_rows(gaps, [junk, ("b.WARC.GZ", 0, len(cut), "gzip member cut off")])
