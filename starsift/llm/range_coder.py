@@ -32,13 +32,18 @@ _MIXER_PERIOD = 7
 
 
 class _Follower:
-    """Per context, the id that wins a running majority vote and by how much, in one integer."""
+    """Per context, the id that wins a running majority vote and by how much, in one integer.
 
-    def __init__(self, contexts: int):
-        self._table = np.zeros(contexts, np.int32)
+    Of the lanes that share a context in one step, only the last votes. The high half of an entry
+    numbers its vote, so that the greatest entry is the latest, in whatever order they are stored.
+    """
+
+    def __init__(self, contexts: int, lanes: int):
+        self._table = np.zeros(contexts, np.uint64)
+        self._turns = np.arange(lanes, dtype=np.uint64) << 32
 
     def predict(self, contexts: np.ndarray) -> None:
-        self._contexts, self._entries = contexts, self._table.take(contexts)
+        self._contexts, self._entries = contexts, self._table.take(contexts).astype(np.int32)
         self.guess, self.confidence = self._entries >> _CONFIDENCE_BITS, self._entries & _SURE
 
     def learn(self, newcomers: np.ndarray, hits: np.ndarray) -> None:
@@ -46,7 +51,8 @@ class _Follower:
         votes = (hits & (self.confidence < _SURE)).view(np.int8) - misses.view(np.int8)
         entries = self._entries + votes
         entries += (misses & (self.confidence <= 1)) * (newcomers - entries)
-        self._table[self._contexts] = entries
+        self._turns += len(entries) << 32
+        np.maximum.at(self._table, self._contexts, self._turns | entries.view(np.uint32))
 
 
 class _Mixture:
@@ -57,7 +63,7 @@ class _Mixture:
     """
 
     def __init__(self, n_ids: int, lanes: int):
-        self._first, self._second = _Follower(n_ids), _Follower(_PAIR_SLOTS)
+        self._first, self._second = _Follower(n_ids, lanes), _Follower(_PAIR_SLOTS, lanes)
         self._last = self._pair = np.zeros(lanes, np.int32)
         self._steps, self._uncounted = 0, []
         self._counts = np.zeros(n_ids, np.int64)

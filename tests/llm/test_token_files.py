@@ -11,10 +11,20 @@ from starsift.llm import queries
 from starsift.llm.queries import STORAGE_TOKENIZER, tokenizer_path
 from starsift.llm.range_coder import MAX_IDS, decode_ids, encode_ids
 from starsift.llm.task_files import creating
-from starsift.llm.token_files import read_token_files, unpack_block, write_token_files
+from starsift.llm.token_files import pack_block, read_token_files, unpack_block, write_token_files
 from tests.llm.support import documents
 from tests.support import assert_same_rows
 
+# A block as it lies in a file. Its four lanes keep meeting in the same contexts with different ids.
+STORED_BLOCK = bytes.fromhex("""
+544f4b31d0ba167b080100000500000002000000b2e881c6040000000000000009000000000000002c01000058020000
+5a1dc52b0804350383ac763340b699971f2aea3f0b8f71f77beb078291de878106f55cb792296da45a9ec5eb5c30b18c
+d19283fb61bc0b32d001e949a423a37e52bd129bfd902517ceb45c5105cefdc5e9917231721c485862675fb5a740419c
+e83044d45a0279105a07ea8ea9516a36dda9a2d5d27b9e5ce656af1733b6074ed45349ad993cc586338ce34aaf711dde
+72c8cac21002c42283499a4cd91a2fd9e6cde8b060823910a90bd74acadf3769da3d7633d1bdb88d07768f7874c3be92
+90fad1e68bc2b7c0bf3928315a47164e25232bb35c59105c6d06bbdaecd006b2e4bbd346
+""")
+
 
 def plain_rows(rows) -> list[tuple]:
     tokenizer, expected, start = Tokenizer.from_file(tokenizer_path(STORAGE_TOKENIZER)), [], 0
@@ -48,6 +58,13 @@ def test_each_order_helps_where_only_it_can():
     assert bits_per_id(np.stack([a, 32 + b, 64 + 32 * a + b], axis=1).ravel(), 50_000) < 5.2
 
 
+def test_the_format_stays_as_stored():
+    doc_ids, ids, offsets = unpack_block(STORED_BLOCK, "a test")
+    assert (doc_ids.tolist(), offsets.tolist()) == ([4, 9], [0, 300, 900])
+    assert ids.tolist() == [(n * n // 7 + n // 256) % 5 for n in range(900)]
+    assert pack_block((doc_ids, ids, offsets), 5) == STORED_BLOCK
+
+
 def test_ids_beyond_the_vocabulary_are_refused():
     with pytest.raises(ValueError, match="below their number"):
         encode_ids(np.array([5]), 5)
