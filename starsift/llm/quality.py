@@ -58,7 +58,10 @@ class QualityModel:
     weights: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """The chance that a text is good. A null or blank one is scored by its length alone."""
+        """The chance that a text is good. A null or blank one is scored by its length alone.
+
+        A text of any length is read whole, in about 100 MB beside the text itself.
+        """
 
         @F.arrow_udf("double")
         def chance(texts: pa.Array) -> pa.Array:
@@ -149,31 +152,71 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     An n-gram's value is the root of its share of the words, so long and short texts compare. Every
     text also has a constant feature and one for the magnitude of its length.
     """
-    words = Words.of(texts)
-    hashes, owners, n_words = words.hashes(), words.owners(), np.diff(words.offsets)
-    is_pair = owners[1:] == owners[:-1]
-    found = []
-    for grams in (hashes, _shapes(words, hashes, is_pair)):
-        found += [(owners, grams), (owners[1:][is_pair], window_hashes(grams, 2)[is_pair])]
+    cells, counts, n_words = _count_grams(texts)
     # The lowest features are set aside for the constant and the lengths.
-    cells = [o << FEATURE_BITS | (g >> 64 - FEATURE_BITS).view(np.int64).clip(64) for o, g in found]
     constant = np.arange(len(n_words)) << FEATURE_BITS
-    cells = np.sort(np.concatenate([*cells, constant, constant + 1 + np.frexp(n_words)[1]]))
-    runs = run_offsets(cells)
-    cells = cells[runs[:-1]]
-    owners, features = cells >> FEATURE_BITS, (cells & (1 << FEATURE_BITS) - 1).astype(np.int32)
-    values = np.sqrt(np.diff(runs) / np.maximum(n_words, 1)[owners]).astype(np.float32)
-    values[features < 64] = 1
-    return run_offsets(owners), features, values
-
-
-def _shapes(words: Words, hashes: np.ndarray, is_pair: np.ndarray) -> np.ndarray:
-    """A hash of the kinds of each word's first, middle and last byte, and of whether it echoes."""
-    shapes = np.zeros(len(hashes), np.uint64)
-    shapes[1:] = is_pair & (hashes[1:] == hashes[:-1])
+    fixed = np.stack([constant, constant + 1 + np.frexp(n_words)[1]], axis=1).ravel()
+    values = np.sqrt(counts / n_words[cells >> FEATURE_BITS]).astype(np.float32)
+    places = cells.searchsorted(fixed)
+    cells, values = np.insert(cells, places, fixed), np.insert(values, places, 1)
+    features = (cells & (1 << FEATURE_BITS) - 1).astype(np.int32)
+    return run_offsets(cells >> FEATURE_BITS), features, values
+
+
+def _count_grams(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The ascending cells of text and feature, the n-grams in each, and the words of each text.
+
+    Chunks are counted one by one and merged, so a long text needs no more than its 2 ** 20 cells.
+    """
+    cells = counts = None
+    n_words, recent = 0, np.zeros((3, 0), np.uint64)
+    for words in Words.in_chunks(texts):
+        found = np.stack([words.owners().view(np.uint64), words.hashes(), _kinds(words)])
+        n_known, recent = recent[:, -2:].shape[1], np.hstack([recent[:, -2:], found])
+        grams = np.sort(_gram_cells(*recent, n_known))
+        runs = run_offsets(grams)
+        if cells is None:
+            cells, counts = grams[runs[:-1]], np.diff(runs)
+        else:
+            cells, counts = _add_counts(cells, counts, grams[runs[:-1]], np.diff(runs))
+        n_words += np.diff(words.offsets)
+    return cells, counts, n_words
+
+
+def _gram_cells(
+    owners: np.ndarray, hashes: np.ndarray, kinds: np.ndarray, n_known: int
+) -> np.ndarray:
+    """The cell of each n-gram that ends after the first `n_known` words.
+
+    A word's shape is its `kinds`, and whether it echoes the word before.
+    """
+    is_pair = owners[1:] == owners[:-1]
+    echoes = np.zeros(len(hashes), np.uint64)
+    echoes[1:] = is_pair & (hashes[1:] == hashes[:-1])
+    is_pair[: max(n_known - 1, 0)] = False
+    found = []
+    for grams in (hashes, scramble((echoes << 24 | kinds) + GOLDEN)):
+        found.append((owners[n_known:], grams[n_known:]))
+        found.append((owners[1:][is_pair], window_hashes(grams, 2)[is_pair]))
+    cells = [text << FEATURE_BITS | (gram >> 64 - FEATURE_BITS).clip(64) for text, gram in found]
+    return np.concatenate(cells).view(np.int64)
+
+
+def _add_counts(
+    cells: np.ndarray, counts: np.ndarray, more_cells: np.ndarray, more_counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    cells, counts = np.append(cells, more_cells), np.append(counts, more_counts)
+    order = cells.argsort(kind="stable")
+    firsts = run_offsets(cells[order])[:-1]
+    return cells[order[firsts]], np.add.reduceat(counts[order], firsts)
+
+
+def _kinds(words: Words) -> np.ndarray:
+    """The kinds of each word's first, middle and last byte."""
+    kinds = np.zeros(len(words.starts), np.uint64)
     for place in (words.starts, (words.starts + words.ends) >> 1, words.ends - 1):
-        shapes = shapes << 8 | _BYTE_SHAPES[words.data[place]]
-    return scramble(shapes + GOLDEN)
+        kinds = kinds << 8 | _BYTE_SHAPES[words.data[place]]
+    return kinds
 
 
 def _logistic(margin):

@@ -5,7 +5,20 @@ import sys
 
 from pyspark import cloudpickle
 
-from starsift.llm import hilbert, linking, near_dedup, quality, token_files, tokens, warc_records
+from starsift.llm import (
+    hilbert,
+    linking,
+    lyndon,
+    max_sketch,
+    near_dedup,
+    quality,
+    search,
+    task_files,
+    token_files,
+    tokens,
+    units,
+    warc_records,
+)
 
 
 def test_task_code_loads_without_the_package():
@@ -19,6 +32,11 @@ def test_task_code_loads_without_the_package():
         token_files.pack_block,
         token_files.unpack_block,
         warc_records.salvage,
+        task_files.open_file,
+        units.Units,
+        lyndon.maximal_runs,
+        max_sketch.TopScores,
+        search.term_counts,
     ]
     load = "import pickle, sys; sys.modules['starsift'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(shipped), check=True)
