@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.statistics import sums
 from starsift.llm.corpus import store
 from starsift.llm.words import WORD_PATTERN
 from starsift.operators.joins import lookup
@@ -33,7 +34,7 @@ class Mix:
 
     `sizes` has ``doc_id, source, size``, and `sources` has ``source, source_size, target``.
     `pieces` says that the block in ``slot`` holds, from its word ``offset`` on, ``length`` words of
-    ``doc_id`` and ``source``. They begin at the document's word ``start`` and belong to ``epoch``.
+    ``doc_id`` and ``source``. They begin at word ``start`` of its ``size`` and belong to ``epoch``.
     """
 
     sizes: DataFrame
@@ -41,27 +42,34 @@ class Mix:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per document: ``doc_id, size, source_size, target``, words ``taken`` and ``source``."""
-        taken = self.pieces.selectExpr("doc_id", "source", "0L AS size", "length AS taken")
+        """Per document: ``doc_id, size, source_size, target``, words ``taken`` and ``source``.
+
+        ``first_slot`` is where in the mix the document first comes up, and null if it never does.
+        """
+        taken = self.pieces.selectExpr("doc_id", "source", "0L AS size", "length AS taken", "slot")
         totals = (
             self.sizes.withColumn("taken", F.lit(0))
-            .unionByName(taken)
+            .unionByName(taken, allowMissingColumns=True)
             .groupBy("doc_id", "source")
-            .agg(F.sum("size").alias("size"), F.sum("taken").alias("taken"))
+            .agg(*sums("size", "taken"), F.min("slot").alias("first_slot"))
+        )
+        return lookup(totals, self.sources, "source", match_nulls=True).select(
+            "doc_id", "size", "source_size", "target", "taken", "source", "first_slot"
         )
-        rows = lookup(totals, self.sources, "source", match_nulls=True)
-        return rows.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def whole_documents(self, docs: DataFrame) -> DataFrame:
-        """The rows of `docs`, unchanged, each as often as the mix takes it.
+        """The rows of `docs`, unchanged, as often as the mix takes them and sorted in its order.
 
-        The document in which a source's target ends counts if at least half of it is taken.
+        A document comes wherever its middle word does, so every prefix keeps the sources' weights
+        to within a document. That in which a target ends counts if at least half of it is taken.
         """
-        copies = F.round(F.try_divide("taken", "size")).cast("int").alias("copies")
-        counts = store(self.usage().select("doc_id", "source", copies).where("copies > 0"))
+        middles = self.pieces.where("(size - 1) DIV 2 BETWEEN start AND start + length - 1")
+        places = store(middles.select("doc_id", "source", "slot", "offset"))
         rows = docs.select("doc_id", "source", F.struct("*").alias("row"))
-        taken = lookup(rows, counts, ["doc_id", "source"], "inner", match_nulls=True)
-        return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+        # The source partition lets masses of equal rows be divided among tasks.
+        rows, key = rows.withColumn("origin", F.spark_partition_id()), ["doc_id", "source"]
+        taken = lookup(rows, places, key, "inner", match_nulls=True, broadcast=False)
+        return taken.orderBy("slot", "offset", "origin").select("row.*")
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -98,7 +106,7 @@ def mix_sources(
     return Mix(
         sizes,
         sources.select("source", "source_size", "target"),
-        pieces.select("slot", "offset", "doc_id", "source", "epoch", "start", "length"),
+        pieces.select("slot", "offset", "doc_id", "source", "epoch", "start", "length", "size"),
     )
 
 

@@ -1,10 +1,8 @@
 """Pack tokenised documents into training sequences, cutting only those that can't fit in one."""
 
 import math
-import zlib
-from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +11,11 @@ from pyspark.sql import functions as F
 
 from starsift.llm.arrays import from_bytes, offsets_of, spread, to_bytes
 from starsift.llm.bins import pack_bins
-from starsift.llm.corpus import utf8
+from starsift.llm.corpus import in_stored_order, store, utf8
+from starsift.llm.sieve import sieve
 from starsift.llm.tokens import END_ID, ID_TYPE, TokenEncoder
-from starsift.session import ship_with_tasks
+from starsift.session import ship_with_tasks, shuffle_partitions
+from starsift.storage.scratch import release
 
 ship_with_tasks(__name__)
 
@@ -24,8 +24,8 @@ SEQUENCE_TOKENS = 2048
 POOL_DOCUMENTS = 4096
 
 _POOL_BYTES = 16 << 20
-# So many repeats of a row can share a pool without crowding it.
-_FEW_REPEATS = 64
+# The repeats of one row are spread over tasks in lots of this many.
+_LOT_ROWS = 1024
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -35,6 +35,7 @@ def pack_documents(
     capacity: int = SEQUENCE_TOKENS,
     end_id: int = END_ID,
     pool_documents: int = POOL_DOCUMENTS,
+    keep_order: bool = False,
 ) -> DataFrame:
     """Per piece: ``doc_id, piece, start, length, ids``, its ``sequence_id`` and ``offset`` there.
 
@@ -44,43 +45,53 @@ def pack_documents(
 
     Pieces are dealt at random to pools of about `pool_documents`, each packed by one call of
     `pack_bins`. Every row is packed, also one that is repeated or has no id, and its repeats are
-    dealt to all pools alike. Pieces of equal length are taken in a fixed order, so reruns agree.
+    dealt to all pools alike. The packing is the same on any partitioning of the same rows.
+
+    With `keep_order`, pools are consecutive rows `in_stored_order` instead, and sequences ascend
+    with their longest pieces. A prefix of the sequences then holds about a prefix of the rows.
     """
     if min(capacity, pool_documents) < 1:
         raise ValueError("sequences and pools must have room for at least one item")
-    texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
-    n, size, most_repeats = _measure(texts)
-    pools = math.ceil(max(1, n / pool_documents, size / _POOL_BYTES))
-    # Each task numbers only its own repeats, so those of different tasks need telling apart.
-    origin = [F.spark_partition_id()] if most_repeats > _FEW_REPEATS else []
+    columns = F.col("doc_id").cast("bigint"), utf8("text").alias("text")
+    n, size = docs.agg(F.count("*"), F.sum(F.length(utf8("text")))).first()
+    pools = math.ceil(max(1, n / pool_documents, (size or 0) / _POOL_BYTES))
+    if keep_order:
+        texts = in_stored_order(docs, *columns).withColumnRenamed("position", "draw")
+        draw, pool = F.col("draw"), F.expr(f"draw DIV {max(1, math.ceil(n / pools))}")
+    else:
+        texts = _with_draws(docs.select(*columns))
+        draw, pool = F.xxhash64("draw", "piece"), F.pmod("draw", F.lit(pools))
     encoder = TokenEncoder(docs.sparkSession, tokenizer_path)
     # Ids are shuffled in as few bytes as the vocabulary allows.
     narrow = np.min_scalar_type(max(encoder.n_ids - 1, end_id))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Counter()
         for batch, ids, offsets in encoder.documents(batches, end_id):
-            yield _cut_pieces(batch["doc_id"], ids.astype(narrow), offsets, capacity, seen)
+            yield _cut_pieces(batch, ids.astype(narrow), offsets, capacity)
 
     def pack(key: tuple[pa.Scalar], pieces: pa.Table) -> pa.Table:
         return _widen_ids(_pack_pool(key[0].as_py(), pieces, capacity), narrow)
 
     return (
-        texts.mapInArrow(cut, f"{_PIECES}, variant bigint")
-        .withColumn("draw", F.xxhash64("doc_id", "piece", "variant", *origin))
-        .withColumn("pool", F.pmod("draw", F.lit(pools)))
-        .drop("variant")
+        texts.mapInArrow(cut, f"{_PIECES}, draw bigint")
+        .withColumn("draw", draw)
+        .withColumn("pool", pool)
         .groupBy("pool")
         .applyInArrow(pack, f"{_PIECES}, sequence_id bigint, offset bigint")
     )
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """Per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """By ascending ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
+
+    The pieces are read twice, so store them first.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
-        pieces.groupBy("sequence_id")
+        pieces.repartitionByRange("sequence_id")
+        .groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
+        .sortWithinPartitions("sequence_id")
         .selectExpr(
             "sequence_id",
             "aggregate(pieces.ids, X'', (joined, ids) -> concat(joined, ids)) AS ids",
@@ -90,35 +101,43 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _measure(texts: DataFrame) -> tuple[int, int, int]:
-    """The number of rows, their bytes, and the most rows that share an id."""
-    ids = texts.groupBy("doc_id").agg(F.count("*").alias("n"), F.expr("sum(length(text)) AS size"))
-    return tuple(value or 0 for value in ids.selectExpr("sum(n)", "sum(size)", "max(n)").first())
+def _with_draws(texts: DataFrame) -> DataFrame:
+    """Add a ``draw``, which hashes a row's id and text, and its number among the rows equal to it.
+
+    Only the rows whose id may repeat are shuffled. They are counted and then made anew, since no
+    task could number its share of them without regard to the partitioning.
+    """
+    repeated_ids = store(texts.groupBy("doc_id").count().where("count > 1"))
+    may_repeat = sieve(repeated_ids, "doc_id")
+    release(repeated_ids)
+    repeats = (
+        texts.where(may_repeat)
+        .groupBy("doc_id", "text")
+        .count()
+        .withColumn("lot", F.expr(f"explode(sequence(1L, count, {_LOT_ROWS}L))"))
+        .repartition(shuffle_partitions(texts.sparkSession), "doc_id", "text", "lot")
+        .withColumn("copy", F.expr(f"explode(sequence(lot, least(lot + {_LOT_ROWS - 1}, count)))"))
+        .select("doc_id", "text", "copy")
+    )
+    numbered = texts.where(~may_repeat).withColumn("copy", F.lit(1).cast("bigint")).union(repeats)
+    return numbered.select("doc_id", "text", F.xxhash64("doc_id", "text", "copy").alias("draw"))
 
 
 def _cut_pieces(
-    doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int, seen: Counter
+    rows: pa.RecordBatch, ids: np.ndarray, offsets: np.ndarray, capacity: int
 ) -> pa.RecordBatch:
-    """``variant`` is a piece's checksum and copy number, so that repeats go to different pools."""
     counts = -(-np.diff(offsets) // capacity)
     owners = np.repeat(np.arange(len(counts)), counts)
     numbers = spread(np.zeros_like(counts), counts)
     edges = np.append(offsets[owners] + numbers * capacity, len(ids))
-    doc_ids, variants = doc_ids.take(owners), []
-    for doc_id, number, (start, end) in zip(
-        doc_ids.to_pylist(), numbers.tolist(), pairwise(edges.tolist())
-    ):
-        checksum = zlib.crc32(ids[start:end])
-        seen[doc_id, number, checksum] += 1
-        variants.append(seen[doc_id, number, checksum] << 32 | checksum)
     return pa.record_batch(
         {
-            "doc_id": doc_ids,
+            "doc_id": rows["doc_id"].take(owners),
             "piece": numbers.astype(np.int32),
             "start": numbers * capacity,
             "length": np.diff(edges),
             "ids": from_bytes(ids, edges),
-            "variant": variants,
+            "draw": rows["draw"].take(owners),
         }
     )
 
@@ -130,8 +149,10 @@ def _widen_ids(pieces: pa.Table, narrow: np.dtype) -> pa.Table:
 
 
 def _pack_pool(pool: int, pieces: pa.Table, capacity: int) -> pa.Table:
-    drawn, lengths = np.argsort(pieces["draw"].to_numpy()), pieces["length"].to_numpy()
-    bins = pack_bins(lengths[drawn].tolist(), capacity)
+    drawn = np.lexsort([pieces["piece"].to_numpy(), pieces["draw"].to_numpy()])
+    lengths = pieces["length"].to_numpy()
+    sizes = lengths[drawn].tolist()
+    bins = sorted(pack_bins(sizes, capacity), key=lambda items: max(items, key=sizes.__getitem__))
     counts = np.array([len(items) for items in bins])
     order = drawn[list(chain.from_iterable(bins))]
     before = offsets_of(lengths[order])[:-1]

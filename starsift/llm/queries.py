@@ -42,7 +42,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix as large as the corpus takes."""
+    """How many words of each document a mix as large as the corpus takes, and from which slot."""
     return cyclic_mix(_documents(spark, data_dir)).usage()
 
 
@@ -76,7 +76,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 2,048 tokens."""
-    return packed_pieces(_documents(spark, data_dir))
+    return packed_pieces(_documents(spark, data_dir)).drop("ids")
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,8 @@ def warc_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{scratch_folder(spark)}/archives"
     write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
     complaint = F.format_string("%s in %s at byte %d", "damage", "file", "start")
-    records = scan_warc(spark, folder).where(F.assert_true(F.isnull("damage"), complaint).isNull())
+    is_first = F.when(F.isnull("damage"), F.col("part") == 0).otherwise(F.raise_error(complaint))
+    records = scan_warc(spark, folder).where(is_first)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
@@ -157,10 +158,10 @@ def cyclic_mix(docs: DataFrame) -> Mix:
     return mix_sources(sizes, sources.selectExpr("source", "before % 3 + 1 AS weight"))
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    """The pieces of `pack_documents`, with a checksum in place of their ids."""
-    return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER)).select(
-        "doc_id", "piece", "start", "length", _ids_checksum(), "sequence_id", "offset"
+def packed_pieces(docs: DataFrame, **settings) -> DataFrame:
+    """The pieces of `pack_documents`, with a checksum of their ids."""
+    return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), **settings).select(
+        "doc_id", "piece", "start", "length", _ids_checksum(), "sequence_id", "offset", "ids"
     )
 
 

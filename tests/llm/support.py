@@ -5,6 +5,7 @@ import re
 from itertools import combinations
 from string import ascii_lowercase
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,3 +70,10 @@ def near_copy_rows(rows) -> list[tuple]:
     sets = {doc_id: shingles([m[0] for m in word_matches(text)]) for doc_id, text in rows}
     first = similar_groups(sets)
     return [(doc_id, len(sets[doc_id]), first[doc_id], doc_id == first[doc_id]) for doc_id in sets]
+
+
+def largest_drift(sized_sources) -> float:
+    """By how much, at most, a source's size in any prefix departs from its overall share."""
+    sources, sizes = map(np.array, zip(*sized_sources))
+    owned = [sizes * (sources == source) for source in set(sources)]
+    return max(abs(np.cumsum(own - sizes * own.sum() / sizes.sum())).max() for own in owned)

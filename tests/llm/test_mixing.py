@@ -3,12 +3,13 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from starsift.llm import queries
 from starsift.llm.mixing import document_sizes, golden_stride, mix_sources
-from tests.llm.support import CLASHING, documents, word_matches
-from tests.support import assert_same_rows, session_settings, table
+from tests.llm.support import CLASHING, documents, largest_drift, word_matches
+from tests.support import arrow_table, assert_same_rows, session_settings, table
 
 SOURCED = "doc_id bigint, text string, source string"
 WEIGHTS = "source string, weight double"
@@ -74,6 +75,16 @@ def test_query_on_the_provided_corpus(spark, small_dir, small_texts):
     assert_meets_targets(queries.source_mix(spark, small_dir).collect(), dict(small_texts))
 
 
+def test_first_slots_and_whole_documents_interleave_the_sources(spark, tmp_path, uncoalesced):
+    rows = [(i, "w " * 512, source) for i, source in enumerate("a" * 200 + "b" * 400 + "c" * 600)]
+    pq.write_table(arrow_table(rows, SOURCED), tmp_path / "documents.parquet")
+    usage = queries.source_mix(spark, str(tmp_path)).orderBy("first_slot").collect()
+    assert largest_drift((row.source, row.taken) for row in usage) < 3 * 2048
+    docs, slots = table(spark, rows, SOURCED), {row.doc_id: row.first_slot for row in usage}
+    mixed = queries.cyclic_mix(docs).whole_documents(docs).collect()
+    assert [slots[row.doc_id] for row in mixed] == sorted(slots.values())
+
+
 def test_blocks_are_equal_and_every_prefix_keeps_the_weights(spark):
     weights = [("hot", 3.0), ("hot", 2.0), ("B", 2.0), (None, 1.0), ("a", None), ("", -1.0)]
     sizes = document_sizes(table(spark, uneven_corpus(), SOURCED))
@@ -105,7 +116,7 @@ def test_whole_documents_with_repeated_rows_and_missing_ids(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_nothing_to_mix(spark, rows):
     usage = queries.cyclic_mix(table(spark, rows, SOURCED)).usage()
-    assert_same_rows(usage, [(1, 0, 0, 0.0, 0, None)] * len(rows))
+    assert_same_rows(usage, [(1, 0, 0, 0.0, 0, None, None)] * len(rows))
 
 
 @pytest.mark.parametrize("n", [1, 2, 6, 30_030, 10**10, 2**40])

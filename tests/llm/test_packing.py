@@ -3,6 +3,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -11,8 +12,8 @@ from starsift.llm import queries
 from starsift.llm.bins import best_fit_decreasing, fewest_bins, improve, pack_bins
 from starsift.llm.packing import assemble_sequences, pack_documents
 from starsift.llm.queries import PACKING_TOKENIZER, tokenizer_path
-from tests.llm.support import documents
-from tests.support import assert_same_rows
+from tests.llm.support import DOCS, documents
+from tests.support import assert_same_rows, session_settings, table
 
 
 def plain_pieces(rows, capacity: int) -> list[tuple]:
@@ -45,6 +46,20 @@ def test_every_item_is_packed_once_and_fits(sizes):
         assert fewest_bins(sizes, 30) <= len(bins) <= len(start)
 
 
+def test_the_search_stays_within_a_bin_of_an_exhaustive_one():
+    def fewest(sizes: list[int], loads: tuple = ()) -> int:
+        if not sizes:
+            return len(loads)
+        options = {(*loads[:i], load + sizes[0], *loads[i + 1 :]) for i, load in enumerate(loads)}
+        fitting = [option for option in options if max(option) <= 30]
+        return min(fewest(sizes[1:], option) for option in [*fitting, (*loads, sizes[0])])
+
+    rng = random.Random(2)
+    cases = [[rng.randint(5, 19) for _ in range(8)] for _ in range(200)]
+    excess = Counter(len(pack_bins(sizes, 30)) - fewest(sizes) for sizes in cases)
+    assert excess.keys() <= {0, 1} and excess[1] <= 4
+
+
 def test_each_kind_of_exchange_saves_a_bin():
     assert len(improve([[0], [1]], [4, 6], 10)) == 1
     assert len(improve([[0, 1], [2, 3], [4]], [11, 6, 9, 7, 7], 20)) == 2
@@ -89,6 +104,33 @@ def test_a_row_repeated_in_many_partitions_fills_all_pools_alike(spark):
     assert len(pools) == 12 and max(pools.values()) < 24
 
 
+def test_the_packing_is_the_same_on_any_partitioning(spark):
+    rows = [(i, "a " * i) for i in range(30)] + [(1, "other"), (None, "x"), (None, "x")]
+    rows += [(2, "a a ")] * 63 + [(3, "a a a ")] * 64 + [(4, "a " * 4)] * 9999
+    path = tokenizer_path(PACKING_TOKENIZER)
+    one, other = (
+        pack_documents(table(spark, rows, DOCS).repartition(n), path, 32, pool_documents=500)
+        for n in (2, 5)
+    )
+    pieces = one.collect()
+    assert Counter(piece.doc_id for piece in pieces) == Counter(row[0] for row in rows)
+    assert_same_rows(other, pieces)
+
+
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_pools_can_follow_the_order_of_the_rows(spark, folder, is_stored):
+    docs = spark.range(600, numPartitions=7).selectExpr("-id doc_id", "repeat('a ', id % 29) text")
+    if is_stored:
+        docs.withColumn("_metadata", docs.doc_id).write.parquet(folder)
+        docs = spark.read.parquet(folder)
+    path = tokenizer_path(PACKING_TOKENIZER)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        pieces = pack_documents(docs, path, 32, pool_documents=50, keep_order=True).collect()
+    assert sorted((-p.doc_id, p.sequence_id >> 32) for p in pieces) == [
+        (position, position // 50) for position in range(600)
+    ]
+
+
 def test_an_end_id_far_beyond_the_vocabulary(spark):
     docs, path = documents(spark, [(1, "")]), tokenizer_path(PACKING_TOKENIZER)
     assert pack_documents(docs, path, end_id=70_000).first().ids == (70_000).to_bytes(4, "little")
