@@ -3,6 +3,9 @@
 Every stage takes a session, the documents that the stage before it kept and the folder of the
 corpus tables. All but the last return rows of those documents, unchanged. What a stage does with
 nulls, ties and repeated rows is stated by the operator that it calls; an empty table stays empty.
+
+The mix is stored in the order of its schedule and packing keeps that order, so training may stop
+after any number of sequences and has seen the sources in their target weights.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.llm.corpus import read_corpus_table, store
 from starsift.llm.exact_dedup import drop_exact_copies
 from starsift.llm.near_dedup import drop_near_copies
+from starsift.llm.packing import assemble_sequences
 from starsift.llm.queries import cyclic_mix, packed_pieces, quality_model
-from starsift.session import set_defaults
-from starsift.storage.scratch import release
+from starsift.session import set_defaults, temporary_defaults
+from starsift.storage.scratch import release, scratch_scope
+from starsift.storage.versions import Version, publish
 
 # All stages share the executors' Python workers and buffers, which stay as large as they ever were.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+# Packing reorders documents within a pool. Smaller pools stay closer to the mix, but waste more.
+_POOL_DOCUMENTS = 1024
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,14 +43,14 @@ def dedup_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source to its target. A repeated document keeps its id."""
+    """Thin out or repeat each source to its target, and interleave them. Repeats keep their id."""
     return cyclic_mix(docs).whole_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens, those of repeats and empty texts too, in training sequences."""
     set_defaults(spark, _SMALL_BATCHES)
-    return packed_pieces(docs)
+    return packed_pieces(docs, keep_order=True, pool_documents=_POOL_DOCUMENTS)
 
 
 STAGES = [
@@ -58,7 +65,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to ``documents``. Each result is written to shared storage and reread."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        previous, docs = docs, store(stage(spark, docs, sf_dir))
-        release(previous)
+    with temporary_defaults(spark, _SMALL_BATCHES):
+        for _, stage in STAGES:
+            previous, docs = docs, store(stage(spark, docs, sf_dir))
+            release(previous)
     return docs
+
+
+@scratch_scope()
+def publish_sequences(spark: SparkSession, sf_dir: str, output: str) -> Version:
+    """Publish the token ``sequences`` that `run` packs, in files that follow the mix's order."""
+    with publish(spark, output) as version:
+        version.write("sequences", assemble_sequences(run(spark, sf_dir)))
+    return version
