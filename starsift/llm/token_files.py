@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from starsift.llm.arrays import from_bytes, offsets_of, portions
 from starsift.llm.corpus import identified_texts, store
 from starsift.llm.range_coder import decode_ids, encode_ids
-from starsift.llm.task_files import creating, open_file, part_name
 from starsift.llm.tokens import END_ID, TokenEncoder
 from starsift.session import ship_with_tasks, shuffle_partitions
 from starsift.storage.files import OwnFolder, qualified
 from starsift.storage.scratch import release
+from starsift.storage.task_files import creating, open_file, part_name
 
 ship_with_tasks(__name__)
 

@@ -21,7 +21,6 @@ from pyspark.sql.types import StructType
 from starsift.llm.corpus import freeing_shuffles, store, utf8
 from starsift.llm.gzip_members import Section
 from starsift.llm.sieve import sieve
-from starsift.llm.task_files import creating, open_file, part_name
 from starsift.llm.warc_records import (
     PART_BYTES,
     Gap,
@@ -37,6 +36,7 @@ from starsift.operators.joins import fits_broadcast, lookup, size_in_bytes
 from starsift.session import ship_with_tasks, shuffle_partitions
 from starsift.storage.files import OwnFolder, exists, qualified
 from starsift.storage.scratch import release
+from starsift.storage.task_files import creating, open_file, part_name
 from starsift.storage.versions import Version, publish
 
 ship_with_tasks(__name__)

@@ -13,12 +13,12 @@ from starsift.llm import (
     near_dedup,
     quality,
     search,
-    task_files,
     token_files,
     tokens,
     units,
     warc_records,
 )
+from starsift.storage import task_files
 
 
 def test_task_code_loads_without_the_package():

@@ -10,8 +10,8 @@ from tokenizers import Tokenizer
 from starsift.llm import queries
 from starsift.llm.queries import STORAGE_TOKENIZER, tokenizer_path
 from starsift.llm.range_coder import MAX_IDS, decode_ids, encode_ids
-from starsift.llm.task_files import creating
 from starsift.llm.token_files import pack_block, read_token_files, unpack_block, write_token_files
+from starsift.storage.task_files import creating
 from tests.llm.support import documents
 from tests.support import assert_same_rows
 
