@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators.cosines import movie_cosines
+from starsift.operators.cosines import TILE_BUDGET, count_blocks, movie_cosines
 from starsift.operators.matrix import RatingMatrix
 from starsift.operators.nearest import nearest_neighbours
 from starsift.recommend.unseen import top_unseen
@@ -58,6 +58,14 @@ def test_cosines_match_comparing_every_two_movies(spark, min_common, tile_budget
     assert_same_rows(found.select(F.least(*ids), F.greatest(*ids), "n_common", "cosine"), expected)
 
 
+def test_blocks_and_so_the_copies_of_a_rating_grow_slowly():
+    def blocks(copies: int, n_movies: int) -> int:
+        return count_blocks(copies * 800_000, copies * 7e7, n_movies, 8, TILE_BUDGET)
+
+    assert blocks(10, 100_000) <= 2 * blocks(1, 10_000)
+    assert blocks(10**6, 10_000) <= 8
+
+
 @pytest.mark.parametrize("cell_size", [1000, 4])
 def test_nearest_neighbours_match_comparing_all_with_all(spark, cell_size):
     draw = np.random.default_rng(2)
