@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import analysis, catalogue, history, ingest, modelling, personalise, promotion
+from starsift.jobs.duplicates import merge_duplicates
+from starsift.jobs.export import RATINGS_PER_ARCHIVE, export_archives
 from starsift.jobs.prepare import load_split, prepare_split
 from starsift.jobs.profile import profile_training
 from starsift.jobs.report import publish_archive_report, publish_report
@@ -15,6 +17,7 @@ from starsift.models.bias import DEFAULT_LAM
 from starsift.models.factors import FactorSettings
 from starsift.models.fitting import fit_bias_model
 from starsift.operators.holdout import DEFAULT_SEED, DEFAULT_SHARE
+from starsift.operators.split import split_ratings
 from starsift.plans.index import named_queries
 from starsift.session import build_session
 from starsift.sources.feed import stream_feed
@@ -33,6 +36,8 @@ OPTIONS = {
     "split": {"help": "output folder of the prepare command"},
     "model": {"help": "folder of a stored model"},
     "output": {"help": "folder to publish in"},
+    "private": {"help": "folder for the tables that hold user ids, apart from the export"},
+    "per_archive": {"type": int, "help": "number of ratings after which a new archive begins"},
     "share": {"type": float, "help": "share of the ratings to hold out"},
     "seed": {"type": int, "help": "seed of the hold-out"},
     "lam": {"type": float, "help": "shrinkage of the effects"},
@@ -101,6 +106,19 @@ def merge_catalogue(spark, movie_files, output) -> Version:
     return catalogue.merge_delivery(spark, movie_files, output)
 
 
+@command
+def merge_movies(spark, data, output) -> Version:
+    """Merge the movies that are listed under several ids, and move their ratings."""
+    return merge_duplicates(read_ratings(spark, data), read_movies(spark, data), output)
+
+
+@command
+def export_ratings(spark, data, output, private, per_archive=RATINGS_PER_ARCHIVE) -> Version:
+    """Publish the ratings as zipped exports, with running numbers in place of user ids."""
+    ratings, movies = read_ratings(spark, data), read_movies(spark, data)
+    return export_archives(ratings, movies, output, private, per_archive).public
+
+
 @command
 def prepare(spark, data, output, share=DEFAULT_SHARE, seed=DEFAULT_SEED) -> Version:
     """Split the ratings and store the training and validation sets."""
@@ -156,6 +174,13 @@ def fit_features(spark, split, model) -> Version:
     return personalise.train_feature_model(load_split(spark, split).train, model)
 
 
+@command
+def fit_blend(spark, data, model, share=DEFAULT_SHARE, seed=DEFAULT_SEED) -> Version:
+    """Blend the additive, neighbour and factor models, and store them with held-out errors."""
+    split = split_ratings(read_ratings(spark, data), share, seed)
+    return personalise.train_blend(split, read_movies(spark, data), model)
+
+
 @command
 def score(spark, data, model, output) -> Version:
     """Predict every pair in the score_requests table with a stored additive model."""
@@ -284,9 +309,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session(f"starsift {name}")
 
     outcome = COMMANDS[name](spark, **options)
-    if isinstance(outcome, FeedJob):
+    if isinstance(outcome, FeedJob) and every:
         outcome.start(stream_feed(spark, feed), every).awaitTermination()
-        outcome = outcome.result()
+    elif isinstance(outcome, FeedJob):
+        outcome = outcome.catch_up(stream_feed(spark, feed))
     if isinstance(outcome, DataFrame):
         outcome.show(truncate=60)
     elif isinstance(outcome, Version):

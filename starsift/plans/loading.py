@@ -1,7 +1,9 @@
-"""Checks and features of the delivered and the stored data."""
+"""Checks, features, repairs and exports of the delivered and the stored data."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.jobs.duplicates import merge_duplicates, merge_report
+from starsift.jobs.export import export_archives
 from starsift.jobs.ingest import quarantine_lines
 from starsift.operators.audit import rater_verdicts, table_flaws
 from starsift.operators.features import with_catalogue, with_dates
@@ -38,3 +40,15 @@ def audit_rating_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each active user rates everything alike, against the crowd or ordinarily."""
     return rater_verdicts(read_ratings(spark, data_dir))
+
+
+def merge_duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalogue entry with the one that it is merged into, and the ratings that this has."""
+    ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
+    return merge_report(merge_duplicates(ratings, movies, scratch_folder(spark)))
+
+
+def export_rating_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating as it is read back from zipped exports with running numbers for users."""
+    ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
+    return export_archives(ratings, movies, scratch_folder(spark), scratch_folder(spark)).ratings()

@@ -58,3 +58,38 @@ SELECT user_id, n, rms_gap, agreement,
        CASE WHEN is_constant THEN 'constant' WHEN round(agreement, 9) < 0 THEN 'contrary'
             ELSE 'ordinary' END AS verdict
 FROM users"""
+
+MERGE_DUPLICATE_MOVIES = r"""
+WITH entries AS (
+    SELECT movie_id, count(rating) AS n_before, sum(rating) AS total,
+           CASE WHEN regexp_matches(trim(title, ' '), '\([0-9]{4}\)\z')
+                THEN translate(trim(title, ' '),
+                               'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+                ELSE movie_id::VARCHAR END AS name
+    FROM movies LEFT JOIN ratings USING (movie_id)
+    GROUP BY movie_id, title
+)
+SELECT movie_id, first(movie_id) OVER (same ORDER BY n_before DESC, movie_id) AS kept_id,
+       count(*) OVER same AS n_entries, n_before, (sum(n_before) OVER same)::BIGINT AS n,
+       sum(total) OVER same / sum(n_before) OVER same AS mean_rating
+FROM entries
+WINDOW same AS (PARTITION BY name)
+"""
+
+EXPORT_RATING_ARCHIVES = r"""
+WITH numbered AS (
+    SELECT dense_rank() OVER by_user AS user_no, rank() OVER by_user - 1 AS earlier,
+           movie_id, rating, ts
+    FROM ratings
+    WHERE movie_id BETWEEN 0 AND 999999999999999999
+    WINDOW by_user AS (ORDER BY user_id)
+), written AS (
+    SELECT movie_id,
+           rtrim(regexp_replace(regexp_replace(coalesce(title, ''), '[\r\n]', ' ', 'g'),
+                                ':+', ':', 'g'), ':') AS title,
+           regexp_replace(coalesce(genres, ''), '[\r\n]', ' ', 'g') AS genres
+    FROM movies
+)
+SELECT (earlier // 1000000 + 1) || '.zip' AS file_name, user_no, movie_id, rating, ts, title, genres
+FROM numbered LEFT JOIN written USING (movie_id)
+"""

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.scale import is_on_scale, rating_label
+
 DELIMITER = "::"
 
 # Patterns of single fields. Eighteen digits always fit a bigint.
@@ -108,3 +110,30 @@ def rejected_movies(lines: DataFrame) -> DataFrame:
     """The lines that `parse_movies` leaves out, with a ``reason``."""
     reason = F.when(F.trim("line") == "", "blank").otherwise("bad_movie_id")
     return lines.where(~is_movie_line()).withColumn("reason", reason)
+
+
+def unwritable_reason() -> Column:
+    """Why a rating's movie, value or time wouldn't survive as a line; null if all would."""
+    return (
+        F.when(F.isnull("user_id"), "bad_user_id")
+        .when(~F.coalesce(F.col("movie_id").between(0, 10**18 - 1), F.lit(False)), "bad_movie_id")
+        .when(~is_on_scale(), "off_scale")
+        .when(~F.col("ts").between(1 - 10**10, 10**10 - 1), "bad_ts")
+    )
+
+
+def rating_line() -> Column:
+    """The line that `parse_ratings` reads. A null time is an empty field."""
+    seconds = F.coalesce(F.col("ts").cast("string"), F.lit(""))
+    return F.concat_ws(DELIMITER, "user_id", "movie_id", rating_label(), seconds)
+
+
+def movie_line() -> Column:
+    """The line that `parse_movies` reads. Null text is empty, and a line break becomes a space.
+
+    With no quoting, a title can't hold two colons in a row or end in one, so those are dropped.
+    """
+    texts = (F.coalesce(name, F.lit("")) for name in ("title", "genres"))
+    title, genres = (F.translate(text, "\r\n", "  ") for text in texts)
+    title = F.regexp_replace(F.regexp_replace(title, ":+", ":"), r":\z", "")
+    return F.concat_ws(DELIMITER, "movie_id", title, genres)

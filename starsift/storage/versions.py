@@ -119,6 +119,16 @@ def publish(spark: SparkSession, folder: str, number: int | None = None) -> Iter
     version.mark(_COMPLETE)
 
 
+@contextmanager
+def publish_beside(main: Version, folder: str) -> Iterator[Version]:
+    """Open a version of the same name in another folder, for tables with other readers."""
+    version = Version(main.spark, folder, main.name)
+    if files.qualified(main.spark, version.path) == files.qualified(main.spark, main.path):
+        raise ValueError(f"{folder} must be a folder of its own")
+    yield version
+    version.mark(_COMPLETE)
+
+
 def publish_once(spark: SparkSession, folder: str, fill: Callable[[Version], None]) -> Version:
     """The folder's complete version, which `fill` writes first if there is none yet."""
     version = find_latest(spark, folder)
