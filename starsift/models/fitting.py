@@ -20,7 +20,7 @@ from starsift.functions.vectors import array_of, sql_double
 from starsift.models.bias import ALL_FACTORS, DEFAULT_LAM, ENTITIES, BiasModel, attach_tables
 from starsift.operators.features import movie_attributes
 from starsift.operators.joins import HotKeys, cluster_by
-from starsift.storage.scratch import materialize, release
+from starsift.storage.scratch import materialize, release, totals
 
 # From this many slots on, a user's partial sums outweigh the ratings that they are made of.
 _WIDE_GRID = 8
@@ -147,7 +147,7 @@ def fit_bias_grid(
     if not factors or tuple(factors[:2]) != ENTITIES[: len(factors)]:
         raise ValueError(f"factors must start with the movie and then the user, not {factors}")
     grid = _fit_movies(ratings, settings, movies)
-    hot = HotKeys(ratings, counts=grid.tables)
+    hot = HotKeys(ratings, grid.tables, grid.n)
     if len(factors) > 1:
         grid = _fit_users(grid, ratings, hot)
     if len(factors) > 2:
@@ -159,13 +159,14 @@ def _fit_movies(
     ratings: DataFrame, settings: Sequence[Setting], movies: DataFrame | None
 ) -> BiasGrid:
     per_movie = ratings.groupBy("movie_id")
-    totals = per_movie.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    rated = per_movie.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
     if movies is not None:
-        totals = totals.join(movie_attributes(movies), "movie_id", "left")
-    totals = materialize(totals)
-    n, total = totals.agg(*sums("n", "total")).first()
+        rated = rated.join(movie_attributes(movies), "movie_id", "left")
+    overall = "sum(n)", "sum(total)"
+    rated = materialize(rated, noting=overall)
+    n, total = totals(rated, *overall)
     mean = total / n if n else None
-    table = totals.withColumn("mean", F.lit(mean).cast("double"))
+    table = rated.withColumn("mean", F.lit(mean).cast("double"))
     table = table.withColumn("excess", F.expr("total - n * mean")).drop("total")
     return BiasGrid(mean, n or 0, settings, {"movie_id": table})
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from starsift.functions.dates import utc_year
 from starsift.functions.statistics import rmse
 from starsift.operators.features import movie_attributes
-from starsift.operators.joins import HotKeys, lookup, measured
+from starsift.operators.joins import HotKeys, lookup
 from starsift.operators.stacking import union_all
+from starsift.storage.scratch import materialize
 
 
 def table_flaws(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def _with_consensus(ratings: DataFrame) -> DataFrame:
         return ratings.groupBy(*keys).agg(count, total)
 
     hot, pair = HotKeys(ratings), ["user_id", "movie_id"]
-    rows = lookup(ratings, measured(totals("movie", "movie_id")), "movie_id", hot=hot)
-    rows = lookup(rows, measured(totals("own", *pair).where("own_n > 1")), pair, hot=hot)
+    rows = lookup(ratings, materialize(totals("movie", "movie_id")), "movie_id", hot=hot)
+    rows = lookup(rows, materialize(totals("own", *pair).where("own_n > 1")), pair, hot=hot)
     others = "try_divide(movie_total - coalesce(own_total, rating), movie_n - coalesce(own_n, 1))"
     return rows.withColumn("consensus", F.expr(others)).dropna(subset="consensus")

@@ -5,34 +5,30 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, StringType, StructType
+from pyspark.sql.types import IntegralType
 
 from starsift.session import MAX_PARTIAL_SKETCHES, shuffle_partitions
-from starsift.storage.scratch import materialize
+from starsift.storage.scratch import noted_size
+from starsift.storage.sizes import decoded_size, size_in_bytes
 
 # A key below one part in this many is no more than one core's share of a very large cluster's work.
 MAX_HOT_KEYS = 4000
 # Salts are hashed to partitions, so it takes many for each to load them all evenly.
 _SALTS_PER_PARTITION = 32
 _SALT = "_salt"
-_FIELD_BYTES = 8
-_REMEMBERED_SIZES = 1024
-
-_decoded_sizes: dict[tuple, int] = {}
-
-
-def size_in_bytes(table: DataFrame) -> int:
-    """Spark's figure for a table's size. For a stored table it goes by the size of the files."""
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+_LEAST_FIELD_BYTES = 8
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold`` once it is decoded.
 
-    Files of repetitive rows can be thousands of times smaller than their content, so a table that
-    looks small is measured.
+    A table that looks small is measured, unless its size was noted when it was written. Spark takes
+    an aggregate to be as large as its input, so `materialize` one before asking.
     """
-    return _looks_small(table) and _decoded_size(table) <= _broadcast_limit(table)
+    if not _looks_small(table):
+        return False
+    limit, noted = _broadcast_limit(table), noted_size(table)
+    return noted is not None and noted <= limit or decoded_size(table) <= limit
 
 
 def _broadcast_limit(table: DataFrame) -> int:
@@ -43,52 +39,19 @@ def _looks_small(table: DataFrame) -> bool:
     return size_in_bytes(table) <= _broadcast_limit(table)
 
 
-def _decoded_size(table: DataFrame) -> int:
-    identity = (table.semanticHash(), size_in_bytes(table), hash(tuple(table.inputFiles())))
-    size = _decoded_sizes.get(identity)
-    if size is None:
-        widths = [_width(f"`{field.name}`", field.dataType) for field in table.schema]
-        size = table.coalesce(1).selectExpr(f"sum({' + '.join(widths)})").collect()[0][0] or 0
-        if len(_decoded_sizes) >= _REMEMBERED_SIZES:
-            _decoded_sizes.clear()
-        _decoded_sizes[identity] = size
-    return size
-
-
-def _width(value: str, kind: DataType) -> str:
-    """SQL for the bytes that a value takes in memory."""
-    if isinstance(kind, (StringType, BinaryType)):
-        content = f"octet_length({value})"
-    elif isinstance(kind, StructType):
-        content = " + ".join(_width(f"{value}.`{field.name}`", field.dataType) for field in kind)
-    elif not isinstance(kind, ArrayType):
-        return str(_FIELD_BYTES)
-    elif (each := _width("item", kind.elementType)).isdigit():
-        content = f"{each}L * array_size({value})"
-    else:
-        content = f"aggregate({value}, 0L, (total, item) -> total + {each})"
-    return f"{_FIELD_BYTES}L + coalesce({content}, 0)"
-
-
-def measured(table: DataFrame) -> DataFrame:
-    """A computed table in a form whose size `fits_broadcast` can judge.
-
-    Spark takes an aggregate to be as large as its input. If that is too large, the table is stored
-    first, which is far cheaper than shuffling the other side of a join without need.
-    """
-    return table if fits_broadcast(table) else materialize(table)
-
-
 class HotKeys:
     """Finds the keys of `rows` that would fill half a shuffle partition or more on their own.
 
     Each key column is scanned once at most, and only when a shuffle needs to know. Share one
     instance among all the joins of the same rows. `counts` may hold, for some key columns, a table
-    with the number ``n`` of rows per value; those columns aren't scanned at all.
+    with the number ``n`` of rows per value; those columns aren't scanned at all. Giving `n_rows`,
+    if it is known, spares measuring the rows.
     """
 
-    def __init__(self, rows: DataFrame, counts: Mapping[str, DataFrame] | None = None):
-        self._rows = rows
+    def __init__(
+        self, rows: DataFrame, counts: Mapping[str, DataFrame] | None = None, n_rows: int = 0
+    ):
+        self._rows, self._n_rows = rows, n_rows
         self._counts = {(key,): table for key, table in (counts or {}).items()}
         self._found: dict[tuple[str, ...], dict[int, int]] = {}
 
@@ -98,7 +61,8 @@ class HotKeys:
 
     def is_negligible(self) -> bool:
         """Whether the rows are so few that one task could take them all."""
-        return fits_broadcast(self._rows)
+        least = self._n_rows * len(self._rows.columns) * _LEAST_FIELD_BYTES
+        return least <= _broadcast_limit(self._rows) and fits_broadcast(self._rows)
 
     def salts(self, keys: Sequence[str]) -> dict[int, int]:
         """For the hash of each hot value of some columns, into how many parts to cut its rows."""
@@ -113,7 +77,7 @@ class HotKeys:
         key_hash = F.xxhash64(*keys).alias("hash")
         if (counts := self._counts.get(keys)) is not None:
             heaviest = counts.select(key_hash, "n").orderBy(F.desc("n")).take(most)
-            n_rows = counts.agg(F.sum("n")).first()[0]
+            n_rows = self._n_rows or counts.agg(F.sum("n")).first()[0]
         else:
             heaviest, n_rows = (
                 self._rows.select(key_hash)

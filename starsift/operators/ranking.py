@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starsift.functions.statistics import sums
-from starsift.operators.joins import measured
 from starsift.operators.stacking import stack
 from starsift.storage.scratch import materialize
 
@@ -68,7 +67,7 @@ def with_position(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     placed = (
-        sliced.join(measured(slices), [*by, "_slice"])
+        sliced.join(materialize(slices), [*by, "_slice"])
         .withColumn("before", F.col("_start") + F.sum(amount).over(so_far) - amount)
         .drop("_slice", "_size", "_start")
     )
@@ -102,4 +101,4 @@ def earlier_totals(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     )
     within = Window.partitionBy(*by, "_slice").orderBy(order)
     totals = ((F.col(f"_{name}") + before(name, within)).alias(name) for name in amounts)
-    return sliced.join(measured(starts), [*by, "_slice"]).select(*by, order, *totals)
+    return sliced.join(materialize(starts), [*by, "_slice"]).select(*by, order, *totals)

@@ -15,7 +15,7 @@ from starsift.functions.statistics import moments, sums
 from starsift.functions.vectors import array_of, sql_double
 from starsift.operators.curves import CURVE_POINTS, curve_table, empty_curve
 from starsift.operators.describe import exact_quantiles
-from starsift.storage.scratch import materialize, release
+from starsift.storage.scratch import materialize, release, row_count
 
 KNOTS = 10
 _BAND_FACTOR = 1.96
@@ -74,7 +74,7 @@ def spline_trend(points: DataFrame, x: str, y: str, n_points: int = CURVE_POINTS
     """
     value = F.col(x).cast("double").alias("value")
     per_value = materialize(points.dropna(subset=[x, y]).groupBy(value).agg(*moments(y)))
-    if per_value.count() <= KNOTS:
+    if row_count(per_value) <= KNOTS:
         return empty_curve(points.sparkSession)
     basis = _Basis.on(_knots(per_value))
     coefficients, covariance_root = _fit(basis, _normal_equations(per_value, basis))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.features import feature_table, with_catalogue, with_release_year
 from starsift.operators.holdout import DEFAULT_SEED, DEFAULT_SHARE, Holdout, draw_holdout
-from starsift.operators.joins import HotKeys, lookup, measured
+from starsift.operators.joins import HotKeys, lookup
 from starsift.operators.ranking import top_k
 from starsift.operators.stacking import stack
 from starsift.storage.scratch import materialize
@@ -93,9 +93,11 @@ def unseen_reason(user_is_new: Column, movie_is_new: Column) -> Column:
 
 def _check_coverage(holdout: Holdout) -> DataFrame:
     """The front rows, with a ``reason`` if every row of their user or of their movie is held."""
+    flags = {"movie_id": "cold_movie", "user_id": "cold_user"}
+    per_key = holdout.flagged.groupingSets([[key] for key in flags], *flags)
+    cold = materialize(per_key.agg(F.bool_and("held").alias("is_cold")).where("is_cold"))
     rows, hot = holdout.front, HotKeys(holdout.front)
-    for key, flag in (("movie_id", "cold_movie"), ("user_id", "cold_user")):
-        cold = holdout.flagged.groupBy(key).agg(F.bool_and("held").alias(flag)).where(flag)
-        rows = lookup(rows, measured(cold), key, hot=hot)
+    for key, flag in flags.items():
+        rows = lookup(rows, cold.selectExpr(key, f"is_cold AS {flag}").dropna(), key, hot=hot)
     reason = unseen_reason(F.isnotnull("cold_user"), F.isnotnull("cold_movie"))
     return rows.withColumn("reason", reason).drop("stratum", "cold_user", "cold_movie")

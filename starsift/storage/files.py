@@ -49,6 +49,7 @@ class OwnFolder:
     def __init__(self, spark: SparkSession, path: str):
         self._file_system, self._location = _resolve(spark, path)
         self.path = self._file_system.makeQualified(self._location).toString()
+        self.name = self.path.rpartition("/")[2]
         if self._file_system.exists(self._location):
             raise FileExistsError(path)
         self._file_system.mkdirs(self._location)

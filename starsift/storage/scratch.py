@@ -1,26 +1,33 @@
 """Intermediate tables in the cluster's shared folder.
 
 A written table outlives the loss of any executor, cuts the lineage of long computations and has a
-measured size, from which later joins choose their strategy. Scratch data lasts until the end of the
+measured size, from which later joins choose their strategy. That size and other totals are added up
+while the table is written, so asking for them takes no job. Scratch data lasts until the end of the
 enclosing `scratch_scope`, or else of the application.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import PurePosixPath
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from starsift.storage.files import OwnFolder
+from starsift.storage.sizes import ROW_COUNT, size_from_totals, size_totals
 
 # Small row groups let many tasks share the reading of what a single task wrote.
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
+# Spark may drop the event that reports totals, so they are awaited only this often, 0.1 s each.
+_WAITS_FOR_TOTALS = 20
 
 _folder_of: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_totals_by_folder: dict[str, dict[str, object]] = {}
 _made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
 
 
@@ -48,10 +55,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return _new_folder(spark).path
 
 
-def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
+def materialize(rows: DataFrame, compact: bool = False, noting: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once into a scratch table and return that table.
 
-    A `compact` table takes longer to encode, which pays for a whole copy of the ratings.
+    A `compact` table takes longer to encode, which pays for a whole copy of the ratings. `noting`
+    lists SQL aggregates that `totals` will be asked for.
     """
     spark = rows.sparkSession
     folder = _new_folder(spark)
@@ -62,17 +70,52 @@ def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
     options = {"parquet.enable.dictionary": has_text, "parquet.block.size": _ROW_GROUP_BYTES}
     if compact:
         options |= {"parquet.enable.dictionary": True, "compression": "zstd"}
-    rows.write.options(**options).parquet(path)
+    observation, noted = Observation(), dict.fromkeys([*size_totals(schema), *noting])
+    observed = rows.observe(observation, *(F.expr(total).alias(total) for total in noted))
+    observed.write.options(**options).parquet(path)
     table = spark.read.schema(schema).parquet(path)
-    _folder_of[table] = folder
+    _folder_of[table], _totals_by_folder[folder.name] = folder, _reported(observation)
     return table
 
 
+def _reported(observation: Observation) -> dict[str, object]:
+    for _ in range(_WAITS_FOR_TOTALS):
+        if (row := observation._jo.getRowOrEmpty()).isDefined():
+            return observation.get if row.get().size() else {}
+    return {}
+
+
+def totals(table: DataFrame, *aggregates: str) -> tuple:
+    """Some SQL aggregates over any table. Those that `materialize` noted for it take no job."""
+    folder = _folder_of.get(table)
+    noted = _totals_by_folder.get(folder and folder.name, {})
+    if noted.keys() >= set(aggregates):
+        return tuple(noted[aggregate] for aggregate in aggregates)
+    return tuple(table.selectExpr(*aggregates).first())
+
+
+def row_count(table: DataFrame) -> int:
+    """The number of rows, which takes no job for a table returned by `materialize`."""
+    return totals(table, ROW_COUNT)[0]
+
+
+def noted_size(view: DataFrame) -> int | None:
+    """At most the decoded size of some rows and columns of a scratch table; None for others."""
+    folders = {PurePosixPath(uri).parent.parent.name for uri in view.inputFiles()}
+    noted = _totals_by_folder.get(folders.pop()) if len(folders) == 1 else None
+    return size_from_totals(view, noted) if noted else None
+
+
 def release(*tables: DataFrame) -> None:
     """Free tables returned by `materialize` that nothing reads any more. Others are left alone."""
     for table in tables:
         if folder := _folder_of.pop(table, None):
-            folder.remove()
+            _remove(folder)
+
+
+def _remove(folder: OwnFolder) -> None:
+    _totals_by_folder.pop(folder.name, None)
+    folder.remove()
 
 
 @contextmanager
@@ -85,4 +128,4 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            folder.remove()
+            _remove(folder)

@@ -12,11 +12,12 @@ overwriting, renaming or deleting anything that another job may be reading.
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starsift.session import concurrently
 from starsift.storage import files
@@ -32,6 +33,8 @@ class Version:
     spark: SparkSession
     folder: str
     name: str
+    # What was written through this object is read back without a job that looks up its columns.
+    _schemas: dict[str, StructType] = field(default_factory=dict, compare=False, repr=False)
 
     @property
     def number(self) -> int:
@@ -43,7 +46,8 @@ class Version:
 
     def read(self, table: str) -> DataFrame:
         """One table of this version."""
-        return self.spark.read.parquet(f"{self.path}/{table}")
+        reader, schema = self.spark.read, self._schemas.get(table)
+        return (reader.schema(schema) if schema else reader).parquet(f"{self.path}/{table}")
 
     def read_all(self, tables: Iterable[str]) -> dict[str, DataFrame]:
         """Several tables of this version."""
@@ -55,9 +59,9 @@ class Version:
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Add a table and return it as read back from storage."""
-        path = f"{self.path}/{table}"
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        rows.write.parquet(f"{self.path}/{table}")
+        self._schemas[table] = rows.schema
+        return self.read(table)
 
     def write_all(
         self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]

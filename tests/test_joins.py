@@ -1,16 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import (
-    HotKeys,
-    cluster_by,
-    fits_broadcast,
-    left_join_all,
-    lookup,
-    measured,
-    size_in_bytes,
-)
+from starsift.operators.joins import HotKeys, cluster_by, fits_broadcast, left_join_all, lookup
 from starsift.storage.scratch import materialize
+from starsift.storage.sizes import size_in_bytes
 from tests.support import assert_same_rows, physical_plan, session_settings, table
 
 
@@ -67,8 +60,8 @@ def test_only_tables_within_the_limit_are_broadcast(spark, skewed, names):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5000"}):
         few_keys = skewed.select((F.col("id") % 2).alias("key")).distinct()
         assert not fits_broadcast(few_keys)
-        assert fits_broadcast(measured(few_keys))
-        assert not fits_broadcast(measured(skewed))
+        assert fits_broadcast(materialize(few_keys))
+        assert not fits_broadcast(materialize(skewed))
 
 
 def test_a_catalogue_that_only_compresses_well_is_shuffled(spark):

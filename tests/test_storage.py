@@ -4,11 +4,21 @@ from urllib.parse import urlparse
 
 import pytest
 
+from starsift.storage import scratch
 from starsift.storage.files import OwnFolder
-from starsift.storage.scratch import materialize, release, scratch_scope, shared_folder
+from starsift.storage.scratch import (
+    materialize,
+    noted_size,
+    release,
+    row_count,
+    scratch_scope,
+    shared_folder,
+    totals,
+)
+from starsift.storage.sizes import decoded_size
 from starsift.storage.task_paths import resolve
 from starsift.storage.versions import find_latest, latest, publish
-from tests.support import as_tuples
+from tests.support import as_tuples, count_jobs
 
 
 def location(table) -> Path:
@@ -40,6 +50,38 @@ def test_only_own_scratch_data_is_removed(spark, folder):
         OwnFolder(spark, folder)
 
 
+@pytest.mark.parametrize("n", [0, 500])
+def test_totals_and_sizes_of_a_scratch_table_take_no_job(spark, n):
+    texts = "nullif(repeat('é', int(id % 7)), '')"
+    columns = "id", f"{texts} AS text", "sequence(0, id % 3) AS list", f"struct({texts}) AS `a.b`"
+    stored = materialize(spark.range(n, numPartitions=3).selectExpr(*columns), noting=["max(id)"])
+    views, found = [stored.drop("a.b"), stored.selectExpr("text AS t", "text", "id / 2")], []
+
+    def ask() -> None:
+        found.extend([row_count(stored), *totals(stored, "max(id)"), *map(noted_size, views)])
+
+    assert count_jobs(spark, ask) == 0
+    assert found == [n, n - 1 if n else None, *map(decoded_size, views)]
+
+
+def test_a_view_that_may_be_larger_than_its_table_has_no_noted_size(spark):
+    stored = materialize(spark.range(50).selectExpr("id", "string(id) AS text"))
+    grown = [
+        stored.selectExpr("repeat(text, 99) AS text"),
+        stored.selectExpr("explode(sequence(0, id))"),
+        stored.union(stored),
+        stored.join(stored.selectExpr("id DIV 9 AS id"), "id"),
+    ]
+    assert list(map(noted_size, grown)) == [None] * 4
+    assert noted_size(stored.where("id < 9")) >= decoded_size(stored.where("id < 9"))
+
+
+def test_totals_whose_report_is_lost_are_computed(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "_WAITS_FOR_TOTALS", 0)
+    stored = materialize(spark.range(5), noting=["sum(id)"])
+    assert (row_count(stored), totals(stored, "sum(id)"), noted_size(stored)) == (5, (10,), None)
+
+
 def test_readers_see_the_last_complete_version(spark, folder):
     assert find_latest(spark, folder) is None
     with pytest.raises(FileNotFoundError):
