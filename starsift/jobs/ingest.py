@@ -29,8 +29,8 @@ def load_archives(spark: SparkSession, archive_folder: str, output: str) -> Vers
 def archive_tables(spark: SparkSession, archive_folder: str) -> dict[str, DataFrame]:
     """The ``ratings`` of all archives, each joined to its own archive's catalogue.
 
-    ``archives`` gives the file and status of every id. ``rejected_archives`` and ``rejected_lines``
-    hold what couldn't be loaded.
+    ``archives`` gives the id and status of every file, also of those skipped for their name.
+    ``rejected_archives`` and ``rejected_lines`` hold what couldn't be loaded.
     """
     archives = unpack(read_archives(spark, archive_folder))
     rating_lines, movie_lines = archives.rating_lines(), archives.movie_lines()

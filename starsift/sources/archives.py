@@ -11,44 +11,53 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starsift.operators.joins import lookup, size_in_bytes
+from starsift.operators.joins import lookup
 from starsift.sources.lines import is_movie_line, is_rating_line
 from starsift.sources.unzip import CHUNK_SCHEMA, MOVIES_MEMBER, RATINGS_MEMBER, unzip_batches
 from starsift.storage.files import input_files, qualified
-from starsift.storage.scratch import materialize
+from starsift.storage.scratch import materialize, totals
+from starsift.storage.sizes import size_in_bytes
 
 MAX_BYTES_IN_MEMORY = 128 * 1024 * 1024
 _MIN_BYTES_PER_TASK = 16 * 1024 * 1024
+_ARCHIVE_NAME = r"(?i)(\.zip|/[^./]+)\z"
+_RETRACTIONS = "count_if(retracts_text)"
 
 
-def _zip_files(spark: SparkSession, folder: str) -> DataFrame:
-    options = {"pathGlobFilter": "*.[zZ][iI][pP]", "recursiveFileLookup": True}
-    return spark.read.format("binaryFile").options(**options).load(folder)
+def _all_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+
+
+def _is_archive(uri: str = "_metadata.file_path") -> Column:
+    return F.col(uri).rlike(_ARCHIVE_NAME)
 
 
 def folder_fingerprint(spark: SparkSession, folder: str) -> str:
     """A short text that changes when an archive is added, removed or replaced."""
-    files = _zip_files(spark, folder)
+    files = _all_files(spark, folder).where(_is_archive())
     checksum = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    return f"{len(files.inputFiles())}-{(checksum or 0) % 2**64:016x}"
+    return f"{input_files(files).where(_is_archive('uri')).count()}-{(checksum or 0) % 2**64:016x}"
 
 
 def read_archives(
     spark: SparkSession, folder: str, max_bytes_in_memory: int = MAX_BYTES_IN_MEMORY
 ) -> DataFrame:
-    """The zip files below a folder as ``archive_id, file_name, zip_bytes, uri``.
+    """The files below a folder as ``archive_id, file_name, zip_bytes, uri, is_skipped``.
+
+    An archive's name ends in ``.zip``, in any case, or has no suffix at all, as a download's often
+    does. Any other file ``is_skipped``: it is listed but never opened. As everywhere in Spark,
+    names that begin with ``_`` or ``.`` mark unfinished files and folders, which aren't listed.
 
-    Small files come as bytes. The others come as a ``uri`` and are streamed when they are
-    unpacked, so archives have no size limit. The suffix may be in any case. As everywhere in Spark,
-    names that begin with ``_`` or ``.`` mark unfinished files and folders, which aren't read.
+    Small archives come as bytes. The others come as a ``uri`` and are streamed when they are
+    unpacked, so archives have no size limit.
 
     An id depends on its own file alone, and stays when files are added or the folder moves. A file
     such as ``17.zip`` in the folder itself has that number. Other ids hash the path below the
     folder.
     """
-    files = _zip_files(spark, folder)
+    files = _all_files(spark, folder)
     tasks = max(spark.sparkContext.defaultParallelism, size_in_bytes(files) // _MIN_BYTES_PER_TASK)
-    small = files.where(F.col("length") <= max_bytes_in_memory).select(
+    small = files.where(_is_archive() & (F.col("length") <= max_bytes_in_memory)).select(
         _plain_path("_metadata.file_path").alias("file_name"), F.col("content").alias("zip_bytes")
     )
     # The listing also names empty files, for which the binary reader returns no row.
@@ -60,7 +69,8 @@ def read_archives(
     )
     archives = small.coalesce(tasks).unionByName(others, allowMissingColumns=True)
     archive_id = _archive_id(qualified(spark, folder).removeprefix("file:"))
-    return archives.select(archive_id.alias("archive_id"), "file_name", "zip_bytes", "uri")
+    skipped = (~_is_archive("file_name")).alias("is_skipped")
+    return archives.select(archive_id.alias("archive_id"), "file_name", "zip_bytes", "uri", skipped)
 
 
 def _archive_id(folder: str) -> Column:
@@ -81,13 +91,14 @@ class UnpackedArchives:
     chunks: DataFrame
 
     def statuses(self) -> DataFrame:
-        """Each archive's ``status``: ok, unreadable, missing_member or repeated_member."""
+        """Each file's ``status``: ok, skipped, unreadable, missing_member or repeated_member."""
         headers = self.chunks.where(F.col("member").isNull())
         return headers.select("archive_id", "file_name", "status")
 
     def rejected(self) -> DataFrame:
         """The archives that can't be loaded, with their status as the ``reason``."""
-        return self.statuses().where("status != 'ok'").withColumnRenamed("status", "reason")
+        failed = self.statuses().where("status NOT IN ('ok', 'skipped')")
+        return failed.withColumnRenamed("status", "reason")
 
     def lines(self) -> DataFrame:
         """The numbered lines of every rating or movie member of every intact archive."""
@@ -111,16 +122,20 @@ class UnpackedArchives:
             F.when(F.col("status") == "ok", F.count_if(F.col("kind") == kind)).alias(name)
             for kind, name in enumerate(names)
         ]
-        lines = self.chunks.withColumn("line", F.explode_outer(F.split("text", "\n")))
+        opened = self.chunks.where("status != 'skipped'")
+        lines = opened.withColumn("line", F.explode_outer(F.split("text", "\n")))
         return lines.withColumn("kind", line_kind).groupBy("archive_id", "status").agg(*counts)
 
 
 def unpack(archives: DataFrame) -> UnpackedArchives:
     """Inflate the rows of `read_archives`, or a table of ``archive_id, file_name, zip_bytes``."""
-    uri = F.col("uri") if "uri" in archives.columns else F.lit(None).cast("string")
-    sources = archives.select("archive_id", "file_name", "zip_bytes", uri.alias("uri"))
-    chunks = materialize(sources.mapInArrow(unzip_batches, from_arrow_schema(CHUNK_SCHEMA)))
-    if not (retracted := chunks.where("retracts_text").select("archive_id")).isEmpty():
+    if "uri" not in archives.columns:
+        archives = archives.selectExpr("*", "string(NULL) AS uri", "false AS is_skipped")
+    sources = archives.select("archive_id", "file_name", "zip_bytes", "uri", "is_skipped")
+    inflated = sources.mapInArrow(unzip_batches, from_arrow_schema(CHUNK_SCHEMA))
+    chunks = materialize(inflated, noting=[_RETRACTIONS])
+    if any(totals(chunks, _RETRACTIONS)):
+        retracted = chunks.where("retracts_text").select("archive_id")
         headers, text = chunks.where("member IS NULL"), chunks.where("member IS NOT NULL")
         chunks = headers.unionByName(lookup(text, retracted, "archive_id", "left_anti"))
     return UnpackedArchives(chunks)

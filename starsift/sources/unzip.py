@@ -48,7 +48,7 @@ _METHODS = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED)
 
 
 def unzip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn ``archive_id, file_name, zip_bytes, uri`` rows into rows of `CHUNK_SCHEMA`."""
+    """Turn ``archive_id, file_name, zip_bytes, uri, is_skipped`` into rows of `CHUNK_SCHEMA`."""
     archives = (row for batch in batches for row in batch.to_pylist())
     chunks = (chunk for archive in archives for chunk in _archive_rows(**archive))
     while rows := list(islice(chunks, CHUNKS_PER_BATCH)):
@@ -56,7 +56,11 @@ def unzip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _archive_rows(
-    archive_id: int, file_name: str, zip_bytes: bytes | None, uri: str | None
+    archive_id: int,
+    file_name: str,
+    zip_bytes: bytes | None,
+    uri: str | None,
+    is_skipped: bool = False,
 ) -> Iterator[dict]:
     """An archive's chunks and then its final status, from inflating it once.
 
@@ -64,6 +68,9 @@ def _archive_rows(
     if damage shows after some have gone out, the final row retracts them.
     """
     identity = {"archive_id": archive_id, "file_name": file_name}
+    if is_skipped:
+        yield {**identity, "status": "skipped"}
+        return
     held, has_sent = [], False
     with _open(zip_bytes, uri) as source:
         try:

@@ -53,6 +53,15 @@ def test_folder_gives_the_lines_of_intact_archives(spark, archive_folder, max_by
     assert_same_rows(archives.audit(), AUDIT)
 
 
+def test_a_download_without_a_suffix_is_loaded_and_other_files_are_listed(spark, tmp_path):
+    intact = odd_archives()[2]
+    files = {"file3a9c": intact, "1.zip.bak": intact, "empty.txt": b"", "LICENSE": b"made up"}
+    archives = unpack(read_archives(spark, write_files(tmp_path / "drop.v1", files)))
+    statuses = {Path(row.file_name).name: row.status for row in archives.statuses().collect()}
+    assert statuses == dict(zip(files, ["ok", "skipped", "skipped", "unreadable"]))
+    assert (archives.rating_lines().count(), archives.rejected().count()) == (1, 1)
+
+
 def test_archives_of_the_same_name_stay_apart(spark, tmp_path):
     for month in ("january", "february"):
         write_files(tmp_path / month, {"1.zip": odd_archives()[2]})
