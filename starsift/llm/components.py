@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starsift.llm.corpus import store
 from starsift.operators.joins import HotKeys, lookup
 from starsift.session import ship_with_tasks
-from starsift.storage.scratch import release
+from starsift.storage.scratch import release, row_count
 
 ship_with_tasks(__name__)
 
@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> Da
 
 
 def _components(edges: DataFrame, final_edges: int, level: int) -> DataFrame:
-    if edges.count() <= final_edges:
+    if row_count(edges) <= final_edges:
         return store(edges.coalesce(1).mapInArrow(_finish, "node bigint, component bigint"))
 
     def priority(node: str):

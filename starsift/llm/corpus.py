@@ -1,6 +1,6 @@
 """The corpus tables, and the scratch tables that operators make of them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
@@ -110,7 +110,7 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, noting: Sequence[str] = ()) -> DataFrame:
     """Compute the rows into a scratch table on shared storage, which replaces their shuffles."""
     with freeing_shuffles(rows.sparkSession):
-        return materialize(rows)
+        return materialize(rows, noting=noting)

@@ -21,7 +21,7 @@ from starsift.llm.components import EDGES, FINAL_EDGES, connected_components, un
 from starsift.llm.corpus import store
 from starsift.operators.joins import lookup
 from starsift.session import ship_with_tasks
-from starsift.storage.scratch import release
+from starsift.storage.scratch import release, row_count, totals
 
 ship_with_tasks(__name__)
 
@@ -67,7 +67,7 @@ def connect_groups(
     blocks = _blocks(F.count("*"), F.sum("bytes"), tiling.first_block_members, tiling)
     divided = store(members.groupBy("group").agg(blocks.alias("blocks")).where("blocks > 1"))
     known = _Components(_first_tiles(lookup(members, divided, "group")), link, tiling)
-    if not divided.isEmpty():
+    if row_count(divided):
         unsettled = store(known.label(lookup(members, divided, "group", "left_semi")))
         if find_leads:
             unsettled = _break_up_crowds(unsettled, known, find_leads, tiling)
@@ -89,7 +89,7 @@ class _Components:
 
     def extend(self, tiles: DataFrame) -> None:
         edges = link_tiles(tiles, self._link)
-        if not edges.isEmpty():
+        if row_count(edges):
             earlier = self.labels
             known = earlier.selectExpr("component AS low", "node AS high")
             self.labels = connected_components(known.union(edges), self._final_edges)
@@ -112,7 +112,7 @@ def _break_up_crowds(
     """
     plans = _plan_blocks(members, tiling)
     crowded = store(plans.where(F.col("strays") > tiling.first_block_members).select("group"))
-    if crowded.isEmpty():
+    if not row_count(crowded):
         return members
     crowd = lookup(members, crowded, "group", "left_semi")
     leads = find_leads(crowd)
@@ -169,8 +169,8 @@ def _stray_tiles(
     A member is copied once per block of strays. Where that exceeds the number of `finer_keys`,
     the group is regrouped by those instead.
     """
-    plans = store(_plan_blocks(members, tiling))
-    most_blocks = plans.agg(F.max("stray_blocks")).first()[0]
+    plans = store(_plan_blocks(members, tiling), noting=["max(stray_blocks)"])
+    (most_blocks,) = totals(plans, "max(stray_blocks)")
     if most_blocks is None:
         return None
     planned = lookup(members, plans, "group", "inner")

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.storage.scratch import row_count
+
 # A sieve goes to every task, so it never grows beyond this, however many keys it has to hold.
 MAX_SIEVE_BYTES = 32 << 20
 
@@ -22,7 +24,7 @@ def sieve(table: DataFrame, key: str, max_bytes: int = MAX_SIEVE_BYTES) -> Colum
     It is a Bloom filter in which a key's bits share one word. Null is a key like any other. The
     more the keys crowd `max_bytes`, the more others pass, and in the end all do.
     """
-    n_keys = table.count()
+    n_keys = row_count(table)
     if not 0 < n_keys * _USELESS_BITS_PER_KEY <= 8 * max_bytes:
         return F.lit(n_keys > 0)
     words = np.zeros(min(math.ceil(n_keys * _BITS_PER_KEY / 64), max_bytes // 8), np.int64)
