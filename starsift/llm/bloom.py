@@ -6,6 +6,7 @@ that the second lets through, and so on until a level makes no mistake.
 """
 
 import math
+import struct
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -51,12 +52,12 @@ class BloomFilter:
 
     def might_contain(self, key: Column) -> Column:
         """True for every key of the filter, and for a few others."""
-        # The optimizer folds this into a constant array, without a literal for each word.
-        words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<bigint>")
+        bits = F.lit(struct.pack(f"<{len(self.words)}q", *self.words))
 
         def is_set(probe: Column) -> Column:
             bit = self._bit(key, probe)
-            return F.getbit(F.get(words, F.shiftright(bit, 6).cast("int")), bit % 64) == 1
+            byte = F.substring(bits, F.shiftright(bit, 3).cast("int") + 1, 1)
+            return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), bit % 8) == 1
 
         return F.forall(self._probes(), is_set)
 

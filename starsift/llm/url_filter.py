@@ -1,17 +1,24 @@
-"""Allow or block pages by host and path rules, through a Bloom filter cascade and with no join."""
+"""Allow or block pages by host and path rules, through a Bloom filter cascade and with no join.
+
+A page's domains are first probed in a plain Bloom filter of the rules' hosts. Only a hit leads to
+keys with paths, so most pages cost a few probes however long and varied the list is. The cascade is
+built over all the keys that any page leads to, and so is exact whatever that filter lets through.
+"""
 
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.bloom import MAX_CASCADE_BYTES, Cascade
+from starsift.llm.bloom import MAX_CASCADE_BYTES, BloomFilter, Cascade
 from starsift.llm.corpus import store
 from starsift.storage.scratch import release
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+# At this rate the filter of hosts is smaller than the room that a cascade leaves spare.
+_HOST_ERROR_RATE = 1 / 64
 
 
 def url_parts(url: Column) -> dict[str, Column]:
@@ -45,19 +52,23 @@ def judge_urls(
         raise ValueError(f"the default must be {ALLOW} or {BLOCK}, not {default}")
     usable = rules.select("rule", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK))
     usable = usable.withColumns(url_parts(F.concat(F.lit("://"), "rule"))).where("host != ''")
-    shapes = usable.select(F.size(F.split("host", r"\.")), F.length("path")).distinct().collect()
+    depths, lengths, n_rules = usable.agg(
+        F.collect_set(F.size(F.split("host", r"\."))), F.collect_set(F.length("path")), F.count("*")
+    ).first()
 
-    listed = usable.select(_key(F.col("verdict"), F.col("host"), F.col("path")).alias("key"))
-    universe_size = 2 * len(shapes) * pages.count()
-    parts = Cascade.parts_for(listed.count(), universe_size, max_bytes)
+    listed = usable.withColumn("key", _key(F.col("verdict"), F.col("host"), F.col("path")))
+    universe_size = 2 * len(lengths) * pages.count()
+    parts = Cascade.parts_for(n_rules, universe_size, max_bytes)
 
     def apply_part(rows: DataFrame, part: int) -> DataFrame:
         def is_in_part(key: Column) -> Column:
             return F.pmod(F.hash(key), parts) == part
 
-        keys = F.filter(_possible_keys(shapes), is_in_part)
-        own, universe = listed.where(is_in_part(F.col("key"))), rows.select(F.explode(keys))
-        cascade = Cascade.build(own, universe.toDF("key"), universe_size // parts, max_bytes)
+        own, n_own = listed.where(is_in_part(F.col("key"))), n_rules // parts + 1
+        hosts = BloomFilter.build(own.selectExpr("host AS key"), n_own, _HOST_ERROR_RATE, seed=-1)
+        keys = F.filter(_possible_keys(hosts, depths, lengths), is_in_part)
+        universe = rows.select(F.explode(keys).alias("key"))
+        cascade = Cascade.build(own, universe, universe_size // parts, max_bytes)
         fitting = F.transform(F.filter(keys, lambda key: cascade.contains(key)), _ranked)
         return rows.withColumn("rule", F.greatest("rule", F.array_max(fitting)))
 
@@ -74,22 +85,28 @@ def _key(verdict: Column, host: Column, path: Column) -> Column:
     return F.concat(verdict, F.lit(" "), host, path)
 
 
-def _possible_keys(shapes: list[tuple[int, int]]) -> Column:
-    """The keys of all rules that would fit a page and have the shape of a listed one.
+def _possible_keys(hosts: BloomFilter, depths: list[int], lengths: list[int]) -> Column:
+    """The keys of all rules that would fit a page and may be listed.
 
-    A shape is a number of host labels and a length of path.
+    Listed rules have one of some `depths`, their number of host labels, and `lengths` of path.
     """
-    pairs = ", ".join(f"array({labels}, {length})" for labels, length in sorted(shapes))
-    listed = F.expr(f"array({pairs})").cast("array<array<int>>")
 
-    def keys(verdict: str) -> Column:
-        def key(shape: Column) -> Column:
-            domain = F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0])
-            return _key(F.lit(verdict), domain, F.left(F.col("path"), shape[1]))
+    def numbers(values: list[int]) -> Column:
+        return F.expr(f"array({', '.join(map(str, sorted(values)))})").cast("array<int>")
+
+    def domain(depth: Column) -> Column:
+        return F.call_function("substring_index", F.col("host"), F.lit("."), -depth)
+
+    def keys_of(domain: Column) -> Column:
+        def both_verdicts(length: Column) -> Column:
+            path = F.left(F.col("path"), length)
+            return F.array(*(_key(F.lit(verdict), domain, path) for verdict in (ALLOW, BLOCK)))
 
-        return F.transform(listed, key)
+        within = F.filter(numbers(lengths), lambda length: length <= F.octet_length("path"))
+        return F.flatten(F.transform(within, both_verdicts))
 
-    return F.array_union(keys(ALLOW), keys(BLOCK))
+    domains = F.array_distinct(F.transform(numbers(depths), domain))
+    return F.flatten(F.transform(F.filter(domains, lambda d: hosts.might_contain(d)), keys_of))
 
 
 def _ranked(key: Column) -> Column:

@@ -64,6 +64,21 @@ def test_many_rules_give_what_trying_each_would(spark, max_bytes):
     assert_same_rows(judge_urls(pages, listed, default="block", max_bytes=max_bytes), expected)
 
 
+def test_paths_are_probed_only_for_hosts_that_may_be_listed(spark, monkeypatch):
+    universes, build = [], Cascade.build
+
+    def watched(listed, universe, *sizes):
+        universes.append(universe.count())
+        return build(listed, universe, *sizes)
+
+    monkeypatch.setattr(Cascade, "build", watched)
+    rules = [(f"{'w.' * (n % 4)}site{n}.org/{'p' * (n // 10)}", "block") for n in range(2000)]
+    urls = [f"x://a.b.c.page{n}.org/{'p' * 200}" for n in range(3000)] + [f"x://{rules[777][0]}"]
+    judged = judge_urls(table(spark, zip(urls), "url string"), table(spark, rules, RULES))
+    assert_same_rows(judged.where("verdict = 'block'").select("rule", "verdict"), [rules[777]])
+    assert universes[0] < 0.03 * 2 * 800 * len(urls)
+
+
 def test_later_levels_undo_the_mistakes_of_the_first(spark):
     universe = spark.range(30_000).select(F.col("id").alias("key"))
     is_listed = F.col("key") % 37 == 0
