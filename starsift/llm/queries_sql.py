@@ -38,3 +38,32 @@ SELECT page_id, payload_bytes, payload_digest,
        CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
 FROM referred
 """
+
+LEXICAL_SEARCH = r"""
+WITH terms AS (
+    SELECT doc_id, item_id, unnest(regexp_extract_all(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
+), counts AS (
+    SELECT doc_id, term, count(*) AS tf FROM terms WHERE doc_id IS NOT NULL GROUP BY ALL
+), statistics AS (
+    SELECT *, count(*) OVER (PARTITION BY term) AS df, sum(tf) OVER (PARTITION BY doc_id) AS n,
+           (SELECT count(DISTINCT doc_id) FROM counts) AS n_documents, sum(tf) OVER () AS n_terms
+    FROM counts
+), postings AS (
+    SELECT doc_id, term, floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT AS weight,
+           (1000000000 * tf) // (1000 * tf + 8 * (25 + (75 * n * n_documents) // n_terms)) AS impact
+    FROM statistics
+), scores AS (
+    SELECT item_id, postings.doc_id, sum(weight * impact)::BIGINT AS score
+    FROM terms JOIN postings USING (term)
+    WHERE item_id IS NOT NULL
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER best_first)::INTEGER AS rank, doc_id, score
+FROM scores
+WHERE score > 0
+WINDOW best_first AS (PARTITION BY item_id ORDER BY score DESC, doc_id)
+QUALIFY row_number() OVER best_first <= 10
+"""

@@ -9,12 +9,14 @@ from starsift.llm import queries, queries_sql
 from starsift.llm.corpus import SCHEMAS
 from tests.support import arrow_table, as_tuples, assert_same_rows
 
+TABLES = ("documents", "pages", "benchmark")
+
 
 @pytest.fixture(scope="module")
 def corpus_dir(small_dir, tmp_path_factory) -> str:
     """The provided tables, with a row of nulls and more copies under new ids."""
     folder = tmp_path_factory.mktemp("corpus")
-    for name in ("documents", "pages"):
+    for name in TABLES:
         rows = as_tuples(pq.read_table(f"{small_dir}/{name}.parquet"))
         copies = [(10**6 + i, *rows[i % 7][1:]) for i in range(20)]
         extended = arrow_table([*rows, *copies, (-1,)], SCHEMAS[name])
@@ -22,10 +24,10 @@ def corpus_dir(small_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("name", ["url_filter", "exact_dedup", "warc_archives"])
+@pytest.mark.parametrize("name", ["url_filter", "exact_dedup", "warc_archives", "lexical_search"])
 def test_query_matches_its_sql(spark, corpus_dir, name):
     with duckdb.connect() as connection:
-        for view in ("documents", "pages"):
+        for view in TABLES:
             connection.execute(f"CREATE VIEW {view} AS FROM '{corpus_dir}/{view}.parquet'")
         expected = pa.table(connection.sql(getattr(queries_sql, name.upper())))
     actual = getattr(queries, name)(spark, corpus_dir).toArrow()
