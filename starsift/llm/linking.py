@@ -27,8 +27,9 @@ ship_with_tasks(__name__)
 
 # Takes the rows of some tiles and their labels so far, and returns their labels with all links.
 Linker = Callable[[pa.Table, np.ndarray], np.ndarray]
-# Takes members and stores ``node, token, rest, partner``. Nodes that can be linked share a token,
-# and the partner of a node's token with the greatest rest is the first to try.
+# Takes members, each in a ``block`` of its group's ``blocks``, and stores ``node, token, rest,
+# partner``. Nodes that can be linked share a token, and the partner of a node's token with the
+# greatest rest is the first to try.
 LeadFinder = Callable[[DataFrame], DataFrame]
 
 _PAIRS_AT_ONCE = 1 << 16
@@ -110,12 +111,15 @@ def _break_up_crowds(
     Each of their members is tried against its likeliest partner. Those that then still share a
     token with another component form new groups, as far as such tokens connect them.
     """
-    plans = _plan_blocks(members, tiling)
-    crowded = store(plans.where(F.col("strays") > tiling.first_block_members).select("group"))
+    # Every block may write to every other, which with this many is about a row per member.
+    blocks = _blocks(F.col("n"), F.col("bytes"), F.sqrt("n"), tiling).alias("blocks")
+    plans = _plan_blocks(members, tiling).where(F.col("strays") > tiling.first_block_members)
+    crowded = store(plans.select("group", "whole.*").select("group", blocks))
     if not row_count(crowded):
         return members
-    crowd = lookup(members, crowded, "group", "left_semi")
-    leads = find_leads(crowd)
+    placed = lookup(members, crowded, "group", "inner")
+    leads = find_leads(placed.withColumn("block", _draw("lead", F.col("blocks"))))
+    crowd = placed.drop("blocks")
     known.extend(_partner_tiles(crowd, leads, known))
 
     facts = F.expr("min(node) AS low"), F.expr("min(component) < max(component) AS is_open")
@@ -202,6 +206,7 @@ def _plan_blocks(members: DataFrame, tiling: Tiling) -> DataFrame:
     return groups.where(strays > 0).select(
         "group",
         F.col("main.component").alias("main"),
+        F.struct("n", "bytes").alias("whole"),
         strays.alias("strays"),
         stray_blocks.alias("stray_blocks"),
         _blocks(F.col("main.n"), F.col("main.bytes"), per_block, tiling).alias("main_blocks"),

@@ -261,19 +261,9 @@ def verified_components(candidates: DataFrame, banding: Banding, tiling: Tiling)
         keys = banding.band_keys(_tiles(rows), signatures)[:, : banding.bands]
         return link_buckets(keys, labels, are_similar)
 
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            shingles, offsets = banding.shingles(batch["text"])
-            nodes, groups = batch["node"].to_numpy(), batch["group"].to_numpy()
-            for rows, edges in chunks(offsets):
-                owners = rows.repeat(np.diff(edges))
-                tokens = shingles[edges[0] : edges[-1]].view(np.int64) ^ groups[owners]
-                sizes = np.diff(offsets)[owners]
-                yield pa.record_batch({"node": nodes[owners], "token": tokens, "size": sizes})
-
     def find_leads(crowd: DataFrame) -> DataFrame:
-        elements = crowd.mapInArrow(list_shingles, "node bigint, token bigint, size bigint")
-        return prefix_leads(elements, banding.percent)
+        sets = crowd.select("group", "block", "blocks", "node", "text")
+        return prefix_leads(sets, lambda block: banding.shingles(block["text"]), banding.percent)
 
     texts = candidates.selectExpr("component AS group", "node", "text")
     schema = "group bigint, node bigint, text binary, signature binary"

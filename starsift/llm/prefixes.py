@@ -4,33 +4,56 @@ Sets that share a template collide in MinHash tables whether or not they are nea
 elements ordered from rare to common, two sets can share no more than what either has left from
 their first common element on (Xiao et al. 2008). The template comes last, and mostly leaves too
 little. No similar pair is lost.
+
+That order needs every element's count in its group. Each block of sets counts its own, and deals
+the counts to as many shards as there are blocks. A shard adds them up and answers with those above
+one. A template so travels once per block, and only the rarest shared elements ever become rows.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.llm.arrays import from_bytes, offsets_of, run_offsets, to_bytes
 from starsift.llm.corpus import store
-from starsift.operators.joins import HotKeys, lookup
+from starsift.operators.joins import lookup
+from starsift.session import ship_with_tasks
 from starsift.storage.scratch import release
 
+ship_with_tasks(__name__)
+
+# Takes the rows of a block, and returns their sets as unsigned 64-bit hashes with offsets.
+SetReader = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+
+_COUNT = np.dtype([("token", "<u8"), ("n", "<f4")])
+_COUNTS = "group bigint, block bigint, counts binary"
+_PREFIXES = "node bigint, token bigint, size bigint, rest bigint"
 
-def prefix_leads(elements: DataFrame, percent: int) -> DataFrame:
+
+def prefix_leads(members: DataFrame, read_sets: SetReader, percent: int) -> DataFrame:
     """A scratch table of ``node, token`` in which sets that are `percent` similar share a token.
 
-    `elements` has each ``token`` of each ``node`` with the ``size`` of its set. ``rest`` is the
+    `members` has each ``node`` in one ``block`` of the ``blocks`` of its ``group``. ``rest`` is the
     most that the node can share from this token on, and ``partner`` the token's likeliest match.
     """
-    stored = store(elements)
-    shared = store(stored.groupBy("token").agg(F.count("*").alias("n")).where("n > 1"))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("n"), "token")
+
+    def deal(block: pa.Table) -> pa.Table:
+        return _deal_counts(block, read_sets(block)[0])
+
+    def list_prefixes(block: pa.Table, answers: pa.Table) -> pa.Table:
+        return _list_prefixes(block, *read_sets(block), answers, percent)
+
+    blocks = members.groupBy("group", "block")
+    shards = blocks.applyInArrow(deal, f"{_COUNTS}, shard bigint").groupBy("group", "shard")
+    shared = store(shards.applyInArrow(_answer_with_shared, _COUNTS))
+    listed = blocks.cogroup(shared.groupBy("group", "block")).applyInArrow(list_prefixes, _PREFIXES)
     # A set can be similar, by this first common token, to those no larger than its reach.
-    prefixes = store(
-        lookup(stored, shared, "token", "inner", hot=HotKeys(stored, {"token": shared}))
-        .select("node", "token", "size", F.row_number().over(commonest_first).alias("rest"))
-        .where(f"100L * rest >= {percent} * size")
-        .withColumn("reach", F.expr(f"{100 + percent}L * rest DIV {percent} - size"))
-    )
-    release(stored, shared)
+    reach = F.expr(f"{100 + percent} * rest DIV {percent} - size")
+    prefixes = store(listed.withColumn("reach", reach))
+    release(shared)
 
     # The smaller set of a similar pair reaches the larger one, and so also its own size.
     hosts = store(
@@ -49,3 +72,47 @@ def prefix_leads(elements: DataFrame, percent: int) -> DataFrame:
     )
     release(prefixes, hosts)
     return leads
+
+
+def _deal_counts(block: pa.Table, tokens: np.ndarray) -> pa.Table:
+    """A row of ``counts`` for each ``shard``, a range of hashes, in which the block has tokens."""
+    counts = np.rec.fromarrays(np.unique(tokens, return_counts=True), dtype=_COUNT)
+    shards = (counts["token"] >> 32) * block["blocks"][0].as_py() >> 32
+    offsets = run_offsets(shards)
+    return (
+        block.select(["group", "block"])
+        .take(np.zeros(len(offsets) - 1, np.int64))
+        .append_column("counts", from_bytes(counts, offsets))
+        .append_column("shard", [shards[offsets[:-1]].astype(np.int64)])
+    )
+
+
+def _answer_with_shared(shard: pa.Table) -> pa.Table:
+    data, offsets = to_bytes(shard["counts"])
+    counts = data.view(_COUNT).copy()
+    which = np.unique(counts["token"], return_inverse=True)[1]
+    counts["n"] = np.bincount(which, counts["n"])[which]
+    is_shared = counts["n"] > 1
+    offsets = offsets_of(is_shared)[offsets // _COUNT.itemsize]
+    askers, packed = shard.select(["group", "block"]), from_bytes(counts[is_shared], offsets)
+    return askers.append_column("counts", packed).filter(np.diff(offsets) > 0)
+
+
+def _list_prefixes(
+    block: pa.Table, tokens: np.ndarray, offsets: np.ndarray, answers: pa.Table, percent: int
+) -> pa.Table:
+    """The shared tokens of each set from which on enough of it is left."""
+    shared = np.frombuffer(b"".join(answers["counts"].to_pylist()), _COUNT)
+    shared = shared[shared["token"].argsort()]
+    places = np.flatnonzero(np.isin(tokens, shared["token"]))
+    tokens, owners = tokens[places], offsets.searchsorted(places, "right") - 1
+    n = shared["n"][shared["token"].searchsorted(tokens)]
+    commonest_first = tokens[np.lexsort((tokens, -n, owners))]
+    sizes, rest = np.diff(offsets)[owners], 1 + np.arange(len(owners)) - owners.searchsorted(owners)
+    columns = {
+        "node": block["node"].take(owners),
+        "token": commonest_first.view(np.int64) ^ block["group"][0].as_py(),
+        "size": sizes,
+        "rest": rest,
+    }
+    return pa.table(columns).filter(100 * rest >= percent * sizes)

@@ -13,7 +13,7 @@ from starsift.llm.components import EDGES, connected_components
 from starsift.llm.linking import Tiling, connect_groups, link_buckets
 from starsift.llm.prefixes import prefix_leads
 from starsift.llm.sieve import sieve
-from starsift.llm.words import Words, shingle_sets
+from starsift.llm.words import Words, scramble, shingle_sets
 from tests.llm.support import shingles, smallest_reachable, word_matches
 from tests.support import table
 
@@ -94,13 +94,20 @@ def test_no_task_gets_a_whole_hot_group(spark, monkeypatch):
     assert all(largest < 130 and rows < 1.5 * 6000 for largest, rows in passes)
 
 
-def test_similar_sets_share_a_lead_and_a_template_gives_none(spark):
+@pytest.mark.parametrize("blocks", [1, 40])
+def test_similar_sets_share_a_lead_and_a_template_gives_none(spark, blocks):
+    def read_sets(block):
+        data, offsets = arrays.to_bytes(block["elements"])
+        return scramble(data.view(np.uint64)), offsets // 8
+
     rng = random.Random(2)
     sets = [frozenset(rng.sample(range(24), rng.randint(1, 22))) for _ in range(300)]
     sets += [frozenset([*range(100, 256), *range(1000 * n, 1000 * n + 40)]) for n in range(1, 30)]
-    elements = [(node, token, len(tokens)) for node, tokens in enumerate(sets) for token in tokens]
-    leads = [set() for _ in sets]
-    for row in prefix_leads(table(spark, elements, "node int, token int, size int"), 75).collect():
+    sets += [frozenset([-n]) for n in range(1, 9)]
+    rows = [(i, i * blocks // len(sets), np.array([*s]).tobytes()) for i, s in enumerate(sets)]
+    members = table(spark, rows, "node bigint, block bigint, elements binary")
+    members, leads = members.selectExpr("*", "7L group", f"{blocks}L blocks"), [set() for _ in sets]
+    for row in prefix_leads(members, read_sets, 75).collect():
         leads[row.node].add(row.token)
     for (a, one), (b, other) in combinations(enumerate(sets), 2):
         assert leads[a] & leads[b] or 100 * len(one & other) < 75 * len(one | other)

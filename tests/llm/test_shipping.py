@@ -11,6 +11,7 @@ from starsift.llm import (
     lyndon,
     max_sketch,
     near_dedup,
+    prefixes,
     quality,
     search,
     token_files,
@@ -27,6 +28,7 @@ def test_task_code_loads_without_the_package():
         quality.follow_regularised_leader,
         near_dedup.DOCUMENT_BANDING,
         linking.link_buckets,
+        prefixes._list_prefixes,
         hilbert.Curves,
         tokens.TokenEncoder,
         token_files.pack_block,
