@@ -6,28 +6,30 @@ nulls, ties and repeated rows is stated by the operator that it calls; an empty
 
 The mix is stored in the order of its schedule and packing keeps that order, so training may stop
 after any number of sequences and has seen the sources in their target weights.
+
+    spark-submit corpus_pipeline.py --data tables/ --output out/sequences
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.llm.corpus import read_corpus_table, store
+from starsift.llm.corpus import SMALL_BATCHES, read_corpus_table, store
 from starsift.llm.exact_dedup import drop_exact_copies
 from starsift.llm.near_dedup import drop_near_copies
 from starsift.llm.packing import assemble_sequences
 from starsift.llm.queries import cyclic_mix, packed_pieces, quality_model
-from starsift.session import set_defaults, temporary_defaults
+from starsift.session import build_session, set_defaults, temporary_defaults
 from starsift.storage.scratch import release, scratch_scope
 from starsift.storage.versions import Version, publish
 
-# All stages share the executors' Python workers and buffers, which stay as large as they ever were.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 # Packing reorders documents within a pool. Smaller pools stay closer to the mix, but waste more.
 _POOL_DOCUMENTS = 1024
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on their labels rejects, if there are labels."""
-    set_defaults(spark, _SMALL_BATCHES)
+    set_defaults(spark, SMALL_BATCHES)
     return quality_model(spark, docs, sf_dir).keep_good(docs)
 
 
@@ -38,7 +40,7 @@ def dedup_exact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def dedup_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies. Texts without words have no copies."""
-    set_defaults(spark, _SMALL_BATCHES)
+    set_defaults(spark, SMALL_BATCHES)
     return drop_near_copies(docs)
 
 
@@ -49,7 +51,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens, those of repeats and empty texts too, in training sequences."""
-    set_defaults(spark, _SMALL_BATCHES)
+    set_defaults(spark, SMALL_BATCHES)
     return packed_pieces(docs, keep_order=True, pool_documents=_POOL_DOCUMENTS)
 
 
@@ -65,7 +67,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to ``documents``. Each result is written to shared storage and reread."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    with temporary_defaults(spark, _SMALL_BATCHES):
+    with temporary_defaults(spark, SMALL_BATCHES):
         for _, stage in STAGES:
             previous, docs = docs, store(stage(spark, docs, sf_dir))
             release(previous)
@@ -78,3 +80,17 @@ def publish_sequences(spark: SparkSession, sf_dir: str, output: str) -> Version:
     with publish(spark, output) as version:
         version.write("sequences", assemble_sequences(run(spark, sf_dir)))
     return version
+
+
+def main() -> None:
+    """Run `publish_sequences` from the command line."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder with the documents and labels tables")
+    parser.add_argument("--output", required=True, help="folder to publish in")
+    options = parser.parse_args()
+    version = publish_sequences(build_session("corpus pipeline"), options.data, options.output)
+    print(f"published {version.path}")
+
+
+if __name__ == "__main__":
+    main()

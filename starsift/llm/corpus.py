@@ -24,6 +24,9 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
 }
 
+# Stages share the executors' Python workers and buffers, which stay as large as they ever were.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
