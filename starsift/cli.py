@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -280,11 +280,16 @@ def query(spark, name, data, export=None, file_format="parquet") -> DataFrame |
     return None
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with a subcommand for each entry of `COMMANDS`."""
-    parser = argparse.ArgumentParser("starsift", description="Load, profile and model ratings.")
+def build_parser(
+    program: str = "starsift",
+    description: str = "Load, profile and model ratings.",
+    functions: Mapping[str, Callable] = COMMANDS,
+    known_options: Mapping[str, dict] = OPTIONS,
+) -> argparse.ArgumentParser:
+    """A parser with a subcommand for each function, whose parameters are `known_options`."""
+    parser = argparse.ArgumentParser(program, description=description)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in COMMANDS.items():
+    for name, function in functions.items():
         options = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         signature = inspect.signature(function)
         for option in list(signature.parameters.values())[1:]:
@@ -292,7 +297,7 @@ def build_parser() -> argparse.ArgumentParser:
                 f"--{option.name.replace('_', '-')}",
                 required=option.default is option.empty,
                 default=option.default,
-                **OPTIONS[option.name],
+                **known_options[option.name],
             )
         if signature.return_annotation is FeedJob:
             options.add_argument("--feed", required=True, help="folder in which event files arrive")

@@ -8,7 +8,15 @@ from starsift.models.joint import fit_jointly
 from starsift.models.tuning import best_row, mark_best
 from starsift.operators.split import Split
 from starsift.plans import effects, evaluation, evaluation_sql
-from tests.support import as_tuples, assert_matches_sql, assert_same_rows, read_rows, run_sql, table
+from tests.support import (
+    as_tuples,
+    assert_matches_sql,
+    assert_same_rows,
+    count_jobs,
+    read_rows,
+    run_sql,
+    table,
+)
 
 # A case small enough that the expected values were worked out with exact fractions.
 MOVIES = [
@@ -137,3 +145,7 @@ def test_bootstrap_is_repeatable_and_null_without_rows(spark):
     first, second = (rmse_intervals(rows, ["guess"]) for rows in (scored, scored.repartition(5)))
     assert_same_rows(first, second)
     assert as_tuples(rmse_intervals(scored.limit(0), ["guess"])) == [(1, *[None] * 6)]
+
+
+def test_the_sweep_spends_no_jobs_on_measuring_its_tables(spark, small_dir):
+    assert 0 < count_jobs(spark, lambda: evaluation.lambda_sweep(spark, small_dir).collect()) <= 34
