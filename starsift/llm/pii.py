@@ -3,8 +3,9 @@
 Scanning uses only Spark's own functions and no shuffle. The trees are compiled into its expression.
 """
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,9 @@ from starsift.llm.boosting import Boosting, Tree, boost, calibrate, cheapest_thr
 from starsift.llm.corpus import store
 from starsift.llm.matching import let, running
 from starsift.llm.pii_candidates import CERTAIN, FEATURES, POSSIBLE, features, propose
+from starsift.operators.stacking import one_row
 from starsift.storage.scratch import release
+from starsift.storage.versions import Version
 
 KINDS = tuple(generator.kind for generator in (*CERTAIN, *POSSIBLE))
 MAX_EXAMPLES = 100_000
@@ -56,6 +59,23 @@ class PiiModel:
             "doc_id", "spans", _redact(F.col("text"), F.col("spans")).alias("redacted")
         )
 
+    def save(self, version: Version) -> None:
+        """Write the table ``pii_model``: the names of the features, and the model as JSON."""
+        content = {"features": list(FEATURES), "model": json.dumps(asdict(self))}
+        version.write("pii_model", one_row(version.spark, **content))
+
+    @classmethod
+    def load(cls, version: Version) -> "PiiModel":
+        """Read a model that `save` wrote. Its trees are of use only with the same features."""
+        stored = version.read("pii_model").first()
+        if tuple(stored.features) != FEATURES:
+            raise ValueError(f"the model in {version.path} was trained on other features")
+
+        def revive(fields: dict) -> Tree | dict:
+            return Tree(**fields) if "limit" in fields else fields
+
+        return cls(**json.loads(stored.model, object_hook=revive))
+
     def _chosen(self) -> Column:
         margin = " + ".join(tree.sql("candidate.features") for tree in self.trees)
         odds = f"{self.slope!r}D * ({margin}) + {self.intercept!r}D"
