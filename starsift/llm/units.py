@@ -99,11 +99,22 @@ class Units:
             lowest = lowest[~covered(len(lowest), *crossings)]
             lowest = lowest[run_offsets(lowest)[:-1]]
             chosen.append(np.array([at + (lowest & _PLACE_MASK), lowest >> _PLACE_BITS], np.int64))
-        starts, contents = np.hstack(chosen)
-        # A loop in a text yields the same unit at every turn. One in each stretch is enough.
-        origins = offsets[offsets.searchsorted(starts, "right") - 1]
-        stretches = starts - (starts - origins) % choices
-        return starts[(np.diff(contents, prepend=-1) | np.diff(stretches, prepend=-1)) != 0]
+        found = np.hstack(chosen)
+        return self._thin_out_loops(*found[:, run_offsets(found[0])[:-1]], offsets)
+
+    def _thin_out_loops(
+        self, starts: np.ndarray, contents: np.ndarray, offsets: np.ndarray
+    ) -> np.ndarray:
+        """A loop yields the same unit at every turn, but a few turns align all of it.
+
+        Those are the first, the last two, and one in each unit's length from the first turn on that
+        is far enough to be a repeat of the start.
+        """
+        owners = offsets.searchsorted(starts, "right")
+        opens = (np.diff(contents, prepend=-1) | np.diff(owners, prepend=-1)) != 0
+        since = starts - np.maximum.accumulate(starts * opens)
+        is_due = np.diff((since - self.min_words) // self.n_words, prepend=0) != 0
+        return starts[opens | is_due | np.roll(opens, -1) | np.roll(opens, -2)]
 
     def _sign(self, hashes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         banding, n_shingles = self.banding, self.n_words - self.shingle_words + 1

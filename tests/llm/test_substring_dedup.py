@@ -1,6 +1,7 @@
 import random
 from bisect import bisect_left
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
@@ -23,6 +24,8 @@ from tests.llm.support import (
 )
 from tests.support import assert_same_rows, table
 
+PERIODS = (1, 3, 7, 20, 35)
+
 
 def words_of(text: str | None) -> list[bytes]:
     return [match[0] for match in word_matches(text)]
@@ -57,6 +60,15 @@ def later_windows(rows) -> set[tuple]:
     return found
 
 
+def separate_windows(words: list[bytes]) -> Iterator[bytes]:
+    """All windows but those that overlap an equal one, of which neither could go and one stay."""
+    ends = {}
+    for at in range(len(words) - 49):
+        if at >= ends.get(window := b" ".join(words[at : at + 50]), 0):
+            ends[window] = at + 50
+            yield window
+
+
 def check_against_brute_force(found: list, rows) -> None:
     """Only repeats go, every passage that goes has a surviving copy, and no repeat is left."""
     texts, removed, windows = dict(rows), set(), Counter()
@@ -71,7 +83,7 @@ def check_against_brute_force(found: list, rows) -> None:
         assert (row.text, row.removed_words) == (rest.decode(), len(removed) - before)
         for goes, run in groupby(range(len(matches)), lambda at: (row.doc_id, at) in removed):
             stretch = [] if goes else [matches[at][0] for at in run]
-            windows.update(b" ".join(stretch[at : at + 50]) for at in range(len(stretch) - 49))
+            windows.update(separate_windows(stretch))
     paragraphs = later_paragraphs(rows)
     assert paragraphs <= removed <= paragraphs | later_windows(rows)
     assert max(windows.values()) == 1
@@ -113,6 +125,7 @@ def cases() -> dict[str, list[str]]:
         "thread": ["\n".join(reversed(replies[:n])) for n in range(2, 9)],
         "patchwork": [rng.choice(" \n").join(rng.choices(blocks, k=3)) for _ in range(60)],
         "odd": [long, f"{prose(5)} {long[-3000:]}", "la " * 300, None, "", "\n \n", "hi", "hi"],
+        "loops": [" ".join([prose(period)] * (420 // period)) for period in PERIODS],
     }
 
 
@@ -142,6 +155,11 @@ def test_the_first_surviving_copy_stays(outcome, name, removed_words):
     assert [row.removed_words for row in outcome[name]] == removed_words
 
 
+def test_a_loop_keeps_the_turns_that_fill_the_shortest_repeat(outcome):
+    for period, row in zip(PERIODS, outcome["loops"]):
+        assert (420 - row.removed_words) // period == -(-50 // period)
+
+
 def test_edited_passages_inside_long_paragraphs_go(outcome):
     removed = np.array([row.removed_words for row in outcome["near"]])
     assert not removed[:100].any() and (removed[100:] >= 50).mean() > 0.95
