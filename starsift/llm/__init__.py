@@ -1,4 +1,4 @@
-"""Prepare text corpora for training language models: filter, deduplicate, mix, pack and store.
+"""Prepare text corpora for language models: clean, deduplicate, search, mix, pack and store.
 
 Nothing else in the library depends on this package. Its operators share these conventions:
 
