@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import text_slices
-from starsift.llm.corpus import identified_texts, repeats_ids, store
+from starsift.llm.corpus import SMALL_BATCHES, identified_texts, repeats_ids, store
 from starsift.llm.linking import Tiling
 from starsift.llm.minhash import (
     SIGNED,
@@ -24,7 +24,7 @@ from starsift.llm.spans import SPAN, excerpts, merge_spans, remove_spans
 from starsift.llm.units import Units
 from starsift.llm.words import Words
 from starsift.operators.joins import lookup
-from starsift.session import ship_with_tasks
+from starsift.session import ship_with_tasks, temporary_defaults
 from starsift.storage.scratch import release
 
 ship_with_tasks(__name__)
@@ -50,7 +50,8 @@ def remove_repeats(
     similar enough, and of each connected group only the first stays: that of the smallest id, and
     there the earliest. Then the passages of at least `min_words` go that repeat surviving text,
     be it of a smaller id or earlier in the same paragraph. Such a passage goes only in favour of
-    words that stay, so none loses all its copies.
+    words that stay, so none loses all its copies. It can't overlap them, so a loop keeps the turns
+    that fill its first `min_words`, and may keep a part of its last turn.
 
     Words are compared with A to Z in lower case, whatever white space divides them. Spans count
     bytes of UTF-8, and the white space around them stays. A null text comes back empty. Rows
@@ -62,8 +63,9 @@ def remove_repeats(
     texts = identified_texts(docs)
     if repeats_ids(texts):
         texts = store(texts.groupBy("doc_id").agg(F.max("text").alias("text")))
-    paragraphs = _later_paragraphs(texts, min_words, banding, tiling)
-    passages = repeated_passages(texts, paragraphs, Units(min_words, unit_banding))
+    with temporary_defaults(docs.sparkSession, SMALL_BATCHES):
+        paragraphs = _later_paragraphs(texts, min_words, banding, tiling)
+        passages = repeated_passages(texts, paragraphs, Units(min_words, unit_banding))
     remaining = remove_spans(texts, merge_spans(paragraphs.union(passages)))
     release(paragraphs, passages)
     return remaining
