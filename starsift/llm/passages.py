@@ -102,11 +102,20 @@ def _verify(texts: DataFrame, pairs: DataFrame, units: Units) -> DataFrame:
 
     origin = F.col("cell") * _CELL_WORDS - units.min_words
     placed = pairs.withColumns({"keeper_start": origin, "start": origin + F.col("shift")})
-    sides = placed.select("doc_id", "start").union(placed.select("keeper_id", "keeper_start"))
-    wanted = sides.distinct().withColumn("end", F.col("start") + _CELL_WORDS + 2 * units.min_words)
+    sides = placed.selectExpr("doc_id", "start", "false AS keeps").union(
+        placed.selectExpr("keeper_id", "keeper_start", "true")
+    )
+    wanted = (
+        sides.groupBy("doc_id", "start")
+        .agg(F.expr("bool_or(keeps) AS is_keeper"), F.expr("bool_or(NOT keeps) AS is_repeat"))
+        .withColumn("end", F.col("start") + _CELL_WORDS + 2 * units.min_words)
+    )
     fetched = store(excerpts(texts, wanted, read_hashes).drop("end"))
-    own = placed.join(fetched.hint("merge"), ["doc_id", "start"])
-    kept = fetched.toDF("keeper_id", "keeper_start", "keeper_text")
+    repeats = fetched.where("is_repeat").select("doc_id", "start", "text")
+    own = placed.join(repeats.hint("merge"), ["doc_id", "start"])
+    kept = fetched.where("is_keeper").selectExpr(
+        "doc_id AS keeper_id", "start AS keeper_start", "text AS keeper_text"
+    )
     both = lookup(own, kept, kept.columns[:2], "inner", hot=HotKeys(placed), broadcast=False)
     claims = store(both.mapInArrow(compare, f"{SPAN}, keeper_id bigint, cell bigint, shift bigint"))
     release(fetched)
