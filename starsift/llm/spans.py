@@ -12,6 +12,7 @@ from starsift.llm.arrays import byte_ranges, offsets_of, text_slices
 from starsift.llm.corpus import join_by_document, store
 from starsift.llm.words import Words
 from starsift.session import ship_with_tasks
+from starsift.storage.scratch import release
 
 ship_with_tasks(__name__)
 
@@ -64,7 +65,8 @@ def excerpts(texts: DataFrame, spans: DataFrame, read: Reader = read_text) -> Da
 def remove_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """``doc_id``, the ``text`` outside some merged spans, ``removed_words`` and ``removed_spans``.
 
-    The latter count bytes of the original text.
+    The latter count bytes of the original text. Texts are cut at once, under the session's present
+    settings, so reading the result takes neither a shuffle nor Python.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,8 +88,10 @@ def remove_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     listed = _per_document(spans, ["start", "end"])
     touched, others = join_by_document(texts, listed, "doc_id", "left")
     schema = f"doc_id bigint, text binary, removed_words bigint, removed_spans {_BYTE_SPANS}"
+    shortened = store(touched.mapInArrow(cut, schema))
+    release(listed)
     whole = others.select("doc_id", "text", F.lit(0), F.array().cast(_BYTE_SPANS))
-    return touched.mapInArrow(cut, schema).union(whole).withColumn("text", F.expr("string(text)"))
+    return shortened.union(whole).withColumn("text", F.expr("string(text)"))
 
 
 def _per_document(spans: DataFrame, fields: list[str]) -> DataFrame:
