@@ -1,30 +1,15 @@
-"""Estimate a movie's mean rating from its release year and genres alone, rated or not.
+"""Estimate a movie's mean rating from its release year and genres alone, rated or not."""
 
-The traits' effects solve a weighted ridge regression by conjugate gradients. Each step is one pass
-over the distinct combinations of traits, so there is never a matrix of traits by traits.
-"""
-
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.catalogue import release_year, single_genres
 from starsift.models.bias import DEFAULT_LAM
 from starsift.models.fitting import fit_bias_model
-from starsift.operators.batches import sum_over_batches
 from starsift.operators.joins import lookup
-from starsift.operators.ranking import numbered
-from starsift.session import ship_with_tasks
+from starsift.operators.ridge import ridge_effects
 from starsift.storage.scratch import materialize
 
-ship_with_tasks(__name__)
-
-_TOLERANCE = 1e-7
-
 
 def trait_estimates(ratings: DataFrame, movies: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
     """``movie_id, n, estimate`` for the whole catalogue: the mean plus the effects of its traits.
@@ -32,62 +17,17 @@ def trait_estimates(ratings: DataFrame, movies: DataFrame, lam: float = DEFAULT_
     A rated movie weighs n / (n + `lam`), and `lam` also shrinks the effects. A missing year is a
     trait of its own. Without any ratings the estimates are null.
     """
-    if lam <= 0:
-        raise ValueError("the effects have no unique solution without shrinkage")
-    model = fit_bias_model(ratings, lam, factors=["movie_id"])
+    model = fit_bias_model(ratings, lam=0.0, factors=["movie_id"])
     # No genre holds a bar, so a year can't be taken for one.
     year = F.concat_ws("", F.lit("year|"), release_year())
     traits = F.array_append(F.coalesce(single_genres(), F.array().cast("array<string>")), year)
-    listed = movies.select("movie_id", F.explode(traits).alias("trait"))
-    vocabulary = numbered(listed, "trait")
-    indexed = materialize(lookup(listed, vocabulary, "trait").drop("trait"))
-    combinations = materialize(
-        indexed.groupBy("movie_id")
-        .agg(F.sort_array(F.collect_list("index")).alias("traits"))
-        .join(model.effects["movie_id"], "movie_id")
-        .groupBy("traits")
-        .agg(F.sum(F.col("n") / (F.col("n") + lam)).alias("weight"), F.sum("effect").alias("pull"))
+    catalogue = materialize(
+        movies.select("movie_id", traits.alias("tags"))
+        .join(model.effects["movie_id"], "movie_id", "left")
+        .selectExpr("movie_id", "tags", "coalesce(n, 0) AS n", "effect AS target")
     )
-    values = _fit_effects(combinations, vocabulary.count(), lam)
-    effects = pa.table({"index": np.arange(len(values), dtype=np.int32), "value": values})
-    estimates = (
-        lookup(indexed, movies.sparkSession.createDataFrame(effects), "index")
-        .groupBy("movie_id")
-        .agg((F.sum("value") + F.lit(model.mean)).alias("estimate"))
-    )
-    counted = estimates.join(model.effects["movie_id"], "movie_id", "left").fillna({"n": 0})
-    return counted.select("movie_id", "n", "estimate")
-
-
-def _fit_effects(combinations: DataFrame, width: int, lam: float) -> np.ndarray:
-    def per_trait(amount: str, vector: np.ndarray | None = None) -> np.ndarray:
-        """Sum an amount over each trait's combinations, times their total of any `vector`."""
-
-        def term(batch: pa.RecordBatch) -> np.ndarray:
-            rows = pc.list_parent_indices(batch["traits"]).to_numpy()
-            traits, amounts = batch["traits"].flatten().to_numpy(), batch[amount].to_numpy()
-            if vector is not None:
-                amounts = amounts * np.bincount(rows, vector[traits], len(batch))
-            return np.bincount(traits, amounts[rows], width)
-
-        return sum_over_batches(combinations, term, (width,))
-
-    def image(vector: np.ndarray) -> np.ndarray:
-        return per_trait("weight", vector) + lam * vector
-
-    target, diagonal = per_trait("pull"), per_trait("weight") + lam
-    # No eigenvalue is below lam, so this residual bounds the error of the effects.
-    return _conjugate_gradients(image, target, diagonal, lam * _TOLERANCE)
-
-
-def _conjugate_gradients(
-    image: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray, goal: float
-) -> np.ndarray:
-    solution, residual, direction = np.zeros_like(target), target, target / diagonal
-    while np.linalg.norm(residual) > goal:
-        size, moved = residual @ (residual / diagonal), image(direction)
-        length = size / (direction @ moved)
-        solution, residual = solution + length * direction, residual - length * moved
-        step = residual / diagonal
-        direction = step + residual @ step / size * direction
-    return solution
+    rated = catalogue.where("n > 0").withColumn("weight", F.col("n") / (F.col("n") + lam))
+    listed = catalogue.select("movie_id", "n", F.explode("tags").alias("tag"))
+    estimate = F.coalesce(F.sum("effect"), F.lit(0.0)) + F.lit(model.mean)
+    with_effects = lookup(listed, ridge_effects(rated, lam), "tag")
+    return with_effects.groupBy("movie_id", "n").agg(estimate.alias("estimate"))

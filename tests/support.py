@@ -23,6 +23,7 @@ _ARROW_TYPES = {
     "binary": pa.binary(),
     "timestamp_ntz": pa.timestamp("us"),
     "array<double>": pa.list_(pa.float64()),
+    "array<string>": pa.list_(pa.string()),
 }
 
 
