@@ -100,23 +100,31 @@ def _verify(texts: DataFrame, pairs: DataFrame, units: Units) -> DataFrame:
             keeper = {name: batch[name].take(rows) for name in ("keeper_id", "cell", "shift")}
             yield pa.record_batch(span | {"end": origins + ends} | keeper)
 
-    origin = F.col("cell") * _CELL_WORDS - units.min_words
-    placed = pairs.withColumns({"keeper_start": origin, "start": origin + F.col("shift")})
-    sides = placed.selectExpr("doc_id", "start", "false AS keeps").union(
-        placed.selectExpr("keeper_id", "keeper_start", "true")
-    )
-    wanted = (
-        sides.groupBy("doc_id", "start")
-        .agg(F.expr("bool_or(keeps) AS is_keeper"), F.expr("bool_or(NOT keeps) AS is_repeat"))
-        .withColumn("end", F.col("start") + _CELL_WORDS + 2 * units.min_words)
-    )
-    fetched = store(excerpts(texts, wanted, read_hashes).drop("end"))
-    repeats = fetched.where("is_repeat").select("doc_id", "start", "text")
-    own = placed.join(repeats.hint("merge"), ["doc_id", "start"])
-    kept = fetched.where("is_keeper").selectExpr(
-        "doc_id AS keeper_id", "start AS keeper_start", "text AS keeper_text"
-    )
-    both = lookup(own, kept, kept.columns[:2], "inner", hot=HotKeys(placed), broadcast=False)
+    fetched = store(excerpts(texts, _sides(pairs, units.min_words), read_hashes).drop("end"))
+    own = fetched.select("doc_id", "start", "text", F.inline("alignments"))
+    cell = f"(start + {units.min_words}) DIV {_CELL_WORDS} AS cell"
+    kept = fetched.where("is_keeper").selectExpr("doc_id AS keeper_id", cell, "text AS keeper_text")
+    both = lookup(own, kept, ["keeper_id", "cell"], "inner", broadcast=False)
     claims = store(both.mapInArrow(compare, f"{SPAN}, keeper_id bigint, cell bigint, shift bigint"))
     release(fetched)
     return claims
+
+
+def _sides(pairs: DataFrame, margin: int) -> DataFrame:
+    """The spans that `pairs` compare, once each, with ``is_keeper`` and their own ``alignments``.
+
+    A span has at most one alignment for each band of its units. Cutting it with those attached
+    lets it travel straight to its keepers, with no join in between.
+    """
+    origin = F.col("cell") * _CELL_WORDS - margin
+    alignment = F.struct("keeper_id", "cell", "shift").alias("alignment")
+    return (
+        pairs.select("doc_id", (origin + F.col("shift")).alias("start"), alignment)
+        .union(pairs.select("keeper_id", origin, F.lit(None)))
+        .groupBy("doc_id", "start")
+        .agg(
+            F.bool_or(F.isnull("alignment")).alias("is_keeper"),
+            F.collect_list("alignment").alias("alignments"),
+        )
+        .withColumn("end", F.col("start") + _CELL_WORDS + 2 * margin)
+    )
