@@ -4,7 +4,7 @@ import io
 import math
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from uuid import uuid4
 
@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.session import temporary_defaults
 from starsift.sources.tables import SCHEMAS, table_path
 
 _ARROW_TYPES = {
@@ -122,6 +123,25 @@ def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+def shuffle_files(spark: SparkSession) -> dict[Path, int]:
+    """The sizes of the shuffle files that are on disk now."""
+    sizes = {}
+    for folder in spark.sparkContext._jsc.env().blockManager().getLocalDiskDirs():
+        for file in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+    return sizes
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of an action's shuffle files, if they are left on disk."""
+    before = shuffle_files(spark)
+    keep_files = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false"}
+    with temporary_defaults(spark, keep_files):
+        action()
+    return sum(size for file, size in shuffle_files(spark).items() if file not in before)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in settings}
