@@ -5,7 +5,7 @@ import time
 import numpy as np
 import pyarrow as pa
 
-from starsift.operators import nearest
+from starsift.operators import cosines, nearest
 from starsift.storage.scratch import materialize
 from tests.support import assert_same_rows, shuffle_files
 
@@ -32,3 +32,17 @@ def test_a_cell_passes_on_only_neighbours_within_reach():
         if reach is None or row[other] <= reach**2
     ]
     assert_same_rows(nearest._nearest_in_cell(points, points, 3, k=4), expected)
+
+
+def test_tiles_are_shuffled_in_bounded_waves_of_packed_rows():
+    ids = [list(range(12))] * 100
+    lists = {"blocks": np.array(ids) // 2, "values": np.ones((100, 12)), "masks": np.array(ids) * 0}
+    columns = {name: values.tolist() for name, values in lists.items()}
+    users = pa.record_batch({"scatter": range(100), "movie_ids": ids, **columns})
+    sizes, copies = cosines._tile_sizes(6, users), []
+    for wave in cosines._waves(sizes, wave_budget=1500):
+        routed = pa.Table.from_batches(cosines._route_to_tiles(wave, np.ones((6, 6), int), [users]))
+        assert len(routed) == np.count_nonzero(sizes[wave])
+        copies.append(len(np.frombuffer(b"".join(routed["values"].to_pylist()))))
+    assert sum(copies) == 6 * 1200
+    assert max(copies) < 1500 + sizes.max()
