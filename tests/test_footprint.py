@@ -4,9 +4,13 @@ import time
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from starsift.models.bias import ENTITIES
+from starsift.models.fitting import fit_bias_model
 from starsift.operators import cosines, nearest
-from starsift.storage.scratch import materialize
+from starsift.recommend import neighbours
+from starsift.storage.scratch import materialize, row_count
 from tests.support import assert_same_rows, shuffle_files
 
 
@@ -46,3 +50,29 @@ def test_tiles_are_shuffled_in_bounded_waves_of_packed_rows():
         copies.append(len(np.frombuffer(b"".join(routed["values"].to_pylist()))))
     assert sum(copies) == 6 * 1200
     assert max(copies) < 1500 + sizes.max()
+
+
+N_RATINGS = 40_000
+
+
+@pytest.fixture(scope="module")
+def scattered(spark):
+    """Made-up ratings of 200 movies, in which no user's rows lie together."""
+    ids = "id % 8000 AS user_id", "pmod(xxhash64(id), 200) AS movie_id"
+    values = "1D + pmod(hash(id), 5) AS rating", "bigint(pmod(hash(id, 1), 1000000000)) AS ts"
+    return materialize(spark.range(N_RATINGS, numPartitions=4).selectExpr(*ids, *values))
+
+
+def test_neighbours_that_a_user_has_not_rated_are_never_stored(spark, scattered, monkeypatch):
+    columns = "id DIV 30 AS movie_id", "id % 30 AS neighbour_id", "0.5D AS similarity"
+    residuals = scattered.selectExpr("user_id", "movie_id", "1D AS value").distinct()
+    baseline, stored = fit_bias_model(scattered, factors=ENTITIES), []
+    model = neighbours.NeighbourModel(baseline, spark.range(6000).selectExpr(*columns), residuals)
+
+    def watched(rows):
+        stored.append(row_count(rows := materialize(rows)))
+        return rows
+
+    monkeypatch.setattr(neighbours, "materialize", watched)
+    assert model.predict(scattered.where("user_id < 200")).count() == 1000
+    assert max(stored) < 2000
