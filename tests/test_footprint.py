@@ -1,11 +1,14 @@
 """What the operators hold in memory, shuffle and leave on disk."""
 
+import threading
 import time
+from unittest.mock import MagicMock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from starsift.models import blend
 from starsift.models.bias import ENTITIES
 from starsift.models.fitting import fit_bias_model
 from starsift.operators import cosines, nearest
@@ -76,3 +79,15 @@ def test_neighbours_that_a_user_has_not_rated_are_never_stored(spark, scattered,
     monkeypatch.setattr(neighbours, "materialize", watched)
     assert model.predict(scattered.where("user_id < 200")).count() == 1000
     assert max(stored) < 2000
+
+
+def test_the_models_of_a_large_blend_are_fitted_in_turn(spark, monkeypatch):
+    threads = []
+    fit = MagicMock(side_effect=lambda *_: threads.append(threading.get_ident()))
+    for name in ("fit_bias_model", "split_ratings", "Blend", "replace"):
+        monkeypatch.setattr(blend, name, MagicMock())
+    for name in ("fit_neighbour_model", "fit_factor_model"):
+        monkeypatch.setattr(blend, name, fit)
+    monkeypatch.setattr(blend, "least_squares_weights", lambda _: (0.0, [1.0, 0.0, 0.0]))
+    blend.fit_blend(spark.range(10**9), spark.range(1))
+    assert threads == [threading.get_ident()] * 4
