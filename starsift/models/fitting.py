@@ -6,6 +6,10 @@ effects leave of its ratings, divided by its row count plus the shrinkage (Koren
 Models that differ only in their shrinkage share every scan, join and shuffle: each one is a slot in
 an array of effects. Any number of them thus takes three passes over the ratings, one by movie, one
 by user and one by all further factors together.
+
+On large inputs the second pass stores each user's *history*, their ratings with what is known of
+the movies. The third then needs no join. Most users have far fewer ratings than a wide grid has
+slots, so their effects aren't stored or shuffled but worked out from their history when needed.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,8 +22,9 @@ from pyspark.sql import functions as F
 from starsift.functions.statistics import sums
 from starsift.functions.vectors import array_of, sql_double
 from starsift.models.bias import ALL_FACTORS, DEFAULT_LAM, ENTITIES, BiasModel, attach_tables
+from starsift.models.histories import REMEMBERED, HistorySums, recalled_effects
 from starsift.operators.features import movie_attributes
-from starsift.operators.joins import HotKeys, cluster_by
+from starsift.operators.joins import HotKeys, fits_broadcast, group_in_parts, lookup
 from starsift.storage.scratch import materialize, release, totals
 
 # From this many slots on, a user's partial sums outweigh the ratings that they are made of.
@@ -53,7 +58,8 @@ class BiasGrid:
     """Models fitted together, one per slot of `settings`.
 
     The movie table holds just a count and an ``excess`` over the mean, from which any slot's effect
-    follows, so it stays narrow. Every other table holds an array of ``effects``.
+    follows, so it stays narrow. Every other table holds an array of ``effects``, in whose place a
+    user may have a short ``history``.
     """
 
     mean: float | None
@@ -64,18 +70,26 @@ class BiasGrid:
     def model(self, slot: int) -> BiasModel:
         """One slot as a model of its own."""
         setting = self.settings[slot]
-        movie_effect = F.expr(f"excess / (n + {setting.shrinkage('movie_id')})")
+        formulas = dict.fromkeys(self.tables, F.col("effects")[slot])
+        formulas["movie_id"] = F.expr(f"excess / (n + {setting.shrinkage('movie_id')})")
+        if self._has_histories():
+            recalled = recalled_effects("history", self.mean or 0.0, _lambdas([setting]))[0]
+            formulas["user_id"] = F.coalesce(formulas["user_id"], recalled)
+        working = ("mean", "total", "excess", "effects", "history")
         effects = {
-            factor: table.withColumn(
-                "effect", movie_effect if factor == "movie_id" else F.col("effects")[slot]
-            ).drop("mean", "excess", "effects")
+            factor: table.withColumn("effect", formulas[factor]).drop(*working)
             for factor, table in self.tables.items()
         }
         return BiasModel(self.mean, self.n, setting.lam, effects)
 
     def attach(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Add the columns that `prediction` refers to, and the row counts ``<factor>_n``."""
-        return attach_tables(rows, self.tables, hot or HotKeys(rows))
+        rows = attach_tables(rows, self.tables, hot or HotKeys(rows))
+        if not self._has_histories():
+            return rows
+        recalled = recalled_effects("user_id_history", self.mean or 0.0, _lambdas(self.settings))
+        effects = F.coalesce("user_id_effects", recalled)
+        return rows.withColumn("user_id_effects", effects).drop("user_id_history")
 
     def prediction(self, slot: int, n_factors: int | None = None) -> str:
         """SQL for a slot's prediction from all its effects, or from the first `n_factors`."""
@@ -121,6 +135,9 @@ class BiasGrid:
         """The grid with one more factor."""
         return replace(self, tables={**self.tables, factor: table})
 
+    def _has_histories(self) -> bool:
+        return "user_id" in self.tables and "history" in self.tables["user_id"].columns
+
 
 def fit_bias_model(
     ratings: DataFrame,
@@ -147,12 +164,18 @@ def fit_bias_grid(
     if not factors or tuple(factors[:2]) != ENTITIES[: len(factors)]:
         raise ValueError(f"factors must start with the movie and then the user, not {factors}")
     grid = _fit_movies(ratings, settings, movies)
-    hot = HotKeys(ratings, grid.tables, grid.n)
-    if len(factors) > 1:
-        grid = _fit_users(grid, ratings, hot)
-    if len(factors) > 2:
-        grid = _fit_attributes(grid, ratings, factors[2:], hot)
-    return grid
+    if len(factors) == 1:
+        return grid
+    hot, attributes = HotKeys(ratings, grid.tables, grid.n), factors[2:]
+    is_wide = len(settings) >= _WIDE_GRID
+    is_costly = is_wide or attributes and not fits_broadcast(grid.tables["movie_id"])
+    if is_costly and not hot.is_negligible():
+        return _fit_from_histories(grid, ratings, attributes, hot)
+    grid = _fit_users(grid, ratings, hot)
+    if not attributes:
+        return grid
+    cells = grid.attach(ratings, hot).groupBy(*attributes).agg(*_residual_sums(grid))
+    return _fit_attributes(grid, cells, attributes)
 
 
 def _fit_movies(
@@ -167,23 +190,55 @@ def _fit_movies(
     n, total = totals(rated, *overall)
     mean = total / n if n else None
     table = rated.withColumn("mean", F.lit(mean).cast("double"))
-    table = table.withColumn("excess", F.expr("total - n * mean")).drop("total")
+    table = table.withColumn("excess", F.expr("total - n * mean"))
     return BiasGrid(mean, n or 0, settings, {"movie_id": table})
 
 
 def _fit_users(grid: BiasGrid, ratings: DataFrame, hot: HotKeys) -> BiasGrid:
-    rows = grid.attach(ratings, hot)
-    if len(grid.settings) >= _WIDE_GRID and not hot.is_negligible():
-        rows = cluster_by(rows, "user_id", hot)
-    users = rows.groupBy("user_id").agg(*_residual_sums(grid))
+    users = grid.attach(ratings, hot).groupBy("user_id").agg(*_residual_sums(grid))
     return grid.with_table("user_id", materialize(_shrink(users, "user_id", grid.settings)))
 
 
-def _fit_attributes(
+def _fit_from_histories(
     grid: BiasGrid, ratings: DataFrame, attributes: Sequence[str], hot: HotKeys
 ) -> BiasGrid:
-    """Sum the residuals once per combination of attributes, then fit each from those cells."""
-    cells = materialize(grid.attach(ratings, hot).groupBy(*attributes).agg(*_residual_sums(grid)))
+    """Fit the users and all further factors with a single shuffle by user."""
+    remembered, is_hot = [*REMEMBERED, *attributes], hot.is_hot("user_id")
+    is_short = (F.col("n") * len(REMEMBERED) < len(grid.settings)) & ~is_hot
+    history = F.arrays_zip(*(F.col("entries")[name].alias(name) for name in REMEMBERED))
+    history_sums = HistorySums(grid.mean or 0.0, _lambdas(grid.settings))
+    parts = (
+        group_in_parts(grid.attach(ratings, hot).select("user_id", *remembered), "user_id", hot)
+        .agg(F.count("*").alias("n"), F.collect_list(F.struct(*remembered)).alias("entries"))
+        .select(
+            "user_id",
+            "n",
+            F.when(~is_short, history_sums.of_user(F.col("entries"))).alias("sums"),
+            F.when(is_short, history).alias("history"),
+            "entries",
+        )
+    )
+    parts = materialize(parts if attributes else parts.drop("entries"), compact=True)
+    users = parts.drop("entries")
+    if hot.salts(["user_id"]):
+        added = array_of(f"sum(sums[{slot}])" for slot in range(len(grid.settings))).alias("sums")
+        busy = materialize(parts.where(is_hot).groupBy("user_id").agg(*sums("n"), added))
+        users = users.where(~is_hot).unionByName(busy, allowMissingColumns=True)
+        theirs = lookup(parts.where(is_hot).drop("n", "sums"), busy, "user_id", hot=hot)
+        parts = parts.where(~is_hot).unionByName(theirs)
+    grid = grid.with_table("user_id", _shrink(users, "user_id", grid.settings))
+    if not attributes:
+        return grid
+    return _fit_attributes(grid, history_sums.per_cell(parts, list(attributes)), attributes)
+
+
+def _lambdas(settings: Sequence[Setting]) -> list[tuple[float, float]]:
+    return [(each.lam, each.lam if each.user_lam is None else each.user_lam) for each in settings]
+
+
+def _fit_attributes(grid: BiasGrid, cells: DataFrame, attributes: Sequence[str]) -> BiasGrid:
+    """Fit each attribute from the residual sums per combination of them all."""
+    cells = materialize(cells)
     fitted = {}
 
     def remaining(slot: int, setting: Setting) -> str:
@@ -208,4 +263,4 @@ def _shrink(groups: DataFrame, factor: str, settings: Sequence[Setting]) -> Data
     """Turn each group's ``n`` and residual ``sums`` into its ``effects``."""
     lambdas = array_of(setting.shrinkage(factor) for setting in settings)
     effects = F.zip_with("sums", lambdas, lambda total, lam: total / (F.col("n") + lam))
-    return groups.select(factor, "n", effects.alias("effects"))
+    return groups.withColumn("effects", effects).drop("sums")

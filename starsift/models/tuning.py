@@ -15,7 +15,8 @@ from starsift.models.fitting import BiasGrid, Setting, fit_bias_grid, fit_bias_m
 from starsift.operators.split import Split, split_ratings
 from starsift.operators.stacking import stack
 from starsift.session import concurrently
-from starsift.storage.scratch import materialize
+from starsift.storage.scratch import materialize, release, scratch_scope
+from starsift.storage.sizes import fits_side_by_side
 
 # The shrinkage values to try: 0 to 10 in steps of 0.25.
 LAMBDAS = tuple(step / 4 for step in range(41))
@@ -109,15 +110,22 @@ def cross_validate(
     """
     digest = F.md5(F.concat_ws("|", "user_id", "movie_id"))
     fold_no = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % folds
-    folded = materialize(ratings.select("user_id", "movie_id", "rating", fold_no.alias("fold")))
+    rows = ratings.select("user_id", "movie_id", "rating", fold_no.alias("fold"))
+    spark, folded = ratings.sparkSession, materialize(rows, compact=True)
     settings = [Setting(lam) for lam in lambdas]
 
+    @scratch_scope()
     def fold_errors(fold: int) -> DataFrame:
         in_fold = F.col("fold") == fold
         grid = fit_bias_grid(folded.where(~in_fold).drop("fold"), settings, movies=movies)
-        return materialize(grid.errors(folded.where(in_fold).drop("fold")))
-
-    errors = concurrently(ratings.sparkSession, {k: partial(fold_errors, k) for k in range(folds)})
+        per_lambda = materialize(grid.errors(folded.where(in_fold).drop("fold")))
+        return spark.createDataFrame(per_lambda.toArrow())
+
+    if fits_side_by_side(folded, folds):
+        errors = concurrently(spark, {k: partial(fold_errors, k) for k in range(folds)})
+    else:
+        errors = {k: fold_errors(k) for k in range(folds)}
+    release(folded)
     return stack("fold", errors).select(
         "fold",
         of_candidate(lambdas).alias("lam"),

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -15,6 +15,8 @@ from starsift.storage.sizes import decoded_size, size_in_bytes
 MAX_HOT_KEYS = 4000
 # Salts are hashed to partitions, so it takes many for each to load them all evenly.
 _SALTS_PER_PARTITION = 32
+# Narrow rows take several times their shuffled size in memory, so their count bounds a task.
+ROWS_PER_TASK = 1_000_000
 _SALT = "_salt"
 _LEAST_FIELD_BYTES = 8
 
@@ -71,6 +73,16 @@ class HotKeys:
             self._found[keys] = self._scan(keys)
         return self._found[keys]
 
+    def is_hot(self, key: str) -> Column:
+        """Whether a row's key is one of those that are cut into parts."""
+        return F.xxhash64(key).isin(list(self.salts([key])))
+
+    def partitions(self) -> int:
+        """As many partitions as keep all cores busy and a task within `ROWS_PER_TASK`."""
+        self._n_rows = self._n_rows or self._rows.count()
+        cores = self._rows.sparkSession.sparkContext.defaultParallelism
+        return max(cores, math.ceil(self._n_rows / ROWS_PER_TASK))
+
     def _scan(self, keys: tuple[str, ...]) -> dict[int, int]:
         partitions = shuffle_partitions(self._rows.sparkSession)
         most = min(2 * partitions, MAX_HOT_KEYS)
@@ -85,6 +97,7 @@ class HotKeys:
                 .agg(F.expr(f"approx_top_k(hash, {most}, {8 * most})"), F.count("*"))
                 .first()
             )
+        self._n_rows = n_rows or 0
         return {
             hot: math.ceil(n / n_rows * partitions * _SALTS_PER_PARTITION)
             for hot, n in heaviest
@@ -145,10 +158,19 @@ def cluster_by(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     Use it ahead of an aggregate whose state is much wider than its input and whose keys are too
     many for map-side combining: the narrow rows are shuffled instead of one wide state per row.
     """
+    return _clustered(rows, key, hot)[0].drop(_SALT)
+
+
+def group_in_parts(rows: DataFrame, key: str, hot: HotKeys) -> GroupedData:
+    """Group rows by a key after `cluster_by`, with a group for each part of a hot key."""
+    clustered, keys = _clustered(rows, key, hot)
+    return clustered.groupBy(*keys)
+
+
+def _clustered(rows: DataFrame, key: str, hot: HotKeys) -> tuple[DataFrame, list[str]]:
     salts = hot.salts([key])
-    if not salts:
-        return rows.repartition(key)
-    return _salted(rows, [key], salts).repartition(key, _SALT).drop(_SALT)
+    rows, keys = (_salted(rows, [key], salts), [key, _SALT]) if salts else (rows, [key])
+    return rows.repartition(hot.partitions(), *keys), keys
 
 
 def _n_salts(keys: Sequence[Column | str], salts: Mapping[int, int]) -> Column:

@@ -1,5 +1,7 @@
 """What the operators hold in memory, shuffle and leave on disk."""
 
+import subprocess
+import sys
 import threading
 import time
 from unittest.mock import MagicMock
@@ -7,14 +9,16 @@ from unittest.mock import MagicMock
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from starsift.models import blend
 from starsift.models.bias import ENTITIES
-from starsift.models.fitting import fit_bias_model
+from starsift.models.fitting import Setting, fit_bias_grid, fit_bias_model
+from starsift.models.histories import HistorySums
 from starsift.operators import cosines, nearest
 from starsift.recommend import neighbours
 from starsift.storage.scratch import materialize, row_count
-from tests.support import assert_same_rows, shuffle_files
+from tests.support import assert_same_rows, shuffle_files, table
 
 
 def test_a_stored_table_leaves_no_shuffle_files(spark):
@@ -91,3 +95,31 @@ def test_the_models_of_a_large_blend_are_fitted_in_turn(spark, monkeypatch):
     monkeypatch.setattr(blend, "least_squares_weights", lambda _: (0.0, [1.0, 0.0, 0.0]))
     blend.fit_blend(spark.range(10**9), spark.range(1))
     assert threads == [threading.get_ident()] * 4
+
+
+@pytest.fixture(scope="module")
+def catalogue(spark):
+    def genres(movie: int) -> str:
+        return "|".join(f"Genre {(movie + step) % 9}" for step in range(6))
+
+    entries = [(movie, f"Film ({1990 + movie % 7})", genres(movie)) for movie in range(190)]
+    return table(spark, [*entries, (190, None, None)], "movies")
+
+
+def test_a_wide_grid_keeps_short_histories_instead_of_effects(request, scattered, catalogue):
+    busy = "if(user_id < 2000, user_id DIV 1990, user_id) AS user_id"
+    ratings = scattered.selectExpr(busy, "movie_id", "rating")
+    settings = [Setting(lam, user_lam=2 * lam) for lam in range(16)]
+    alone = fit_bias_grid(ratings, settings[3:4], movies=catalogue)
+    effects, errors = alone.model(0).effect_table().collect(), alone.errors(ratings).first()
+
+    request.getfixturevalue("no_broadcast")
+    grid = fit_bias_grid(ratings, settings, movies=catalogue)
+    assert grid.tables["user_id"].where("effects IS NOT NULL").count() == 2
+    assert_same_rows(grid.model(3).effect_table(), effects)
+    assert_same_rows(grid.errors(ratings).where("candidate = 3"), [(3, *errors[1:])])
+
+
+def test_history_sums_load_where_the_package_is_not_installed():
+    loading = [sys.executable, "-I", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
+    subprocess.run(loading, input=cloudpickle.dumps(HistorySums(3.0, [(1.0, 1.0)])), check=True)
