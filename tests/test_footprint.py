@@ -13,12 +13,13 @@ from pyspark import cloudpickle
 
 from starsift.models import blend
 from starsift.models.bias import ENTITIES
+from starsift.models.factors import fit_factor_model
 from starsift.models.fitting import Setting, fit_bias_grid, fit_bias_model
 from starsift.models.histories import HistorySums
 from starsift.operators import cosines, nearest
 from starsift.recommend import neighbours
 from starsift.storage.scratch import materialize, row_count
-from tests.support import assert_same_rows, shuffle_files, table
+from tests.support import assert_same_rows, shuffle_files, shuffled_bytes, table
 
 
 def test_a_stored_table_leaves_no_shuffle_files(spark):
@@ -123,3 +124,7 @@ def test_a_wide_grid_keeps_short_histories_instead_of_effects(request, scattered
 def test_history_sums_load_where_the_package_is_not_installed():
     loading = [sys.executable, "-I", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
     subprocess.run(loading, input=cloudpickle.dumps(HistorySums(3.0, [(1.0, 1.0)])), check=True)
+
+
+def test_a_factor_fit_shuffles_no_vector_per_rating(spark, scattered, no_broadcast):
+    assert shuffled_bytes(spark, lambda: fit_factor_model(scattered)) / N_RATINGS < 200
