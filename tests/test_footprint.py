@@ -16,6 +16,7 @@ from starsift.models.bias import ENTITIES
 from starsift.models.factors import fit_factor_model
 from starsift.models.fitting import Setting, fit_bias_grid, fit_bias_model
 from starsift.models.histories import HistorySums
+from starsift.models.joint import fit_jointly
 from starsift.operators import cosines, nearest
 from starsift.recommend import neighbours
 from starsift.storage.scratch import materialize, row_count
@@ -128,3 +129,7 @@ def test_history_sums_load_where_the_package_is_not_installed():
 
 def test_a_factor_fit_shuffles_no_vector_per_rating(spark, scattered, no_broadcast):
     assert shuffled_bytes(spark, lambda: fit_factor_model(scattered)) / N_RATINGS < 200
+
+
+def test_a_joint_fit_shuffles_the_ratings_only_to_lay_them_out(spark, scattered, no_broadcast):
+    assert shuffled_bytes(spark, lambda: fit_jointly(scattered)) / N_RATINGS < 100
