@@ -18,6 +18,8 @@ from starsift.models.fitting import Setting, fit_bias_grid, fit_bias_model
 from starsift.models.histories import HistorySums
 from starsift.models.joint import fit_jointly
 from starsift.operators import cosines, nearest
+from starsift.operators.matrix import RatingMatrix
+from starsift.operators.singular_values import singular_spectrum
 from starsift.recommend import neighbours
 from starsift.storage.scratch import materialize, row_count
 from tests.support import assert_same_rows, shuffle_files, shuffled_bytes, table
@@ -133,3 +135,9 @@ def test_a_factor_fit_shuffles_no_vector_per_rating(spark, scattered, no_broadca
 
 def test_a_joint_fit_shuffles_the_ratings_only_to_lay_them_out(spark, scattered, no_broadcast):
     assert shuffled_bytes(spark, lambda: fit_jointly(scattered)) / N_RATINGS < 100
+
+
+def test_singular_values_take_no_shuffled_vector_per_rating(spark, no_broadcast):
+    columns = "id DIV 5 AS user_id", "id % 50 AS movie_id", "1D + pmod(hash(id), 5) AS value"
+    with RatingMatrix(spark.range(N_RATINGS).selectExpr(*columns)) as matrix:
+        assert shuffled_bytes(spark, lambda: singular_spectrum(matrix)) / N_RATINGS < 100
