@@ -1,6 +1,13 @@
-"""Predict every rating from only the ratings before it, so that nothing leaks from the future."""
+"""Predict every rating from only the ratings before it, so that nothing leaks from the future.
 
-from pyspark.sql import Column, DataFrame
+The ratings are shuffled three times, by time, by movie and by user, and pick up running totals on
+the way. A timeline that is too long for one task is cut into *eras*, each of which starts from the
+totals of those before it. A very busy second is an era of its own, whose rows are scattered.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.scale import RATING_VALUES
@@ -10,6 +17,7 @@ from starsift.operators.ranking import earlier_totals
 from starsift.storage.scratch import materialize
 
 _MIDDLE_OF_SCALE = (RATING_VALUES[0] + RATING_VALUES[-1]) / 2
+_ERAS_PER_PARTITION = 4
 
 
 def predict_from_the_past(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
@@ -20,24 +28,61 @@ def predict_from_the_past(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataF
     past ratings lay from the estimates of their time.
     """
     dated = ratings.dropna(subset="ts")
-    hot = HotKeys(dated)
-
-    def with_past(rows: DataFrame, name: str, by: list[str], amount: Column) -> DataFrame:
-        seconds = rows.groupBy(*by, "ts").agg(
-            F.count("*").alias(f"{name}_n"), F.sum(amount).alias(f"{name}_total")
-        )
-        past = materialize(earlier_totals(seconds, by, "ts"))
-        return materialize(lookup(rows, past, [*by, "ts"], hot=hot))
-
-    rating = F.col("rating")
-    rows = (
-        with_past(with_past(dated, "all", [], rating), "movie", ["movie_id"], rating)
-        .withColumn("mu", F.coalesce(F.try_divide("all_total", "all_n"), F.lit(_MIDDLE_OF_SCALE)))
-        .withColumn(
-            "movie_estimate", (F.col("movie_total") + lam * F.col("mu")) / (F.col("movie_n") + lam)
-        )
+    hot, rating = HotKeys(dated), F.col("rating")
+    dated = dated.withColumn("era", _eras(dated, _ERAS_PER_PARTITION * hot.partitions()))
+
+    mu = F.coalesce(F.try_divide("past_total", "past_n"), F.lit(_MIDDLE_OF_SCALE))
+    rows = _with_past(dated, dated, None, rating, hot).select(*dated.columns, mu.alias("mu"))
+    estimate = (F.col("past_total") + lam * F.col("mu")) / (F.col("past_n") + lam)
+    rows = _with_past(rows, dated, "movie_id", rating, hot).select(
+        *rows.columns, F.col("past_n").alias("movie_n"), estimate.alias("movie_estimate")
     )
-    rows = with_past(rows, "user", ["user_id"], rating - F.col("movie_estimate"))
-    prediction = F.col("movie_estimate") + F.col("user_total") / (F.col("user_n") + lam)
-    known = ("mu", "movie_n", "user_n", "movie_estimate")
+    if hot.salts(["user_id"]):
+        rows = materialize(rows)
+    rows = _with_past(rows, rows, "user_id", rating - F.col("movie_estimate"), hot)
+    prediction = F.col("movie_estimate") + F.col("past_total") / (F.col("past_n") + lam)
+    known = ("mu", "movie_n", F.col("past_n").alias("user_n"), "movie_estimate")
     return rows.select(*ratings.columns, *known, prediction.alias("prediction"))
+
+
+def _eras(dated: DataFrame, count: int) -> Column:
+    """Number about equally full spans of time. The single seconds between them get odd numbers."""
+    shares = F.expr(f"array({', '.join(f'{i} / {count}' for i in range(1, count))})")
+    quantiles = dated.agg(F.percentile_approx("ts", shares, 10 * count)).first()[0]
+    cuts = np.unique(np.array(quantiles or [], np.int64))
+
+    @F.arrow_udf("int")
+    def era(times: pa.Array) -> pa.Array:
+        before, up_to = (cuts.searchsorted(times.to_numpy(), side) for side in ("left", "right"))
+        return pa.array(before + up_to, pa.int32())
+
+    return era("ts")
+
+
+def _with_past(
+    rows: DataFrame, source: DataFrame, key: str | None, amount: Column, hot: HotKeys
+) -> DataFrame:
+    """Add ``past_n`` and ``past_total`` over the earlier rows of the same `key`, or over all.
+
+    `source` has the same keys, eras and amounts as `rows`, but may be cheaper to read.
+    """
+    by, is_long = ([key], hot.is_hot(key)) if key else ([], F.lit(True))
+    stretch = F.when(is_long, F.col("era"))
+    scatter = F.pmod(F.hash(F.spark_partition_id(), "user_id", "movie_id"), hot.partitions())
+    lane = F.when(stretch % 2 == 1, scatter).otherwise(0)
+    rows = rows.withColumn("part", stretch.cast("bigint") * hot.partitions() + lane)
+    timeline = Window.partitionBy(*by, "part").orderBy("ts")
+    same_second = timeline.rangeBetween(Window.currentRow, Window.currentRow)
+    aggregates = {"past_n": F.count("*"), "past_total": F.sum(amount)}
+    rows = rows.repartition(hot.partitions(), *by, "part").withColumns(
+        {name: each.over(timeline) - each.over(same_second) for name, each in aggregates.items()}
+    )
+    if key and not hot.salts(by):
+        return rows
+
+    in_era = (each.alias(f"_{name}") for name, each in aggregates.items())
+    eras = materialize(source.where(is_long).groupBy(*by, "era").agg(*in_era))
+    rows = lookup(rows, materialize(earlier_totals(eras, by, "era")), [*by, "era"])
+    return rows.withColumns(
+        {name: F.col(name) + F.coalesce(f"_{name}", F.lit(0)) for name in aggregates}
+    )

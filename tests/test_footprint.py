@@ -17,6 +17,7 @@ from starsift.models.factors import fit_factor_model
 from starsift.models.fitting import Setting, fit_bias_grid, fit_bias_model
 from starsift.models.histories import HistorySums
 from starsift.models.joint import fit_jointly
+from starsift.models.point_in_time import predict_from_the_past
 from starsift.operators import cosines, nearest
 from starsift.operators.matrix import RatingMatrix
 from starsift.operators.singular_values import singular_spectrum
@@ -141,3 +142,8 @@ def test_singular_values_take_no_shuffled_vector_per_rating(spark, no_broadcast)
     columns = "id DIV 5 AS user_id", "id % 50 AS movie_id", "1D + pmod(hash(id), 5) AS value"
     with RatingMatrix(spark.range(N_RATINGS).selectExpr(*columns)) as matrix:
         assert shuffled_bytes(spark, lambda: singular_spectrum(matrix)) / N_RATINGS < 100
+
+
+def test_predictions_from_the_past_take_few_shuffles(spark, scattered, no_broadcast):
+    size = shuffled_bytes(spark, lambda: materialize(predict_from_the_past(scattered)))
+    assert size / N_RATINGS < 180
