@@ -8,7 +8,7 @@ from starsift.functions.dates import utc_month, utc_year
 from starsift.functions.scale import rating_label
 from starsift.functions.statistics import MOMENTS, moments, summary_columns, sums
 from starsift.operators.features import movie_attributes
-from starsift.operators.joins import lookup
+from starsift.operators.joins import HotKeys, cluster_by, lookup
 from starsift.operators.ranking import top_k_lists
 from starsift.operators.stacking import stack
 from starsift.storage.scratch import materialize
@@ -150,8 +150,11 @@ def by_single_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         .groupBy("genre")
         .agg(*sums(*MOMENTS), F.count("*").alias("n_movies"))
     )
+    pairs = ratings.select("user_id", "movie_id")
+    hot = HotKeys(pairs)
+    named = lookup(pairs, names, "movie_id", "inner", hot=hot)
     audiences = (
-        lookup(ratings.select("user_id", "movie_id"), names, "movie_id", "inner")
+        cluster_by(named, "user_id", hot)
         .select(genre, "user_id")
         .groupBy("genre")
         .agg(F.count_distinct("user_id").alias("n_users"))

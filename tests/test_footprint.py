@@ -18,12 +18,13 @@ from starsift.models.fitting import Setting, fit_bias_grid, fit_bias_model
 from starsift.models.histories import HistorySums
 from starsift.models.joint import fit_jointly
 from starsift.models.point_in_time import predict_from_the_past
-from starsift.operators import cosines, nearest
+from starsift.operators import cosines, joins, nearest
 from starsift.operators.matrix import RatingMatrix
 from starsift.operators.singular_values import singular_spectrum
+from starsift.operators.summaries import by_single_genre
 from starsift.recommend import neighbours
 from starsift.storage.scratch import materialize, row_count
-from tests.support import assert_same_rows, shuffle_files, shuffled_bytes, table
+from tests.support import assert_same_rows, physical_plan, shuffle_files, shuffled_bytes, table
 
 
 def test_a_stored_table_leaves_no_shuffle_files(spark):
@@ -147,3 +148,8 @@ def test_singular_values_take_no_shuffled_vector_per_rating(spark, no_broadcast)
 def test_predictions_from_the_past_take_few_shuffles(spark, scattered, no_broadcast):
     size = shuffled_bytes(spark, lambda: materialize(predict_from_the_past(scattered)))
     assert size / N_RATINGS < 180
+
+
+def test_audiences_of_genres_are_counted_in_bounded_tasks(scattered, catalogue, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", N_RATINGS // 50)
+    assert ", 50), REPARTITION_BY_NUM" in physical_plan(by_single_genre(scattered, catalogue))
