@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.functions.catalogue import single_genres
-from starsift.operators.joins import HotKeys, lookup
+from starsift.operators.joins import HotKeys, cluster_by, lookup
 from starsift.operators.ranking import numbered
 from starsift.storage.scratch import materialize
 
@@ -67,17 +67,17 @@ def _genre_shares(ratings: DataFrame, coordinates: DataFrame, min_ratings: int)
     users = ratings.groupBy("user_id").agg(F.count("*").alias("n"))
     active = materialize(users.where(F.col("n") >= min_ratings))
     hot = HotKeys(ratings)
-    theirs = lookup(ratings, active, "user_id", "inner", hot=hot)
-    share = F.struct("index", (F.col("count") / F.col("n")).alias("value"))
-    shares = (
-        lookup(theirs, coordinates, "movie_id", "inner", hot=hot)
-        .groupBy("user_id", "n", "index")
+    pairs = ratings.select("user_id", "movie_id")
+    counts = (
+        cluster_by(lookup(pairs, coordinates, "movie_id", "inner", hot=hot), "user_id", hot)
+        .groupBy("user_id", "index")
         .count()
         .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(share)).alias("shares"))
+        .agg(F.sort_array(F.collect_list(F.struct("index", "count"))).alias("counts"))
     )
-    everyone = active.join(shares, "user_id", "left")
-    return everyone.withColumn("shares", F.coalesce("shares", F.array()))
+    shares = "transform(counts, genre -> struct(genre.index AS index, genre.count / n AS value))"
+    everyone = active.join(counts, "user_id", "left")
+    return everyone.selectExpr("user_id", "n", f"coalesce({shares}, array()) AS shares")
 
 
 def _sparse_vector(entries: str, width: int) -> Column:

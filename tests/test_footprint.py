@@ -13,6 +13,7 @@ from pyspark import cloudpickle
 
 from starsift.models import blend
 from starsift.models.bias import ENTITIES
+from starsift.models.clusters import _genre_shares
 from starsift.models.factors import fit_factor_model
 from starsift.models.fitting import Setting, fit_bias_grid, fit_bias_model
 from starsift.models.histories import HistorySums
@@ -153,3 +154,9 @@ def test_predictions_from_the_past_take_few_shuffles(spark, scattered, no_broadc
 def test_audiences_of_genres_are_counted_in_bounded_tasks(scattered, catalogue, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", N_RATINGS // 50)
     assert ", 50), REPARTITION_BY_NUM" in physical_plan(by_single_genre(scattered, catalogue))
+
+
+def test_shares_of_genres_are_counted_in_bounded_tasks(spark, scattered, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", N_RATINGS // 50)
+    coordinates = table(spark, [(1, 0)], "movie_id bigint, index int")
+    assert ", 50), REPARTITION_BY_NUM" in physical_plan(_genre_shares(scattered, coordinates, 5))
