@@ -6,16 +6,21 @@ chart, so each user's list is exact over the whole catalogue without scoring eve
 """
 
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.statistics import in_billionths
 from starsift.functions.vectors import array_of, sql_double
-from starsift.operators.matrix import RatingMatrix
+from starsift.operators.blocks import BlockMatrix, Terms
 from starsift.recommend.unseen import LIST_LENGTH, top_unseen
+from starsift.session import ship_with_tasks
 from starsift.storage.scratch import materialize, release
 
+ship_with_tasks(__name__)
+
 
 @dataclass(frozen=True)
 class AudienceModel:
@@ -45,20 +50,23 @@ def fit_audiences(
     with few raters is about as likely in each audience as it is overall.
     """
     slots = range(segments)
-    drawn = array_of(f"double(pmod(xxhash64(user_id, {seed}), {segments}) = {i})" for i in slots)
-    likeliest = (F.array_position("vector", F.array_max("vector")) - 1).cast("int")
-    pairs = ratings.select("user_id", "movie_id").distinct().withColumn("value", F.lit(1))
+    drawn = f"pmod(xxhash64(user_id, {seed}), {segments})"
+    counts = array_of(f"double(count_if({drawn} = {i}))" for i in slots).alias("vector")
+    pairs = ratings.select("user_id", "movie_id").distinct()
+    added = Terms(segments, lambda _, partner: map(partner, slots))
 
-    with RatingMatrix(pairs) as matrix:
-        users, stale = matrix.cells.select("user_id").distinct().withColumn("vector", drawn), []
+    with BlockMatrix(pairs) as matrix:
+        counted, stale = matrix.cells.groupBy("movie_id").agg(counts), []
         for _ in range(iterations):
-            raters = materialize(matrix.multiply(users, "user_id", segments))
+            raters = materialize(counted)
             release(*stale)
             totals = raters.agg(array_of(f"sum(vector[{i}])" for i in slots)).first()[0]
             sizes = [max(total or 0.0, 1e-9) for total in totals]
-            movies = _log_chances(raters, sizes, smoothing)
-            users, stale = _memberships(matrix, movies, sizes), [raters]
-        members = materialize(users.select("user_id", likeliest.alias("segment")))
+            movies, stale = _log_chances(raters, sizes, smoothing), [raters]
+            counted = matrix.round_trip(movies, added, partial(_memberships, sizes=sizes), added)
+        fit = array_of(f"vector[{i}] + ln({sql_double(sizes[i])})" for i in slots)
+        likeliest = (F.array_position(fit, F.array_max(fit)) - 1).cast("int").alias("segment")
+        members = materialize(matrix.to_users(movies, added).select("user_id", likeliest))
     charts = movies.select("movie_id", F.posexplode("vector").alias("segment", "score"))
     return AudienceModel(members, charts.withColumn("score", in_billionths("score") / 1e9))
 
@@ -70,17 +78,13 @@ def _log_chances(raters: DataFrame, sizes: list[float], smoothing: float) -> Dat
         f" * weight / (weight + {sql_double(smoothing)}) / {sql_double(size)})"
         for i, size in enumerate(sizes)
     )
-    return raters.select("movie_id", chances.alias("vector"))
+    # Each rater's chances add up to one.
+    weight = F.rint(F.expr(" + ".join(f"vector[{i}]" for i in range(len(sizes)))))
+    return raters.withColumn("weight", weight).select("movie_id", chances.alias("vector"))
 
 
-def _memberships(matrix: RatingMatrix, movies: DataFrame, sizes: list[float]) -> DataFrame:
+def _memberships(log_chances: np.ndarray, sizes: list[float]) -> np.ndarray:
     """How likely each user is to belong to each audience, given the movies that they rated."""
-    slots = range(len(sizes))
-    return (
-        matrix.multiply(movies, "movie_id", len(sizes))
-        .withColumn("fit", array_of(f"vector[{i}] + ln({sql_double(sizes[i])})" for i in slots))
-        .withColumn("best", F.array_max("fit"))
-        .withColumn("odds", array_of(f"exp(fit[{i}] - best)" for i in slots))
-        .withColumn("total", F.expr(" + ".join(f"odds[{i}]" for i in slots)))
-        .select("user_id", array_of(f"odds[{i}] / total" for i in slots).alias("vector"))
-    )
+    fit = log_chances + np.log(sizes)
+    odds = np.exp(fit - fit.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)

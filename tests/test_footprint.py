@@ -24,6 +24,7 @@ from starsift.operators.matrix import RatingMatrix
 from starsift.operators.singular_values import singular_spectrum
 from starsift.operators.summaries import by_single_genre
 from starsift.recommend import neighbours
+from starsift.recommend.implicit import fit_audiences
 from starsift.storage.scratch import materialize, row_count
 from tests.support import assert_same_rows, physical_plan, shuffle_files, shuffled_bytes, table
 
@@ -160,3 +161,7 @@ def test_shares_of_genres_are_counted_in_bounded_tasks(spark, scattered, monkeyp
     monkeypatch.setattr(joins, "ROWS_PER_TASK", N_RATINGS // 50)
     coordinates = table(spark, [(1, 0)], "movie_id bigint, index int")
     assert ", 50), REPARTITION_BY_NUM" in physical_plan(_genre_shares(scattered, coordinates, 5))
+
+
+def test_audiences_take_no_shuffled_vector_per_rating(spark, scattered, no_broadcast):
+    assert shuffled_bytes(spark, lambda: fit_audiences(scattered)) / N_RATINGS < 100
