@@ -19,6 +19,7 @@ from starsift.models.fitting import Setting, fit_bias_grid, fit_bias_model
 from starsift.models.histories import HistorySums
 from starsift.models.joint import fit_jointly
 from starsift.models.point_in_time import predict_from_the_past
+from starsift.models.residuals import genre_affinities
 from starsift.operators import cosines, joins, nearest
 from starsift.operators.matrix import RatingMatrix
 from starsift.operators.singular_values import singular_spectrum
@@ -165,3 +166,9 @@ def test_shares_of_genres_are_counted_in_bounded_tasks(spark, scattered, monkeyp
 
 def test_audiences_take_no_shuffled_vector_per_rating(spark, scattered, no_broadcast):
     assert shuffled_bytes(spark, lambda: fit_audiences(scattered)) / N_RATINGS < 100
+
+
+def test_affinities_shuffle_no_row_per_rating_and_genre(scattered, catalogue, no_broadcast):
+    affinities = genre_affinities(fit_bias_model(scattered, factors=ENTITIES), scattered, catalogue)
+    shuffles = [step for step in physical_plan(affinities).splitlines() if "Exchange" in step]
+    assert shuffles and not any("genre#" in step for step in shuffles)
