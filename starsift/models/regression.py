@@ -2,7 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -13,9 +16,12 @@ from starsift.functions.catalogue import single_genres
 from starsift.functions.scale import clip_to_scale
 from starsift.models.bias import ENTITIES, BiasModel
 from starsift.models.fitting import fit_bias_model
+from starsift.operators.batches import from_matrix, sum_over_batches, to_matrix
 from starsift.storage.versions import Version
 
 _N_STATISTICS = 3 * len(ENTITIES)
+# Up to this many tags, a matrix of all their products is cheaper than a vector for every rating.
+_MAX_CONDENSED_TAGS = 512
 
 
 @dataclass(frozen=True)
@@ -54,19 +60,59 @@ def fit_feature_model(train: DataFrame, ridge: float = 0.001) -> FeatureModel:
     effects = fit_bias_model(train, factors=ENTITIES)
     if not effects.n:
         return FeatureModel(effects, None)
-    tags = train.select(F.explode(_tags()).alias("tag")).distinct().toArrow()["tag"]
+    tags = _vocabulary(train)
     stages = [
         VectorSizeHint(inputCol="statistics", size=_N_STATISTICS, handleInvalid="optimistic"),
-        CountVectorizerModel.from_vocabulary(sorted(tags.to_pylist()), "tags", "tag_counts"),
+        CountVectorizerModel.from_vocabulary(tags, "tags", "tag_counts"),
         VectorAssembler(inputCols=["statistics", "tag_counts"], outputCol="features"),
-        LinearRegression(labelCol="rating", regParam=ridge),
     ]
     inputs = _with_inputs(train, effects, leave_out=True)
-    return FeatureModel(effects, Pipeline(stages=stages).fit(inputs))
+    if len(tags) <= _MAX_CONDENSED_TAGS:
+        examples = _condensed(inputs, tags)
+    else:
+        examples = PipelineModel(stages).transform(inputs)
+    regression = LinearRegression(labelCol="rating", regParam=ridge).fit(examples)
+    return FeatureModel(effects, PipelineModel([*stages, regression]))
+
+
+def _vocabulary(train: DataFrame) -> list[str]:
+    """All tags in order. Each genres text and each date is turned into words only once."""
+    dates = train.select("release_year", "rating_year", "rating_month").distinct()
+    genres = train.select("genres").distinct().select(F.explode(_genre_tags()).alias("tag"))
+    tags = dates.select(F.explode(_period_tags()).alias("tag")).unionByName(genres)
+    return sorted(tags.distinct().toArrow()["tag"].to_pylist())
+
+
+def _condensed(inputs: DataFrame, tags: list[str]) -> DataFrame:
+    """A few rows of ``features, rating`` with the same means and covariances as all the inputs.
+
+    A ridge regression depends on nothing else, so it comes out the same on them.
+    """
+    width = 2 + _N_STATISTICS + len(tags)
+
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        rows = np.zeros((len(batch), width))
+        rows[:, 0], rows[:, 1] = 1, batch["rating"].to_numpy()
+        rows[:, 2 : 2 + _N_STATISTICS] = to_matrix(batch["numbers"], _N_STATISTICS)
+        tag = pc.index_in(batch["tags"].flatten(), pa.array(tags)).to_numpy()
+        rows[batch["tags"].value_parent_indices().to_numpy(), 2 + _N_STATISTICS + tag] = 1
+        return rows.T @ rows
+
+    sums = sum_over_batches(inputs.select("rating", "numbers", "tags"), products, (width, width))
+    means, squares = sums[0, 1:] / sums[0, 0], sums[1:, 1:] / sums[0, 0]
+    covariance = squares - np.outer(means, means)
+    variances, axes = np.linalg.eigh(covariance)
+    # Rounding must not give a constant feature a spread, which would be scaled up like any other.
+    varies = np.diag(covariance) > 1e-12 * np.diag(squares)
+    steps = (axes * np.sqrt(variances.clip(0) * len(means))).T * varies
+    rows = np.vstack([means + steps, means - steps])
+    examples = pa.table({"rating": rows[:, 0], "features": from_matrix((rows * varies)[:, 1:])})
+    table = inputs.sparkSession.createDataFrame(examples).coalesce(1)
+    return table.withColumn("features", array_to_vector("features"))
 
 
 def _with_inputs(rows: DataFrame, effects: BiasModel, leave_out: bool) -> DataFrame:
-    """Add numeric ``statistics`` and categorical ``tags``.
+    """Add ``numbers``, also as the vector ``statistics``, and categorical ``tags``.
 
     With `leave_out`, each row's own rating is taken back out of its effects and counts. Training
     rows need that, or the regression would learn to trust effects that already hold the answer.
@@ -80,17 +126,20 @@ def _with_inputs(rows: DataFrame, effects: BiasModel, leave_out: bool) -> DataFr
             n, total, unexplained = n - 1, total - unexplained, unexplained - effect
         # Two degrees of shrinkage let the regression find the one in between that suits.
         statistics += [total / (n + 1), total / (n + 2 * effects.lam), F.log1p(n)]
-    return effects.with_effects(rows).withColumns(
-        {"statistics": array_to_vector(F.array(*statistics)), "tags": _tags()}
-    )
+    inputs = {"numbers": F.array(*statistics), "tags": F.concat(_period_tags(), _genre_tags())}
+    attached = effects.with_effects(rows).withColumns(inputs)
+    return attached.withColumn("statistics", array_to_vector("numbers"))
+
+
+def _genre_tags() -> Column:
+    return F.coalesce(single_genres(), F.array())
 
 
-def _tags() -> Column:
-    """Genres and periods as words. A missing period is one too, and no genre holds a bar."""
+def _period_tags() -> Column:
+    """Periods as words. A missing period is one too, and no genre holds a bar."""
     periods = {
         "decade": F.floor(F.col("release_year") / 10),
         "year": F.col("rating_year"),
         "month": F.col("rating_month"),
     }
-    words = F.array(*(F.concat_ws("", F.lit(f"{name}|"), at) for name, at in periods.items()))
-    return F.concat(words, F.coalesce(single_genres(), F.array()))
+    return F.array(*(F.concat_ws("", F.lit(f"{name}|"), at) for name, at in periods.items()))

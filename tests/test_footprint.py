@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
-from starsift.models import blend
+from starsift.models import blend, regression
 from starsift.models.bias import ENTITIES
 from starsift.models.clusters import _genre_shares
 from starsift.models.factors import fit_factor_model
@@ -21,12 +21,14 @@ from starsift.models.joint import fit_jointly
 from starsift.models.point_in_time import predict_from_the_past
 from starsift.models.residuals import genre_affinities
 from starsift.operators import cosines, joins, nearest
+from starsift.operators.features import feature_table, with_catalogue
 from starsift.operators.matrix import RatingMatrix
 from starsift.operators.singular_values import singular_spectrum
 from starsift.operators.summaries import by_single_genre
 from starsift.recommend import neighbours
 from starsift.recommend.implicit import fit_audiences
 from starsift.storage.scratch import materialize, row_count
+from tests import samples
 from tests.support import assert_same_rows, physical_plan, shuffle_files, shuffled_bytes, table
 
 
@@ -172,3 +174,15 @@ def test_affinities_shuffle_no_row_per_rating_and_genre(scattered, catalogue, no
     affinities = genre_affinities(fit_bias_model(scattered, factors=ENTITIES), scattered, catalogue)
     shuffles = [step for step in physical_plan(affinities).splitlines() if "Exchange" in step]
     assert shuffles and not any("genre#" in step for step in shuffles)
+
+
+def test_the_condensed_regression_equals_that_on_all_ratings(spark, monkeypatch):
+    ratings = table(spark, samples.ratings_with_tastes(), "ratings")
+    movies = table(spark, samples.movies_with_tastes(), "movies")
+    train = materialize(feature_table(with_catalogue(ratings, movies)))
+    condensed = regression.fit_feature_model(train).regression.stages[-1]
+    assert condensed.summary.numInstances == 2 * (condensed.numFeatures + 1)
+    monkeypatch.setattr(regression, "_MAX_CONDENSED_TAGS", 0)
+    plain = regression.fit_feature_model(train).regression.stages[-1]
+    found, expected = ([fit.intercept, *fit.coefficients] for fit in (condensed, plain))
+    np.testing.assert_allclose(found, expected, atol=1e-6)
