@@ -79,17 +79,17 @@ def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
     return _edges(edges, "new_low", "new_high")
 
 
-def dense_core(ratings: DataFrame, min_degree: int = 10) -> DataFrame:
+def dense_core(ratings: DataFrame, min_degree: int = 10, share_size: int = 500_000) -> DataFrame:
     """The largest set of users and movies that each have `min_degree` partners within the set.
 
     Members come as ``dimension, entity_id, degree``. Each pass tells the remaining pairs the
-    degrees of their ends. Every task then peels its share of the pairs for as long as that exposes
-    members with too few partners, and only the survivors are written for the next pass.
+    degrees of their ends. Every task then peels its pairs, about `share_size` at a time, for as
+    long as that exposes members with too few partners. Only the survivors go to the next pass.
     """
 
     def peel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if share := list(batches):
-            yield from _peel(pa.Table.from_batches(share), min_degree).to_batches()
+        for share in _shares(batches, share_size):
+            yield from _peel(share, min_degree).to_batches()
 
     pairs = materialize(ratings.select(*_SIDES).distinct())
     while True:
@@ -107,6 +107,17 @@ def dense_core(ratings: DataFrame, min_degree: int = 10) -> DataFrame:
         pairs = survivors
 
 
+def _shares(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= size:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _degrees(pairs: DataFrame, side: str) -> DataFrame:
     return pairs.groupBy(F.col(side).alias("entity_id")).agg(F.count("*").alias("degree"))
 

@@ -20,7 +20,7 @@ from starsift.models.histories import HistorySums
 from starsift.models.joint import fit_jointly
 from starsift.models.point_in_time import predict_from_the_past
 from starsift.models.residuals import genre_affinities
-from starsift.operators import cosines, joins, nearest
+from starsift.operators import cosines, graph, joins, nearest
 from starsift.operators.features import feature_table, with_catalogue
 from starsift.operators.matrix import RatingMatrix
 from starsift.operators.singular_values import singular_spectrum
@@ -186,3 +186,8 @@ def test_the_condensed_regression_equals_that_on_all_ratings(spark, monkeypatch)
     plain = regression.fit_feature_model(train).regression.stages[-1]
     found, expected = ([fit.intercept, *fit.coefficients] for fit in (condensed, plain))
     np.testing.assert_allclose(found, expected, atol=1e-6)
+
+
+def test_the_core_is_peeled_in_bounded_shares():
+    batches = pa.table({"pair": range(1050)}).to_batches(max_chunksize=100)
+    assert [len(share) for share in graph._shares(iter(batches), 300)] == [300, 300, 300, 150]
