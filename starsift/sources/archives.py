@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starsift.operators.joins import lookup
+from starsift.session import temporary_defaults
 from starsift.sources.lines import is_movie_line, is_rating_line
 from starsift.sources.unzip import CHUNK_SCHEMA, MOVIES_MEMBER, RATINGS_MEMBER, unzip_batches
 from starsift.storage.files import input_files, qualified
@@ -22,6 +23,8 @@ MAX_BYTES_IN_MEMORY = 128 * 1024 * 1024
 _MIN_BYTES_PER_TASK = 16 * 1024 * 1024
 _ARCHIVE_NAME = r"(?i)(\.zip|/[^./]+)\z"
 _RETRACTIONS = "count_if(retracts_text)"
+# Python then holds one sizeable archive at a time, instead of most of its task's.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
 
 def _all_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +136,8 @@ def unpack(archives: DataFrame) -> UnpackedArchives:
         archives = archives.selectExpr("*", "string(NULL) AS uri", "false AS is_skipped")
     sources = archives.select("archive_id", "file_name", "zip_bytes", "uri", "is_skipped")
     inflated = sources.mapInArrow(unzip_batches, from_arrow_schema(CHUNK_SCHEMA))
-    chunks = materialize(inflated, noting=[_RETRACTIONS])
+    with temporary_defaults(inflated.sparkSession, _SMALL_BATCHES):
+        chunks = materialize(inflated, noting=[_RETRACTIONS])
     if any(totals(chunks, _RETRACTIONS)):
         retracted = chunks.where("retracts_text").select("archive_id")
         headers, text = chunks.where("member IS NULL"), chunks.where("member IS NOT NULL")

@@ -49,7 +49,7 @@ _METHODS = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED)
 
 def unzip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn ``archive_id, file_name, zip_bytes, uri, is_skipped`` into rows of `CHUNK_SCHEMA`."""
-    archives = (row for batch in batches for row in batch.to_pylist())
+    archives = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
     chunks = (chunk for archive in archives for chunk in _archive_rows(**archive))
     while rows := list(islice(chunks, CHUNKS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(rows, CHUNK_SCHEMA)

@@ -4,6 +4,7 @@ import subprocess
 import sys
 import threading
 import time
+import tracemalloc
 from unittest.mock import MagicMock
 
 import numpy as np
@@ -27,6 +28,7 @@ from starsift.operators.singular_values import singular_spectrum
 from starsift.operators.summaries import by_single_genre
 from starsift.recommend import neighbours
 from starsift.recommend.implicit import fit_audiences
+from starsift.sources.unzip import unzip_batches
 from starsift.storage.scratch import materialize, row_count
 from tests import samples
 from tests.support import assert_same_rows, physical_plan, shuffle_files, shuffled_bytes, table
@@ -191,3 +193,15 @@ def test_the_condensed_regression_equals_that_on_all_ratings(spark, monkeypatch)
 def test_the_core_is_peeled_in_bounded_shares():
     batches = pa.table({"pair": range(1050)}).to_batches(max_chunksize=100)
     assert [len(share) for share in graph._shares(iter(batches), 300)] == [300, 300, 300, 150]
+
+
+def test_only_one_archive_of_a_batch_is_copied_at_a_time():
+    # Made-up damaged archives: a megabyte of zeros each.
+    archive = {"archive_id": 1, "file_name": "1.zip", "zip_bytes": bytes(10**6), "uri": None}
+    batch = pa.RecordBatch.from_pylist([archive] * 30)
+    tracemalloc.start()
+    try:
+        assert sum(map(len, unzip_batches([batch]))) == 30
+        assert tracemalloc.get_traced_memory()[1] < 10**7
+    finally:
+        tracemalloc.stop()
