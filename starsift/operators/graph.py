@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from starsift.functions.statistics import sums
 from starsift.operators.joins import HotKeys, lookup
 from starsift.operators.stacking import stack
-from starsift.session import ship_with_tasks
+from starsift.session import ship_with_tasks, shuffle_partitions, temporary_defaults
 from starsift.storage.scratch import materialize, release
 
 ship_with_tasks(__name__)
 
 _SIDES = ("user_id", "movie_id")
 _SIZES = ("n_users", "n_movies", "n_ratings")
+_EDGE_BYTES_PER_TASK = "16m"
 
 
 def connected_components(ratings: DataFrame) -> DataFrame:
@@ -28,6 +29,19 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     The number of steps is thus logarithmic even along endless paths, and each step is smaller than
     the last. Nodes carry their totals with them, so no labels have to be handed back.
     """
+    # An edge takes some ten times its stored size once it is sorted and hashed, so tasks get few.
+    spark = ratings.sparkSession
+    partitions = max(HotKeys(ratings).partitions(), shuffle_partitions(spark))
+    small_tasks = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _EDGE_BYTES_PER_TASK,
+        "spark.sql.files.maxPartitionBytes": _EDGE_BYTES_PER_TASK,
+    }
+    with temporary_defaults(spark, small_tasks):
+        return _merge_all(ratings).groupBy("node").agg(*_totals()).drop("node")
+
+
+def _merge_all(ratings: DataFrame) -> DataFrame:
     nodes, edges = _merge_users_into_movies(ratings)
     stored = edges
     for step in count(1):
@@ -38,7 +52,7 @@ def connected_components(ratings: DataFrame) -> DataFrame:
         release(edges, stored)
         nodes = choices.drop("node").withColumnRenamed("target", "node")
         edges, stored = contracted, choices
-    return nodes.groupBy("node").agg(*_totals()).drop("node")
+    return nodes
 
 
 def _totals() -> list[Column]:

@@ -205,3 +205,17 @@ def test_only_one_archive_of_a_batch_is_copied_at_a_time():
         assert tracemalloc.get_traced_memory()[1] < 10**7
     finally:
         tracemalloc.stop()
+
+
+def test_edges_are_cut_into_more_parts_as_they_grow(spark, monkeypatch):
+    key, parts = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", set()
+
+    def watched(rows):
+        parts.add(spark.conf.get(key, None))
+        return materialize(rows)
+
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(graph, "materialize", watched)
+    star = table(spark, [(user, 7, 3.0) for user in range(40)], "ratings")
+    assert_same_rows(graph.connected_components(star), [(7, 40, 1, 40)])
+    assert parts == {"20"} and spark.conf.get(key, None) is None
