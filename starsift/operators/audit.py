@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starsift.functions.dates import utc_year
 from starsift.functions.statistics import rmse
 from starsift.operators.features import movie_attributes
-from starsift.operators.joins import HotKeys, lookup
+from starsift.operators.joins import HotKeys, cluster_by, lookup
 from starsift.operators.stacking import union_all
 from starsift.storage.scratch import materialize
 
@@ -73,8 +73,10 @@ def rater_verdicts(ratings: DataFrame, min_ratings: int = 20) -> DataFrame:
         .when(F.round("agreement", 9) < 0, "contrary")
         .otherwise("ordinary")
     )
+    hot = HotKeys(ratings)
+    compared = _with_consensus(ratings, hot).select("user_id", "movie_id", "rating", "consensus")
     return (
-        _with_consensus(ratings)
+        cluster_by(compared, "user_id", hot)
         .groupBy("user_id")
         .agg(
             F.count("*").alias("n"),
@@ -87,14 +89,14 @@ def rater_verdicts(ratings: DataFrame, min_ratings: int = 20) -> DataFrame:
     )
 
 
-def _with_consensus(ratings: DataFrame) -> DataFrame:
+def _with_consensus(ratings: DataFrame, hot: HotKeys) -> DataFrame:
     """Only pairs that repeat are looked up; for the rest, the user's part is the row itself."""
 
     def totals(name: str, *keys: str) -> DataFrame:
         count, total = F.count("*").alias(f"{name}_n"), F.sum("rating").alias(f"{name}_total")
         return ratings.groupBy(*keys).agg(count, total)
 
-    hot, pair = HotKeys(ratings), ["user_id", "movie_id"]
+    pair = ["user_id", "movie_id"]
     rows = lookup(ratings, materialize(totals("movie", "movie_id")), "movie_id", hot=hot)
     rows = lookup(rows, materialize(totals("own", *pair).where("own_n > 1")), pair, hot=hot)
     others = "try_divide(movie_total - coalesce(own_total, rating), movie_n - coalesce(own_n, 1))"

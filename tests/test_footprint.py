@@ -22,6 +22,7 @@ from starsift.models.joint import fit_jointly
 from starsift.models.point_in_time import predict_from_the_past
 from starsift.models.residuals import genre_affinities
 from starsift.operators import cosines, graph, joins, nearest
+from starsift.operators.audit import rater_verdicts
 from starsift.operators.features import feature_table, with_catalogue
 from starsift.operators.matrix import RatingMatrix
 from starsift.operators.singular_values import singular_spectrum
@@ -219,3 +220,8 @@ def test_edges_are_cut_into_more_parts_as_they_grow(spark, monkeypatch):
     star = table(spark, [(user, 7, 3.0) for user in range(40)], "ratings")
     assert_same_rows(graph.connected_components(star), [(7, 40, 1, 40)])
     assert parts == {"20"} and spark.conf.get(key, None) is None
+
+
+def test_verdicts_shuffle_ratings_and_not_their_statistics(scattered, no_broadcast):
+    steps = physical_plan(rater_verdicts(scattered)).splitlines()
+    assert "partial_" in steps[next(i for i, step in enumerate(steps) if "Aggregate" in step) + 1]
