@@ -67,17 +67,19 @@ def _genre_shares(ratings: DataFrame, coordinates: DataFrame, min_ratings: int)
     users = ratings.groupBy("user_id").agg(F.count("*").alias("n"))
     active = materialize(users.where(F.col("n") >= min_ratings))
     hot = HotKeys(ratings)
-    pairs = ratings.select("user_id", "movie_id")
-    counts = (
-        cluster_by(lookup(pairs, coordinates, "movie_id", "inner", hot=hot), "user_id", hot)
-        .groupBy("user_id", "index")
+    theirs = lookup(ratings, active, "user_id", "inner", hot=hot)
+    share = F.struct("index", (F.col("count") / F.col("n")).alias("value"))
+    shares = (
+        cluster_by(lookup(theirs, coordinates, "movie_id", "inner", hot=hot), "user_id", hot)
+        .groupBy("user_id", "n", "index")
         .count()
         .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(F.struct("index", "count"))).alias("counts"))
+        .agg(F.sort_array(F.collect_list(share)).alias("shares"))
+        # The shares are far fewer than the ratings, so Spark may merge their partitions again.
+        .repartition("user_id")
     )
-    shares = "transform(counts, genre -> struct(genre.index AS index, genre.count / n AS value))"
-    everyone = active.join(counts, "user_id", "left")
-    return everyone.selectExpr("user_id", "n", f"coalesce({shares}, array()) AS shares")
+    everyone = active.join(shares, "user_id", "left")
+    return everyone.withColumn("shares", F.coalesce("shares", F.array()))
 
 
 def _sparse_vector(entries: str, width: int) -> Column:
