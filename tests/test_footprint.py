@@ -12,10 +12,11 @@ import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
-from starsift.models import blend, regression
+from starsift.jobs.personalise import train_factor_model
+from starsift.models import blend, factors, regression
 from starsift.models.bias import ENTITIES
 from starsift.models.clusters import _genre_shares
-from starsift.models.factors import fit_factor_model
+from starsift.models.factors import FactorModel, FactorSettings, fit_factor_model
 from starsift.models.fitting import Setting, fit_bias_grid, fit_bias_model
 from starsift.models.histories import HistorySums
 from starsift.models.joint import fit_jointly
@@ -225,3 +226,19 @@ def test_edges_are_cut_into_more_parts_as_they_grow(spark, monkeypatch):
 def test_verdicts_shuffle_ratings_and_not_their_statistics(scattered, no_broadcast):
     steps = physical_plan(rater_verdicts(scattered)).splitlines()
     assert "partial_" in steps[next(i for i, step in enumerate(steps) if "Aggregate" in step) + 1]
+
+
+def test_a_published_factor_model_is_written_once(spark, folder, monkeypatch):
+    ratings, scratch = table(spark, samples.ratings_with_tastes(40, 30), "ratings"), []
+
+    def watched(rows):
+        scratch.append((rows := materialize(rows)).first().asDict())
+        return rows
+
+    monkeypatch.setattr(factors, "materialize", watched)
+    settings = FactorSettings(rank=3, iterations=1)
+    model = FactorModel.load(train_factor_model(ratings, folder, settings))
+    assert [len(row.get("vector", ())) for row in scratch] == [1 + settings.rank]
+    assert model.settings == settings
+    for side in model.tables.values():
+        assert side.selectExpr("sum(n)").first()[0] == ratings.count()
