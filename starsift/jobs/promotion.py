@@ -67,9 +67,13 @@ def retrain_and_promote(
 
 def _with_trial_flag(feed: DataFrame) -> DataFrame:
     events = feed.where(rejection_reason().isNull()).dropDuplicates(["event_id"])
-    in_order = with_position(events, [], ["received_at", "event_id"])
-    is_trial = f"(group_size - before - 1) * {TRIAL_PART} < group_size AS is_trial"
-    return materialize(in_order.selectExpr(*feed.columns, is_trial))
+    events, order = materialize(events, compact=True), ["received_at", "event_id"]
+    at = F.expr(f"group_size - (group_size + {TRIAL_PART - 1}) DIV {TRIAL_PART}")
+    first = with_position(
+        events.select(order), [], order, wanted=lambda start, end: (start <= at) & (at < end)
+    )
+    first_of_trial = materialize(first).select(F.struct(*order)).scalar()
+    return events.withColumn("is_trial", F.struct(*order) >= first_of_trial)
 
 
 def _try_model(model: BiasModel, trial: DataFrame) -> Row:

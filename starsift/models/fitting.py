@@ -7,13 +7,15 @@ Models that differ only in their shrinkage share every scan, join and shuffle: e
 an array of effects. Any number of them thus takes three passes over the ratings, one by movie, one
 by user and one by all further factors together.
 
-On large inputs the second pass stores each user's *history*, their ratings with what is known of
-the movies. The third then needs no join. Most users have far fewer ratings than a wide grid has
-slots, so their effects aren't stored or shuffled but worked out from their history when needed.
+On large inputs the second pass brings together each user's *history*, their ratings with what is
+known of the movies, and does the sums of the third as well. Most users have far fewer ratings than
+a wide grid has slots, so their effects aren't stored or shuffled but worked out from their history
+when needed.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +26,8 @@ from starsift.functions.vectors import array_of, sql_double
 from starsift.models.bias import ALL_FACTORS, DEFAULT_LAM, ENTITIES, BiasModel, attach_tables
 from starsift.models.histories import REMEMBERED, HistorySums, recalled_effects
 from starsift.operators.features import movie_attributes
-from starsift.operators.joins import HotKeys, fits_broadcast, group_in_parts, lookup
+from starsift.operators.joins import HotKeys, fits_broadcast
+from starsift.operators.parcels import lookup_and_group
 from starsift.storage.scratch import materialize, release, totals
 
 # From this many slots on, a user's partial sums outweigh the ratings that they are made of.
@@ -174,8 +177,10 @@ def fit_bias_grid(
     grid = _fit_users(grid, ratings, hot)
     if not attributes:
         return grid
-    cells = grid.attach(ratings, hot).groupBy(*attributes).agg(*_residual_sums(grid))
-    return _fit_attributes(grid, cells, attributes)
+    cells = materialize(grid.attach(ratings, hot).groupBy(*attributes).agg(*_residual_sums(grid)))
+    grid = _fit_attributes(grid, dict.fromkeys(attributes, cells))
+    release(cells)
+    return grid
 
 
 def _fit_movies(
@@ -203,54 +208,53 @@ def _fit_from_histories(
     grid: BiasGrid, ratings: DataFrame, attributes: Sequence[str], hot: HotKeys
 ) -> BiasGrid:
     """Fit the users and all further factors with a single shuffle by user."""
-    remembered, is_hot = [*REMEMBERED, *attributes], hot.is_hot("user_id")
-    is_short = (F.col("n") * len(REMEMBERED) < len(grid.settings)) & ~is_hot
-    history = F.arrays_zip(*(F.col("entries")[name].alias(name) for name in REMEMBERED))
-    history_sums = HistorySums(grid.mean or 0.0, _lambdas(grid.settings))
-    parts = (
-        group_in_parts(grid.attach(ratings, hot).select("user_id", *remembered), "user_id", hot)
-        .agg(F.count("*").alias("n"), F.collect_list(F.struct(*remembered)).alias("entries"))
-        .select(
-            "user_id",
-            "n",
-            F.when(~is_short, history_sums.of_user(F.col("entries"))).alias("sums"),
-            F.when(is_short, history).alias("history"),
-            "entries",
-        )
-    )
-    parts = materialize(parts if attributes else parts.drop("entries"), compact=True)
-    users = parts.drop("entries")
+    busy, busy_effects = None, {}
     if hot.salts(["user_id"]):
-        added = array_of(f"sum(sums[{slot}])" for slot in range(len(grid.settings))).alias("sums")
-        busy = materialize(parts.where(is_hot).groupBy("user_id").agg(*sums("n"), added))
-        users = users.where(~is_hot).unionByName(busy, allowMissingColumns=True)
-        theirs = lookup(parts.where(is_hot).drop("n", "sums"), busy, "user_id", hot=hot)
-        parts = parts.where(~is_hot).unionByName(theirs)
-    grid = grid.with_table("user_id", _shrink(users, "user_id", grid.settings))
-    if not attributes:
-        return grid
-    return _fit_attributes(grid, history_sums.per_cell(parts, list(attributes)), attributes)
+        busy = _fit_users(grid, ratings.where(hot.is_hot("user_id")), hot).tables["user_id"]
+        busy_effects = {row.user_id: row.effects for row in busy.collect()}
+
+    own = [name for name in attributes if name in ratings.columns]
+    rows = ratings.select(*ENTITIES, "rating", *own)
+    movies = grid.tables["movie_id"].select(
+        "movie_id",
+        *(F.col(name).alias(f"movie_id_{name}") for name in ("n", "total")),
+        *(name for name in attributes if name not in own),
+    )
+    history_sums = HistorySums(grid.mean or 0.0, _lambdas(grid.settings))
+    add_up = partial(history_sums.of_block, attributes=attributes, busy=busy_effects)
+    schema = history_sums.schema(dict(rows.dtypes + movies.dtypes), attributes)
+    parts = lookup_and_group(rows, movies, "movie_id", "user_id", hot, add_up, schema)
+    parts, factor = materialize(parts, compact=True), F.col("_factor")
+
+    users = parts.where(factor == "user_id").select("user_id", "n", "sums", "history")
+    users = _shrink(users, "user_id", grid.settings)
+    if busy is not None:
+        users = users.unionByName(busy, allowMissingColumns=True)
+    cells = {
+        name: parts.where(factor.isNull() | (factor == name)).select(*attributes, "n", "sums")
+        for name in attributes
+    }
+    return _fit_attributes(grid.with_table("user_id", users), cells)
 
 
 def _lambdas(settings: Sequence[Setting]) -> list[tuple[float, float]]:
     return [(each.lam, each.lam if each.user_lam is None else each.user_lam) for each in settings]
 
 
-def _fit_attributes(grid: BiasGrid, cells: DataFrame, attributes: Sequence[str]) -> BiasGrid:
-    """Fit each attribute from the residual sums per combination of them all."""
-    cells = materialize(cells)
+def _fit_attributes(grid: BiasGrid, cells: Mapping[str, DataFrame]) -> BiasGrid:
+    """Fit each attribute from its residual ``sums`` and the ``n`` per combination of them all."""
     fitted = {}
 
     def remaining(slot: int, setting: Setting) -> str:
         earlier = [f"n * {name}_effects[{slot}]" for name in fitted if setting.chained]
-        return f"sum({' - '.join([f'sums[{slot}]', *earlier])})"
+        terms = (f"coalesce({term}, 0D)" for term in (f"sums[{slot}]", *earlier))
+        return f"sum({' - '.join(terms)})"
 
-    for factor in attributes:
+    for factor, rows in cells.items():
         totals = array_of(starmap(remaining, enumerate(grid.settings))).alias("sums")
-        groups = attach_tables(cells, fitted).groupBy(factor).agg(*sums("n"), totals)
+        groups = attach_tables(rows, fitted).groupBy(factor).agg(*sums("n"), totals)
         fitted[factor] = materialize(_shrink(groups, factor, grid.settings))
         grid = grid.with_table(factor, fitted[factor])
-    release(cells)
     return grid
 
 

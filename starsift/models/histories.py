@@ -4,22 +4,22 @@ A history lists a user's ratings, each with the count and the total of its movie
 mean and the movie's effect leave of a rating follows from those for any shrinkage.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starsift.functions.vectors import sql_double
-from starsift.operators.batches import from_matrix, to_matrix
+from starsift.operators.batches import from_matrix
 from starsift.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 REMEMBERED = ("rating", "movie_id_n", "movie_id_total")
-_ROWS_PER_STEP = 131_072
 
 
 def recalled_effects(history: str, mean: float, lambdas: Sequence[tuple[float, float]]) -> Column:
@@ -40,65 +40,72 @@ class HistorySums:
     mean: float
     lambdas: Sequence[tuple[float, float]]
 
-    def of_user(self, history: Column) -> Column:
-        """Per slot, the sum of what the mean and the movie effects leave of a history."""
-
-        @F.arrow_udf("array<double>")
-        def add_up(histories: pa.Array) -> pa.Array:
-            user = histories.value_parent_indices().to_numpy()
-            left = self._residuals(histories.flatten())
-            sums = [np.bincount(user, residuals, len(histories)) for residuals in left]
-            return from_matrix(np.stack(sums, axis=1).astype(float))
-
-        return add_up(history)
-
-    def per_cell(self, users: DataFrame, attributes: Sequence[str]) -> DataFrame:
-        """Partial ``n`` and residual ``sums`` per combination of the attributes of ``entries``.
-
-        A row of `users` has some or all of a user's ``entries``, the number ``n`` of all, and their
-        ``sums`` from `of_user`. Those may be null where the row has all the entries.
+    @staticmethod
+    def schema(kinds: Mapping[str, str], attributes: Sequence[str]) -> str:
+        """The columns of `of_block`, given the types of those that it reads."""
+        keys, entry = (
+            ", ".join(f"`{name}` {kinds[name]}" for name in names)
+            for names in (["user_id", *attributes], REMEMBERED)
+        )
+        history = f"history array<struct<{entry}>>"
+        return f"_factor string, {keys}, n bigint, sums array<double>, {history}"
+
+    def of_block(
+        self, entries: pa.Table, attributes: Sequence[str], busy: Mapping[int, Sequence[float]]
+    ) -> pa.Table:
+        """What the histories of some users say about each ``_factor``.
+
+        A user gets ``n`` and the residual ``sums``, or else the ``history`` if that is shorter. An
+        attribute's value gets the ``sums`` of what the user effects leave. Rows without a factor
+        hold the ``n`` of each combination of attributes. The `busy` users, whose histories may be
+        incomplete, come with their effects and get no row.
         """
-        slots = [f"_slot_{slot}" for slot in range(len(self.lambdas))]
-
-        def combined(tables: list[pa.Table]) -> pa.Table:
-            groups = pa.concat_tables(tables).group_by(attributes, use_threads=False)
-            sums = groups.aggregate([(name, "sum") for name in ("n", *slots)])
-            return sums.rename_columns([*attributes, "n", *slots])
-
-        def finished(cells: pa.Table) -> list[pa.RecordBatch]:
-            sums = from_matrix(np.stack([cells[name].to_numpy() for name in slots], axis=1))
-            return cells.drop_columns(slots).append_column("sums", sums).to_batches()
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held = []
-            for batch in batches:
-                for entries, residuals in self._after_users(batch):
-                    columns = [*map(entries.field, attributes), np.ones(len(entries), np.int64)]
-                    rows = pa.table([*columns, *residuals], names=[*attributes, "n", *slots])
-                    held = [combined([*held, rows])]
-                    if len(held[0]) > _ROWS_PER_STEP:
-                        yield from finished(held.pop())
-            if held:
-                yield from finished(held.pop())
-
-        kinds = users.select(F.inline("entries"), "n", "sums").select(*attributes, "n", "sums")
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in kinds.dtypes)
-        return users.select("n", "sums", "entries").mapInArrow(add_up, schema)
-
-    def _residuals(self, entries: pa.StructArray) -> Iterator[np.ndarray]:
-        rating, n, total = (entries.field(name).to_numpy(False) for name in REMEMBERED)
+        ids, user = _numbered(entries["user_id"])
+        given = pc.index_in(ids, pa.array(list(busy), ids.type))
+        n, is_busy = np.bincount(user), given.is_valid().to_numpy(zero_copy_only=False)
+        known = np.array(list(busy.values()), float).reshape(len(busy), len(self.lambdas))
+        known = known[given.drop_null().to_numpy()]
+        is_short = (n * len(REMEMBERED) < len(self.lambdas)) & ~is_busy
+        is_long = ~is_short & ~is_busy
+
+        numbered = {name: _numbered(entries[name]) for name in attributes}
+        sums = {name: [] for name in ("user_id", *attributes)}
+        for left, (_, lam), theirs in zip(self._residuals(entries), self.lambdas, known.T):
+            totals = np.bincount(user, left)
+            sums["user_id"].append(totals[is_long])
+            effects = totals / (n + lam)
+            effects[is_busy] = theirs
+            left -= effects[user]
+            for name, (_, value) in numbered.items():
+                sums[name].append(np.bincount(value, left))
+        sums = {name: from_matrix(np.stack(slots, axis=1)) for name, slots in sums.items()}
+
+        kept = np.flatnonzero(is_short[user])
+        kept = kept[np.argsort(user[kept], kind="stable")]
+        fields = [entries[name].combine_chunks().take(kept) for name in REMEMBERED]
+        offsets = np.append(0, np.cumsum(n[is_short])).astype(np.int32)
+        history = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, REMEMBERED))
+        parts = [
+            _about("user_id", ids.filter(is_long), n=n[is_long], sums=sums["user_id"]),
+            _about("user_id", ids.filter(is_short), n=n[is_short], history=history),
+            *(_about(name, values, sums=sums[name]) for name, (values, _) in numbered.items()),
+        ]
+        if attributes:
+            cells = entries.group_by(list(attributes), use_threads=False)
+            parts.append(cells.aggregate([([], "count_all")]).rename_columns({"count_all": "n"}))
+        return pa.concat_tables(parts, promote_options="default").combine_chunks()
+
+    def _residuals(self, entries: pa.Table) -> Iterator[np.ndarray]:
+        rating, n, total = (entries[name].to_numpy() for name in REMEMBERED)
         excess = total - n * self.mean
         return (rating - (self.mean + excess / (n + lam)) for lam, _ in self.lambdas)
 
-    def _after_users(self, users: pa.RecordBatch) -> Iterator[tuple]:
-        """Some entries at a time, with what each slot's user effects leave of them."""
-        entries = users["entries"].flatten()
-        user, n = users["entries"].value_parent_indices().to_numpy(), users["n"].to_numpy()
-        sums = np.stack([np.bincount(user, left, len(users)) for left in self._residuals(entries)])
-        is_given = users["sums"].is_valid().to_numpy(zero_copy_only=False)
-        sums[:, is_given] = to_matrix(users["sums"].drop_null(), len(sums)).T
-        effects = [total / (n + lam) for total, (_, lam) in zip(sums, self.lambdas)]
-        for start in range(0, len(entries), _ROWS_PER_STEP):
-            step = slice(start, start + _ROWS_PER_STEP)
-            both = zip(self._residuals(entries[step]), effects)
-            yield entries[step], [left - effect[user[step]] for left, effect in both]
+
+def _numbered(column: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """A column's distinct values, null included, and each row's place among them."""
+    encoded = column.combine_chunks().dictionary_encode(null_encoding="encode")
+    return encoded.dictionary, encoded.indices.to_numpy().astype(np.intp)
+
+
+def _about(factor: str, values: pa.Array, **columns) -> pa.Table:
+    return pa.table({"_factor": pa.repeat(factor, len(values)), factor: values, **columns})

@@ -66,7 +66,7 @@ class BlockMatrix:
         n, n_movies = self.cells.selectExpr("count(*)", "approx_count_distinct(movie_id)").first()
         for_cores = min(spark.sparkContext.defaultParallelism, n / _LEAST_BLOCK_CELLS)
         count = math.ceil(max(1, for_cores, n / block_cells, n_movies / _BLOCK_MOVIES))
-        self._labels, self._busy = _block_labels(spark, count), []
+        self._labels, self._busy = block_labels(spark, count), []
         if n_movies > block_cells:
             users = self.cells.groupBy("user_id").count().where(F.col("count") > block_cells)
             self._busy = [row.user_id for row in users.collect()]
@@ -160,7 +160,7 @@ class BlockMatrix:
         return F.get(array_of(map(str, self._labels)), number)
 
 
-def _block_labels(spark: SparkSession, count: int) -> list[int]:
+def block_labels(spark: SparkSession, count: int) -> list[int]:
     """Numbers that hash to different partitions; consecutive ones would leave a third empty."""
     numbers = spark.range(32 * count).selectExpr("int(id) AS label")
     firsts = numbers.groupBy(F.pmod(F.hash("label"), count)).agg(F.min("label").alias("label"))

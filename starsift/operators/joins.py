@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -158,19 +158,9 @@ def cluster_by(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     Use it ahead of an aggregate whose state is much wider than its input and whose keys are too
     many for map-side combining: the narrow rows are shuffled instead of one wide state per row.
     """
-    return _clustered(rows, key, hot)[0].drop(_SALT)
-
-
-def group_in_parts(rows: DataFrame, key: str, hot: HotKeys) -> GroupedData:
-    """Group rows by a key after `cluster_by`, with a group for each part of a hot key."""
-    clustered, keys = _clustered(rows, key, hot)
-    return clustered.groupBy(*keys)
-
-
-def _clustered(rows: DataFrame, key: str, hot: HotKeys) -> tuple[DataFrame, list[str]]:
     salts = hot.salts([key])
     rows, keys = (_salted(rows, [key], salts), [key, _SALT]) if salts else (rows, [key])
-    return rows.repartition(hot.partitions(), *keys), keys
+    return rows.repartition(hot.partitions(), *keys).drop(_SALT)
 
 
 def _n_salts(keys: Sequence[Column | str], salts: Mapping[int, int]) -> Column:
@@ -179,12 +169,16 @@ def _n_salts(keys: Sequence[Column | str], salts: Mapping[int, int]) -> Column:
     return F.when(key_hash.isin(list(salts)), F.element_at(by_hash, key_hash)).otherwise(1)
 
 
-def _salted(rows: DataFrame, keys: list[str], salts: Mapping[int, int]) -> DataFrame:
+def scatter_hash(rows: DataFrame) -> Column:
+    """A hash by which to deal out the rows of a hot key."""
     # A retried task must send each row where it went before, so neither the order of rows nor any
     # floating-point value has a say. The source partition is what scatters exact copies.
     integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
-    scatter = F.hash(F.spark_partition_id(), *integers)
-    return rows.withColumn(_SALT, F.pmod(scatter, _n_salts(keys, salts)) + 1)
+    return F.hash(F.spark_partition_id(), *integers)
+
+
+def _salted(rows: DataFrame, keys: list[str], salts: Mapping[int, int]) -> DataFrame:
+    return rows.withColumn(_SALT, F.pmod(scatter_hash(rows), _n_salts(keys, salts)) + 1)
 
 
 def _join(

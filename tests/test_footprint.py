@@ -13,7 +13,8 @@ import pytest
 from pyspark import cloudpickle
 
 from starsift.jobs.personalise import train_factor_model
-from starsift.models import blend, factors, regression
+from starsift.jobs.promotion import _with_trial_flag
+from starsift.models import blend, factors, fitting, regression
 from starsift.models.bias import ENTITIES
 from starsift.models.clusters import _genre_shares
 from starsift.models.factors import FactorModel, FactorSettings, fit_factor_model
@@ -22,7 +23,7 @@ from starsift.models.histories import HistorySums
 from starsift.models.joint import fit_jointly
 from starsift.models.point_in_time import predict_from_the_past
 from starsift.models.residuals import genre_affinities
-from starsift.operators import cosines, graph, joins, nearest
+from starsift.operators import cosines, graph, joins, nearest, parcels
 from starsift.operators.audit import rater_verdicts
 from starsift.operators.features import feature_table, with_catalogue
 from starsift.operators.matrix import RatingMatrix
@@ -242,3 +243,54 @@ def test_a_published_factor_model_is_written_once(spark, folder, monkeypatch):
     assert model.settings == settings
     for side in model.tables.values():
         assert side.selectExpr("sum(n)").first()[0] == ratings.count()
+
+
+def test_a_fit_shuffles_few_bytes_per_rating(spark, scattered, catalogue, no_broadcast):
+    shuffled = shuffled_bytes(spark, lambda: fit_bias_model(scattered, movies=catalogue))
+    assert shuffled / N_RATINGS < 16
+
+
+def test_a_fit_stores_no_sums_per_combination_of_attributes(scattered, no_broadcast, monkeypatch):
+    ratings, stored = scattered.selectExpr("*", "ts % 50 AS x", "nullif(ts % 47, 0) AS y"), []
+
+    def watched(rows, **options):
+        if "sums" in (rows := materialize(rows, **options)).columns:
+            stored.append(rows.where("sums IS NOT NULL").count())
+        return rows
+
+    monkeypatch.setattr(fitting, "materialize", watched)
+    model = fit_bias_model(ratings, 2.0, [*ENTITIES, "x", "y"])
+    assert sum(stored) < 9000
+    rows = ratings.toPandas().fillna(0)
+    left = rows.rating - rows.rating.mean()
+    for factor, effects in model.effects.items():
+        groups = left.groupby(rows[factor])
+        expected = groups.sum() / (groups.size() + 2.0)
+        found = [row.effect for row in effects.orderBy(factor).collect()]
+        np.testing.assert_allclose(found, expected, atol=1e-12)
+        left -= rows[factor].map(expected)
+
+
+def test_parcels_are_packed_in_bounded_steps_and_lose_nothing(monkeypatch):
+    monkeypatch.setattr(parcels, "_ROWS_PER_STEP", 4)
+    ids, texts = [2**63 - 1, None, -(2**63), 7, 7] * 2, ["", None, "é", "a", "a"] * 2
+    rows = pa.table({"_block": pa.array([0, 1] * 5, pa.int32()), "id": ids, "text": texts})
+    packed = pa.Table.from_batches(parcels._pack(rows.to_batches(max_chunksize=2), ["id"]))
+    assert packed["_block"].to_pylist() == [0, 1] * 3
+    found = [
+        {"_block": at % 2, **row}
+        for at in range(len(packed))
+        for batch in parcels._unpack(packed.slice(at, 1))
+        for row in batch.to_pylist()
+    ]
+    assert sorted(found, key=repr) == sorted(rows.to_pylist(), key=repr)
+
+
+@pytest.mark.parametrize("n, newest", [(0, []), (20, [14, 17]), (21, [14, 17, 20])])
+def test_the_trial_takes_the_newest_tenth_rounded_up(spark, n, newest):
+    values = "1L AS user_id", "1L AS movie_id", "3D AS rating", "1000000000L AS ts"
+    received_at = "make_timestamp_ntz(2021, 3, 14, 2, int(id % 3), 0) AS received_at"
+    feed = spark.range(n).selectExpr("id AS event_id", *values, received_at)
+    events = _with_trial_flag(feed.union(feed)).collect()
+    assert len(events) == n
+    assert sorted(row.event_id for row in events if row.is_trial) == newest
