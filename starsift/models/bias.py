@@ -117,12 +117,15 @@ class BiasModel:
 
 
 def attach_tables(
-    rows: DataFrame, tables: Mapping[str, DataFrame], hot: HotKeys | None = None
+    rows: DataFrame,
+    tables: Mapping[str, DataFrame],
+    hot: HotKeys | None = None,
+    weight: float | None = None,
 ) -> DataFrame:
     """Look up each factor's table, whose values arrive as ``<factor>_<column>``.
 
     A null year or genres text is a key with its own entry. Attributes that the movie table carries
-    are handed on under their own names, unless the rows bring theirs.
+    are handed on under their own names, unless the rows bring theirs. For `weight`, see `lookup`.
     """
     for factor, table in tables.items():
         others = [name for name in table.columns if name != factor]
@@ -132,6 +135,6 @@ def attach_tables(
             for name in others
             if not (name in ATTRIBUTES and name in present)
         ]
-        keyed = table.select(factor, *values)
-        rows = lookup(rows, keyed, factor, match_nulls=factor not in ENTITIES, hot=hot)
+        keyed, match_nulls = table.select(factor, *values), factor not in ENTITIES
+        rows = lookup(rows, keyed, factor, match_nulls=match_nulls, hot=hot, weight=weight)
     return rows

@@ -32,6 +32,8 @@ from starsift.storage.scratch import materialize, release, totals
 
 # From this many slots on, a user's partial sums outweigh the ratings that they are made of.
 _WIDE_GRID = 8
+# So many effects take as much memory as a narrow row.
+_SLOTS_PER_ROW = 8
 
 
 @dataclass(frozen=True)
@@ -86,8 +88,19 @@ class BiasGrid:
         return BiasModel(self.mean, self.n, setting.lam, effects)
 
     def attach(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-        """Add the columns that `prediction` refers to, and the row counts ``<factor>_n``."""
-        rows = attach_tables(rows, self.tables, hot or HotKeys(rows))
+        """Add the columns that `prediction` refers to, and the row counts ``<factor>_n``.
+
+        Attributes that take a shuffle are joined ahead of the users. Their effects repeat from row
+        to row and compress to little, whereas the users' effects would travel in full.
+        """
+        hot = hot or HotKeys(rows)
+        entities = [name for name in self.tables if name in ENTITIES]
+        attributes = [name for name in self.tables if name not in ENTITIES]
+        large = [name for name in attributes if not fits_broadcast(self.tables[name])]
+        weight = 1 + len(large) * len(self.settings) / _SLOTS_PER_ROW if large else None
+        for factor in dict.fromkeys([*entities[:1], *large, *entities, *attributes]):
+            table = {factor: self.tables[factor]}
+            rows = attach_tables(rows, table, hot, weight if factor == "user_id" else None)
         if not self._has_histories():
             return rows
         recalled = recalled_effects("user_id_history", self.mean or 0.0, _lambdas(self.settings))

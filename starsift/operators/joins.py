@@ -77,11 +77,14 @@ class HotKeys:
         """Whether a row's key is one of those that are cut into parts."""
         return F.xxhash64(key).isin(list(self.salts([key])))
 
-    def partitions(self) -> int:
-        """As many partitions as keep all cores busy and a task within `ROWS_PER_TASK`."""
+    def partitions(self, weight: float = 1) -> int:
+        """As many partitions as keep all cores busy and a task within `ROWS_PER_TASK`.
+
+        Each row counts as `weight` narrow ones.
+        """
         self._n_rows = self._n_rows or self._rows.count()
         cores = self._rows.sparkSession.sparkContext.defaultParallelism
-        return max(cores, math.ceil(self._n_rows / ROWS_PER_TASK))
+        return max(cores, math.ceil(self._n_rows * weight / ROWS_PER_TASK))
 
     def _scan(self, keys: tuple[str, ...]) -> dict[int, int]:
         partitions = shuffle_partitions(self._rows.sparkSession)
@@ -114,6 +117,7 @@ def lookup(
     match_nulls: bool = False,
     hot: HotKeys | None = None,
     broadcast: bool = True,
+    weight: float | None = None,
 ) -> DataFrame:
     """Equi-join `rows` to `table`; `how` is left, inner, left_semi or left_anti.
 
@@ -121,6 +125,8 @@ def lookup(
     rows of each hot key cut into parts and its table row copied to each.
     With `match_nulls`, null is a key like any other. Turn `broadcast` off for a table that is about
     as large as the rows: sending it to every executor costs more than shuffling both.
+    Spark sizes tasks by shuffled bytes, so wide rows that compress well would spill. Their `weight`
+    in narrow rows makes it size them by count.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if broadcast and fits_broadcast(table):
@@ -131,12 +137,15 @@ def lookup(
     # Left to itself, Spark would broadcast a side that only looks small.
     if _looks_small(table) or how == "inner" and _looks_small(rows) and not fits_broadcast(rows):
         table = table.hint("merge")
-    if not salts:
-        return _join(rows, table, keys, how, match_nulls)
-
-    same_types = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(1), _n_salts(same_types, salts))))
-    return _join(_salted(rows, keys, salts), copies, [*keys, _SALT], how, match_nulls).drop(_SALT)
+    if salts:
+        same_types = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+        each_salt = F.explode(F.sequence(F.lit(1), _n_salts(same_types, salts)))
+        rows, table = _salted(rows, keys, salts), table.withColumn(_SALT, each_salt)
+        keys = [*keys, _SALT]
+    if weight and not hot.is_negligible():
+        rows = rows.repartition(hot.partitions(weight), *keys)
+    joined = _join(rows, table, keys, how, match_nulls)
+    return joined.drop(_SALT) if salts else joined
 
 
 def left_join_all(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:

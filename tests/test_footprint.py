@@ -294,3 +294,22 @@ def test_the_trial_takes_the_newest_tenth_rounded_up(spark, n, newest):
     events = _with_trial_flag(feed.union(feed)).collect()
     assert len(events) == n
     assert sorted(row.event_id for row in events if row.is_trial) == newest
+
+
+def shuffled_columns(rows) -> list[set[str]]:
+    """The names of the columns that pass through each shuffle."""
+    steps, names = [rows._jdf.queryExecution().executedPlan().initialPlan()], []
+    for step in steps:
+        steps += [step.children().apply(i) for i in range(step.children().size())]
+        if step.nodeName() == "Exchange":
+            names.append(set(step.schema().fieldNames()))
+    return names
+
+
+def test_scored_rows_are_not_shuffled_with_their_users_effects(request, scattered, catalogue):
+    grid = fit_bias_grid(scattered, [Setting(0), Setting(2)], movies=catalogue)
+    expected = grid.errors(scattered).collect()
+    request.getfixturevalue("no_broadcast")
+    errors = grid.errors(scattered)
+    assert not any({"rating", "user_id_effects"} <= names for names in shuffled_columns(errors))
+    assert_same_rows(errors, expected)
