@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.statistics import checksum, sums
+from starsift.functions.statistics import checksum
 from starsift.jobs.checks import require
 from starsift.operators.holdout import DEFAULT_SEED, DEFAULT_SHARE
 from starsift.operators.split import Split, split_ratings
@@ -39,14 +39,14 @@ def verify_split(ratings: DataFrame, split: Split) -> None:
     """Fail unless the sets hold exactly the given ratings and training covers validation."""
     contents = [F.count("*").alias("n"), checksum("user_id", "movie_id", "rating")]
     is_trained = F.bool_or(F.col("split") == "train").alias("is_trained")
-    totals = {"given": ratings.agg(*contents)}
+    totals = {"given": ratings.agg(*contents), "stored": split.stacked().agg(*contents)}
     for key in ("user_id", "movie_id"):
-        per_key = split.stacked().groupBy(key).agg(*contents, is_trained)
-        totals[key] = per_key.agg(*sums("n", "checksum"), F.count_if(~F.col("is_trained")))
+        per_key = split.stacked().groupBy(key).agg(is_trained)
+        totals[key] = per_key.agg(F.count_if(~F.col("is_trained")))
     found = concurrently(ratings.sparkSession, {name: row.first for name, row in totals.items()})
 
-    given = found.pop("given")
-    for key, (n, stored_checksum, untrained) in found.items():
-        require((n or 0) == given.n, f"{given.n} ratings were split into {n}")
-        require(stored_checksum == given.checksum, "the sets hold other ratings than the input")
+    given, stored = found.pop("given"), found.pop("stored")
+    require(stored.n == given.n, f"{given.n} ratings were split into {stored.n}")
+    require(stored.checksum == given.checksum, "the sets hold other ratings than the input")
+    for key, (untrained,) in found.items():
         require(not untrained, f"{untrained} values of {key} occur in validation only")

@@ -13,6 +13,7 @@ import pytest
 from pyspark import cloudpickle
 
 from starsift.jobs.personalise import train_factor_model
+from starsift.jobs.prepare import verify_split
 from starsift.jobs.promotion import _with_trial_flag
 from starsift.models import blend, factors, fitting, regression
 from starsift.models.bias import ENTITIES
@@ -28,6 +29,7 @@ from starsift.operators.audit import rater_verdicts
 from starsift.operators.features import feature_table, with_catalogue
 from starsift.operators.matrix import RatingMatrix
 from starsift.operators.singular_values import singular_spectrum
+from starsift.operators.split import Split
 from starsift.operators.summaries import by_single_genre
 from starsift.recommend import neighbours
 from starsift.recommend.implicit import fit_audiences
@@ -313,3 +315,8 @@ def test_scored_rows_are_not_shuffled_with_their_users_effects(request, scattere
     errors = grid.errors(scattered)
     assert not any({"rating", "user_id_effects"} <= names for names in shuffled_columns(errors))
     assert_same_rows(errors, expected)
+
+
+def test_a_split_is_verified_without_a_checksum_per_user(spark, scattered):
+    split = Split(scattered, scattered.limit(0))
+    assert shuffled_bytes(spark, lambda: verify_split(scattered, split)) / N_RATINGS < 8
