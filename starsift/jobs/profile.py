@@ -12,6 +12,7 @@ from starsift.operators.summaries import (
     activity_lists,
     genre_lists,
     group_summary,
+    movie_summaries,
     overview,
     stack_summaries,
     value_frequency,
@@ -47,7 +48,10 @@ def read_summaries(profile: Version) -> DataFrame:
 
 def summary_tables(train: DataFrame, movies: DataFrame | None = None) -> dict[str, DataFrame]:
     """The tables that take a pass over the ratings. A feature table needs no `movies`."""
-    tables = {name: group_summary(train, key, movies) for key, name in SUMMARY_TABLES.items()}
+    summaries = {key: group_summary(train, key, movies) for key in SUMMARY_TABLES}
+    if movies is not None and not {"release_year", "genres"} & set(train.columns):
+        summaries |= movie_summaries(train, movies)
+    tables = {name: summaries[key] for key, name in SUMMARY_TABLES.items()}
     tables["release_year_summary"] = year_series(tables["release_year_summary"])
     return tables | {"rating_frequency": value_frequency(train)}
 

@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 
 from starsift.jobs.personalise import train_factor_model
 from starsift.jobs.prepare import verify_split
+from starsift.jobs.profile import summary_tables
 from starsift.jobs.promotion import _with_trial_flag
 from starsift.models import blend, factors, fitting, regression
 from starsift.models.bias import ENTITIES
@@ -30,7 +31,7 @@ from starsift.operators.features import feature_table, with_catalogue
 from starsift.operators.matrix import RatingMatrix
 from starsift.operators.singular_values import singular_spectrum
 from starsift.operators.split import Split
-from starsift.operators.summaries import by_single_genre
+from starsift.operators.summaries import by_single_genre, group_summary
 from starsift.recommend import neighbours
 from starsift.recommend.implicit import fit_audiences
 from starsift.sources.unzip import unzip_batches
@@ -320,3 +321,11 @@ def test_scored_rows_are_not_shuffled_with_their_users_effects(request, scattere
 def test_a_split_is_verified_without_a_checksum_per_user(spark, scattered):
     split = Split(scattered, scattered.limit(0))
     assert shuffled_bytes(spark, lambda: verify_split(scattered, split)) / N_RATINGS < 8
+
+
+def test_the_summaries_of_movies_share_one_pass(scattered, catalogue):
+    tables = summary_tables(scattered, catalogue)
+    for name in ("movie_summary", "release_year_summary", "genre_summary"):
+        assert not set(tables[name].inputFiles()) & set(scattered.inputFiles())
+    expected = group_summary(scattered, "genres", catalogue).collect()
+    assert_same_rows(tables["genre_summary"], expected)
