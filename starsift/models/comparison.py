@@ -54,9 +54,9 @@ class Comparison:
     def predictions(self) -> DataFrame:
         """Each validation rating beside ``prediction_1`` to ``prediction_6``."""
         best = best_row(self.sweep())
-        regularized = self.grid.prediction(LAMBDAS.index(best.lam) if best else 0)
-        formulas = [*_plain_predictions(self.grid), regularized]
-        return self.grid.attach(self.validation).selectExpr(
+        grid = self.grid.narrowed(LAMBDAS.index(best.lam) if best else 0, _SETTINGS.index(_PLAIN))
+        formulas = [*_plain_predictions(grid), grid.prediction(0)]
+        return grid.attach(self.validation).selectExpr(
             "user_id",
             "movie_id",
             "rating",
@@ -79,5 +79,5 @@ def compare_models(split: Split, movies: DataFrame | None = None) -> Comparison:
 
 
 def _plain_predictions(grid: BiasGrid) -> list[str]:
-    slot = _SETTINGS.index(_PLAIN)
+    slot = grid.settings.index(_PLAIN)
     return [grid.prediction(slot, n_factors) for n_factors in range(REGULARIZED - 1)]

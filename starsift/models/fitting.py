@@ -87,6 +87,20 @@ class BiasGrid:
         }
         return BiasModel(self.mean, self.n, setting.lam, effects)
 
+    def narrowed(self, *slots: int) -> "BiasGrid":
+        """A grid of just these slots, in this order, whose tables are cheaper to join."""
+        settings = [self.settings[slot] for slot in slots]
+        picked = F.when(F.isnotnull("effects"), array_of(f"effects[{slot}]" for slot in slots))
+        tables = {
+            factor: table if factor == "movie_id" else table.withColumn("effects", picked)
+            for factor, table in self.tables.items()
+        }
+        if self._has_histories():
+            recalled = recalled_effects("history", self.mean or 0.0, _lambdas(settings))
+            users = tables["user_id"].withColumn("effects", F.coalesce("effects", recalled))
+            tables["user_id"] = users.drop("history")
+        return replace(self, settings=settings, tables=tables)
+
     def attach(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Add the columns that `prediction` refers to, and the row counts ``<factor>_n``.
 

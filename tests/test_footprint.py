@@ -19,6 +19,7 @@ from starsift.jobs.promotion import _with_trial_flag
 from starsift.models import blend, factors, fitting, regression
 from starsift.models.bias import ENTITIES
 from starsift.models.clusters import _genre_shares
+from starsift.models.comparison import PREDICTION_COLUMNS, compare_models
 from starsift.models.factors import FactorModel, FactorSettings, fit_factor_model
 from starsift.models.fitting import Setting, fit_bias_grid, fit_bias_model
 from starsift.models.histories import HistorySums
@@ -37,7 +38,14 @@ from starsift.recommend.implicit import fit_audiences
 from starsift.sources.unzip import unzip_batches
 from starsift.storage.scratch import materialize, row_count
 from tests import samples
-from tests.support import assert_same_rows, physical_plan, shuffle_files, shuffled_bytes, table
+from tests.support import (
+    assert_same_rows,
+    physical_plan,
+    session_settings,
+    shuffle_files,
+    shuffled_bytes,
+    table,
+)
 
 
 def test_a_stored_table_leaves_no_shuffle_files(spark):
@@ -329,3 +337,20 @@ def test_the_summaries_of_movies_share_one_pass(scattered, catalogue):
         assert not set(tables[name].inputFiles()) & set(scattered.inputFiles())
     expected = group_summary(scattered, "genres", catalogue).collect()
     assert_same_rows(tables["genre_summary"], expected)
+
+
+@pytest.fixture(scope="module")
+def compared(scattered, catalogue):
+    """Six models of users with long and with short histories, scored on a tenth of the ratings."""
+    users = "if(user_id < 7000, user_id DIV 4, user_id) AS user_id"
+    ratings = scattered.selectExpr(users, "movie_id", "rating", "ts")
+    with session_settings(ratings.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        return compare_models(Split(ratings, ratings.where("ts % 10 = 0")), catalogue)
+
+
+def test_predictions_shuffle_only_the_effects_that_they_show(spark, compared, no_broadcast):
+    errors = (f"sqrt(avg(pow(rating - {name}, 2)))" for name in PREDICTION_COLUMNS)
+    found = compared.predictions().selectExpr(*errors)
+    assert shuffled_bytes(spark, found.collect) / N_RATINGS < 15
+    expected = [row.rmse for row in compared.leaderboard().orderBy("model_no").collect()]
+    np.testing.assert_allclose(found.collect()[0], expected)
