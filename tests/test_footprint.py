@@ -18,6 +18,7 @@ from starsift.jobs.profile import summary_tables
 from starsift.jobs.promotion import _with_trial_flag
 from starsift.models import blend, factors, fitting, regression
 from starsift.models.bias import ENTITIES
+from starsift.models.bootstrap import rmse_intervals
 from starsift.models.clusters import _genre_shares
 from starsift.models.comparison import PREDICTION_COLUMNS, compare_models
 from starsift.models.factors import FactorModel, FactorSettings, fit_factor_model
@@ -354,3 +355,10 @@ def test_predictions_shuffle_only_the_effects_that_they_show(spark, compared, no
     assert shuffled_bytes(spark, found.collect) / N_RATINGS < 15
     expected = [row.rmse for row in compared.leaderboard().orderBy("model_no").collect()]
     np.testing.assert_allclose(found.collect()[0], expected)
+
+
+def test_intervals_shuffle_no_whole_grid_of_effects(spark, compared, no_broadcast):
+    intervals = rmse_intervals(compared.predictions(), PREDICTION_COLUMNS, resamples=20)
+    assert shuffled_bytes(spark, intervals.collect) / N_RATINGS < 20
+    found = [(row.model_no, row.rmse) for row in intervals.collect()]
+    assert_same_rows(compared.leaderboard().select("model_no", "rmse"), found)
