@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
+from starsift.jobs.modelling import tune_model
 from starsift.jobs.personalise import train_factor_model
 from starsift.jobs.prepare import verify_split
 from starsift.jobs.profile import summary_tables
@@ -257,9 +258,23 @@ def test_a_published_factor_model_is_written_once(spark, folder, monkeypatch):
         assert side.selectExpr("sum(n)").first()[0] == ratings.count()
 
 
-def test_a_fit_shuffles_few_bytes_per_rating(spark, scattered, catalogue, no_broadcast):
+@pytest.fixture
+def fit_shuffles(no_broadcast, monkeypatch) -> list[set[str]]:
+    """Collects the `shuffled_columns` of every table that a fit stores."""
+    seen = []
+
+    def watched(rows, **options):
+        seen.extend(shuffled_columns(rows))
+        return materialize(rows, **options)
+
+    monkeypatch.setattr(fitting, "materialize", watched)
+    return seen
+
+
+def test_a_fit_shuffles_few_bytes_per_rating(spark, scattered, catalogue, fit_shuffles):
     shuffled = shuffled_bytes(spark, lambda: fit_bias_model(scattered, movies=catalogue))
     assert shuffled / N_RATINGS < 16
+    assert fit_shuffles and not any("rating" in names for names in fit_shuffles)
 
 
 def test_a_fit_stores_no_sums_per_combination_of_attributes(scattered, no_broadcast, monkeypatch):
@@ -329,7 +344,7 @@ def test_scored_rows_are_not_shuffled_with_their_users_effects(request, scattere
 
 def test_a_split_is_verified_without_a_checksum_per_user(spark, scattered):
     split = Split(scattered, scattered.limit(0))
-    assert shuffled_bytes(spark, lambda: verify_split(scattered, split)) / N_RATINGS < 8
+    assert shuffled_bytes(spark, lambda: verify_split(scattered, split)) / N_RATINGS < 5
 
 
 def test_the_summaries_of_movies_share_one_pass(scattered, catalogue):
@@ -362,3 +377,9 @@ def test_intervals_shuffle_no_whole_grid_of_effects(spark, compared, no_broadcas
     assert shuffled_bytes(spark, intervals.collect) / N_RATINGS < 20
     found = [(row.model_no, row.rmse) for row in intervals.collect()]
     assert_same_rows(compared.leaderboard().select("model_no", "rmse"), found)
+
+
+def test_tuning_shuffles_few_bytes_per_rating(spark, scattered, catalogue, folder, fit_shuffles):
+    split = Split(scattered, scattered.where("ts % 10 = 0"))
+    assert shuffled_bytes(spark, lambda: tune_model(split, catalogue, folder)) / N_RATINGS < 70
+    assert fit_shuffles and not any("rating" in names for names in fit_shuffles)
