@@ -5,7 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.models.fitting import BiasGrid, Setting, fit_bias_grid
+from starsift.models.bias import ALL_FACTORS
+from starsift.models.fitting import BiasGrid, GridFit, Setting
+from starsift.models.scoring import fit_and_score
 from starsift.models.tuning import LAMBDAS, best_row, complete_rmse, mark_best, of_candidate
 from starsift.operators.split import Split
 from starsift.storage.scratch import materialize
@@ -32,10 +34,15 @@ _SETTINGS = (*(Setting(lam) for lam in LAMBDAS), _PLAIN)
 class Comparison:
     """The fitted models, and the validation error of each ``model_no`` and ``lam``."""
 
-    grid: BiasGrid
+    fit: GridFit
     validation: DataFrame
     errors: DataFrame
 
+    @property
+    def grid(self) -> BiasGrid:
+        """All the models, with the effects of every user."""
+        return self.fit.grid
+
     def leaderboard(self) -> DataFrame:
         """``model_no, method, rmse``, with the regularized model at its best shrinkage."""
         method = F.element_at(F.lit(list(METHODS)), F.col("model_no"))
@@ -54,7 +61,8 @@ class Comparison:
     def predictions(self) -> DataFrame:
         """Each validation rating beside ``prediction_1`` to ``prediction_6``."""
         best = best_row(self.sweep())
-        grid = self.grid.narrowed(LAMBDAS.index(best.lam) if best else 0, _SETTINGS.index(_PLAIN))
+        slots = LAMBDAS.index(best.lam) if best else 0, _SETTINGS.index(_PLAIN)
+        grid = self.fit.for_held_out.narrowed(*slots)
         formulas = [*_plain_predictions(grid), grid.prediction(0)]
         return grid.attach(self.validation).selectExpr(
             "user_id",
@@ -65,17 +73,17 @@ class Comparison:
 
 
 def compare_models(split: Split, movies: DataFrame | None = None) -> Comparison:
-    """Fit all six models in three passes over the training set, and score them in one more."""
-    grid = fit_bias_grid(split.train, _SETTINGS, movies=movies)
-    plain = _plain_predictions(grid)
-    regularized = [grid.prediction(slot) for slot in range(len(LAMBDAS))]
-    errors = grid.errors(split.validation, plain + regularized).select(
+    """Fit all six models together on the training set, and score them on the validation set."""
+    plain = [(_SETTINGS.index(_PLAIN), n_factors) for n_factors in range(REGULARIZED - 1)]
+    regularized = [(slot, len(ALL_FACTORS)) for slot in range(len(LAMBDAS))]
+    fit, errors = fit_and_score(split, _SETTINGS, movies=movies, candidates=plain + regularized)
+    errors = errors.select(
         F.least(F.col("candidate") + 1, F.lit(REGULARIZED)).alias("model_no"),
         of_candidate([0.0] * len(plain) + list(LAMBDAS)).alias("lam"),
         complete_rmse(),
         (F.col("n") - F.col("n_scored")).alias("n_unscored"),
     )
-    return Comparison(grid, split.validation, materialize(errors))
+    return Comparison(fit, split.validation, materialize(errors))
 
 
 def _plain_predictions(grid: BiasGrid) -> list[str]:

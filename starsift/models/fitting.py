@@ -10,7 +10,7 @@ by user and one by all further factors together.
 On large inputs the second pass brings together each user's *history*, their ratings with what is
 known of the movies, and does the sums of the third as well. Most users have far fewer ratings than
 a wide grid has slots, so their effects aren't stored or shuffled but worked out from their history
-when needed.
+when needed. Held-out ratings can come along in that pass, to be scored where their user is.
 """
 
 from collections.abc import Mapping, Sequence
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from starsift.functions.statistics import sums
 from starsift.functions.vectors import array_of, sql_double
 from starsift.models.bias import ALL_FACTORS, DEFAULT_LAM, ENTITIES, BiasModel, attach_tables
-from starsift.models.histories import REMEMBERED, HistorySums, recalled_effects
+from starsift.models.histories import HELD, HistorySums, recalled_effects
 from starsift.operators.features import movie_attributes
 from starsift.operators.joins import HotKeys, fits_broadcast
 from starsift.operators.parcels import lookup_and_group
@@ -169,6 +169,19 @@ class BiasGrid:
         return "user_id" in self.tables and "history" in self.tables["user_id"].columns
 
 
+@dataclass(frozen=True)
+class GridFit:
+    """A `grid`, and what its fit found out about some held-out ratings on the way.
+
+    `for_held_out` predicts those ratings just as `grid` does, but may lack all other users.
+    `held_sums` has the held-out rows of `HistorySums.of_block`, if the fit went by histories.
+    """
+
+    grid: BiasGrid
+    for_held_out: BiasGrid
+    held_sums: DataFrame | None = None
+
+
 def fit_bias_model(
     ratings: DataFrame,
     lam: float = DEFAULT_LAM,
@@ -191,23 +204,34 @@ def fit_bias_grid(
     catalogue is given as `movies`, release year and genres need not be columns of `ratings`; they
     are then joined to one row per movie instead of to every rating.
     """
+    return fit_with_held_out(ratings, None, settings, factors, movies).grid
+
+
+def fit_with_held_out(
+    ratings: DataFrame,
+    held_out: DataFrame | None,
+    settings: Sequence[Setting],
+    factors: Sequence[str],
+    movies: DataFrame | None,
+) -> GridFit:
+    """`fit_bias_grid`, with ratings of the same columns that have no say in it."""
     if not factors or tuple(factors[:2]) != ENTITIES[: len(factors)]:
         raise ValueError(f"factors must start with the movie and then the user, not {factors}")
     grid = _fit_movies(ratings, settings, movies)
     if len(factors) == 1:
-        return grid
+        return GridFit(grid, grid)
     hot, attributes = HotKeys(ratings, grid.tables, grid.n), factors[2:]
     is_wide = len(settings) >= _WIDE_GRID
     is_costly = is_wide or attributes and not fits_broadcast(grid.tables["movie_id"])
     if is_costly and not hot.is_negligible():
-        return _fit_from_histories(grid, ratings, attributes, hot)
+        return _fit_from_histories(grid, ratings, held_out, attributes, hot)
     grid = _fit_users(grid, ratings, hot)
     if not attributes:
-        return grid
+        return GridFit(grid, grid)
     cells = materialize(grid.attach(ratings, hot).groupBy(*attributes).agg(*_residual_sums(grid)))
     grid = _fit_attributes(grid, dict.fromkeys(attributes, cells))
     release(cells)
-    return grid
+    return GridFit(grid, grid)
 
 
 def _fit_movies(
@@ -232,16 +256,24 @@ def _fit_users(grid: BiasGrid, ratings: DataFrame, hot: HotKeys) -> BiasGrid:
 
 
 def _fit_from_histories(
-    grid: BiasGrid, ratings: DataFrame, attributes: Sequence[str], hot: HotKeys
-) -> BiasGrid:
+    grid: BiasGrid,
+    ratings: DataFrame,
+    held_out: DataFrame | None,
+    attributes: Sequence[str],
+    hot: HotKeys,
+) -> GridFit:
     """Fit the users and all further factors with a single shuffle by user."""
+    own = [name for name in attributes if name in ratings.columns]
+    rows = ratings.select(*ENTITIES, "rating", *own, F.lit(False).alias(HELD))
+    if held_out is not None:
+        rows = rows.union(held_out.select(*ENTITIES, "rating", *own, F.lit(True)))
+        hot = HotKeys(rows)
+
     busy, busy_effects = None, {}
     if hot.salts(["user_id"]):
         busy = _fit_users(grid, ratings.where(hot.is_hot("user_id")), hot).tables["user_id"]
         busy_effects = {row.user_id: row.effects for row in busy.collect()}
 
-    own = [name for name in attributes if name in ratings.columns]
-    rows = ratings.select(*ENTITIES, "rating", *own)
     movies = grid.tables["movie_id"].select(
         "movie_id",
         *(F.col(name).alias(f"movie_id_{name}") for name in ("n", "total")),
@@ -252,16 +284,19 @@ def _fit_from_histories(
     schema = history_sums.schema(dict(rows.dtypes + movies.dtypes), attributes)
     parts = lookup_and_group(rows, movies, "movie_id", "user_id", hot, add_up, schema)
     parts, factor = materialize(parts, compact=True), F.col("_factor")
+    fitted, held_sums = parts.where(~F.col(HELD)), parts.where(HELD)
+
+    def users(among: DataFrame) -> DataFrame:
+        found = among.where(factor == "user_id").select("user_id", "n", "sums", "history")
+        found = _shrink(found, "user_id", grid.settings)
+        return found if busy is None else found.unionByName(busy, allowMissingColumns=True)
 
-    users = parts.where(factor == "user_id").select("user_id", "n", "sums", "history")
-    users = _shrink(users, "user_id", grid.settings)
-    if busy is not None:
-        users = users.unionByName(busy, allowMissingColumns=True)
     cells = {
-        name: parts.where(factor.isNull() | (factor == name)).select(*attributes, "n", "sums")
+        name: fitted.where(factor.isNull() | (factor == name)).select(*attributes, "n", "sums")
         for name in attributes
     }
-    return _fit_attributes(grid.with_table("user_id", users), cells)
+    grid = _fit_attributes(grid.with_table("user_id", users(fitted)), cells)
+    return GridFit(grid, grid.with_table("user_id", users(fitted.where("has_held"))), held_sums)
 
 
 def _lambdas(settings: Sequence[Setting]) -> list[tuple[float, float]]:

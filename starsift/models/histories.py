@@ -1,10 +1,11 @@
 """Sums over users' histories, for all the slots of a grid at once.
 
 A history lists a user's ratings, each with the count and the total of its movie's ratings. What the
-mean and the movie's effect leave of a rating follows from those for any shrinkage.
+mean and the movie's effect leave of a rating follows from those for any shrinkage. Ratings that are
+marked as `HELD` have no say in any effect; they are only scored.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,9 @@ from starsift.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 REMEMBERED = ("rating", "movie_id_n", "movie_id_total")
+HELD = "_held"
+# The terms of a prediction that are known within a block of users, in the order of fitting.
+LEVELS = ("mean", "movie_id", "user_id")
 
 
 def recalled_effects(history: str, mean: float, lambdas: Sequence[tuple[float, float]]) -> Column:
@@ -48,7 +52,8 @@ class HistorySums:
             for names in (["user_id", *attributes], REMEMBERED)
         )
         history = f"history array<struct<{entry}>>"
-        return f"_factor string, {keys}, n bigint, sums array<double>, {history}"
+        figures = f"n bigint, sums array<double>, {history}, has_held boolean"
+        return f"{HELD} boolean, _factor string, {keys}, {figures}"
 
     def of_block(
         self, entries: pa.Table, attributes: Sequence[str], busy: Mapping[int, Sequence[float]]
@@ -58,41 +63,46 @@ class HistorySums:
         A user gets ``n`` and the residual ``sums``, or else the ``history`` if that is shorter. An
         attribute's value gets the ``sums`` of what the user effects leave. Rows without a factor
         hold the ``n`` of each combination of attributes. The `busy` users, whose histories may be
-        incomplete, come with their effects and get no row.
+        incomplete, come with their effects and get no row. The rows that are marked as `HELD` are
+        those of `_HeldOutSums`, and ``has_held`` tells whether a user had any ratings to score.
         """
+        held, entries = entries.filter(entries[HELD]), entries.filter(pc.invert(entries[HELD]))
         ids, user = _numbered(entries["user_id"])
-        given = pc.index_in(ids, pa.array(list(busy), ids.type))
+        busy_ids = pa.array(list(busy), ids.type)
+        given = pc.index_in(ids, busy_ids)
         n, is_busy = np.bincount(user), given.is_valid().to_numpy(zero_copy_only=False)
         known = np.array(list(busy.values()), float).reshape(len(busy), len(self.lambdas))
-        known = known[given.drop_null().to_numpy()]
+        places = given.drop_null().to_numpy()
         is_short = (n * len(REMEMBERED) < len(self.lambdas)) & ~is_busy
         is_long = ~is_short & ~is_busy
 
         numbered = {name: _numbered(entries[name]) for name in attributes}
         sums = {name: [] for name in ("user_id", *attributes)}
-        for left, (_, lam), theirs in zip(self._residuals(entries), self.lambdas, known.T):
+        scored = _HeldOutSums(held, pa.concat_arrays([ids, busy_ids]), attributes, self.mean)
+        for left, (movie_lam, lam), theirs in zip(self._residuals(entries), self.lambdas, known.T):
             totals = np.bincount(user, left)
             sums["user_id"].append(totals[is_long])
             effects = totals / (n + lam)
-            effects[is_busy] = theirs
+            effects[is_busy] = theirs[places]
+            scored.add_slot(movie_lam, np.append(effects, theirs))
             left -= effects[user]
             for name, (_, value) in numbered.items():
                 sums[name].append(np.bincount(value, left))
-        sums = {name: from_matrix(np.stack(slots, axis=1)) for name, slots in sums.items()}
+        sums = {name: _side_by_side(slots) for name, slots in sums.items()}
 
         kept = np.flatnonzero(is_short[user])
         kept = kept[np.argsort(user[kept], kind="stable")]
         fields = [entries[name].combine_chunks().take(kept) for name in REMEMBERED]
         offsets = np.append(0, np.cumsum(n[is_short])).astype(np.int32)
         history = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, REMEMBERED))
-        parts = [
-            _about("user_id", ids.filter(is_long), n=n[is_long], sums=sums["user_id"]),
-            _about("user_id", ids.filter(is_short), n=n[is_short], history=history),
+        users = _about("user_id", ids, n=n, has_held=np.isin(np.arange(len(ids)), scored.user))
+        fitted = [
+            users.filter(is_long).append_column("sums", sums["user_id"]),
+            users.filter(is_short).append_column("history", history),
             *(_about(name, values, sums=sums[name]) for name, (values, _) in numbered.items()),
+            *_cells(entries, attributes),
         ]
-        if attributes:
-            cells = entries.group_by(list(attributes), use_threads=False)
-            parts.append(cells.aggregate([([], "count_all")]).rename_columns({"count_all": "n"}))
+        parts = [*_marked(fitted, False), *_marked(scored.parts(), True)]
         return pa.concat_tables(parts, promote_options="default").combine_chunks()
 
     def _residuals(self, entries: pa.Table) -> Iterator[np.ndarray]:
@@ -101,6 +111,57 @@ class HistorySums:
         return (rating - (self.mean + excess / (n + lam)) for lam, _ in self.lambdas)
 
 
+class _HeldOutSums:
+    """What the mean and the effects of movies and users leave of a block's held-out ratings."""
+
+    def __init__(self, held: pa.Table, users: pa.Array, attributes: Sequence[str], mean: float):
+        user = pc.index_in(held["user_id"], users, skip_nulls=True)
+        is_known = pc.and_(user.is_valid(), held["movie_id_n"].is_valid())
+        is_scored = pc.and_(is_known, held["rating"].is_valid())
+        self.user = user.filter(is_scored).to_numpy()
+        self._rows, self._n_held, self._mean = held.filter(is_scored), len(held), mean
+        self._numbered = {name: _numbered(self._rows[name]) for name in attributes}
+        self._squares, self._sums = [], {name: [] for name in attributes}
+
+    def add_slot(self, movie_lam: float, user_effects: np.ndarray) -> None:
+        """Score one more slot, given an effect for each of the `users`."""
+        rating, n, total = (self._rows[name].to_numpy() for name in REMEMBERED)
+        with_movie = self._mean + (total - n * self._mean) / (n + movie_lam)
+        predictions = (self._mean, with_movie, with_movie + user_effects[self.user])
+        errors = [rating - prediction for prediction in predictions]
+        self._squares.append([np.sum(left**2) for left in errors])
+        for name, (_, value) in self._numbered.items():
+            self._sums[name].append(np.bincount(value, errors[-1]))
+
+    def parts(self) -> Iterator[pa.Table]:
+        """The rows that add up over all blocks.
+
+        Each of the `LEVELS` gets the ``sums`` of the squared errors after it. Its ``n`` counts the
+        ratings scored, but that of the mean counts all. Attributes get the same rows as in the fit.
+        """
+        if not self._n_held:
+            return
+        counts = [self._n_held, len(self._rows), len(self._rows)]
+        yield pa.table({"_factor": LEVELS, "n": counts, "sums": _side_by_side(self._squares)})
+        for name, (values, _) in self._numbered.items():
+            yield _about(name, values, sums=_side_by_side(self._sums[name]))
+        yield from _cells(self._rows, list(self._numbered))
+
+
+def _side_by_side(slots: Sequence[Sequence[float]]) -> pa.Array:
+    return from_matrix(np.stack(slots, axis=1, dtype=float))
+
+
+def _cells(entries: pa.Table, attributes: Sequence[str]) -> Iterator[pa.Table]:
+    if attributes:
+        cells = entries.group_by(list(attributes), use_threads=False)
+        yield cells.aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
+
+
+def _marked(parts: Iterable[pa.Table], is_held: bool) -> list[pa.Table]:
+    return [part.append_column(HELD, pa.repeat(is_held, len(part))) for part in parts]
+
+
 def _numbered(column: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """A column's distinct values, null included, and each row's place among them."""
     encoded = column.combine_chunks().dictionary_encode(null_encoding="encode")

@@ -383,3 +383,23 @@ def test_tuning_shuffles_few_bytes_per_rating(spark, scattered, catalogue, folde
     split = Split(scattered, scattered.where("ts % 10 = 0"))
     assert shuffled_bytes(spark, lambda: tune_model(split, catalogue, folder)) / N_RATINGS < 70
     assert fit_shuffles and not any("rating" in names for names in fit_shuffles)
+
+
+@pytest.fixture(scope="module")
+def long_histories(scattered):
+    """A split in which users have twenty ratings each, and every fourth has some held out."""
+    ratings = scattered.selectExpr("user_id DIV 4 AS user_id", "movie_id", "rating", "ts")
+    return Split(ratings, ratings.where("ts % 5 = 0 AND user_id % 4 = 0"))
+
+
+def test_models_are_compared_without_shuffling_users_effects(
+    spark, long_histories, catalogue, no_broadcast
+):
+    shuffled = shuffled_bytes(spark, lambda: compare_models(long_histories, catalogue))
+    assert shuffled / N_RATINGS < 10
+
+
+def test_predictions_look_up_only_users_with_held_out_ratings(compared, no_broadcast):
+    wanted = compared.validation.select("user_id").distinct().collect()
+    assert_same_rows(compared.fit.for_held_out.tables["user_id"].select("user_id"), wanted)
+    assert compared.grid.tables["user_id"].count() == 2750 > len(wanted)
