@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import HotKeys, lookup
+from starsift.operators.joins import HotKeys, fits_broadcast, lookup
 from starsift.operators.split import unseen_reason
 from starsift.operators.stacking import one_row, stack
 from starsift.storage.versions import Version
@@ -48,12 +48,12 @@ class BiasModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``."""
-        return self.with_effects(rows).select(*rows.columns, self.prediction().alias("prediction"))
+        return self._with_terms(rows).select(*rows.columns, self.prediction().alias("prediction"))
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction`` and a ``status``, which is ok or says which of the ids is unseen."""
         reason = unseen_reason(F.isnull("user_id_n"), F.isnull("movie_id_n"))
-        return self.with_effects(pairs).select(
+        return self._with_terms(pairs).select(
             *pairs.columns,
             F.coalesce(reason, F.lit("ok")).alias("status"),
             self.prediction().alias("prediction"),
@@ -62,7 +62,7 @@ class BiasModel:
     def residuals(self, ratings: DataFrame) -> DataFrame:
         """Add ``residual``, the part of the rating that the model leaves unexplained."""
         residual = (F.col("rating") - self.prediction()).alias("residual")
-        return self.with_effects(ratings).select(*ratings.columns, residual)
+        return self._with_terms(ratings).select(*ratings.columns, residual)
 
     def movie_appeal(self) -> DataFrame:
         """``movie_id, n, appeal``: the sum of all the effects that depend on the movie alone."""
@@ -106,6 +106,23 @@ class BiasModel:
         effects = version.read_all(f"{factor}_effects" for factor in header.factors)
         return cls(header.mean, header.n, header.lam, dict(zip(header.factors, effects.values())))
 
+    def _with_terms(self, rows: DataFrame) -> DataFrame:
+        """Add what `prediction` needs, and the row counts of the movie and the user.
+
+        An attribute that takes a shuffle is joined to the movies instead of to all their rows.
+        """
+        movies = self.effects["movie_id"]
+        carried = set(ATTRIBUTES) & set(movies.columns) - set(rows.columns)
+        large = {
+            name: table
+            for name, table in self.effects.items()
+            if name in carried and not fits_broadcast(table)
+        }
+        tables = {name: table for name, table in self.effects.items() if name not in large}
+        tables["movie_id"] = attach_tables(movies, large)
+        names = {f"movie_id_{name}_effect": f"{name}_effect" for name in large}
+        return attach_tables(rows, tables, HotKeys(rows)).withColumnsRenamed(names)
+
     def _header(self) -> DataFrame:
         return one_row(
             self.effects["movie_id"].sparkSession,

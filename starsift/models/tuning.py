@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from starsift.functions.statistics import rmse
 from starsift.functions.vectors import array_of, sql_double
 from starsift.models.bias import ENTITIES, BiasModel
-from starsift.models.fitting import BiasGrid, Setting, fit_bias_grid, fit_bias_model
+from starsift.models.fitting import BiasGrid, Setting, fit_bias_model
+from starsift.models.scoring import fit_and_score
 from starsift.operators.split import Split, split_ratings
 from starsift.operators.stacking import stack
 from starsift.session import concurrently
@@ -39,11 +40,9 @@ def sweep_lambdas(
     split: Split, movies: DataFrame | None = None, lambdas: Sequence[float] = LAMBDAS
 ) -> Sweep:
     """Fit every shrinkage value on the training set and score it on the validation set."""
-    grid = fit_bias_grid(split.train, [Setting(lam) for lam in lambdas], movies=movies)
-    errors = grid.errors(split.validation).select(
-        of_candidate(lambdas).alias("lam"), complete_rmse()
-    )
-    return Sweep(grid, mark_best(errors, "lam"))
+    fit, errors = fit_and_score(split, [Setting(lam) for lam in lambdas], movies=movies)
+    errors = errors.select(of_candidate(lambdas).alias("lam"), complete_rmse())
+    return Sweep(fit.grid, mark_best(errors, "lam"))
 
 
 def of_candidate(values: Sequence[float]) -> Column:
@@ -71,7 +70,7 @@ def best_row(errors: DataFrame) -> Row | None:
 def sweep_movie_and_user(split: Split, lambdas: Sequence[float] = COARSE_LAMBDAS) -> DataFrame:
     """The error of the two-factor model for every ``lam_movie`` with every ``lam_user``."""
     settings = [Setting(movie, user) for movie, user in product(lambdas, repeat=2)]
-    errors = fit_bias_grid(split.train, settings, ENTITIES).errors(split.validation)
+    _, errors = fit_and_score(split, settings, ENTITIES)
     labelled = errors.select(
         of_candidate([setting.lam for setting in settings]).alias("lam_movie"),
         of_candidate([setting.user_lam for setting in settings]).alias("lam_user"),
@@ -117,9 +116,9 @@ def cross_validate(
     @scratch_scope()
     def fold_errors(fold: int) -> DataFrame:
         in_fold = F.col("fold") == fold
-        grid = fit_bias_grid(folded.where(~in_fold).drop("fold"), settings, movies=movies)
-        per_lambda = materialize(grid.errors(folded.where(in_fold).drop("fold")))
-        return spark.createDataFrame(per_lambda.toArrow())
+        split = Split(folded.where(~in_fold).drop("fold"), folded.where(in_fold).drop("fold"))
+        _, per_lambda = fit_and_score(split, settings, movies=movies)
+        return spark.createDataFrame(materialize(per_lambda).toArrow())
 
     if fits_side_by_side(folded, folds):
         errors = concurrently(spark, {k: partial(fold_errors, k) for k in range(folds)})

@@ -28,6 +28,7 @@ from starsift.models.histories import HistorySums
 from starsift.models.joint import fit_jointly
 from starsift.models.point_in_time import predict_from_the_past
 from starsift.models.residuals import genre_affinities
+from starsift.models.tuning import sweep_lambdas
 from starsift.operators import cosines, graph, joins, nearest, parcels
 from starsift.operators.audit import rater_verdicts
 from starsift.operators.features import feature_table, with_catalogue
@@ -403,3 +404,20 @@ def test_predictions_look_up_only_users_with_held_out_ratings(compared, no_broad
     wanted = compared.validation.select("user_id").distinct().collect()
     assert_same_rows(compared.fit.for_held_out.tables["user_id"].select("user_id"), wanted)
     assert compared.grid.tables["user_id"].count() == 2750 > len(wanted)
+
+
+def test_a_sweep_shuffles_no_users_effects(spark, long_histories, catalogue, no_broadcast):
+    def sweep():
+        return sweep_lambdas(long_histories, catalogue).errors.collect()
+
+    assert shuffled_bytes(spark, sweep) / N_RATINGS < 10
+
+
+def test_a_model_shuffles_ratings_by_movie_and_user_only(request, scattered, catalogue):
+    model = fit_bias_model(scattered.where("movie_id > 0 AND user_id > 0"), movies=catalogue)
+    rows = scattered.where("user_id < 300")
+    expected = model.score(rows).collect()
+    assert {"ok", "unseen_user", "unseen_movie"} <= {row.status for row in expected}
+    request.getfixturevalue("no_broadcast")
+    assert sum("rating" in names for names in shuffled_columns(model.predict(rows))) == 2
+    assert_same_rows(model.score(rows), expected)
