cross_validated_lambda: fit all folds in shared passes

Symptom: Every fold scanned and shuffled all ratings anew, and five fits side by side took more than 1,500 MB on Spark's driver.
Evidence: 80,000 ratings took 2.76 million rows read and 158 stages, 96 of them scans; on 800,000 the run was stopped for driver memory after 31.8 million rows, so there is no earlier figure for 8 million.
Fix: Add up the movies and find hot keys once, shuffle each rating once with its movie's figures for all folds, and work through a block of users one fold at a time, without storing the users.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3168 -> 1667 s, shuffle 5.60 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 13.22 -> 6.67 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 113 -> 134 MB; at 6 GB of input CPU 18110 -> 10450 s, shuffle 45.22 -> 25.49 GB, spill 0.00 -> 0.00 GB, read 82.61 -> 47.57 GB, longest task 58 -> 72 s, peak JVM execution memory of a task 336 -> 671 MB; with hot keys, at 1 GB of input CPU 3233 -> 1861 s, shuffle 5.02 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 14.54 -> 6.91 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 202 -> 453 MB.

@@ -1,6 +1,6 @@
 """The additive rating model: the overall mean plus one effect per factor."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -138,20 +138,23 @@ def attach_tables(
     tables: Mapping[str, DataFrame],
     hot: HotKeys | None = None,
     weight: float | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Look up each factor's table, whose values arrive as ``<factor>_<column>``.
 
     A null year or genres text is a key with its own entry. Attributes that the movie table carries
     are handed on under their own names, unless the rows bring theirs. For `weight`, see `lookup`.
+    The columns `by` are further keys of the rows and of every table.
     """
     for factor, table in tables.items():
-        others = [name for name in table.columns if name != factor]
+        keys = [*by, factor]
+        others = [name for name in table.columns if name not in keys]
         present = rows.columns
         values = [
             F.col(name) if name in ATTRIBUTES else F.col(name).alias(f"{factor}_{name}")
             for name in others
             if not (name in ATTRIBUTES and name in present)
         ]
-        keyed, match_nulls = table.select(factor, *values), factor not in ENTITIES
-        rows = lookup(rows, keyed, factor, match_nulls=match_nulls, hot=hot, weight=weight)
+        keyed, match_nulls = table.select(*keys, *values), factor not in ENTITIES
+        rows = lookup(rows, keyed, keys, match_nulls=match_nulls, hot=hot, weight=weight)
     return rows

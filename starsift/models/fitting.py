@@ -11,6 +11,7 @@ On large inputs the second pass brings together each user's *history*, their rat
 known of the movies, and does the sums of the third as well. Most users have far fewer ratings than
 a wide grid has slots, so their effects aren't stored or shuffled but worked out from their history
 when needed. Held-out ratings can come along in that pass, to be scored where their user is.
+The folds of a cross-validation share these passes too.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,17 +19,19 @@ from dataclasses import dataclass, replace
 from functools import partial
 from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starsift.functions.statistics import sums
 from starsift.functions.vectors import array_of, sql_double
 from starsift.models.bias import ALL_FACTORS, DEFAULT_LAM, ENTITIES, BiasModel, attach_tables
-from starsift.models.histories import HELD, HistorySums, recalled_effects
-from starsift.operators.features import movie_attributes
+from starsift.models.folds import sums_per_fold
+from starsift.models.histories import FOLD, HELD, HistorySums, recalled_effects
+from starsift.models.tally import Tally, tally_ratings
 from starsift.operators.joins import HotKeys, fits_broadcast
-from starsift.operators.parcels import lookup_and_group
-from starsift.storage.scratch import materialize, release, totals
+from starsift.operators.parcels import lookup_and_group, work_on_blocks
+from starsift.operators.stacking import stack
+from starsift.storage.scratch import materialize, release
 
 # From this many slots on, a user's partial sums outweigh the ratings that they are made of.
 _WIDE_GRID = 8
@@ -65,20 +68,31 @@ class BiasGrid:
     The movie table holds just a count and an ``excess`` over the mean, from which any slot's effect
     follows, so it stays narrow. Every other table holds an array of ``effects``, in whose place a
     user may have a short ``history``.
+
+    A grid that was fitted on `Folds` holds all its models once per fold. Their means are then the
+    `fold_means`, and every table and all rows to be scored have ``fold`` as a further key.
     """
 
     mean: float | None
     n: int
     settings: Sequence[Setting]
     tables: Mapping[str, DataFrame]
+    fold_means: Sequence[float | None] = ()
+
+    @property
+    def by(self) -> list[str]:
+        """The keys that every table has besides its factor."""
+        return [FOLD] if self.fold_means else []
 
     def model(self, slot: int) -> BiasModel:
         """One slot as a model of its own."""
+        if self.fold_means:
+            raise ValueError("a grid with folds has more than one model per slot")
         setting = self.settings[slot]
         formulas = dict.fromkeys(self.tables, F.col("effects")[slot])
         formulas["movie_id"] = F.expr(f"excess / (n + {setting.shrinkage('movie_id')})")
         if self._has_histories():
-            recalled = recalled_effects("history", self.mean or 0.0, _lambdas([setting]))[0]
+            recalled = self._recalled("history", [setting])[0]
             formulas["user_id"] = F.coalesce(formulas["user_id"], recalled)
         working = ("mean", "total", "excess", "effects", "history")
         effects = {
@@ -96,7 +110,7 @@ class BiasGrid:
             for factor, table in self.tables.items()
         }
         if self._has_histories():
-            recalled = recalled_effects("history", self.mean or 0.0, _lambdas(settings))
+            recalled = self._recalled("history", settings)
             users = tables["user_id"].withColumn("effects", F.coalesce("effects", recalled))
             tables["user_id"] = users.drop("history")
         return replace(self, settings=settings, tables=tables)
@@ -114,10 +128,10 @@ class BiasGrid:
         weight = 1 + len(large) * len(self.settings) / _SLOTS_PER_ROW if large else None
         for factor in dict.fromkeys([*entities[:1], *large, *entities, *attributes]):
             table = {factor: self.tables[factor]}
-            rows = attach_tables(rows, table, hot, weight if factor == "user_id" else None)
+            rows = attach_tables(rows, table, hot, weight if factor == "user_id" else None, self.by)
         if not self._has_histories():
             return rows
-        recalled = recalled_effects("user_id_history", self.mean or 0.0, _lambdas(self.settings))
+        recalled = self._recalled("user_id_history", self.settings)
         effects = F.coalesce("user_id_effects", recalled)
         return rows.withColumn("user_id_effects", effects).drop("user_id_history")
 
@@ -145,17 +159,17 @@ class BiasGrid:
         totals = (
             self.attach(rows)
             .withColumn("actual", F.expr(f"if({known}, rating, NULL)"))
+            .groupBy(*self.by)
             .agg(
                 F.count("*").alias("n"),
                 F.count("actual").alias("n_scored"),
                 array_of(f"sum(pow(actual - {p}, 2))" for p in predictions).alias("squared"),
             )
         )
+        rmse = F.sqrt(F.try_divide("squared", "n_scored")).alias("rmse")
         return totals.select(
-            "n", "n_scored", F.posexplode("squared").alias("candidate", "squared")
-        ).select(
-            "candidate", "n", "n_scored", F.sqrt(F.try_divide("squared", "n_scored")).alias("rmse")
-        )
+            *self.by, "n", "n_scored", F.posexplode("squared").alias("candidate", "squared")
+        ).select(*self.by, "candidate", "n", "n_scored", rmse)
 
     def slot_predictions(self) -> list[str]:
         """SQL for the full prediction of every slot."""
@@ -168,6 +182,11 @@ class BiasGrid:
     def _has_histories(self) -> bool:
         return "user_id" in self.tables and "history" in self.tables["user_id"].columns
 
+    def _recalled(self, history: str, settings: Sequence[Setting]) -> Column:
+        means = ", ".join(sql_double(mean or 0.0) for mean in self.fold_means)
+        mu = f"array({means})[{FOLD}]" if means else sql_double(self.mean or 0.0)
+        return recalled_effects(history, mu, _lambdas(settings))
+
 
 @dataclass(frozen=True)
 class GridFit:
@@ -213,45 +232,48 @@ def fit_with_held_out(
     settings: Sequence[Setting],
     factors: Sequence[str],
     movies: DataFrame | None,
+    tally: Tally | None = None,
 ) -> GridFit:
-    """`fit_bias_grid`, with ratings of the same columns that have no say in it."""
+    """`fit_bias_grid`, with ratings of the same columns that have no say in it.
+
+    The two sets of `Folds` come with their `tally`, which then stands in for `movies`.
+    """
     if not factors or tuple(factors[:2]) != ENTITIES[: len(factors)]:
         raise ValueError(f"factors must start with the movie and then the user, not {factors}")
-    grid = _fit_movies(ratings, settings, movies)
+    tally = tally or tally_ratings(ratings, movies)
+    grid = _fit_movies(tally, settings)
     if len(factors) == 1:
         return GridFit(grid, grid)
-    hot, attributes = HotKeys(ratings, grid.tables, grid.n), factors[2:]
+    hot, attributes = tally.hot, factors[2:]
     is_wide = len(settings) >= _WIDE_GRID
     is_costly = is_wide or attributes and not fits_broadcast(grid.tables["movie_id"])
     if is_costly and not hot.is_negligible():
-        return _fit_from_histories(grid, ratings, held_out, attributes, hot)
+        return _fit_from_histories(grid, ratings, held_out, attributes, tally)
     grid = _fit_users(grid, ratings, hot)
     if not attributes:
         return GridFit(grid, grid)
-    cells = materialize(grid.attach(ratings, hot).groupBy(*attributes).agg(*_residual_sums(grid)))
+    per_cell = grid.attach(ratings, hot).groupBy(*grid.by, *attributes)
+    cells = materialize(per_cell.agg(*_residual_sums(grid)))
     grid = _fit_attributes(grid, dict.fromkeys(attributes, cells))
     release(cells)
     return GridFit(grid, grid)
 
 
-def _fit_movies(
-    ratings: DataFrame, settings: Sequence[Setting], movies: DataFrame | None
-) -> BiasGrid:
-    per_movie = ratings.groupBy("movie_id")
-    rated = per_movie.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    if movies is not None:
-        rated = rated.join(movie_attributes(movies), "movie_id", "left")
-    overall = "sum(n)", "sum(total)"
-    rated = materialize(rated, noting=overall)
-    n, total = totals(rated, *overall)
-    mean = total / n if n else None
-    table = rated.withColumn("mean", F.lit(mean).cast("double"))
-    table = table.withColumn("excess", F.expr("total - n * mean"))
-    return BiasGrid(mean, n or 0, settings, {"movie_id": table})
+def _fit_movies(tally: Tally, settings: Sequence[Setting]) -> BiasGrid:
+    def with_excess(rated: DataFrame, mean: float | None) -> DataFrame:
+        rated = rated.withColumn("mean", F.lit(mean).cast("double"))
+        return rated.withColumn("excess", F.expr("total - n * mean"))
+
+    per_fold = {
+        fold: with_excess(tally.movies_without(fold), mean)
+        for fold, mean in enumerate(tally.fold_means)
+    }
+    table = stack(FOLD, per_fold) if per_fold else with_excess(tally.movies, tally.mean)
+    return BiasGrid(tally.mean, tally.n, settings, {"movie_id": table}, tally.fold_means)
 
 
 def _fit_users(grid: BiasGrid, ratings: DataFrame, hot: HotKeys) -> BiasGrid:
-    users = grid.attach(ratings, hot).groupBy("user_id").agg(*_residual_sums(grid))
+    users = grid.attach(ratings, hot).groupBy(*grid.by, "user_id").agg(*_residual_sums(grid))
     return grid.with_table("user_id", materialize(_shrink(users, "user_id", grid.settings)))
 
 
@@ -260,43 +282,58 @@ def _fit_from_histories(
     ratings: DataFrame,
     held_out: DataFrame | None,
     attributes: Sequence[str],
-    hot: HotKeys,
+    tally: Tally,
 ) -> GridFit:
     """Fit the users and all further factors with a single shuffle by user."""
-    own = [name for name in attributes if name in ratings.columns]
+    own, hot = [name for name in attributes if name in ratings.columns], tally.hot
     rows = ratings.select(*ENTITIES, "rating", *own, F.lit(False).alias(HELD))
-    if held_out is not None:
+    if held_out is not None and not grid.fold_means:
         rows = rows.union(held_out.select(*ENTITIES, "rating", *own, F.lit(True)))
         hot = HotKeys(rows)
 
-    busy, busy_effects = None, {}
+    busy, busy_rows = None, []
     if hot.salts(["user_id"]):
         busy = _fit_users(grid, ratings.where(hot.is_hot("user_id")), hot).tables["user_id"]
-        busy_effects = {row.user_id: row.effects for row in busy.collect()}
+        busy_rows = busy.collect()
 
-    movies = grid.tables["movie_id"].select(
-        "movie_id",
-        *(F.col(name).alias(f"movie_id_{name}") for name in ("n", "total")),
-        *(name for name in attributes if name not in own),
-    )
-    history_sums = HistorySums(grid.mean or 0.0, _lambdas(grid.settings))
-    add_up = partial(history_sums.of_block, attributes=attributes, busy=busy_effects)
-    schema = history_sums.schema(dict(rows.dtypes + movies.dtypes), attributes)
-    parts = lookup_and_group(rows, movies, "movie_id", "user_id", hot, add_up, schema)
-    parts, factor = materialize(parts, compact=True), F.col("_factor")
-    fitted, held_sums = parts.where(~F.col(HELD)), parts.where(HELD)
+    if grid.fold_means:
+        # Folds are fitted for their errors. Their users aren't stored, but refitted if asked for.
+        parts, with_users = sums_per_fold(tally, _lambdas(grid.settings), attributes, busy_rows)
+        parts = materialize(parts, compact=True)
+    else:
+        parts = _history_sums(grid, rows, attributes, hot, busy_rows)
+        parts = with_users = materialize(parts, compact=True)
+    fitted, held_sums, factor = parts.where(~F.col(HELD)), parts.where(HELD), F.col("_factor")
 
     def users(among: DataFrame) -> DataFrame:
-        found = among.where(factor == "user_id").select("user_id", "n", "sums", "history")
+        found = among.where(~F.col(HELD) & (factor == "user_id"))
+        found = found.select(*grid.by, "user_id", "n", "sums", "history")
         found = _shrink(found, "user_id", grid.settings)
         return found if busy is None else found.unionByName(busy, allowMissingColumns=True)
 
+    columns = [*grid.by, *attributes, "n", "sums"]
     cells = {
-        name: fitted.where(factor.isNull() | (factor == name)).select(*attributes, "n", "sums")
+        name: fitted.where(factor.isNull() | (factor == name)).select(columns)
         for name in attributes
     }
-    grid = _fit_attributes(grid.with_table("user_id", users(fitted)), cells)
-    return GridFit(grid, grid.with_table("user_id", users(fitted.where("has_held"))), held_sums)
+    grid = _fit_attributes(grid.with_table("user_id", users(with_users)), cells)
+    return GridFit(grid, grid.with_table("user_id", users(with_users.where("has_held"))), held_sums)
+
+
+def _history_sums(
+    grid: BiasGrid, rows: DataFrame, attributes: Sequence[str], hot: HotKeys, busy: Sequence[Row]
+) -> DataFrame:
+    movies = grid.tables["movie_id"].select(
+        "movie_id",
+        *(F.col(name).alias(f"movie_id_{name}") for name in ("n", "total")),
+        *(name for name in attributes if name not in rows.columns),
+    )
+    history_sums = HistorySums(grid.mean or 0.0, _lambdas(grid.settings))
+    busy_effects = {row.user_id: row.effects for row in busy}
+    add_up = partial(history_sums.of_block, attributes=attributes, busy=busy_effects)
+    schema = history_sums.schema(dict(rows.dtypes + movies.dtypes), attributes)
+    blocks = lookup_and_group(rows, movies, "movie_id", "user_id", hot)
+    return work_on_blocks(blocks, [(None, add_up)], schema)
 
 
 def _lambdas(settings: Sequence[Setting]) -> list[tuple[float, float]]:
@@ -314,7 +351,8 @@ def _fit_attributes(grid: BiasGrid, cells: Mapping[str, DataFrame]) -> BiasGrid:
 
     for factor, rows in cells.items():
         totals = array_of(starmap(remaining, enumerate(grid.settings))).alias("sums")
-        groups = attach_tables(rows, fitted).groupBy(factor).agg(*sums("n"), totals)
+        per_value = attach_tables(rows, fitted, by=grid.by).groupBy(*grid.by, factor)
+        groups = per_value.agg(*sums("n"), totals)
         fitted[factor] = materialize(_shrink(groups, factor, grid.settings))
         grid = grid.with_table(factor, fitted[factor])
     return grid

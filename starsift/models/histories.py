@@ -22,15 +22,23 @@ ship_with_tasks(__name__)
 
 REMEMBERED = ("rating", "movie_id_n", "movie_id_total")
 HELD = "_held"
+FOLD = "fold"
 # The terms of a prediction that are known within a block of users, in the order of fitting.
 LEVELS = ("mean", "movie_id", "user_id")
 
 
-def recalled_effects(history: str, mean: float, lambdas: Sequence[tuple[float, float]]) -> Column:
-    """The user's effect per slot from a short history, without Python; null if that is null."""
+def fold_columns(fold: int) -> dict[str, str]:
+    """The columns of a history that each fold has of its own, and their names without folds."""
+    return {f"{name}_{fold}": name for name in (HELD, "movie_id_n", "movie_id_total")}
+
+
+def recalled_effects(history: str, mu: str, lambdas: Sequence[tuple[float, float]]) -> Column:
+    """The user's effect per slot from a short history, without Python; null if that is null.
+
+    `mu` is SQL for the mean rating.
+    """
     slots = ", ".join(f"array({', '.join(map(sql_double, pair))})" for pair in lambdas)
     rating, n, total = (f"entry.{name}" for name in REMEMBERED)
-    mu = sql_double(mean)
     residual = f"({rating} - ({mu} + ({total} - {n} * {mu}) / ({n} + lams[0])))"
     left = f"aggregate({history}, 0D, (so_far, entry) -> so_far + {residual})"
     effects = f"transform(array({slots}), lams -> {left} / (size({history}) + lams[1]))"
@@ -39,10 +47,14 @@ def recalled_effects(history: str, mean: float, lambdas: Sequence[tuple[float, f
 
 @dataclass(frozen=True)
 class HistorySums:
-    """`lambdas` holds the shrinkage of the movies and that of the users for each slot."""
+    """`lambdas` holds the shrinkage of the movies and that of the users for each slot.
+
+    The users are always fitted, but get rows of their own only `with_users`.
+    """
 
     mean: float
     lambdas: Sequence[tuple[float, float]]
+    with_users: bool = True
 
     @staticmethod
     def schema(kinds: Mapping[str, str], attributes: Sequence[str]) -> str:
@@ -73,8 +85,9 @@ class HistorySums:
         n, is_busy = np.bincount(user), given.is_valid().to_numpy(zero_copy_only=False)
         known = np.array(list(busy.values()), float).reshape(len(busy), len(self.lambdas))
         places = given.drop_null().to_numpy()
-        is_short = (n * len(REMEMBERED) < len(self.lambdas)) & ~is_busy
-        is_long = ~is_short & ~is_busy
+        gets_row = ~is_busy & self.with_users
+        is_short = (n * len(REMEMBERED) < len(self.lambdas)) & gets_row
+        is_long = ~is_short & gets_row
 
         numbered = {name: _numbered(entries[name]) for name in attributes}
         sums = {name: [] for name in ("user_id", *attributes)}
@@ -105,6 +118,17 @@ class HistorySums:
         parts = [*_marked(fitted, False), *_marked(scored.parts(), True)]
         return pa.concat_tables(parts, promote_options="default").combine_chunks()
 
+    def of_fold(
+        self,
+        entries: pa.Table,
+        fold: int,
+        attributes: Sequence[str],
+        busy: Mapping[int, Sequence[float]],
+    ) -> pa.Table:
+        """`of_block` for histories that have a fold's `fold_columns`, labelled with that fold."""
+        parts = self.of_block(entries.rename_columns(fold_columns(fold)), attributes, busy)
+        return parts.append_column(FOLD, pa.repeat(pa.scalar(fold, pa.int32()), len(parts)))
+
     def _residuals(self, entries: pa.Table) -> Iterator[np.ndarray]:
         rating, n, total = (entries[name].to_numpy() for name in REMEMBERED)
         excess = total - n * self.mean

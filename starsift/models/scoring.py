@@ -6,8 +6,7 @@ then add an amount a to the prediction, and the sum of (e - a)^2 is that of e^2
 takes only the sum of e per value of each attribute, and a count per combination of values.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from itertools import starmap
 
@@ -19,10 +18,12 @@ from pyspark.sql import functions as F
 from starsift.functions.vectors import array_of
 from starsift.models.bias import ALL_FACTORS, ENTITIES, attach_tables
 from starsift.models.fitting import BiasGrid, GridFit, Setting, fit_with_held_out
-from starsift.models.histories import LEVELS
+from starsift.models.folds import Folds
+from starsift.models.histories import FOLD, LEVELS
 from starsift.operators.joins import fits_broadcast
 from starsift.operators.split import Split
 from starsift.session import concurrently
+from starsift.storage.scratch import materialize
 
 # If the attributes leave less than this share of the squared error, the subtraction loses digits.
 _LEAST_SHARE_LEFT = 0.01
@@ -38,8 +39,10 @@ def fit_and_score(
     """Fit a grid on the training set, and give its `BiasGrid.errors` on the validation set.
 
     A candidate is a slot and how many of its factors count; by default, each slot with them all.
+    `Folds` bring their own movies and get errors per ``fold``, which an empty fold may lack.
     """
-    fit = fit_with_held_out(split.train, split.validation, settings, factors, movies)
+    tally = split.tally if isinstance(split, Folds) else None
+    fit = fit_with_held_out(split.train, split.validation, settings, factors, movies, tally)
     candidates = candidates or [(slot, len(factors)) for slot in range(len(settings))]
     errors = None if fit.held_sums is None else _from_sums(fit.grid, fit.held_sums, candidates)
     if errors is None:
@@ -55,45 +58,56 @@ def _from_sums(
     spark, factor = sums.sparkSession, F.col("_factor")
     attributes = list(grid.tables)[len(ENTITIES) :]
 
+    def per_fold(rows: DataFrame, terms: Iterable[str]) -> np.ndarray:
+        """The sums of some terms, in a row for each fold or else in a single row."""
+        totals = [f"coalesce(sum({term}), 0D)" for term in terms]
+        found = np.zeros((len(grid.fold_means) or 1, len(totals)))
+        for row in rows.groupBy(*grid.by).agg(array_of(totals).alias("totals")).collect():
+            found[row[FOLD] if grid.by else 0] = row.totals
+        return found
+
     def total(rows: DataFrame, term: Callable[[int, int], str]) -> np.ndarray:
-        terms = (f"coalesce(sum({each}), 0D)" for each in starmap(term, candidates))
-        return np.array(rows.agg(array_of(terms)).first()[0])
+        return per_fold(rows, starmap(term, candidates))
 
     def added(names: Sequence[str], slot: int, n_factors: int) -> str:
         counted = [name for name in list(grid.tables)[:n_factors] if name in names]
         return " + ".join(["0D", *(f"coalesce({name}_effects[{slot}], 0D)" for name in counted)])
 
-    def squares() -> np.ndarray:
+    def counts_and_squares() -> np.ndarray:
         def term(slot: int, n_factors: int) -> str:
             return f"if(_factor = '{LEVELS[: n_factors + 1][-1]}', sums[{slot}], 0D)"
 
-        return total(sums.where(factor.isin(*LEVELS)), term)
+        counts = (f"if(_factor = '{level}', n, 0)" for level in ("mean", "user_id"))
+        return per_fold(sums.where(factor.isin(*LEVELS)), [*counts, *starmap(term, candidates)])
 
     def products(name: str) -> np.ndarray:
-        values = sums.where(factor == name).select(name, "sums")
-        values = attach_tables(values, {name: grid.tables[name]})
+        values = sums.where(factor == name).select(*grid.by, name, "sums")
+        values = attach_tables(values, {name: grid.tables[name]}, by=grid.by)
         return total(values, lambda slot, n: f"-2 * sums[{slot}] * ({added([name], slot, n)})")
 
     def added_squares() -> np.ndarray:
         # Tables that take a shuffle come first, while the rows are still narrow.
         order = sorted(attributes, key=lambda name: fits_broadcast(grid.tables[name]))
-        cells = sums.where(factor.isNull()).select(*attributes, "n")
-        cells = attach_tables(cells, {name: grid.tables[name] for name in order})
+        tables = {name: grid.tables[name] for name in order}
+        cells = sums.where(factor.isNull()).select(*grid.by, *attributes, "n")
+        if len(grid.fold_means) > 1:
+            # Each block lists its cells once per fold. To take no more memory than a single fold,
+            # they are added up first and joined without a sort; the tables' keys are unique.
+            cells = materialize(cells.groupBy(FOLD, *attributes).agg(F.sum("n").alias("n")))
+            large = [name for name in order if not fits_broadcast(tables[name])]
+            tables |= {name: tables[name].hint("shuffle_hash") for name in large}
+        cells = attach_tables(cells, tables, by=grid.by)
         return total(cells, lambda slot, n: f"n * pow({added(attributes, slot, n)}, 2)")
 
-    steps = [squares, *(partial(products, name) for name in attributes), added_squares]
-    before, *changes = concurrently(spark, dict(enumerate(steps))).values()
+    steps = [counts_and_squares, *(partial(products, name) for name in attributes), added_squares]
+    levels, *changes = concurrently(spark, dict(enumerate(steps))).values()
+    counts, before = levels[:, :2].astype(np.int64), levels[:, 2:]
     squared = before + sum(changes)
-    if any(squared < _LEAST_SHARE_LEFT * before):
+    if np.any(squared < _LEAST_SHARE_LEFT * before):
         return None
 
-    counts = (f"coalesce(sum(if(_factor = '{level}', n, 0)), 0)" for level in ("mean", "user_id"))
-    n, n_scored = sums.selectExpr(*counts).first()
-    errors = [math.sqrt(each / n_scored) if n_scored else None for each in squared]
-    columns = {
-        "candidate": pa.array(range(len(errors)), pa.int32()),
-        "n": pa.repeat(n, len(errors)),
-        "n_scored": pa.repeat(n_scored, len(errors)),
-        "rmse": pa.array(errors, pa.float64()),
-    }
-    return spark.createDataFrame(pa.table(columns)).coalesce(1)
+    fold, candidate = np.indices(squared.shape, np.int32).reshape(2, -1)
+    n, n_scored = counts[fold].T
+    rmse = pa.array(np.sqrt(squared.ravel() / np.maximum(n_scored, 1)), mask=n_scored == 0)
+    columns = {"candidate": candidate, "n": n, "n_scored": n_scored, "rmse": rmse}
+    return spark.createDataFrame(pa.table(dict.fromkeys(grid.by, fold) | columns)).coalesce(1)

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -12,12 +11,10 @@ from starsift.functions.statistics import rmse
 from starsift.functions.vectors import array_of, sql_double
 from starsift.models.bias import ENTITIES, BiasModel
 from starsift.models.fitting import BiasGrid, Setting, fit_bias_model
+from starsift.models.folds import hold_out_folds
 from starsift.models.scoring import fit_and_score
 from starsift.operators.split import Split, split_ratings
-from starsift.operators.stacking import stack
-from starsift.session import concurrently
 from starsift.storage.scratch import materialize, release, scratch_scope
-from starsift.storage.sizes import fits_side_by_side
 
 # The shrinkage values to try: 0 to 10 in steps of 0.25.
 LAMBDAS = tuple(step / 4 for step in range(41))
@@ -105,7 +102,7 @@ def cross_validate(
     """Each shrinkage value's error on each fold, and its ``mean_rmse`` over the folds.
 
     Folds go by a hash of the user and movie, so a repeated rating can't help to predict itself.
-    Rows whose user or movie occurs in no other fold aren't scored.
+    Rows whose user or movie occurs in no other fold aren't scored. All folds are fitted together.
     """
     digest = F.md5(F.concat_ws("|", "user_id", "movie_id"))
     fold_no = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % folds
@@ -113,22 +110,18 @@ def cross_validate(
     spark, folded = ratings.sparkSession, materialize(rows, compact=True)
     settings = [Setting(lam) for lam in lambdas]
 
-    @scratch_scope()
-    def fold_errors(fold: int) -> DataFrame:
-        in_fold = F.col("fold") == fold
-        split = Split(folded.where(~in_fold).drop("fold"), folded.where(in_fold).drop("fold"))
-        _, per_lambda = fit_and_score(split, settings, movies=movies)
-        return spark.createDataFrame(materialize(per_lambda).toArrow())
-
-    if fits_side_by_side(folded, folds):
-        errors = concurrently(spark, {k: partial(fold_errors, k) for k in range(folds)})
-    else:
-        errors = {k: fold_errors(k) for k in range(folds)}
+    with scratch_scope():
+        _, errors = fit_and_score(hold_out_folds(folded, movies, folds), settings)
+        errors = spark.createDataFrame(materialize(errors).toArrow())
     release(folded)
-    return stack("fold", errors).select(
+    # A fold without any ratings is listed too.
+    every = spark.range(folds, numPartitions=1).selectExpr(
+        "int(id) AS fold", f"explode(sequence(0, {len(settings) - 1})) AS candidate"
+    )
+    return every.join(errors, ["fold", "candidate"], "left").select(
         "fold",
         of_candidate(lambdas).alias("lam"),
-        "n_scored",
+        F.coalesce("n_scored", F.lit(0)).alias("n_scored"),
         "rmse",
         F.avg("rmse").over(Window.partitionBy("candidate")).alias("mean_rmse"),
     )

@@ -26,19 +26,17 @@ _PARCELS = f"{_BLOCK} int, parcel binary"
 _PARCEL_SCHEMA = pa.schema({_BLOCK: pa.int32(), "parcel": pa.binary()})
 _ROWS_PER_STEP = 1_500_000
 
+# The columns of a block to unpack, or None for all, and what to make of them.
+Turn = tuple[Sequence[str] | None, Callable[[pa.Table], pa.Table]]
+
 
 def lookup_and_group(
-    rows: DataFrame,
-    table: DataFrame,
-    on: str,
-    by: str,
-    hot: HotKeys,
-    work: Callable[[pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Replace the key `on` by its one row of `table`, then `work` on blocks of the key `by`.
-
-    A block has all the rows of its keys, except that those of hot keys are dealt out over all.
+    rows: DataFrame, table: DataFrame, on: str, by: str, hot: HotKeys, turns: int = 1
+) -> GroupedData:
+    """Replace the key `on` by its one row of `table`, and form blocks of the key `by`.
+
+    A block has all the rows of its keys, except that those of hot keys are dealt out over all. If
+    the table has columns for several `turns` of `work_on_blocks`, fewer rows are packed at a time.
     """
     labels = block_labels(rows.sparkSession, hot.partitions())
     count, values = len(labels), [name for name in table.columns if name != on]
@@ -55,20 +53,17 @@ def lookup_and_group(
 
     def forward(parcels: pa.Table, entries: pa.Table) -> pa.Table:
         def completed() -> Iterator[pa.RecordBatch]:
-            for step in _steps(_unpack(parcels)):
+            for step in _steps(_unpack(parcels), turns):
                 at = pc.index_in(step[on], entries[on].combine_chunks(), skip_nulls=True)
                 for name in values:
                     step = step.append_column(name, entries[name].take(at))
                 yield from step.drop_columns(on).rename_columns({_NEXT_BLOCK: _BLOCK}).to_batches()
 
-        return pa.Table.from_batches(_pack(completed(), values[:2]), _PARCEL_SCHEMA)
-
-    def per_block(parcels: pa.Table) -> pa.Table:
-        return work(pa.Table.from_batches(_unpack(parcels)).combine_chunks())
+        return pa.Table.from_batches(_pack(completed(), values[:2], turns), _PARCEL_SCHEMA)
 
     if fits_broadcast(table):
         placed = lookup(rows.withColumn(_BLOCK, block_of(by)), table, on).drop(on)
-        parcels = placed.mapInArrow(partial(_pack, order=values[:2]), _PARCELS)
+        parcels = placed.mapInArrow(partial(_pack, order=values[:2], turns=turns), _PARCELS)
     else:
         placed = rows.withColumns({_BLOCK: block_of(on), _NEXT_BLOCK: block_of(by)})
         parcels = placed.mapInArrow(partial(_pack, order=[on]), _PARCELS)
@@ -76,23 +71,38 @@ def lookup_and_group(
         blocks = F.when(hot.is_hot(on), everywhere).otherwise(F.array(home(on)))
         entries = table.withColumn(_BLOCK, F.explode(blocks))
         parcels = grouped(parcels).cogroup(grouped(entries)).applyInArrow(forward, _PARCELS)
-    return grouped(parcels).applyInArrow(per_block, schema)
+    return grouped(parcels)
+
+
+def work_on_blocks(blocks: GroupedData, turns: Sequence[Turn], schema: str) -> DataFrame:
+    """What the turns make of each block of `lookup_and_group`, one after the other."""
+
+    def per_block(parcels: pa.Table) -> pa.Table:
+        results = [
+            work(pa.Table.from_batches(_unpack(parcels, columns)).combine_chunks())
+            for columns, work in turns
+        ]
+        return pa.concat_tables(results)
+
+    return blocks.applyInArrow(per_block, schema)
 
 
-def _steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _steps(batches: Iterable[pa.RecordBatch], turns: int) -> Iterator[pa.Table]:
     held, n = [], 0
     for batch in batches:
         held.append(batch)
-        if (n := n + len(batch)) >= _ROWS_PER_STEP:
+        if (n := n + len(batch)) * turns >= _ROWS_PER_STEP:
             yield pa.Table.from_batches(held)
             held, n = [], 0
     if n:
         yield pa.Table.from_batches(held)
 
 
-def _pack(batches: Iterable[pa.RecordBatch], order: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _pack(
+    batches: Iterable[pa.RecordBatch], order: Sequence[str], turns: int = 1
+) -> Iterator[pa.RecordBatch]:
     """A parcel per step and block. The `order` only serves to bring equal values together."""
-    for step in _steps(batches):
+    for step in _steps(batches, turns):
         step = step.combine_chunks().sort_by([(name, "ascending") for name in (_BLOCK, *order)])
         blocks, starts = np.unique(step[_BLOCK].to_numpy(), return_index=True)
         rows, ends = step.drop_columns(_BLOCK), [*starts[1:], len(step)]
@@ -119,7 +129,7 @@ def _parcel(rows: pa.Table, sorted_by: str) -> bytes:
     return parcel.getvalue().to_pybytes()
 
 
-def _unpack(parcels: pa.Table) -> Iterator[pa.RecordBatch]:
+def _unpack(parcels: pa.Table, columns: Sequence[str] | None = None) -> Iterator[pa.RecordBatch]:
     for parcel in parcels["parcel"]:
-        rows = pq.ParquetFile(pa.BufferReader(parcel.as_buffer())).read(use_threads=False)
+        rows = pq.ParquetFile(pa.BufferReader(parcel.as_buffer())).read(columns, use_threads=False)
         yield from rows.to_batches()
