@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starsift.jobs.modelling import store_model
 from starsift.models.bias import DEFAULT_LAM, BiasModel
 from starsift.models.fitting import fit_bias_model
+from starsift.models.folds import hold_out_folds
 from starsift.models.tuning import best_row, sweep_lambdas
 from starsift.operators.ranking import with_position
 from starsift.operators.split import split_ratings
@@ -32,17 +33,19 @@ def retrain_and_promote(
     spark = ratings.sparkSession
     events = _with_trial_flag(feed)
     rows = ratings.unionByName(events.where("NOT is_trial").select(ratings.columns))
-    best = best_row(sweep_lambdas(split_ratings(rows), movies).errors)
-    challenger = fit_bias_model(rows, best.lam if best else DEFAULT_LAM, movies=movies)
+    challenger = _retune(rows, movies)
     stored = {
         "current": latest(spark, model_folder),
         "retrained": store_model(spark, challenger, f"{output}/candidates"),
     }
     models = {name: BiasModel.load(version) for name, version in stored.items()}
 
-    scored = models["current"].score(events.where("is_trial"))
-    trial = materialize(scored.selectExpr(*ratings.columns, "status = 'ok' AS counts"))
-    results = {name: _try_model(model, trial) for name, model in models.items()}
+    trial = materialize(events.where("is_trial").select(ratings.columns))
+    scored = materialize(models["current"].score(trial).selectExpr("*", "status = 'ok' AS counts"))
+    results = {
+        "current": _trial_figures(scored),
+        "retrained": _try_model(models["retrained"], scored.drop("status", "prediction")),
+    }
     old, new = (results[name].rmse for name in ("current", "retrained"))
     is_better = None not in (old, new) and round(new, _DECIMALS) < round(old, _DECIMALS)
     comparison = {
@@ -65,6 +68,14 @@ def retrain_and_promote(
     return decision
 
 
+def _retune(rows: DataFrame, movies: DataFrame) -> BiasModel:
+    """Choose the shrinkage on a split and fit all rows with it, from one tally for both fits."""
+    split = split_ratings(rows)
+    folds = hold_out_folds(stack("fold", {1: split.train, 0: split.validation}), movies, count=1)
+    best = best_row(sweep_lambdas(folds).errors)
+    return fit_bias_model(rows, best.lam if best else DEFAULT_LAM, tally=folds.tally)
+
+
 def _with_trial_flag(feed: DataFrame) -> DataFrame:
     events = feed.where(rejection_reason().isNull()).dropDuplicates(["event_id"])
     events, order = materialize(events, compact=True), ["received_at", "event_id"]
@@ -77,8 +88,12 @@ def _with_trial_flag(feed: DataFrame) -> DataFrame:
 
 
 def _try_model(model: BiasModel, trial: DataFrame) -> Row:
-    scored = model.score(trial).withColumn("error", F.expr("if(counts, rating - prediction, NULL)"))
-    return scored.selectExpr(
+    return _trial_figures(model.score(trial))
+
+
+def _trial_figures(scored: DataFrame) -> Row:
+    errors = scored.withColumn("error", F.expr("if(counts, rating - prediction, NULL)"))
+    return errors.selectExpr(
         "count(*) AS n_trial",
         "count_if(status = 'ok') AS n_covered",
         "sqrt(avg(error * error)) AS rmse",

@@ -206,9 +206,10 @@ def fit_bias_model(
     lam: float = DEFAULT_LAM,
     factors: Sequence[str] = ALL_FACTORS,
     movies: DataFrame | None = None,
+    tally: Tally | None = None,
 ) -> BiasModel:
     """Fit a single model; see `fit_bias_grid`."""
-    return fit_bias_grid(ratings, [Setting(lam)], factors, movies).model(0)
+    return fit_bias_grid(ratings, [Setting(lam)], factors, movies, tally).model(0)
 
 
 def fit_bias_grid(
@@ -216,14 +217,17 @@ def fit_bias_grid(
     settings: Sequence[Setting],
     factors: Sequence[str] = ALL_FACTORS,
     movies: DataFrame | None = None,
+    tally: Tally | None = None,
 ) -> BiasGrid:
     """Fit a model for each setting.
 
     `factors` are the movie, then optionally the user, then any further columns of `ratings`. If the
     catalogue is given as `movies`, release year and genres need not be columns of `ratings`; they
-    are then joined to one row per movie instead of to every rating.
+    are then joined to one row per movie instead of to every rating. An earlier fit's `tally` of the
+    same ratings stands in for `movies`, and spares the pass by movie and the search for hot keys.
     """
-    return fit_with_held_out(ratings, None, settings, factors, movies).grid
+    tally = tally and tally.undivided()
+    return fit_with_held_out(ratings, None, settings, factors, movies, tally).grid
 
 
 def fit_with_held_out(

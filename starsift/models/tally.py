@@ -1,7 +1,7 @@
 """The first pass of a fit, which several fits on the same ratings can share."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,10 @@ class Tally:
         figures = {name: F.col(f"{name}_{fold}") for name in ("n", "total")}
         return self.movies.withColumns(figures).drop(*self.fold_figures()).where("n IS NOT NULL")
 
+    def undivided(self) -> "Tally":
+        """The tally for a fit on all the ratings, whatever their fold."""
+        return replace(self, movies=self.movies.drop(*self.fold_figures()), fold_means=())
+
 
 def tally_ratings(ratings: DataFrame, movies: DataFrame | None, folds: int = 0) -> Tally:
     """Add up the ratings by movie, and join the catalogue if it is given, once for all `folds`."""
