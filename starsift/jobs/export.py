@@ -1,18 +1,19 @@
 """Hand ratings and their movies to others as zipped exports, without revealing any user's id."""
 
-from dataclasses import dataclass
+from contextlib import nullcontext
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.jobs.checks import fingerprint, require
+from starsift.jobs.checks import fingerprint, fingerprint_totals, require
 from starsift.jobs.ingest import archive_tables
 from starsift.operators.joins import HotKeys, lookup
 from starsift.operators.ranking import earlier_totals
 from starsift.session import concurrently
 from starsift.sources.lines import movie_line, rating_line, unwritable_reason
 from starsift.sources.zipping import write_archives
-from starsift.storage.scratch import materialize, scratch_scope
+from starsift.storage.scratch import materialize, scratch_scope, totals
 from starsift.storage.versions import Version, publish, publish_beside
 
 # About 30 MB of text, and a third of that once zipped.
@@ -25,55 +26,82 @@ _EXPORTED = ("archive_id", "user_id", "movie_id", "rating", "ts")
 class Export:
     """`public` holds the ``archives`` folder and a ``manifest``, and is all that may be shared.
 
-    `private` holds the ``users`` with their numbers, and the ``quarantine``.
+    `private` holds the ``users`` with their numbers, and the ``quarantine``. `read_back` holds the
+    ratings as they were loaded to check the export, if those were kept.
     """
 
     public: Version
     private: Version
+    read_back: DataFrame | None = field(default=None, compare=False)
 
     def ratings(self) -> DataFrame:
         """What a recipient loads: ``file_name, user_no, movie_id, rating, ts, title, genres``."""
-        loaded = archive_tables(self.public.spark, f"{self.public.path}/archives")["ratings"]
+        loaded = self.read_back
+        if loaded is None:
+            loaded = archive_tables(self.public.spark, _archive_folder(self.public))["ratings"]
         origin = "concat(archive_id, '.zip') AS file_name", "user_id AS user_no"
         return loaded.selectExpr(*origin, "movie_id", "rating", "ts", "title", "genres")
 
 
-@scratch_scope()
 def export_archives(
     ratings: DataFrame,
     movies: DataFrame,
     export_folder: str,
     private_folder: str,
     ratings_per_archive: int = RATINGS_PER_ARCHIVE,
+    keep_read_back: bool = False,
 ) -> Export:
     """Publish all ratings that the delivery format can hold, repeats included.
 
     Users are numbered from 1 by ascending id. Consecutive users fill an archive, which holds all
     their ratings and the listed movies that they rated. The export appears only after it has been
     loaded again and found to hold exactly those ratings, and then replaces the one before.
+
+    With `keep_read_back`, the unpacked archives last as long as the caller's scratch data, and
+    `Export.ratings` reads those instead of unpacking them a second time.
     """
     if ratings_per_archive < 1:
         raise ValueError(f"an archive must have room for a rating, not {ratings_per_archive}")
-    spark, judged = ratings.sparkSession, ratings.withColumn("reason", unwritable_reason())
-    writable = judged.where("reason IS NULL")
+    spark = ratings.sparkSession
     with publish(spark, export_folder) as public, publish_beside(public, private_folder) as private:
-        users = private.write_all(
-            {
-                "users": lambda: _number_users(writable, ratings_per_archive),
-                "quarantine": judged.where("reason IS NOT NULL"),
-            }
-        )["users"]
-        numbered = lookup(writable, users, "user_id", hot=HotKeys(writable, {"user_id": users}))
-        rows = materialize(numbered.withColumn("user_id", F.col("user_no")).select(*_EXPORTED))
-        folder = f"{public.path}/archives"
-        public.write("manifest", write_archives(*_lines(rows, movies), folder))
-        _check_read_back(rows, folder)
-    return Export(public, private)
-
-
-def _number_users(ratings: DataFrame, ratings_per_archive: int) -> DataFrame:
+        written = _write_export(ratings, movies, public, private, ratings_per_archive)
+        with nullcontext() if keep_read_back else scratch_scope():
+            loaded = _check_read_back(public, written)
+    return Export(public, private, loaded if keep_read_back else None)
+
+
+@scratch_scope()
+def _write_export(
+    ratings: DataFrame, movies: DataFrame, public: Version, private: Version, per_archive: int
+) -> tuple:
+    """Fill both versions, and return the `fingerprint` of the ratings that were exported."""
+    judged = ratings.withColumn("reason", unwritable_reason())
+    writable, unwritable = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
+    # Unwritable ratings are counted under a null user. They are looked for only if there are any.
+    per_user = judged.groupBy(F.expr("if(reason IS NULL, user_id, NULL)").alias("user_id"))
+    overall = "sum(if(user_id IS NULL, 0, n))", "sum(if(user_id IS NULL, n, 0))"
+    counts = materialize(per_user.agg(F.count("*").alias("n")), noting=overall)
+    n_writable, n_unwritable = totals(counts, *overall)
+    users = private.write_all(
+        {
+            "users": lambda: _number_users(counts.where("user_id IS NOT NULL"), per_archive),
+            "quarantine": unwritable if n_unwritable else unwritable.limit(0),
+        }
+    )["users"]
+
+    hot = HotKeys(writable, {"user_id": users}, n_writable or 0)
+    numbered = lookup(writable, users, "user_id", hot=hot).withColumn("user_id", F.col("user_no"))
+    rows = materialize(numbered.select(*_EXPORTED), noting=fingerprint_totals(_EXPORTED))
+    public.write("manifest", write_archives(*_lines(rows, movies), _archive_folder(public)))
+    return fingerprint(rows)
+
+
+def _archive_folder(public: Version) -> str:
+    return f"{public.path}/archives"
+
+
+def _number_users(counts: DataFrame, ratings_per_archive: int) -> DataFrame:
     """``user_id, user_no, archive_id`` and the number ``n`` of the user's ratings."""
-    counts = materialize(ratings.groupBy("user_id").agg(F.count("*").alias("n")))
     amounts = counts.selectExpr("struct(user_id, n) AS user", "1L AS users", "n AS ratings")
     return earlier_totals(amounts, [], "user").selectExpr(
         "user.user_id",
@@ -93,16 +121,24 @@ def _lines(rows: DataFrame, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _check_read_back(rows: DataFrame, folder: str) -> None:
-    loaded = archive_tables(rows.sparkSession, folder)
+def _check_read_back(public: Version, written: tuple) -> DataFrame:
+    """Load the archives, check them against the fingerprint of what was written, and return them.
+
+    The join to the movies loses no rating, and adds none unless an archive lists a movie twice. So
+    its two sides are checked, which spares shuffling the ratings.
+    """
+    loaded = archive_tables(public.spark, _archive_folder(public), with_unjoined=True)
+    listings = loaded["movies"].groupBy("archive_id", "movie_id").agg(F.count("*").alias("n"))
     found = concurrently(
-        rows.sparkSession,
+        public.spark,
         {
-            "written": lambda: fingerprint(rows),
-            "loaded": lambda: fingerprint(loaded["ratings"].select(*_EXPORTED)),
+            "loaded": lambda: fingerprint(loaded["bare_ratings"].select(*_EXPORTED)),
+            "repeated movies": listings.where("n > 1").count,
             "bad archives": loaded["rejected_archives"].count,
             "bad lines": loaded["rejected_lines"].count,
         },
     )
     require(not (found["bad archives"] or found["bad lines"]), f"the export is unreadable: {found}")
-    require(found["written"] == found["loaded"], f"the export holds other ratings: {found}")
+    is_same = found["loaded"] == written and not found["repeated movies"]
+    require(is_same, f"the export holds other ratings than {written}: {found}")
+    return loaded["ratings"]

@@ -26,22 +26,28 @@ def load_archives(spark: SparkSession, archive_folder: str, output: str) -> Vers
     return version
 
 
-def archive_tables(spark: SparkSession, archive_folder: str) -> dict[str, DataFrame]:
+def archive_tables(
+    spark: SparkSession, archive_folder: str, with_unjoined: bool = False
+) -> dict[str, DataFrame]:
     """The ``ratings`` of all archives, each joined to its own archive's catalogue.
 
     ``archives`` gives the id and status of every file, also of those skipped for their name.
-    ``rejected_archives`` and ``rejected_lines`` hold what couldn't be loaded.
+    ``rejected_archives`` and ``rejected_lines`` hold what couldn't be loaded. `with_unjoined` adds
+    the two sides of the join, ``bare_ratings`` and ``movies``.
     """
     archives = unpack(read_archives(spark, archive_folder))
     rating_lines, movie_lines = archives.rating_lines(), archives.movie_lines()
     ratings = parse_ratings(rating_lines, keep=["archive_id"])
     movies = materialize(parse_movies(movie_lines, keep=["archive_id"]))
-    return {
+    tables = {
         "ratings": left_join_all(ratings, movies, ["archive_id", "movie_id"]),
         "archives": archives.statuses(),
         "rejected_archives": archives.rejected(),
         "rejected_lines": _rejected(rating_lines, movie_lines),
     }
+    if with_unjoined:
+        tables |= {"bare_ratings": ratings, "movies": movies}
+    return tables
 
 
 def text_tables(spark: SparkSession, rating_folder: str, movie_folder: str) -> dict[str, DataFrame]:

@@ -51,4 +51,5 @@ def merge_duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_rating_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating as it is read back from zipped exports with running numbers for users."""
     ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
-    return export_archives(ratings, movies, scratch_folder(spark), scratch_folder(spark)).ratings()
+    public, private = scratch_folder(spark), scratch_folder(spark)
+    return export_archives(ratings, movies, public, private, keep_read_back=True).ratings()

@@ -5,13 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from starsift.jobs import export
-from starsift.jobs.checks import CheckFailed, fingerprint
+from starsift.jobs import export, ingest
+from starsift.jobs.checks import CheckFailed, fingerprint, fingerprint_totals
 from starsift.jobs.export import export_archives
+from starsift.plans import loading
 from starsift.sources.archives import read_archives, unpack
 from starsift.sources.zipping import write_archives
-from starsift.storage.versions import latest
-from tests.support import assert_same_rows, table
+from starsift.storage.scratch import materialize
+from starsift.storage.versions import find_latest, latest
+from tests.support import assert_same_rows, count_jobs, counting_reads, table, write_tables
 
 MOVIES = [
     (1, "Odd:::Tale:\r\n(1999)::", "Saga::Chase\n"),
@@ -77,6 +79,44 @@ def test_only_a_verified_rerun_replaces_the_export(spark, tmp_path, folder, monk
     assert latest(spark, second.private.folder) == second.private
 
 
+def test_a_clean_export_is_read_twice_and_unpacked_once(spark, tmp_path, monkeypatch):
+    ratings, read = counting_reads(table(spark, RATINGS, "ratings"))
+    unpacked = []
+
+    def watched(archives):
+        unpacked.append(archives)
+        return unpack(archives)
+
+    monkeypatch.setattr(loading, "read_ratings", lambda *_: ratings)
+    monkeypatch.setattr(ingest, "unpack", watched)
+    found = loading.export_rating_archives(spark, write_tables(tmp_path, {"movies": MOVIES}))
+    expected = [(*row[1:], *WRITTEN.get(row[1], (None, None))) for row in RATINGS]
+    assert_same_rows(found.drop("file_name", "user_no"), expected)
+    assert (read.value, len(unpacked)) == (2 * len(RATINGS), 1)
+
+
+def test_ratings_with_null_keys_are_set_aside_and_number_no_user(spark, tmp_path, folder):
+    nulls = [(None, 1, 3.0, 1, "bad_user_id"), (2, None, 3.0, 1, "bad_movie_id")] * 2
+    tables = table(spark, [*nulls, (3, 1, 3.0, 1)], "ratings"), table(spark, MOVIES, "movies")
+    private = export_archives(*tables, folder, str(tmp_path / "private")).private
+    assert_same_rows(private.read("quarantine"), nulls)
+    assert_same_rows(private.read("users"), [(3, 1, 1, 1)])
+
+
+def test_a_movie_that_is_listed_twice_stops_the_export(spark, tmp_path, folder):
+    tables = table(spark, RATINGS, "ratings"), table(spark, [*MOVIES, MOVIES[0]], "movies")
+    with pytest.raises(CheckFailed, match="other ratings"):
+        export_archives(*tables, folder, str(tmp_path / "private"))
+    assert find_latest(spark, folder) is None
+
+
+def test_a_fingerprint_that_was_noted_takes_no_job(spark):
+    rows = table(spark, RATINGS, "ratings")
+    stored = materialize(rows, noting=fingerprint_totals(rows.columns))
+    assert count_jobs(spark, lambda: fingerprint(stored)) == 0
+    assert fingerprint(stored) == fingerprint(rows)
+
+
 def test_fingerprints_tell_nulls_and_repeats_apart(spark):
     tables = [[(1, None)] * 2, [(None, 1)] * 2, [(2, None)] * 2]
     assert len({fingerprint(table(spark, rows, "a bigint, b bigint")) for rows in tables}) == 3
